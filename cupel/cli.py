@@ -1,0 +1,255 @@
+"""The command line, through which a scheduler or a person starts any job."""
+
+import argparse
+import inspect
+import json
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from functools import partial
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cupel.catalog import QUERIES
+from cupel.errors import MissingInputError, QualityGateError, UsageError
+from cupel.plans.customers.merging import CustomerTable
+from cupel.plans.layers import LAYERS, GatedJob, LayeredJob
+from cupel.plans.orders.job import OrdersJob
+from cupel.plans.retail.job import publish_top_customers
+from cupel.plans.tracks.job import TracksJob
+from cupel.plans.trips.backfill import load_trips
+from cupel.plans.trips.job import TripsJob
+from cupel.plans.weather.job import WeatherJob
+from cupel.plans.weather.messages import publish_answers
+from cupel.quality import AuditLog
+from cupel.quality.config import run_configured_check
+from cupel.quality.gate import raise_if_stopped
+from cupel.session import build_session
+from cupel.sources import schemas, synthetic
+from cupel.sources.csv_files import read_csv
+from cupel.sources.file_streams import watch_folder
+from cupel.sources.json_lines import watch_lines
+from cupel.sources.tables import input_path, read_parquet, write_all, write_table
+from cupel.sources.topics import FolderTopic, KafkaTopic, Topic
+from cupel.streaming import customers, orders, trips, weather
+from cupel.streaming.runner import Pace
+
+log = logging.getLogger("cupel")
+
+EXIT_CODES = {UsageError: 2, MissingInputError: 3, QualityGateError: 4}
+
+_WEATHER_STREAMS = {
+    "ingest": weather.ingest_messages,
+    "quality": weather.split_by_quality,
+    "latest": weather.keep_latest_by_city,
+    "windows": weather.keep_window_stats,
+    "spells": weather.keep_wind_spells,
+    "display": weather.keep_display_lines,
+}
+
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit code; any other failure is raised."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    log.setLevel(logging.INFO)
+    try:
+        result = args.command(build_session(), args)
+    except tuple(EXIT_CODES) as failure:
+        log.error("%s", failure)
+        return next(code for kind, code in EXIT_CODES.items() if isinstance(failure, kind))
+    if result is not None and args.show:
+        result.show(args.show, truncate=False)
+    return 0
+
+
+def _layers(job_type: type[LayeredJob], spark: SparkSession, args: Namespace) -> None:
+    settings = {"threshold": args.threshold} if issubclass(job_type, GatedJob) else {}
+    job_type(spark, args.root, args.source, **settings).run(args.layer, args.run_id)
+
+
+def _retail(spark: SparkSession, args: Namespace) -> DataFrame:
+    return publish_top_customers(spark, args.source, args.root, args.customers)
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
+    return load_trips(read_csv(spark, args.source, schemas.TAXI_TRIPS), args.folder, args.load_no)
+
+
+def _check(spark: SparkSession, args: Namespace) -> DataFrame:
+    config = json.loads(args.config.read_text(encoding="utf-8"))
+    audit_log = AuditLog(spark, args.audit)
+    findings = run_configured_check(config, partial(read_parquet, spark), audit_log, args.run_id)
+    raise_if_stopped(findings, config["threshold"])
+    return findings
+
+
+def _customers(spark: SparkSession, args: Namespace) -> DataFrame:
+    table = CustomerTable(spark, args.folder)
+    if args.load:
+        table.load(read_parquet(spark, args.load, schemas.CUSTOMERS))
+    if args.merge:
+        table.merge(read_parquet(spark, args.merge, schemas.CUSTOMER_UPDATES))
+    if args.history:
+        return table.history()
+    if args.changes_since is not None:
+        return table.changes(args.changes_since, args.as_of)
+    return table.read(args.as_of)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    publish_answers(read_parquet(spark, args.source, schemas.WEATHER_RESPONSES), _topic(args))
+
+
+def _stream_weather(spark: SparkSession, args: Namespace) -> DataFrame:
+    return _WEATHER_STREAMS[args.job](_topic(args).subscribe(spark), args.folder, _pace(args))
+
+
+def _stream_orders(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.job == "layers":
+        feed = watch_folder(spark, args.source, schemas.ORDER_FEED, keep_order=True)
+        return orders.keep_order_layers(feed, args.folder, _pace(args))
+    lines = watch_lines(spark, args.source)
+    if args.job == "totals":
+        return orders.keep_product_totals(lines, args.folder, _pace(args))
+    return orders.revenue_report(orders.ingest_orders(lines, args.folder, _pace(args)))
+
+
+def _stream_trips(spark: SparkSession, args: Namespace) -> DataFrame:
+    arriving = watch_folder(spark, args.source, schemas.TAXI_TRIPS)
+    zones = read_parquet(spark, args.zones)
+    return trips.keep_district_hours(arriving, zones, args.folder, _pace(args))
+
+
+def _stream_customers(spark: SparkSession, args: Namespace) -> DataFrame:
+    updates = watch_folder(spark, args.source, schemas.CUSTOMER_UPDATES)
+    first_state = read_parquet(spark, args.load, schemas.CUSTOMERS)
+    return customers.keep_customers(updates, first_state, args.folder, _pace(args))
+
+
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
+    query = QUERIES[args.name]
+    if args.root and "root" not in inspect.signature(query).parameters:
+        raise UsageError(f"{args.name} keeps no tables; store its result with --output")
+    result = query(spark, args.tables, **({"root": args.root} if args.root else {}))
+    return write_table(result, args.output) if args.output else result
+
+
+def _generate(spark: SparkSession, args: Namespace) -> None:
+    if args.kind == "orders":
+        synthetic.generate_orders(spark, args.rows, seed=args.seed).write.json(args.folder, "append")
+    else:
+        tables = synthetic.generate_star(spark, args.rows)
+        write_all({input_path(args.folder, name): rows for name, rows in tables.items()})
+
+
+def _topic(args: Namespace) -> Topic:
+    return KafkaTopic(args.kafka, args.topic) if args.kafka else FolderTopic(args.topic)
+
+
+def _pace(args: Namespace) -> Pace:
+    return Pace(args.every, args.duration)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="cupel", description="Bronze, silver and gold jobs on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, command: Command, purpose: str, **required: str) -> ArgumentParser:
+        options = commands.add_parser(
+            name,
+            help=purpose,
+            description=purpose,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        options.set_defaults(command=command)
+        for option, meaning in required.items():
+            options.add_argument(f"--{option}", required=True, help=meaning)
+        options.add_argument("--show", type=int, default=20, help="result rows to print, if any")
+        return options
+
+    _add_batch_commands(add)
+    _add_stream_commands(add)
+    return parser
+
+
+def _add_batch_commands(add: Callable[..., ArgumentParser]) -> None:
+    root = "folder under which tables are kept"
+    run_id = "the same for every try of a run, which is then audited only once"
+
+    for job in (TripsJob, TracksJob, WeatherJob, OrdersJob):
+        options = add(job.name, partial(_layers, job), f"run the {job.name} layers", root=root)
+        options.add_argument("layer", nargs="?", help=f"{', '.join(LAYERS)}; all if left out")
+        options.add_argument("--source", help="what the bronze layer reads")
+        options.add_argument("--run-id", help=run_id)
+        if issubclass(job, GatedJob):
+            options.add_argument("--threshold", type=float, help="share of bad rows to tolerate")
+
+    purpose = "store the best customers' invoice lines by country"
+    options = add("retail", _retail, purpose, source="CSV files of invoice lines", root=root)
+    options.add_argument("--customers", type=int, default=5, help="how many customers to keep")
+
+    purpose = "add trip files to a silver table stored by pickup date"
+    options = add("backfill", _backfill, purpose, source="CSV files of trips", folder=root)
+    options.add_argument("--load-no", type=int, required=True, help="the same for a retry")
+
+    options = add("check", _check, "run a declared quality gate", audit="audit table to append to")
+    options.add_argument("config", type=Path, help="JSON file whose tables are Parquet paths")
+    options.add_argument("--run-id", help=run_id)
+
+    purpose = "load, merge into or look back through the customer table"
+    options = add("customers", _customers, purpose, folder="where the table is kept")
+    options.add_argument("--load", help="Parquet customers to start from")
+    options.add_argument("--merge", help="Parquet updates to merge batch by batch")
+    options.add_argument("--as-of", type=int, help="version to show instead of the latest")
+    options.add_argument("--changes-since", type=int, help="show what differs from this version")
+    options.add_argument("--history", action="store_true", help="list the versions")
+
+    options = add("query", _query, "run a ready-made query", tables="folder of raw input tables")
+    options.add_argument("name", choices=QUERIES, metavar="NAME")
+    options.add_argument("--root", help=root)
+    options.add_argument("--output", help="Parquet table to replace with the result")
+    options.epilog = "\n".join(f"{name}: {query.__doc__}" for name, query in QUERIES.items())
+
+    options = add("generate", _generate, "make up inputs for a trial", folder="where to put them")
+    options.add_argument("kind", choices=["orders", "star"])
+    options.add_argument("--rows", type=int, required=True)
+    options.add_argument("--seed", type=int, default=0)
+
+
+def _add_stream_commands(add: Callable[..., ArgumentParser]) -> None:
+    topic = "a folder of records, or with --kafka the name of a topic"
+    kafka = "bootstrap servers"
+
+    def add_stream(name: str, command: Command, purpose: str, **required: str) -> ArgumentParser:
+        options = add(name, command, purpose, folder="for its tables and checkpoint", **required)
+        options.add_argument("--every", type=float, help="seconds between batches; else drain once")
+        options.add_argument("--duration", type=float, help="seconds after which to stop")
+        return options
+
+    purpose = "send successful weather answers to a topic"
+    options = add("publish", _publish, purpose, source="Parquet answers", topic=topic)
+    options.add_argument("--kafka", help=kafka)
+
+    options = add_stream("stream-weather", _stream_weather, "follow weather messages", topic=topic)
+    options.add_argument("job", choices=_WEATHER_STREAMS)
+    options.add_argument("--kafka", help=kafka)
+
+    source = "folder of JSON-lines files; for layers, of Parquet files of the feed"
+    options = add_stream("stream-orders", _stream_orders, "follow order files", source=source)
+    options.add_argument("job", choices=["ingest", "totals", "layers"])
+
+    purpose = "keep trips and revenue by district and hour"
+    add_stream("stream-trips", _stream_trips, purpose, source="Parquet trips", zones="zone table")
+
+    purpose = "upsert arriving updates into the customer table"
+    add_stream(
+        "stream-customers",
+        _stream_customers,
+        purpose,
+        source="folder of Parquet updates",
+        load="Parquet customers to start from",
+    )

@@ -1,7 +1,11 @@
 """The failures that a job reports to whoever started it."""
 
 
-class UnknownLayerError(ValueError):
+class UsageError(ValueError):
+    """A job was given settings that make no sense."""
+
+
+class UnknownLayerError(UsageError):
     """A job was asked to run a layer that it doesn't have."""
 
 

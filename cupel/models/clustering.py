@@ -32,7 +32,7 @@ def train_clusters(
     )
     seeds = [[0.0] * len(axes)]
     if not cells.isEmpty():
-        learner = KMeans(k=clusters, weightCol="weight", seed=seed, tol=2e-3)
+        learner = KMeans(k=clusters, weightCol="weight", seed=seed, tol=2e-3, solver="row")
         fitted = learner.fit(cells.withColumn("features", array_to_vector("point")))
         seeds = sorted(centre.tolist() for centre in fitted.clusterCenters())
     write_table(

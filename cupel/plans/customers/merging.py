@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cupel.operators.dedup import last_per_key
 from cupel.operators.joins import lookup
-from cupel.operators.merge import upsert
+from cupel.operators.merge import table_diff, upsert
 from cupel.sources.versioned import VERSION, VersionedTable
 
 KEY = ("customer_id",)
@@ -67,6 +67,10 @@ class CustomerTable(VersionedTable):
             f"int({VERSION}) AS version_no", f"* EXCEPT ({VERSION})"
         )
 
+    def changes(self, old: int, new: int | None = None) -> DataFrame:
+        """The customers added or changed from one version to another, by default the latest."""
+        return table_diff(self.read(old).drop("last_batch"), self.read(new).drop("last_batch"), KEY)
+
     def _merge_entry(self, batch: DataFrame) -> DataFrame:
         """Count what a batch is about to do, reading only the key column of the table."""
         named = batch.groupBy(*KEY).agg(F.count("*").alias("updates"))

@@ -6,8 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.operators.merge import table_diff
-from cupel.plans.customers.merging import KEY, CustomerTable
+from cupel.plans.customers.merging import CustomerTable
 from cupel.quality import REPORT_COLUMNS, AuditLog
 from cupel.quality.config import run_configured_check
 from cupel.sources.folders import output_folder
@@ -58,8 +57,7 @@ def customers_version_diff(
     spark: SparkSession, sf_dir: str, root: str | None = None, old: int = 2, new: int | None = None
 ) -> DataFrame:
     """The customers added or changed from one version to another, by default the latest."""
-    table = _merged(spark, sf_dir, root)
-    return table_diff(table.read(old).drop("last_batch"), table.read(new).drop("last_batch"), KEY)
+    return _merged(spark, sf_dir, root).changes(old, new)
 
 
 def configured_quality_gate(

@@ -22,11 +22,14 @@ FARE = GroupedRegression(
 
 _MINUTES = f"bigint({DROPOFF} - {PICKUP}) / 60"
 _DISTANCE_BAND = "floor(8 * ln(trip_distance))"
+_FARE_BAND = "floor(8 * ln(fare_amount))"
 _ROUTE = "concat(pickup_zone_id, '>', dropoff_zone_id)"
 
+# Distance and fare are each judged by the other, since wild values would be each other's peers.
 ANOMALIES = PeerAnomalies(
     {
         "distance_for_route": Signal("trip_distance", _ROUTE, 0.15),
+        "distance_for_fare": Signal("trip_distance", _FARE_BAND, 0.15),
         "duration_for_distance": Signal(_MINUTES, _DISTANCE_BAND, 0.15),
         "fare_for_distance": Signal("fare_amount", _DISTANCE_BAND, 0.15),
         "tip_for_fare": Signal("try_divide(tip_amount, fare_amount)", "payment_type"),

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from cupel.errors import MissingInputError
 from cupel.operators.sizing import spread
 from cupel.plans.layers import GatedJob
 from cupel.plans.weather import transforms
 from cupel.plans.weather.rules import GATE_RULES, THRESHOLD
 from cupel.quality import PASSED
-from cupel.sources import folders, schemas
+from cupel.sources import schemas
+from cupel.sources.tables import read_parquet
 
 
 class WeatherJob(GatedJob):
@@ -36,9 +36,7 @@ class WeatherJob(GatedJob):
     }
 
     def extract(self) -> DataFrame:
-        if not folders.exists(self.spark, self.source):
-            raise MissingInputError(f"no weather answers at {self.source}")
-        responses = self.spark.read.schema(schemas.WEATHER_RESPONSES).parquet(self.source)
+        responses = read_parquet(self.spark, self.source, schemas.WEATHER_RESPONSES)
         return transforms.to_readings(spread(responses))
 
     def refine(self, bronze: DataFrame, run_id: str) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cupel.errors import UsageError
 from cupel.functions.text import quoted
 from cupel.quality.rules import RuleSet, Unique
 from cupel.sources.folders import output_folder
@@ -35,9 +36,9 @@ def audit(
     the failed rows.
     """
     if not 0 <= threshold <= 1:
-        raise ValueError(f"the threshold is a share from 0 to 1, not {threshold}")
+        raise UsageError(f"the threshold is a share from 0 to 1, not {threshold}")
     if overall in rules.names:
-        raise ValueError(f"more than one rule is named {overall}")
+        raise UsageError(f"more than one rule is named {overall}")
     slots = {name: f"_bad_{position}" for position, name in enumerate(rules.names)}
     counts = _count_bad(rows, rules, by, slots)
     checks = slots if overall is None else {**slots, overall: "failed_rows"}

@@ -18,6 +18,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from cupel.errors import UsageError
 from cupel.quality.audit import ANY_RULE, AuditLog, audit
 from cupel.quality.rules import (
     BusinessRule,
@@ -47,13 +48,13 @@ def rule_from_config(declared: Mapping[str, Any], read: TableReader) -> Rule:
     fields = dict(declared)
     kind = fields.pop("kind", None)
     if kind not in RULE_KINDS:
-        raise ValueError(f"a rule's kind is one of {', '.join(RULE_KINDS)}, not {kind!r}")
+        raise UsageError(f"a rule's kind is one of {', '.join(RULE_KINDS)}, not {kind!r}")
     if "lookup" in fields:
         fields["lookup"] = read(fields["lookup"])
     try:
         return RULE_KINDS[kind](**fields)
     except TypeError as error:
-        raise ValueError(f"rule {declared.get('name')!r} is declared wrongly: {error}") from error
+        raise UsageError(f"rule {declared.get('name')!r} is declared wrongly: {error}") from error
 
 
 def run_configured_check(

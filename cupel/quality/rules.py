@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.errors import UsageError
 from cupel.functions.text import matches_whole, quoted
 from cupel.operators.joins import mark_unknown
 
@@ -46,7 +47,7 @@ class Range:
     def __post_init__(self):
         bounds = [bound for bound in (self.low, self.high, self.above) if bound is not None]
         if not bounds or not all(isinstance(bound, int | float) for bound in bounds):
-            raise ValueError(f"range rule {self.name!r} needs at least one bound, all numbers")
+            raise UsageError(f"range rule {self.name!r} needs at least one bound, all numbers")
 
     def broken(self) -> Column:
         tests = {"<": self.low, ">": self.high, "<=": self.above}
@@ -122,9 +123,9 @@ class RuleSet:
         self.names = [rule.name for rule in self.rules]
         repeated = [name for name, uses in Counter(self.names).items() if uses > 1]
         if repeated:
-            raise ValueError(f"more than one rule is named {', '.join(repeated)}")
+            raise UsageError(f"more than one rule is named {', '.join(repeated)}")
         if not self.rules:
-            raise ValueError("a rule set needs at least one rule")
+            raise UsageError("a rule set needs at least one rule")
 
     def conditions(self) -> dict[str, Column]:
         """When each row rule is broken, by name, for rows that went through ``look_up``."""

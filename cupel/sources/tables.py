@@ -28,9 +28,16 @@ def input_path(sf_dir: str, name: str) -> str:
     return f"{sf_dir}/{name}.parquet"
 
 
+def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """A Parquet file or folder that came from elsewhere."""
+    if not folders.exists(spark, path):
+        raise MissingInputError(f"no Parquet files at {path}")
+    return spark.read.load(path, "parquet", schema)
+
+
 def read_input(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """One of the raw input tables, by its declared schema."""
-    return spark.read.schema(schemas.INPUT_TABLES[name]).parquet(input_path(sf_dir, name))
+    return read_parquet(spark, input_path(sf_dir, name), schemas.INPUT_TABLES[name])
 
 
 def from_rows(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.errors import MissingInputError
+from cupel.errors import MissingInputError, UsageError
 from cupel.operators.dedup import last_per_key
 from cupel.operators.joins import join_on
 from cupel.operators.merge import upsert
@@ -61,7 +61,7 @@ class VersionedTable:
             return
         chain = self._chain(None)
         if version < chain[-1]:
-            raise ValueError(f"version {version} comes too late: {self.path} is at {chain[-1]}")
+            raise UsageError(f"version {version} comes too late: {self.path} is at {chain[-1]}")
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
         changes = changes.select(*self.schema.names, REMOVED).to(self._change_schema)
@@ -104,7 +104,7 @@ class VersionedTable:
     def _chain(self, as_of: int | None) -> list[int]:
         """The last snapshot up to a version, followed by the changes made since."""
         if as_of is not None and as_of < 0:
-            raise ValueError(f"a version can't be negative: {as_of}")
+            raise UsageError(f"a version can't be negative: {as_of}")
         if not self._is_snapshot:
             raise MissingInputError(f"no versioned table at {self.path}")
         reached = [version for version in self.versions if as_of is None or version <= as_of]

@@ -189,11 +189,11 @@ def keep_wind_spells(records: DataFrame, folder: str, pace: Pace = DRAIN) -> Dat
 
 
 def keep_display_lines(records: DataFrame, folder: str, pace: Pace = DRAIN) -> DataFrame:
-    """Append a readable line for every complete message to text files, for people to follow."""
-    lines = display_lines(records).selectExpr("display_line AS value")
-    writer = lines.writeStream.format("text").option("path", f"{folder}/lines")
+    """Append a readable line for every complete message, for people who follow the topic."""
+    lines, table = display_lines(records), f"{folder}/lines"
+    writer = lines.writeStream.format("parquet").option("path", table)
     run_streams(records.sparkSession, folder, {"lines": writer}, pace)
-    return records.sparkSession.read.text(f"{folder}/lines")
+    return read_or_empty(records.sparkSession, table, lines.schema)
 
 
 def _timed_valid_readings(records: DataFrame) -> DataFrame:

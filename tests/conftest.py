@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cupel.session import HOT_KEY_MIN_ROWS, build_session
-from tests.support import session_settings
+from cupel.sources.schemas import INPUT_TABLES
+from tests.odd_inputs import odd_tables
+from tests.support import session_settings, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +40,21 @@ def medium(data_dir: Path) -> str:
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_rows(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("odd"), files=3, **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def no_rows(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_TABLES, ()))
+
+
+@pytest.fixture(params=["medium", "odd_rows", "no_rows"])
+def any_tables(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Send small inputs the way of large ones: nothing fits a broadcast and any key may be hot."""

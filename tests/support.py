@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -35,13 +36,16 @@ def connect(sf_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def write_inputs(folder: Path, **tables: Iterable[Sequence | Mapping]) -> str:
-    """Store rows as input tables. Columns that a dict leaves out are null."""
-    folder.mkdir(parents=True, exist_ok=True)
+def write_inputs(folder: Path, files: int = 1, **tables: Iterable[Sequence | Mapping]) -> str:
+    """Add rows to input tables, in so many new files each. What a dict leaves out is null."""
     for name, rows in tables.items():
         schema = to_arrow_schema(as_struct(INPUT_TABLES[name]))
         named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
-        pq.write_table(pa.Table.from_pylist(named, schema), folder / f"{name}.parquet")
+        table = folder / f"{name}.parquet"
+        table.mkdir(parents=True, exist_ok=True)
+        for part in range(files):
+            contents = pa.Table.from_pylist(named[part::files], schema)
+            pq.write_table(contents, table / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

@@ -1,13 +1,60 @@
 """Every query with a fixed result gives what its SQL statement gives."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
+from cupel.session import HOT_KEY_MIN_ROWS, STREAM_BATCH_BYTES
 from tests.statements import STATEMENTS
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, session_settings
 
 every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
+# No broadcasts, hot keys from two rows on, a micro-batch per file, and a clock with summer time.
+HARD_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    HOT_KEY_MIN_ROWS: "1",
+    STREAM_BATCH_BYTES: "1",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
+
+def compare_all(spark, sf_dir: str) -> dict[object, Future]:
+    """Small queries mostly wait, so several are run at once."""
+
+    def compare(query) -> None:
+        assert_matches_sql(query(spark, sf_dir), sf_dir, STATEMENTS[query])
+
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(compare, query) for query in STATEMENTS}
+
+
+@pytest.fixture(scope="module")
+def on_samples(spark, medium):
+    return compare_all(spark, medium)
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(spark, odd_rows):
+    with session_settings(spark, HARD_SETTINGS):
+        return compare_all(spark, odd_rows)
+
+
+@pytest.fixture(scope="module")
+def on_no_rows(spark, no_rows):
+    return compare_all(spark, no_rows)
+
+
+@every_query
+def test_on_the_sample_tables(on_samples, query):
+    on_samples[query].result()
+
+
+@every_query
+def test_on_odd_rows_by_the_paths_for_large_data(on_odd_rows, query):
+    on_odd_rows[query].result()
+
 
 @every_query
-def test_on_the_sample_tables(spark, medium, query):
-    assert_matches_sql(query(spark, medium), medium, STATEMENTS[query])
+def test_on_empty_tables(on_no_rows, query):
+    on_no_rows[query].result()
