@@ -2,15 +2,18 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from cupel.sources.tables import as_struct
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "complaint",
+    "columnNameOfCorruptRecord": "_faulty",
 }
+_WHITE_SPACE = " \t\r\n"
+_END_MARK = ',"_ends":true'
+_MARKED_EMPTY_OBJECT = rf"\A[{_WHITE_SPACE}]*\{{[{_WHITE_SPACE}]*{_END_MARK}\}}\z"
 
 
 def decode_json(rows: DataFrame, text: Column, schema: StructType | str, into: str) -> DataFrame:
@@ -19,21 +22,23 @@ def decode_json(rows: DataFrame, text: Column, schema: StructType | str, into: s
     A field that is missing or has the wrong type is null, and leaves the others as they are.
 
     ``from_json`` alone ignores whatever follows the first value and keeps the readable start of a
-    cut-off one. So the text is parsed as the first item of a list whose second item is an end
-    mark, which only a complete, single value leaves in its place. The few rows that draw a
-    complaint are scanned again, to tell broken syntax from a wrongly typed field.
+    cut-off one. So a field is slipped in before the text's last character, where the parser only
+    finds it if that character closes the object. The few texts with a fault are scanned again,
+    to tell broken syntax from a wrongly typed field.
     """
-    item = StructType(list(as_struct(schema))).add("_end", "boolean")
-    envelope = StructType().add("items", ArrayType(item)).add("complaint", "string")
-    listed = F.concat(F.lit("["), text, F.lit(',{"_end":true}]'))
-    parsed = F.from_json(F.concat(F.lit('{"items":'), listed, F.lit("}")), envelope, _STANDARD_JSON)
-
-    def checked(result: Column) -> Column:
-        items = result["items"]
-        ended = (F.size(items) == 2) & F.get(items, 1)["_end"]
-        sound = result["complaint"].isNull() | (F.json_array_length(listed) == 2)
-        return F.when(ended & sound, F.get(items, 0))
-
+    fields = StructType(list(as_struct(schema))).add("_ends", "boolean").add("_faulty", "string")
+    octets = F.btrim(text, F.lit(_WHITE_SPACE)).cast("binary")
+    marked = F.overlay(octets, F.lit(_END_MARK.encode()), F.length(octets), 0).cast("string")
     # Filters can't be pushed through a generator, so none of them repeats the parsing.
-    once = F.explode_outer(F.transform(F.array(parsed), checked))
-    return rows.withColumn(into, once).withColumn(into, F.col(into).dropFields("_end"))
+    parsed = rows.withColumn(into, F.from_json(marked, fields, _STANDARD_JSON)).withColumn(
+        into, F.explode(F.array(into))
+    )
+
+    document, faulty = F.col(into), F.col(into)["_faulty"]
+    has_sound_syntax = F.json_array_length(F.concat(F.lit("["), faulty, F.lit("]"))) == 1
+    is_one_object = (
+        F.when(faulty.isNull(), document["_ends"])
+        .when(document["_ends"], has_sound_syntax)
+        .otherwise(faulty.rlike(_MARKED_EMPTY_OBJECT))
+    )
+    return parsed.withColumn(into, F.when(is_one_object, document.dropFields("_ends", "_faulty")))
