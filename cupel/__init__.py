@@ -1,3 +1,10 @@
 """Cupel refines raw files and streams into bronze, silver and gold tables on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run inside tasks travel with them, so executors needn't install Cupel.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -17,3 +17,9 @@ def start_of_hour(time: str) -> Column:
 def floor_seconds(epoch_seconds: str, width: int) -> Column:
     """The start of the window of ``width`` seconds that a time lies in, also before 1970."""
     return F.try_subtract(epoch_seconds, F.pmod(epoch_seconds, F.lit(width)))
+
+
+def shifted_seconds(epoch_seconds: Column, by: int) -> Column:
+    """A time moved by so many seconds, stopping at the ends of what a bigint can hold."""
+    limit = 2**63 - 1 if by > 0 else -(2**63)
+    return F.coalesce(F.try_add(epoch_seconds, F.lit(by)), F.lit(limit))

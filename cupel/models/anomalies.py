@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 from cupel.operators.joins import lookup
 from cupel.sources.tables import read_table, write_table
 
-_ALL_ROWS = "*"
+# The norm of a signal over all rows is stored with null peers.
+_NORMS = "signal string, peers bigint, median double, spread double"
 # The distance from the first to the ninth decile of a normal distribution, in deviations.
 _DECILE_RANGE = 2.563
+_STEPS_PER_UNIT = 100
 
 
 @dataclass(frozen=True)
 class Signal:
-    """A ``value`` that should be alike among the rows that share ``peers``; both are SQL.
+    """A ``value`` that should be alike among the rows that share the whole number ``peers``.
 
-    Values are compared on a signed logarithmic scale, on which a spread below ``least_spread``
-    is taken for that much. Rows with few peers are compared with all rows.
+    Both are SQL. Values are compared on a signed logarithmic scale, on which a spread below
+    ``least_spread`` is taken for that much. Rows with few peers are compared with all rows.
     """
 
     value: str
@@ -45,65 +47,64 @@ class PeerAnomalies:
         The spread of a small group is widened, since a few rows tend to understate it.
         """
         observations = ", ".join(
-            f"struct('{name}' AS signal, {_peers(name)} AS peers, int(rint(100 * _{name})) AS step)"
-            for name in self.signals
+            f"{place}, _{name}_peers, int(rint({_STEPS_PER_UNIT} * _{name}))"
+            for place, name in enumerate(self.signals)
         )
-        norms = (
+        histograms = (
             self._with_signals(rows)
-            .selectExpr(f"inline(array({observations}))")
+            .selectExpr(f"stack({len(self.signals)}, {observations}) AS (place, peers, step)")
             .dropna(subset="step")
-            .groupBy("signal", "peers", "step")
+            .groupBy("place", "peers", "step")
             .count()
-            .withColumn("peers", F.expr(f"explode(array_compact(array(peers, '{_ALL_ROWS}')))"))
-            .groupBy("signal", "peers")
+        )
+        deciles = F.percentile("step", [0.1, 0.5, 0.9], F.col("count"))
+        low, median, high = (deciles[place] / _STEPS_PER_UNIT for place in range(3))
+        widening = 1 + self.min_peers / F.sum("count")
+        has_enough_peers = F.isnotnull("peers") & (F.sum("count") >= self.min_peers)
+        norms = (
+            histograms.groupingSets([["place", "peers"], ["place"]], "place", "peers")
             .agg(
-                F.expr("percentile(step / 100, array(0.1, 0.5, 0.9), count) AS deciles"),
-                F.sum("count").alias("rows"),
-            )
-            .where(f"rows >= {self.min_peers} OR peers = '{_ALL_ROWS}'")
-            .selectExpr(
-                "signal",
-                "peers",
-                f"struct(deciles[1] AS median, (deciles[2] - deciles[0]) / {_DECILE_RANGE}D"
-                f" * (1 + {self.min_peers} / rows) AS spread) AS norm",
+                F.lit(list(self.signals))[F.col("place")].alias("signal"),
+                median.alias("median"),
+                ((high - low) / _DECILE_RANGE * widening).alias("spread"),
+                (has_enough_peers | (F.grouping("peers") == 1)).alias("is_norm"),
             )
+            .where("is_norm")
         )
-        write_table(norms, f"{folder}/norms")
+        write_table(norms.select("signal", "peers", "median", "spread"), f"{folder}/norms")
 
     def score(self, rows: DataFrame, folder: str) -> DataFrame:
         """Add the never-null ``anomaly_score``, and the ``main_signal`` that adds most to it."""
-        norms = read_table(rows.sparkSession, f"{folder}/norms")
-        overall = dict(norms.where(F.col("peers") == _ALL_ROWS).select("signal", "norm").collect())
+        norms = read_table(rows.sparkSession, f"{folder}/norms", _NORMS)
+        overall = {norm.signal: norm[2:] for norm in norms.where("peers IS NULL").collect()}
         scored = described = self._with_signals(rows)
         for name, signal in self.signals.items():
-            own = norms.where(F.col("signal") == name).selectExpr(f"peers AS {_peers(name)}", "norm")
-            median, spread = overall.get(name, (None, None))
-            distance = F.abs(F.col(f"_{name}") - F.coalesce("norm.median", F.lit(median)))
-            unit = F.greatest(F.coalesce("norm.spread", F.lit(spread)), F.lit(signal.least_spread))
+            value, peers = f"_{name}", f"_{name}_peers"
+            own = norms.where(F.col("signal") == name).drop("signal")
+            median, spread = map(F.lit, overall.get(name, (None, None)))
+            distance = F.abs(F.col(value) - F.coalesce("_median", median))
+            unit = F.greatest(F.coalesce("_spread", spread), F.lit(signal.least_spread))
             scored = (
-                lookup(scored, own, [_peers(name)], key_source=described)
-                .withColumn(f"_{name}", F.coalesce(distance / unit, F.lit(0.0)))
-                .drop("norm")
+                lookup(scored, own.toDF(peers, "_median", "_spread"), [peers], key_source=described)
+                .withColumn(value, F.coalesce(distance / unit, F.lit(0.0)))
+                .drop(peers, "_median", "_spread")
             )
-        squares = " + ".join(f"_{name} * _{name}" for name in self.signals)
-        named = ", ".join(f"struct(_{name} AS z, '{name}' AS signal)" for name in self.signals)
-        return scored.selectExpr(
+        z_scores = [f"_{name}" for name in self.signals]
+        strongest = F.array_position(F.array(*z_scores), F.array_max(F.array(*z_scores)))
+        return scored.select(
             *rows.columns,
-            f"sqrt({squares}) AS anomaly_score",
-            f"array_max(array({named})).signal AS main_signal",
+            F.sqrt(F.expr(" + ".join(f"{z} * {z}" for z in z_scores))).alias("anomaly_score"),
+            F.element_at(F.lit(list(self.signals)), strongest.cast("int")).alias("main_signal"),
         )
 
     def _with_signals(self, rows: DataFrame) -> DataFrame:
+        """Add each signal's scaled value as ``_<name>``, and its ``_<name>_peers``."""
         return rows.selectExpr(
             "*",
             *(f"{_signed_log(signal.value)} AS _{name}" for name, signal in self.signals.items()),
-            *(f"string({signal.peers}) AS {_peers(name)}" for name, signal in self.signals.items()),
+            *(f"bigint({signal.peers}) AS _{name}_peers" for name, signal in self.signals.items()),
         )
 
 
 def _signed_log(value: str) -> str:
-    return f"sign({value}) * log1p(least(abs({value}), 1e300))"
-
-
-def _peers(signal_name: str) -> str:
-    return f"_{signal_name}_peers"
+    return f"sign({value}) * ln(1 + least(abs({value}), 1e300))"

@@ -3,11 +3,11 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import lookup
-from cupel.sources.tables import read_table, write_all
+from cupel.sources.tables import read_table, write_all, write_table
 
 # Added to every variance, so that a class with one row or with equal rows is still usable.
 _VARIANCE_FLOOR = 0.004
@@ -17,9 +17,10 @@ _VARIANCE_FLOOR = 0.004
 class OwnerBayes:
     """Gaussian naive Bayes whose prior is the mix of labels of the row's ``owner``.
 
-    ``measures`` maps names to SQL expressions scaled to 0..1; other values are ignored. A row of
-    an unknown owner gets the commonest label of its cell in a grid with ``grid_steps`` steps per
-    measure, and failing that the commonest of all.
+    There may be any number of owners, but the labels are a short list. ``measures`` maps names to
+    SQL expressions scaled to 0..1; other values are ignored. A row of an unknown owner gets the
+    commonest label of its cell in a grid with ``grid_steps`` steps per measure, and failing that
+    the commonest of all.
     """
 
     label: str
@@ -28,53 +29,63 @@ class OwnerBayes:
     grid_steps: int = 4
 
     def train(self, rows: DataFrame, folder: str) -> None:
-        """Store the labels' counts by owner and by cell, and their means and variances."""
-        described = self._describe(rows, f"{self.label} AS label")
-        moments = [
-            moment
+        """Store each label's bell curves, each owner's labels and each cell's commonest one."""
+        described = self._describe(rows).withColumn("label", F.col(self.label))
+        curves = [
+            F.struct(
+                F.avg(f"_{name}").alias("mean"),
+                (F.var_pop(f"_{name}") + _VARIANCE_FLOOR).alias("variance"),
+            ).alias(name)
             for name in self.measures
-            for moment in (F.avg(name).alias(f"{name}_mean"), F.var_pop(name).alias(f"{name}_var"))
         ]
-        by_cell = described.groupBy("cell", "label").count()
-        write_all(
-            {
-                f"{folder}/labels": described.groupBy("label").agg(
-                    F.count("*").alias("rows"), *moments
-                ),
-                f"{folder}/owners": described.where("owner <> ''").groupBy("owner", "label").count(),
-                f"{folder}/cells": by_cell.groupBy("cell").agg(
-                    F.expr("max(struct(count, label)).label AS cell_label")
-                ),
-            }
+        labels = write_table(
+            described.groupBy("label").agg(F.count("*").alias("rows"), *curves), f"{folder}/labels"
         )
+        by_owner = described.where(F.col(self.owner) != "").groupBy(self.owner, "label").count()
+        option = F.struct("label", "count", *self.measures)
+        owners = (
+            lookup(by_owner, labels, ["label"])
+            .groupBy(self.owner)
+            .agg(F.collect_list(option).alias("_options"))
+        )
+        cells = (
+            described.groupBy("_cell", "label")
+            .count()
+            .groupBy("_cell")
+            .agg(F.max(F.struct("count", "label"))["label"].alias("_cell_label"))
+        )
+        write_all({f"{folder}/owners": owners, f"{folder}/cells": cells})
 
-    def predict(self, rows: DataFrame, row_id: str, folder: str, into: str) -> DataFrame:
-        """Add the label ``into``, which is null only if nothing was learned."""
+    def predict(self, rows: DataFrame, folder: str, into: str) -> DataFrame:
+        """Add the label ``into``, which is null only if nothing was learned.
+
+        Each row weighs its owner's labels by itself, so the rows of a big owner stay spread out.
+        """
         labels, owners, cells = (
             read_table(rows.sparkSession, f"{folder}/{name}")
             for name in ("labels", "owners", "cells")
         )
-        misfit = " + ".join(
-            f"nvl(pow({name} - {name}_mean, 2) / ({name}_var + {_VARIANCE_FLOOR}D)"
-            f" + ln({name}_var + {_VARIANCE_FLOOR}D), 0)"
-            for name in self.measures
-        )
-        described = lookup(self._describe(rows, row_id), cells, ["cell"])
-        # An owner has several labels, so this is no lookup; adaptive execution splits a hot one.
-        options = described.join(lookup(owners, labels, ["label"]), "owner", "left")
-        best = options.groupBy(row_id, "cell_label").agg(
-            F.expr(f"max(struct(ln(count) - ({misfit}) / 2, label)).label AS owner_label")
-        )
-        commonest = labels.selectExpr("max(struct(rows, label)).label").scalar()
-        chosen = F.coalesce("owner_label", "cell_label", commonest).alias(into)
-        return rows.join(best.select(row_id, chosen), row_id)
+        described = lookup(self._describe(rows), cells, ["_cell"])
+        with_options = lookup(described, owners, [self.owner], key_source=rows)
+        likeliest = F.array_max(F.transform("_options", self._weigh))["label"]
+        commonest = labels.select(F.max(F.struct("rows", "label"))["label"]).scalar()
+        chosen = F.coalesce(likeliest, "_cell_label", commonest)
+        return with_options.select(*rows.columns, chosen.alias(into))
 
-    def _describe(self, rows: DataFrame, carried: str) -> DataFrame:
+    def _weigh(self, option: Column) -> Column:
+        """A label, preceded by the logarithm of how likely it is for this row."""
+        likelihood = F.ln(option["count"])
+        for name in self.measures:
+            mean, variance = option[name]["mean"], option[name]["variance"]
+            misfit = F.pow(F.col(f"_{name}") - mean, 2) / variance + F.ln(variance)
+            likelihood -= F.coalesce(misfit, F.lit(0.0)) / 2
+        return F.struct(likelihood.alias("likelihood"), option["label"].alias("label"))
+
+    def _describe(self, rows: DataFrame) -> DataFrame:
+        """Add each measure as ``_<name>``, and the grid's ``_cell`` in which they lie."""
         measures = [
-            f"if({value} BETWEEN 0 AND 1, {value}, NULL) AS {name}"
+            f"if({value} BETWEEN 0 AND 1, {value}, NULL) AS _{name}"
             for name, value in self.measures.items()
         ]
-        steps = ", ".join(f"nvl(floor({name} * {self.grid_steps}), -1)" for name in self.measures)
-        return rows.selectExpr(carried, f"{self.owner} AS owner", *measures).withColumn(
-            "cell", F.expr(f"concat_ws('/', {steps})")
-        )
+        steps = (f"nvl(floor(_{name} * {self.grid_steps}), -1)" for name in self.measures)
+        return rows.selectExpr("*", *measures).withColumn("_cell", F.xxhash64(*map(F.expr, steps)))

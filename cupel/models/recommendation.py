@@ -8,8 +8,9 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import lookup
@@ -18,6 +19,8 @@ from cupel.session import run_together, shuffle_partitions
 from cupel.sources.tables import read_table, write_all
 
 _SIDES = ("user", "item")
+# So many users are scored at a time, which bounds the matrix of scores that a task holds.
+_USERS_AT_ONCE = 256
 
 
 def train_recommender(
@@ -59,7 +62,7 @@ def recommend(
     folder: str,
     count: int,
     *,
-    users_per_task: int = 20_000,
+    users_per_task: int = 5_000,
     items_per_task: int = 20_000,
 ) -> DataFrame:
     """The ``count`` best-scored items that each known user doesn't own, with ``rank`` and ``score``.
@@ -85,40 +88,44 @@ def recommend(
         owned_ids, ["user", "item_block"], "left"
     )
     item_side = blocked(items, "item_block", item_blocks, "user_block", user_blocks)
-    types = {side: owned.schema[side].dataType.simpleString() for side in _SIDES}
-    best = (
-        user_side.groupBy("user_block", "item_block")
-        .cogroup(item_side.groupBy("user_block", "item_block"))
-        .applyInArrow(
-            _block_scorer(count), f"user {types['user']}, item {types['item']}, score double"
+
+    def by_block(side: DataFrame) -> GroupedData:
+        # A stated number of tasks, since blocks are small to read but long to multiply.
+        blocks = ["user_block", "item_block"]
+        return side.repartition(user_blocks * item_blocks, *blocks).groupBy(*blocks)
+
+    def score_block(block_users: pa.Table, block_items: pa.Table) -> pa.Table:
+        in_order, starts = block_items.sort_by("id"), range(0, len(block_users), _USERS_AT_ONCE)
+        return pa.concat_tables(
+            _best_items(block_users.slice(start, _USERS_AT_ONCE), in_order, count)
+            for start in starts
         )
-    )
+
+    scored = owned.select(*_SIDES).schema.toNullable().add("score", "double")
+    best = by_block(user_side).cogroup(by_block(item_side)).applyInArrow(score_block, scored)
     by_score = Window.partitionBy("user").orderBy(F.desc("score"), "item")
     return best.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= count)
 
 
-def _block_scorer(count: int):
-    """A self-contained function, so that executors don't need this package installed."""
-
-    def score_block(users: pa.Table, items: pa.Table) -> pa.Table:
-        items = items.sort_by("id")
-        item_ids = items["id"].to_numpy()
-        item_features = np.array(items["features"].to_pylist())
-        user_rows, item_rows, scores = [], [], []
-        for row, user in enumerate(users.select(["features", "owned"]).to_pylist()):
-            affinity = item_features @ np.array(user["features"])
-            affinity[np.searchsorted(item_ids, user["owned"] or [])] = -np.inf
-            best = np.argpartition(-affinity, min(count, len(affinity) - 1))[:count]
-            best = best[np.isfinite(affinity[best])]
-            user_rows.extend([row] * len(best))
-            item_rows.extend(best)
-            scores.extend(affinity[best])
-        return pa.table(
-            {
-                "user": users["user"].take(pa.array(user_rows, pa.int64())),
-                "item": items["item"].take(pa.array(item_rows, pa.int64())),
-                "score": pa.array(scores, pa.float64()),
-            }
-        )
+def _best_items(users: pa.Table, items: pa.Table, count: int) -> pa.Table:
+    """Each user's ``count`` best among the items, sorted by id, that aren't ``owned``."""
+    scores = _features(users) @ _features(items).T
+    owned = users["owned"].combine_chunks()
+    owned_places = np.searchsorted(items["id"], pc.list_flatten(owned))
+    scores[pc.list_parent_indices(owned), owned_places] = -np.inf
+
+    count = min(count, len(items))
+    user_places = np.repeat(np.arange(len(users)), count)
+    item_places = np.argpartition(scores, -count)[:, -count:].ravel()
+    best = pa.table(
+        {
+            "user": users["user"].take(user_places),
+            "item": items["item"].take(item_places),
+            "score": scores[user_places, item_places],
+        }
+    )
+    return best.filter(pc.is_finite(best["score"]))
+
 
-    return score_block
+def _features(side: pa.Table) -> np.ndarray:
+    return pc.list_flatten(side["features"]).to_numpy().astype(float).reshape(len(side), -1)

@@ -3,8 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +11,16 @@ from cupel.operators.joins import lookup
 from cupel.sources.tables import from_rows, read_table, write_table
 
 _ESTIMATE = "_estimate"
+_LINE = "weights array<double>"
+# Keeps the equations solvable when measures are constant or repeat each other.
+_RIDGE = 1e-5
 
 
 @dataclass(frozen=True)
 class GroupedRegression:
     """A linear model of ``label``, corrected by one grouping after another.
 
-    ``measures`` are SQL expressions with bounded values, and may be null. Each entry of ``groups``
+    ``measures`` are SQL expressions with bounded values that aren't null. Each entry of ``groups``
     names key columns; it learns how far off the estimate so far is for every key, and how that
     error grows with the estimate. A key with few rows is trusted little: it takes ``prior_rows``
     rows to earn half of its offset, and ten times as many for half of its slope.
@@ -32,8 +34,7 @@ class GroupedRegression:
     def train(self, rows: DataFrame, folder: str) -> None:
         """Learn in one pass for the linear part and one for each grouping."""
         line = self._fit_line(rows)
-        weights = from_rows(rows.sparkSession, [(line,)], "weights array<double>")
-        write_table(weights, f"{folder}/line")
+        write_table(from_rows(rows.sparkSession, [(line,)], _LINE), f"{folder}/line")
         estimated = self._on_line(rows, line)
         error = f"{self.label} - {_ESTIMATE}"
         slope = f"greatest(-1, least(1, nvl(regr_slope({error}, {_ESTIMATE}), 0)))"
@@ -49,31 +50,32 @@ class GroupedRegression:
     def score(self, rows: DataFrame, folder: str, into: str) -> DataFrame:
         """Add the never-null estimate ``into``. An unseen key corrects nothing."""
         spark = rows.sparkSession
-        estimated = self._on_line(rows, read_table(spark, f"{folder}/line").first().weights)
+        estimated = self._on_line(rows, read_table(spark, f"{folder}/line", _LINE).first().weights)
         for name, keys in self.groups.items():
             estimated = _corrected(estimated, read_table(spark, f"{folder}/by_{name}"), keys, rows)
         return estimated.withColumnRenamed(_ESTIMATE, into)
 
-    def _terms(self) -> list[str]:
-        """Each measure, and whether it is missing, so that the fit finds a value to stand in."""
-        return [
-            term.format(measure)
-            for measure in self.measures
-            for term in ("nvl(double({}), 0)", "double(isnull({}))")
-        ]
-
     def _fit_line(self, rows: DataFrame) -> list[float]:
-        """The intercept, followed by the weight of each term."""
-        if rows.isEmpty():
-            return [0.0] * (1 + len(self._terms()))
-        features = array_to_vector(F.array(*map(F.expr, self._terms()))).alias("features")
-        learner = LinearRegression(labelCol=self.label, solver="normal", regParam=1e-3)
-        fitted = learner.fit(rows.select(self.label, features))
-        return [fitted.intercept, *fitted.coefficients.toArray().tolist()]
+        """The intercept and each measure's weight, by least squares.
+
+        The normal equations need only the sums of the columns' products, from one aggregation.
+        """
+        columns = ["1", *self.measures, self.label]
+        pairs = np.triu_indices(len(columns))
+        sums = (
+            rows.selectExpr(*(f"double({column}) AS x{i}" for i, column in enumerate(columns)))
+            .selectExpr(*(f"nvl(sum(x{i} * x{j}), 0)" for i, j in zip(*pairs)))
+            .first()
+        )
+        products = np.zeros((len(columns), len(columns)))
+        products[pairs] = products.T[pairs] = sums
+        among_terms, with_label = products[:-1, :-1], products[:-1, -1]
+        ridge = np.diag(_RIDGE * (among_terms.diagonal() + 1))
+        return np.linalg.solve(among_terms + ridge, with_label).tolist()
 
     def _on_line(self, rows: DataFrame, line: Sequence[float]) -> DataFrame:
-        terms = zip(line, ["1", *self._terms()], strict=True)
-        estimate = " + ".join(f"{weight!r}D * {term}" for weight, term in terms)
+        terms = zip(line, ["1", *self.measures], strict=True)
+        estimate = " + ".join(f"{weight!r}D * ({term})" for weight, term in terms)
         return rows.withColumn(_ESTIMATE, F.expr(estimate))
 
 

@@ -1,17 +1,24 @@
 """Sigma clipping: discard each group's outliers again and again, until none is left.
 
-The values are first counted, so copies cost nothing. A group with few different values then
-does all its passes inside one expression. Larger groups take their passes as Spark aggregations.
+The values are first counted, so copies cost nothing. A group that is counted to have few
+different values then takes all its passes inside one task. Larger groups take their passes as
+Spark aggregations.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import lookup
 from cupel.sources.tables import materialize
 
+_FIGURES = """
+    value_count bigint, kept_count bigint, passes int, mean double, lowest double, highest double
+"""
+
 
 def clip_outliers(
     rows: DataFrame,
@@ -20,7 +27,7 @@ def clip_outliers(
     *,
     deviations: float = 3.0,
     slack: float = 1e-6,
-    values_per_task: int = 10_000,
+    values_per_task: int = 250_000,
 ) -> DataFrame:
     """Summarise what is left of each key's non-null values. Null is a key.
 
@@ -38,66 +45,44 @@ def clip_outliers(
     )
     large = counted.groupBy("key").count().where(F.col("count") > values_per_task).select("key")
     if large.isEmpty():
-        summary = _clip_in_place(counted, deviations, slack)
+        summary = _clip_in_tasks(counted, deviations, slack)
     else:
         large = materialize(large)
         small_values, large_values = (
             lookup(counted, large, ["key"], how, null_safe=True) for how in ("anti", "semi")
         )
-        summary = _clip_in_place(small_values, deviations, slack).unionByName(
+        summary = _clip_in_tasks(small_values, deviations, slack).unionByName(
             _clip_by_aggregation(large_values, deviations, slack)
         )
     return summary.withColumnRenamed("key", key)
 
 
-def _clip_in_place(counted: DataFrame, deviations: float, slack: float) -> DataFrame:
-    def copies_in(values: Column) -> Column:
-        return F.aggregate(values["copies"], F.lit(0).cast("bigint"), lambda total, n: total + n)
-
-    def with_mean(values: Column, term, use) -> Column:
-        """Hand the mean of ``term`` to ``use`` as a variable, so that it is computed once."""
-        total = F.aggregate(values, F.lit(0.0), lambda so_far, v: so_far + term(v.value) * v.copies)
-        return F.transform(F.array(total / copies_in(values)), use)[0]
-
-    def inliers(values: Column) -> Column:
-        return with_mean(
-            values,
-            lambda x: x,
-            lambda mean: with_mean(
-                values,
-                lambda x: (x - mean) * (x - mean),
-                lambda variance: F.filter(
-                    values, lambda v: F.abs(v.value - mean) <= F.sqrt(variance) * deviations + slack
-                ),
-            ),
+def _clip_in_tasks(counted: DataFrame, deviations: float, slack: float) -> DataFrame:
+    def clip(group: pa.Table) -> pa.Table:
+        group = group.sort_by("value")
+        values, copies = group["value"].to_numpy(), group["copies"].to_numpy()
+        value_count, passes = copies.sum(), 0
+        while True:
+            mean = np.average(values, weights=copies)
+            deviation = np.sqrt(np.average((values - mean) ** 2, weights=copies))
+            outliers = np.abs(values - mean) > deviation * deviations + slack
+            if not outliers.any():
+                break
+            values, copies, passes = values[~outliers], copies[~outliers], passes + 1
+        return pa.table(
+            {
+                "key": group["key"][:1],
+                "value_count": [value_count],
+                "kept_count": [copies.sum()],
+                "passes": pa.array([passes], pa.int32()),
+                "mean": [mean],
+                "lowest": values[:1],
+                "highest": values[-1:],
+            }
         )
 
-    def state(kept: Column, size_before: Column, passes: Column) -> Column:
-        return F.struct(kept.alias("kept"), size_before.alias("before"), passes.alias("passes"))
-
-    def one_pass(last: Column, _: Column) -> Column:
-        size = F.size(last.kept)
-        return F.when(size == last.before, last).otherwise(
-            state(inliers(last.kept), size, last.passes + 1)
-        )
-
-    # Every pass but the last discards a value, so one pass for each value is always enough.
-    clipped = F.aggregate("values", state(F.col("values"), F.lit(0), F.lit(-1)), one_pass)
-    kept = F.col("kept")
-    return (
-        counted.groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("value", "copies"))).alias("values"))
-        .select("key", copies_in(F.col("values")).alias("value_count"), F.inline(F.array(clipped)))
-        .select(
-            "key",
-            "value_count",
-            copies_in(kept).alias("kept_count"),
-            "passes",
-            with_mean(kept, lambda x: x, lambda mean: mean).alias("mean"),
-            F.array_min("kept.value").alias("lowest"),
-            F.array_max("kept.value").alias("highest"),
-        )
-    )
+    key_type = counted.schema["key"].dataType.simpleString()
+    return counted.groupBy("key").applyInArrow(clip, f"key {key_type}, {_FIGURES}")
 
 
 def _clip_by_aggregation(counted: DataFrame, deviations: float, slack: float) -> DataFrame:
@@ -116,8 +101,10 @@ def _clip_by_aggregation(counted: DataFrame, deviations: float, slack: float) ->
     finished = []
     open_groups = summarize(counted).withColumn("value_count", F.col("kept_count"))
     while not open_groups.isEmpty():
-        kept = lookup(counted, open_groups, ["key"], "inner", null_safe=True).where(
-            "value BETWEEN lowest AND highest"
+        kept = (
+            lookup(counted, open_groups, ["key"], "inner", null_safe=True)
+            .where("value BETWEEN lowest AND highest")
+            .withColumnRenamed("kept_count", "before")
         )
         spread = kept.groupBy("key").agg(
             F.expr("sqrt(sum(pow(value - mean, 2) * copies) / sum(copies))").alias("deviation")
@@ -125,7 +112,8 @@ def _clip_by_aggregation(counted: DataFrame, deviations: float, slack: float) ->
         inliers = lookup(kept, materialize(spread), ["key"], null_safe=True).where(
             F.expr("abs(value - mean)") <= F.col("deviation") * deviations + slack
         )
-        after = summarize(inliers.withColumnRenamed("kept_count", "before"), "value_count", "before")
-        finished.append(after.where("kept_count = before").withColumn("passes", F.lit(len(finished))))
+        after = summarize(inliers, "value_count", "before")
+        unchanged = after.where("kept_count = before")
+        finished.append(unchanged.withColumn("passes", F.lit(len(finished))))
         open_groups = after.where("kept_count < before").drop("before")
     return reduce(DataFrame.unionByName, finished).drop("before")

@@ -2,11 +2,14 @@
 
 The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
 component analysis", ICDE 2020). Every step removes a constant share of the nodes on average, so
-even a chain of n rows takes O(log n) steps, each on less data than the one before.
+even a chain of n rows takes O(log n) steps, each on less data than the one before. Once the
+edges left are counted to be few, one task finishes them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,65 +17,91 @@ from cupel.operators.joins import lookup
 from cupel.operators.sizing import measured
 from cupel.sources.tables import empty_table, materialize
 
+# 16 bytes each, so a task that finishes a graph holds at most 4 MB.
+EDGES_PER_TASK = 250_000
 
-def linked_groups(rows: DataFrame, row_id: str, links: Sequence[Sequence[Column]]) -> DataFrame:
+_LABELS = "node bigint, component bigint"
+
+
+def linked_groups(
+    rows: DataFrame,
+    row_id: str,
+    links: Sequence[Sequence[Column]],
+    edges_per_task: int = EDGES_PER_TASK,
+) -> DataFrame:
     """Give every row its ``group_id``, the group's lowest id, and its ``group_size``.
 
     Each link is a list of text expressions. Two rows are linked if they agree in all texts of
     one link and none of those is null or empty.
+
+    The first row with a shared value stands for all that have it. So a value makes no edges,
+    however many rows share it; only a row that bridges two shared values makes one.
     """
-    values = rows.select(
-        F.col(row_id).alias("a"),
-        F.posexplode(F.array(*(F.array(*link) for link in links))).alias("link", "value"),
-    ).where(F.array_size(F.array_remove(F.array_compact("value"), "")) == F.array_size("value"))
-    # Tying each row to the first one with its value takes n edges where all pairs would take n².
-    firsts = values.groupBy("link", "value").agg(F.min("a").alias("b"), F.count("*").alias("uses"))
-    edges = lookup(values, measured(firsts.where("uses > 1")), ["link", "value"], "inner")
-
-    members = connected_components(edges.select("a", "b"))
+    each_link = F.posexplode(F.array(*(F.array(*link) for link in links))).alias("link", "value")
+    # For a list that holds a null the test is null, so that list is dropped as well.
+    values = rows.select(row_id, each_link).where(~F.array_contains("value", ""))
+    shared = (
+        values.groupBy("link", "value")
+        .agg(F.min(row_id).alias("first_row"), F.count("*").alias("uses"))
+        .where("uses > 1")
+    )
+    # A row has one value for each link, which bounds the set.
+    linked = materialize(
+        lookup(values, measured(shared), ["link", "value"], "inner")
+        .groupBy(row_id)
+        .agg(F.min("first_row").alias("component"), F.collect_set("first_row").alias("first_rows"))
+    )
+    bridges = linked.selectExpr("component AS a", "explode(first_rows) AS b")
+    labels = connected_components(bridges, edges_per_task)
+
+    members = _relabel(linked.select(row_id, "component"), "component", labels, linked)
     groups = members.groupBy("component").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size")
+        F.min(row_id).alias("group_id"), F.count("*").alias("group_size")
     )
-    grouped = lookup(members, groups, ["component"]).withColumnRenamed("node", row_id)
-    return rows.select(row_id).join(grouped, row_id, "left").select(
-        row_id,
-        F.coalesce("group_id", row_id).alias("group_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+    return (
+        rows.select(row_id)
+        .join(lookup(members, measured(groups), ["component"]), row_id, "left")
+        .select(
+            row_id,
+            F.coalesce("group_id", row_id).alias("group_id"),
+            F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        )
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Label each ``node`` that an edge ``a``-``b`` joins to another with its ``component``."""
     steps = []
     edges = _distinct_edges(edges)
-    while not edges.isEmpty():
+    while (remaining := edges.count()) > edges_per_task:
         merged = materialize(_merge_into_neighbours(edges, len(steps)))
         steps.append(merged)
         edges = _distinct_edges(_relabel(_relabel(edges, "a", merged, edges), "b", merged, edges))
-    if not steps:
-        return empty_table(edges.sparkSession, "node bigint, component bigint")
-    labels = steps.pop()
+    if remaining:
+        labels = materialize(edges.coalesce(1).mapInArrow(_label_small_graph, _LABELS))
+    else:
+        labels = empty_table(edges.sparkSession, _LABELS)
     for merged in reversed(steps):
         labels = materialize(_relabel(merged, "component", labels, merged))
     return labels
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
-    ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(ordered.distinct())
+    ordered = edges.selectExpr("bigint(least(a, b)) AS a", "bigint(greatest(a, b)) AS b")
+    return materialize(ordered.where("a <> b").distinct())
 
 
 def _merge_into_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    """Send every node to whichever of itself and its neighbours comes first in this step's order.
+    """Send each node to whichever of itself and its neighbours is first in this step's order."""
 
-    The first step goes by id, which at once collapses the stars around a value's first row.
-    """
-    order = "{}" if step == 0 else f"xxhash64({{}}, {step})"
-    first = f"if({order.format('a')} < {order.format('b')}, a, b)"
+    def place(node: str) -> Column:
+        return F.xxhash64(node, F.lit(step))
+
+    first = F.when(place("a") < place("b"), F.col("a")).otherwise(F.col("b"))
     return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"{first} AS candidate")
+        edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("candidate"))
         .groupBy("node")
-        .agg(F.expr(f"min_by(candidate, {order.format('candidate')}) AS component"))
+        .agg(F.min_by("candidate", place("candidate")).alias("component"))
     )
 
 
@@ -80,3 +109,16 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame, key_source: DataFr
     renamed = labels.selectExpr(f"node AS {column}", "component AS _label")
     labelled = lookup(rows, renamed, [column], key_source=key_source)
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
+
+
+def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hang every tree under the lowest root beside it, until no edge joins two trees."""
+    edges = pa.Table.from_batches(batches)
+    nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    yield pa.record_batch({"node": nodes, "component": nodes[root]})

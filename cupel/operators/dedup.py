@@ -9,25 +9,29 @@ from pyspark.sql import functions as F
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Keep the row of each key that is lowest in ``order_by``. Null is a key.
 
-    Each task keeps only its own best row per key before the shuffle, so hot keys cost nothing.
+    ``order_by`` must hold no nulls and tell a key's rows apart. Each task keeps only its own best
+    row per key before the shuffle, so hot keys cost nothing.
     """
     return _one_per_key(rows, keys, order_by, F.min_by)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Keep the row of each key that is highest in ``order_by``. Null is a key."""
+    """Like ``first_per_key``, but keep the row that is highest in ``order_by``."""
     return _one_per_key(rows, keys, order_by, F.max_by)
 
 
 def _one_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    choose: Callable[[Column, Column], Column],
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], choose: Callable[..., Column]
 ) -> DataFrame:
-    others = F.struct(*(name for name in rows.columns if name not in keys))
-    chosen = rows.groupBy(*keys).agg(choose(others, F.struct(*order_by)).alias("_row"))
-    return chosen.select(*keys, "_row.*").select(rows.columns)
+    groups, others = rows.groupBy(*keys), [name for name in rows.columns if name not in keys]
+    if len(order_by) == 1:
+        # Column by column, so that those which no later step uses are neither read nor shuffled.
+        chosen = groups.agg(*(choose(name, *order_by).alias(name) for name in others))
+    else:
+        # As one struct, since each aggregate would shuffle its own copy of the longer order.
+        row = choose(F.struct(*others), F.struct(*order_by))
+        chosen = groups.agg(row.alias("_row")).select(*keys, "_row.*")
+    return chosen.select(rows.columns)
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:

@@ -32,4 +32,4 @@ def spread(rows: DataFrame) -> DataFrame:
     size = estimated_bytes(rows)
     tasks = min(cores, size // _SMALLEST_USEFUL_TASK)
     splits = size // _SMALLEST_SCAN_SPLIT + 1
-    return rows.repartition(tasks) if tasks >= 2 * splits else rows
+    return rows.repartition(tasks) if tasks >= 3 * splits else rows

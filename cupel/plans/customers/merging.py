@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.operators.dedup import last_per_key
-from cupel.operators.joins import lookup
 from cupel.operators.merge import table_diff, upsert
-from cupel.sources.versioned import VERSION, VersionedTable
+from cupel.session import run_together
+from cupel.sources import schemas
+from cupel.sources.versioned import VERSION, HistoryEntry, VersionedTable
 
 KEY = ("customer_id",)
 UPDATE_ORDER = ("batch_no", "update_id")
 
+_ROW_COUNTS = ("source_rows", "rejected_rows", "inserted_rows", "updated_rows", "table_rows")
+
 
 def winning_updates(updates: DataFrame) -> DataFrame:
     """The latest update of each customer."""
@@ -39,48 +42,69 @@ class CustomerTable(VersionedTable):
 
     def load(self, customers: DataFrame) -> None:
         """Store the first state, unless the table exists."""
-        entry = customers.selectExpr(
-            "'WRITE' AS operation",
-            "count(*) AS source_rows",
-            "0L AS rejected_rows",
-            "count(*) AS inserted_rows",
-            "0L AS updated_rows",
-            "count(*) AS table_rows",
-            "current_timestamp() AS committed_at",
-        )
-        self.create(customers.withColumn("last_batch", F.lit(0)), {"history": entry})
+        if not self.versions:
+            size = customers.count()
+            entry = _entry("WRITE", source_rows=size, inserted_rows=size, table_rows=size)
+            self.create(customers.withColumn("last_batch", F.lit(0)), entry)
 
     def merge(self, updates: DataFrame) -> None:
-        """Merge each batch that isn't merged yet as one commit, in order."""
-        numbers = {row.batch_no for row in updates.select("batch_no").distinct().collect()}
-        for batch_no in sorted(numbers.difference(self.versions)):
-            batch = updates.where(F.col("batch_no") == batch_no)
-            self.commit(
-                batch_no,
-                winning_updates(batch).withColumnRenamed("batch_no", "last_batch"),
-                {"history": self._merge_entry(batch), "rejected": rejected_updates(batch)},
-            )
+        """Merge each batch that isn't merged yet into the stored table as one commit, in order."""
+        batch_no = F.col("batch_no")
+        pending = updates.where(~batch_no.isin(self.versions)).withColumn(VERSION, batch_no)
+        winners = last_per_key(pending.dropna(subset=KEY), [VERSION, *KEY], ["update_id"])
+        self.commit_each(
+            self._merge_entries(pending),
+            winners.withColumn("last_batch", F.col(VERSION)),
+            {"rejected": rejected_updates(pending)},
+        )
 
     def history(self) -> DataFrame:
         """One row per version: its operation, row counts and commit time."""
-        return self.side_table("history").selectExpr(
-            f"int({VERSION}) AS version_no", f"* EXCEPT ({VERSION})"
-        )
+        entries = self.commits("operation string", *(f"{name} bigint" for name in _ROW_COUNTS))
+        return entries.withColumnRenamed(VERSION, "version_no")
+
+    def rejected(self) -> DataFrame:
+        """The updates that the merges rejected."""
+        return self.side_table("rejected", schemas.CUSTOMER_UPDATES)
 
     def changes(self, old: int, new: int | None = None) -> DataFrame:
         """The customers added or changed from one version to another, by default the latest."""
         return table_diff(self.read(old).drop("last_batch"), self.read(new).drop("last_batch"), KEY)
 
-    def _merge_entry(self, batch: DataFrame) -> DataFrame:
-        """Count what a batch is about to do, reading only the key column of the table."""
-        named = batch.groupBy(*KEY).agg(F.count("*").alias("updates"))
-        stored = lookup(self.read().select(*KEY), named, KEY).selectExpr("isnotnull(updates) AS hit")
-        return named.unionByName(stored, allowMissingColumns=True).selectExpr(
-            "'MERGE' AS operation",
-            "sum(updates) AS source_rows",
-            "nvl(sum(if(customer_id IS NULL, updates, 0)), 0) AS rejected_rows",
-            "count(customer_id) - count_if(hit) AS inserted_rows",
-            "count_if(hit) AS updated_rows",
-            "count(customer_id) + count_if(NOT hit) AS table_rows",
-            "current_timestamp() AS committed_at",
+    def _merge_entries(self, pending: DataFrame) -> dict[int, HistoryEntry]:
+        """Count what each batch will do. A customer is inserted by the first one to name them.
+
+        Only the table's key column is read, and only one row per batch is collected.
+        """
+        batches = pending.groupBy(VERSION).agg(
+            F.count("*"), F.count_if(F.isnull(*KEY)), F.count_distinct(*KEY)
+        )
+        first_seen = (
+            self.read()
+            .select(*KEY, F.lit(0).alias(VERSION))
+            .unionByName(pending.dropna(subset=KEY).select(*KEY, VERSION))
+            .groupBy(*KEY)
+            .agg(F.min(VERSION).alias(VERSION))
+            .groupBy(VERSION)
+            .count()
         )
+        sizes, newcomers = run_together(self.spark, [batches.collect, first_seen.collect])
+
+        inserted_by = dict(newcomers)
+        entries, table_rows = {}, inserted_by.get(0, 0)
+        for version, source_rows, rejected_rows, customers in sorted(sizes):
+            inserted_rows = inserted_by.get(version, 0)
+            table_rows += inserted_rows
+            entries[version] = _entry(
+                "MERGE",
+                source_rows=source_rows,
+                rejected_rows=rejected_rows,
+                inserted_rows=inserted_rows,
+                updated_rows=customers - inserted_rows,
+                table_rows=table_rows,
+            )
+        return entries
+
+
+def _entry(operation: str, **counts: int) -> HistoryEntry:
+    return {"operation": operation, **dict.fromkeys(_ROW_COUNTS, 0), **counts}

@@ -8,6 +8,7 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cupel.errors import MissingInputError, QualityGateError, UnknownLayerError
 from cupel.quality import AuditLog, Gate, RuleSet
@@ -20,7 +21,6 @@ from cupel.sources.tables import (
     read_table,
     with_ingested_at,
     write_all,
-    write_table,
 )
 
 log = logging.getLogger(__name__)
@@ -45,6 +45,8 @@ class LayeredJob(ABC):
         self.spark = spark
         self.folder = output_folder(spark, root, self.name)
         self.source = source
+        # The columns of the tables written here, which then needn't be read from their files.
+        self._schemas: dict[str, StructType] = {}
 
     @abstractmethod
     def extract(self) -> DataFrame:
@@ -74,7 +76,7 @@ class LayeredJob(ABC):
 
     def read(self, table: str) -> DataFrame:
         """One of the job's stored tables."""
-        return read_table(self.spark, self.path(table))
+        return read_table(self.spark, self.path(table), self._schemas.get(table))
 
     def count(self, table: str) -> int | None:
         """The rows in one of the job's tables, or ``None`` while it hasn't been written."""
@@ -104,15 +106,19 @@ class LayeredJob(ABC):
     def _write_bronze(self) -> None:
         if self.source is None:
             raise MissingInputError(f"the bronze layer of {self.name} needs a source")
-        write_table(with_ingested_at(self.extract()), self.path("bronze"))
+        self._write({"bronze": with_ingested_at(self.extract())})
 
     def _write_silver(self, run_id: str) -> None:
         bronze = self.read("bronze").drop(INGESTED_AT)
-        write_table(self.refine(bronze, run_id), self.path("silver"))
+        self._write({"silver": self.refine(bronze, run_id)})
 
     def _write_gold(self) -> None:
         silver = self.read("silver")
-        write_all({self.path(table): build(silver) for table, build in self.gold_tables.items()})
+        self._write({table: build(silver) for table, build in self.gold_tables.items()})
+
+    def _write(self, tables: Mapping[str, DataFrame]) -> None:
+        write_all({self.path(table): rows for table, rows in tables.items()})
+        self._schemas.update({table: rows.schema for table, rows in tables.items()})
 
 
 class GatedJob(LayeredJob):

@@ -1,52 +1,66 @@
 """An order table that is loaded day by day, and in which a correction replaces the order."""
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.operators.dedup import last_per_key
-from cupel.plans.orders.transforms import ARRIVAL, IS_SALE, decode_lines, with_total
+from cupel.plans.orders.transforms import ARRIVAL, IS_SALE, ORDER, decode_lines, with_total
 from cupel.sources import schemas
-from cupel.sources.tables import empty_table, publish
-from cupel.sources.versioned import VersionedTable
+from cupel.sources.tables import computed_once
+from cupel.sources.versioned import VERSION, VersionedTable
 
 _SCHEMA = f"{schemas.ORDER_JSON}, total_amount double, first_load date, last_load date"
 _IS_USABLE = f"coalesce(order_id <> '', false) AND {IS_SALE}"
 
 
 def open_orders(spark: SparkSession, path: str) -> VersionedTable:
-    """The stored order table, created if need be. Its versions are the finished days."""
-    table = VersionedTable(spark, path, ["order_id"])
-    table.create(empty_table(spark, _SCHEMA))
-    return table
+    """The stored order table. Its versions, of the form yyyymmdd, are the finished days."""
+    return VersionedTable(spark, path, ["order_id"], _SCHEMA)
 
 
 def merge_new_days(table: VersionedTable, feed: DataFrame) -> list[date]:
     """Merge, in order, the feed's days after the last finished one, and return those days.
 
-    The feed must hold whole days. It is read once and sorted into day folders, so that each
-    load reads only its own lines.
+    Each day is one commit, made of that day's lines alone. The feed must hold whole days.
     """
-    lines = feed.withColumn("day", F.to_date("arrived_at"))
-    if finished := table.versions[-1]:
-        lines = lines.where(F.col("day") > date.fromisoformat(f"{finished:08d}"))
-    decoded = decode_lines(lines).withColumn("raw_line", F.expr(f"if({_IS_USABLE}, NULL, raw_line)"))
-    by_day = publish(decoded, None, "lines_by_day", "day")
-    days = sorted(row.day for row in by_day.select("day").distinct().collect())
-    for day in days:
-        merge_day(table, by_day.where(F.col("day") == day), day)
-    return days
-
-
-def merge_day(table: VersionedTable, decoded_lines: DataFrame, day: date) -> None:
-    """Commit a day as version yyyymmdd, with its unusable lines in the side table ``unusable``."""
-    latest = last_per_key(decoded_lines.where(_IS_USABLE), ["order_id"], ARRIVAL)
-    known = table.matching(decoded_lines.select("order_id").distinct())
-    changes = (
-        with_total(latest)
-        .join(known.select("order_id", "first_load"), "order_id", "left")
-        .withColumns({"first_load": F.coalesce("first_load", F.lit(day)), "last_load": F.lit(day)})
+    if table.versions:
+        next_day = F.lit(_day_of(table.versions[-1]) + timedelta(days=1))
+        feed = feed.where(F.col("arrived_at") >= next_day.cast("timestamp_ntz"))
+    decoded = decode_lines(feed).selectExpr(
+        *ORDER,
+        *ARRIVAL,
+        "file_name",
+        f"if({_IS_USABLE}, NULL, raw_line) AS raw_line",
+        f"year(arrived_at) * 10000 + month(arrived_at) * 100 + day(arrived_at) AS {VERSION}",
     )
-    unusable = decoded_lines.where(f"NOT ({_IS_USABLE})").select("file_name", *ARRIVAL, "raw_line")
-    table.commit(int(f"{day:%Y%m%d}"), changes, {"unusable": unusable})
+    with computed_once(decoded) as lines:
+        versions = sorted(row[VERSION] for row in lines.select(VERSION).distinct().collect())
+        table.commit_each(
+            {version: {"day": _day_of(version).isoformat()} for version in versions},
+            _daily_changes(table, lines.where(_IS_USABLE).select(*ORDER, *ARRIVAL, VERSION)),
+            {"unusable": lines.where(f"NOT ({_IS_USABLE})").drop(*ORDER)},
+        )
+    return [_day_of(version) for version in versions]
+
+
+def unusable_lines(table: VersionedTable) -> DataFrame:
+    """The lines of the finished days that changed nothing, as they were sent."""
+    return table.side_table("unusable", schemas.ORDER_FEED)
+
+
+def _daily_changes(table: VersionedTable, usable: DataFrame) -> DataFrame:
+    """Each order's last line of each day, so the window sees an order at most once a day."""
+    known = table.matching(usable.select("order_id").distinct()).select("order_id", "first_load")
+    first_new_day = F.min("last_load").over(Window.partitionBy("order_id"))
+    return (
+        with_total(last_per_key(usable, ["order_id", VERSION], ARRIVAL))
+        .join(known, "order_id", "left")
+        .withColumn("last_load", F.to_date("arrived_at"))
+        .withColumn("first_load", F.coalesce("first_load", first_new_day))
+    )
+
+
+def _day_of(version: int) -> date:
+    return date.fromisoformat(f"{version:08d}")

@@ -9,9 +9,15 @@ from cupel.plans.tracks.rules import SOUND
 
 MOODS = 8
 
+# A missing length or sound is taken to be middling.
 POPULARITY = GroupedRegression(
     label="popularity",
-    measures=["year - 2000", "pow(year - 2000, 2)", "ln(duration_min)", *SOUND],
+    measures=[
+        "year - 2000",
+        "pow(year - 2000, 2)",
+        "ln(nvl(duration_min, 4))",
+        *(f"nvl({measure}, 0.5)" for measure in SOUND),
+    ],
     groups={"genre": ["genre"], "artist": ["artist_name"]},
 )
 

@@ -82,9 +82,8 @@ def tracks_genre_fill(spark: SparkSession, sf_dir: str, root: str | None = None)
     tracks = _tracks(spark, sf_dir).withColumn("role", models.genre_role())
     folder = output_folder(spark, root, "genre_model")
     models.GENRE.train(tracks.where("role IS NULL"), folder)
-    return models.GENRE.predict(
-        tracks.where("role IS NOT NULL"), "row_index", folder, "predicted_genre"
-    ).select("row_index", "role", "genre", "predicted_genre")
+    predicted = models.GENRE.predict(tracks.where("role IS NOT NULL"), folder, "predicted_genre")
+    return predicted.select("row_index", "role", "genre", "predicted_genre")
 
 
 def tracks_sound_clusters(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:

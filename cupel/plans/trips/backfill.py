@@ -5,32 +5,40 @@ from pyspark.sql import functions as F
 
 from cupel.plans.trips.rules import GATE_RULES, PICKUP
 from cupel.plans.trips.transforms import with_time_features
-from cupel.sources.tables import write_table
+from cupel.sources.tables import replace_partitions
+from cupel.sources.versioned import VersionedTable
+
+_SUMMARY = """
+    pickup_date date, trip_count bigint, total_revenue double, added_trips bigint, last_load int
+"""
 
 
 def load_trips(trips: DataFrame, folder: str, load_no: int) -> DataFrame:
     """Add one load's valid trips, refresh the dates they touch, and return the daily summary.
 
-    Inside a date's folder every load has one of its own. So a load never rewrites earlier
-    trips, and trying it again replaces just what it wrote before. The summary has each date's
-    ``trip_count`` and ``total_revenue``, and the ``last_load`` to touch it with its ``added_trips``.
+    Loads are numbered upwards from 1. Inside a date's folder every load has one of its own, so
+    it neither reads nor rewrites earlier trips. Trying a failed load again replaces what it had
+    written, and trying a finished one changes nothing. The summary has each date's ``trip_count``
+    and ``total_revenue``, and the ``last_load`` to touch it with that load's ``added_trips``.
     """
-    added = with_time_features(GATE_RULES.passed(trips)).withColumns(
-        {"pickup_date": F.to_date(PICKUP), "load_no": F.lit(load_no)}
-    )
-    silver = write_table(added, f"{folder}/silver", ["pickup_date", "load_no"], keep_others=True)
-
-    # At most one value per calendar day; as literals they keep all other folders from being read.
-    in_this_load = F.col("load_no") == load_no
-    touched = silver.where(in_this_load).select("pickup_date").distinct().collect()
-    summary = (
-        silver.where(F.col("pickup_date").isin([row.pickup_date for row in touched]))
-        .groupBy("pickup_date")
-        .agg(
+    spark = trips.sparkSession
+    summary = VersionedTable(spark, f"{folder}/daily_summary", ["pickup_date"], _SUMMARY)
+    if summary.lacks(load_no):
+        added = with_time_features(GATE_RULES.passed(trips)).withColumns(
+            {"pickup_date": F.to_date(PICKUP), "load_no": F.lit(load_no)}
+        )
+        replace_partitions(added, f"{folder}/silver", ["pickup_date", "load_no"])
+        daily = added.groupBy("pickup_date").agg(
             F.count("*").alias("trip_count"),
             F.sum("total_amount").alias("total_revenue"),
-            F.count_if(in_this_load).alias("added_trips"),
+            F.count("*").alias("added_trips"),
             F.lit(load_no).alias("last_load"),
         )
-    )
-    return write_table(summary, f"{folder}/daily_summary", ["pickup_date"], keep_others=True)
+        combine = [
+            F.sum("trip_count").alias("trip_count"),
+            F.sum("total_revenue").alias("total_revenue"),
+            F.max_by("added_trips", "last_load").alias("added_trips"),
+            F.max("last_load").alias("last_load"),
+        ]
+        summary.accumulate(load_no, daily, combine)
+    return summary.read()

@@ -8,10 +8,11 @@ from cupel.plans.trips.rules import GATE_RULES, THRESHOLD
 from cupel.quality import PASSED
 from cupel.sources import schemas
 from cupel.sources.csv_files import read_csv
+from cupel.sources.tables import read_parquet
 
 
 class TripsJob(GatedJob):
-    """``source`` is a CSV file or folder of trips."""
+    """``source`` is a file or folder of trips: Parquet if its name ends so, else CSV."""
 
     name = "trips"
     rules = GATE_RULES
@@ -31,7 +32,8 @@ class TripsJob(GatedJob):
     }
 
     def extract(self) -> DataFrame:
-        return read_csv(self.spark, self.source, schemas.TAXI_TRIPS)
+        read = read_parquet if self.source.rstrip("/").endswith(".parquet") else read_csv
+        return read(self.spark, self.source, schemas.TAXI_TRIPS)
 
     def refine(self, bronze: DataFrame, run_id: str) -> DataFrame:
         flagged = self.gate.check(bronze, run_id)

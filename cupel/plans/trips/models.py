@@ -9,13 +9,15 @@ from cupel.plans.trips.transforms import ROUTE
 
 _IS_DRIVABLE = f"trip_distance <= trip_duration_min / 60 * {TOP_SPEED_MPH}"
 
-# A meter charges by the mile and the minute. The routes' corrections pick up flat fares.
+# A meter charges by the mile and the minute; where the miles can't be true, the minutes stand in
+# for them. The routes' corrections pick up flat fares.
 FARE = GroupedRegression(
     label="fare_amount",
     measures=[
-        f"if({_IS_DRIVABLE}, trip_distance, NULL)",
-        f"if({_IS_DRIVABLE}, 0, trip_duration_min)",
         "trip_duration_min",
+        f"if({_IS_DRIVABLE}, trip_distance, 0)",
+        f"if({_IS_DRIVABLE}, 0, trip_duration_min)",
+        f"if({_IS_DRIVABLE}, 0, 1)",
     ],
     groups={"hour": ["hour_of_day"], "route": ROUTE},
 )
@@ -23,7 +25,7 @@ FARE = GroupedRegression(
 _MINUTES = f"bigint({DROPOFF} - {PICKUP}) / 60"
 _DISTANCE_BAND = "floor(8 * ln(trip_distance))"
 _FARE_BAND = "floor(8 * ln(fare_amount))"
-_ROUTE = "concat(pickup_zone_id, '>', dropoff_zone_id)"
+_ROUTE = "xxhash64(pickup_zone_id, 0, dropoff_zone_id)"
 
 # Distance and fare are each judged by the other, since wild values would be each other's peers.
 ANOMALIES = PeerAnomalies(

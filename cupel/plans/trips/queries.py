@@ -24,7 +24,7 @@ from cupel.quality import (
 )
 from cupel.sources.csv_files import write_csv
 from cupel.sources.folders import output_folder, scratch_folder
-from cupel.sources.tables import INGESTED_AT, from_rows, publish, read_input, write_all
+from cupel.sources.tables import INGESTED_AT, from_rows, input_path, publish, read_input, write_all
 
 log = logging.getLogger(__name__)
 
@@ -165,7 +165,7 @@ def trips_gate_stop_and_rerun(
     spark: SparkSession, sf_dir: str, thresholds: tuple[float, ...] = (0.0, THRESHOLD, 0.0)
 ) -> DataFrame:
     """Rehearse the gate: run the job under several thresholds and see what each run leaves."""
-    root, source = scratch_folder(spark), _as_csv_files(spark, sf_dir)
+    root, source = scratch_folder(spark), input_path(sf_dir, "taxi_trips")
     outcomes = []
     for run_no, threshold in enumerate(thresholds, start=1):
         job, run_id, stopped = TripsJob(spark, root, source, threshold), f"run-{run_no}", False
@@ -197,9 +197,8 @@ def trips_late_file_backfill(
     is_early = F.col("file_date") <= first_load_until
     for load_no, files in ((1, is_early), (2, ~is_early), (2, ~is_early)):
         summary = load_trips(trips.where(files), folder, load_no)
-    return summary.selectExpr(
-        "pickup_date", "trip_count", "total_revenue", "if(last_load = 2, added_trips, 0) added_trips"
-    )
+    added_late = F.when(F.col("last_load") == 2, F.col("added_trips")).otherwise(0)
+    return summary.withColumn("added_trips", added_late).drop("last_load")
 
 
 def trips_fare_model(

@@ -39,6 +39,9 @@ def watch_folder(
     return reader.load(path)
 
 
-def stream_input(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+def stream_input(
+    spark: SparkSession, sf_dir: str, name: str, *, keep_order: bool = False
+) -> DataFrame:
     """One of the raw input tables as a stream, read where it lies."""
-    return watch_folder(spark, input_path(sf_dir, name), schemas.INPUT_TABLES[name])
+    path = input_path(sf_dir, name)
+    return watch_folder(spark, path, schemas.INPUT_TABLES[name], keep_order=keep_order)

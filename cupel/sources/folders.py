@@ -1,13 +1,16 @@
 """Folders on whichever file system the session reaches: local, HDFS or an object store."""
 
+import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -24,11 +27,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it doesn't exist."""
+    """The names directly inside a folder, without hidden ones; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
+    return [name for name in names if not name.startswith(("_", "."))]
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -37,10 +41,14 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it is already there."""
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, which appears whole or not at all."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    _, draft = _locate(spark, f"{posixpath.dirname(path)}/_{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, location):
+        raise OSError(f"could not create {path}")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,13 +68,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one. It lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/cupel-{uuid.uuid4().hex}"
+    folder = _new_folder(spark)
     file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder inside the shared one, and remove it when the block ends."""
+    folder = _new_folder(spark)
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def output_folder(spark: SparkSession, root: str | None, name: str) -> str:
     """The folder ``name`` under ``root``, or under a new scratch folder without a root."""
     return f"{root or scratch_folder(spark)}/{name}"
+
+
+def _new_folder(spark: SparkSession) -> str:
+    folder = f"{shared_folder(spark).rstrip('/')}/cupel-{uuid.uuid4().hex}"
+    make_folder(spark, folder)
+    return folder

@@ -1,7 +1,8 @@
 """Parquet tables: read them, replace them, append to them and load rows given by hand."""
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 from urllib.parse import quote
 
@@ -70,11 +71,11 @@ def is_written(spark: SparkSession, path: str) -> bool:
     return folders.exists(spark, f"{path}/_SUCCESS")
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """A table stored by ``write_table``. One that is absent or half written is refused."""
     if not is_written(spark, path):
         raise MissingInputError(f"no completely written table at {path}")
-    return spark.read.parquet(path)
+    return spark.read.load(path, "parquet", schema)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -85,26 +86,22 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
     return spark.read.schema(struct).parquet(path).select(struct.names)
 
 
-def write_table(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), *, keep_others: bool = False
-) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` and return it as read back.
 
     ``partition_by`` gives one folder per value. The rows are rebalanced first, so a rare value
     gets one file instead of one from each task, and a common one is shared by many tasks.
-    With ``keep_others``, only the folders that receive rows are replaced.
     """
-    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    (
-        balanced.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        .parquet(path, partitionBy=list(partition_by))
-    )
+    _overwrite(rows, path, partition_by, "static")
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(rows.columns) if partition_by else stored
 
 
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace those folders of a partitioned table that receive rows, and leave all others."""
+    _overwrite(rows, path, partition_by, "dynamic")
+
+
 def write_all(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
     """Replace several tables, given by path, side by side, and return them as read back."""
     spark = next(iter(tables.values())).sparkSession
@@ -129,6 +126,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return publish(rows, None, "rows")
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a long stream leaves nothing behind."""
+    with folders.temporary_folder(rows.sparkSession) as folder:
+        yield write_table(rows, f"{folder}/rows")
+
+
 def new_run_id() -> str:
     """An id that no other run has."""
     return f"run-{uuid.uuid4().hex}"
+
+
+def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
+    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
+    (
+        balanced.write.mode("overwrite")
+        .option("partitionOverwriteMode", mode)
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        .parquet(path, partitionBy=list(partition_by))
+    )

@@ -1,142 +1,217 @@
-"""A keyed Parquet table that takes changes in numbered versions and can be read as of any."""
+"""A keyed Parquet table that takes changes in numbered versions and can be read as of any.
 
+Its folder holds::
+
+    snapshots/version=0/           the whole table at a version
+    rows/write=ID/version=3/       the rows that a version changes
+    rejected/write=ID/version=3/   a side table of that version
+    commits/3.ID.json              its history entry; the version counts once this file exists
+"""
+
+import json
+import uuid
 from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.errors import MissingInputError, UsageError
 from cupel.operators.dedup import last_per_key
 from cupel.operators.joins import join_on
-from cupel.operators.merge import upsert
 from cupel.session import run_together
 from cupel.sources import folders
-from cupel.sources.tables import append_part
+from cupel.sources.tables import as_struct, computed_once, empty_table, is_written, write_table
 
 VERSION = "version"
 # A change with this column set to true removes its key.
 REMOVED = "_removed"
 
+HistoryEntry = Mapping[str, int | str]
+SideTables = Mapping[str, DataFrame]
+
 
 class VersionedTable:
     """One row per key, kept as a change log in plain Parquet folders.
 
     A version holds only the rows that it changes, so writing it costs the size of the batch
-    rather than of the table. Every ``snapshot_every``-th holds the whole table, which bounds
-    what a reader has to combine. A version counts once its marker file exists: a write that
+    rather than of the table. After ``snapshot_every`` versions the whole table is stored, which
+    bounds what a reader has to combine. Nothing committed is ever overwritten, so a write that
     fails leaves the previous version readable. There must be one writer at a time.
+
+    A table with a declared ``schema`` starts out empty; any other must be given rows by ``create``.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 24
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: StructType | str | None = None,
+        snapshot_every: int = 24,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
-        markers = (name.split(".") for name in folders.list_names(spark, f"{path}/committed"))
-        self._is_snapshot = {int(version): kind == "snapshot" for version, kind in markers}
+        self._declared_schema = schema
+        commits = (name.split(".") for name in folders.list_names(spark, f"{path}/commits"))
+        self._write_ids = {int(version): write_id for version, write_id, _ in commits}
 
     @property
     def versions(self) -> list[int]:
         """The committed versions, oldest first."""
-        return sorted(self._is_snapshot)
+        return sorted(self._write_ids)
+
+    @cached_property
+    def schema(self) -> StructType:
+        """The table's columns, as declared or as stored."""
+        if self._declared_schema is not None:
+            return as_struct(self._declared_schema).toNullable()
+        snapshot, later = self._chain(None)
+        stored = [snapshot] if snapshot else self._folders("rows", later)
+        if not stored:
+            raise MissingInputError(f"no versioned table at {self.path}")
+        return self.spark.read.parquet(stored[0]).drop(REMOVED).schema
 
-    def create(self, rows: DataFrame, side_tables: Mapping[str, DataFrame] | None = None) -> None:
+    def create(self, rows: DataFrame, entry: HistoryEntry | None = None) -> None:
         """Store version 0, unless the table exists."""
-        if not self._is_snapshot:
-            self._store(0, rows, side_tables, is_snapshot=True)
-            self.schema = rows.schema
+        if not self.versions:
+            self._declared_schema = write_table(rows, self._snapshot_folder(0)).schema
+            self._record(0, "snapshot", entry or {})
+
+    def lacks(self, version: int) -> bool:
+        """Whether a version is still to be committed. One that comes too late is refused."""
+        if version in self._write_ids:
+            return False
+        latest = max(self._write_ids, default=0)
+        if version <= latest:
+            raise UsageError(f"version {version} comes too late: {self.path} is at {latest}")
+        return True
 
     def commit(
-        self, version: int, changes: DataFrame, side_tables: Mapping[str, DataFrame] | None = None
+        self, version: int, changes: DataFrame, side_tables: SideTables | None = None
     ) -> None:
         """Upsert ``changes``, which has one row per key, unless this version is already there.
 
-        ``side_tables``, such as rejected rows or a history entry, are part of the same commit.
+        ``side_tables``, such as rejected rows, are part of the same commit.
         """
-        if version in self._is_snapshot:
+
+        def numbered(rows: DataFrame) -> DataFrame:
+            return rows.withColumn(VERSION, F.lit(version))
+
+        sides = {name: numbered(rows) for name, rows in (side_tables or {}).items()}
+        self.commit_each({version: {}}, numbered(changes), sides)
+
+    def commit_each(
+        self, entries: Mapping[int, HistoryEntry], changes: DataFrame, side_tables: SideTables
+    ) -> None:
+        """Commit, one after the other, the versions that ``entries`` describes and the table lacks.
+
+        Every row names its ``version``. The files of all versions are written together beforehand,
+        so that a backlog of any length is read once.
+        """
+        versions = [version for version in sorted(entries) if self.lacks(version)]
+        if not versions:
             return
-        chain = self._chain(None)
-        if version < chain[-1]:
-            raise UsageError(f"version {version} comes too late: {self.path} is at {chain[-1]}")
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
-        changes = changes.select(*self.schema.names, REMOVED).to(self._change_schema)
-        is_snapshot = len(chain) >= self.snapshot_every
-        rows = self._apply(self.read(), changes) if is_snapshot else changes
-        self._store(version, rows, side_tables, is_snapshot=is_snapshot)
+        changes = changes.select(self._change_schema.names).to(self._change_schema)
+
+        write_id = str(uuid.uuid4())
+        writes = [
+            partial(rows.write.parquet, f"{self.path}/{name}/write={write_id}", partitionBy=VERSION)
+            for name, rows in {**side_tables, "rows": changes}.items()
+        ]
+        run_together(self.spark, writes)
+        for version in versions:
+            self._record(version, write_id, entries[version])
+
+        _, since_snapshot = self._chain(None)
+        if len(since_snapshot) >= self.snapshot_every:
+            write_table(self.read(), self._snapshot_folder(versions[-1]))
+
+    def accumulate(self, version: int, figures: DataFrame, combine: Sequence[Column]) -> None:
+        """Commit a batch's figures, aggregated by ``combine`` with those stored for its keys."""
+        if not self.versions:
+            self.commit(version, figures)
+        elif self.lacks(version):
+            with computed_once(figures) as added:
+                both = added.unionByName(self.matching(added))
+                self.commit(version, both.groupBy(self.keys).agg(*combine))
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table after all versions up to ``as_of``; by default, after all of them."""
-        snapshot, *later = self._chain(as_of)
-        base = self._parts("rows", [snapshot], self.schema).drop(VERSION)
-        if not later:
+        snapshot, later = self._chain(as_of)
+        if snapshot is None:
+            base = empty_table(self.spark, self.schema)
+        else:
+            base = self.spark.read.schema(self.schema).parquet(snapshot)
+        stored = self._folders("rows", later)
+        if not stored:
             return base
-        changes = self._parts("rows", later, self._change_schema)
-        if len(later) > 1:
-            changes = last_per_key(changes, self.keys, [VERSION])
-        return self._apply(base, changes.drop(VERSION))
+        reader = self.spark.read.schema(self._change_schema)
+        changes = reader.option("basePath", f"{self.path}/rows").parquet(*stored)
+        latest = changes if len(stored) == 1 else last_per_key(changes, self.keys, [VERSION])
+        untouched = join_on(base, changes.select(self.keys), self.keys, "anti", null_safe=True)
+        return untouched.union(latest.where(f"NOT {REMOVED}").select(self.schema.names))
 
     def matching(self, batch: DataFrame) -> DataFrame:
-        """The current rows whose keys occur in the batch."""
-        return join_on(self.read(), batch.select(self.keys), self.keys, "semi", null_safe=True)
+        """The current rows whose keys occur in the batch.
 
-    def side_table(self, name: str) -> DataFrame:
-        """What the committed versions stored under this name, with their ``version``."""
-        present = set(folders.list_names(self.spark, f"{self.path}/{name}"))
-        versions = [version for version in self.versions if f"{VERSION}={version}" in present]
-        if not versions:
-            raise MissingInputError(f"{self.path} has no side table {name!r}")
-        return self._parts(name, versions)
+        The range of the batch's keys reaches the scan, so where a key is a time, a batch of
+        recent rows skips the table's past.
+        """
+        rows = self.read()
+        for key in self.keys:
+            low, high = (batch.select(bound(key)).scalar() for bound in (F.min, F.max))
+            rows = rows.where(F.isnull(key) | F.col(key).between(low, high))
+        return join_on(rows, batch.select(self.keys), self.keys, "semi", null_safe=True)
 
-    @cached_property
-    def schema(self) -> StructType:
-        """The table's columns, which version 0 fixes."""
-        return self._parts("rows", self._chain(0)).drop(VERSION).schema
+    def side_table(self, name: str, schema: StructType | str) -> DataFrame:
+        """What the committed versions stored under this name, with their ``version``."""
+        columns = as_struct(schema).toNullable().add(VERSION, "long")
+        stored = self._folders(name, self.versions)
+        if not stored:
+            return empty_table(self.spark, columns)
+        reader = self.spark.read.schema(columns).option("basePath", f"{self.path}/{name}")
+        return reader.parquet(*stored).select(columns.names)
+
+    def commits(self, *fields: str) -> DataFrame:
+        """Each ``version`` with these fields of its history entry, as DDL, and ``committed_at``."""
+        if not self.versions:
+            raise MissingInputError(f"no versioned table at {self.path}")
+        columns = ", ".join([f"{VERSION} int", *fields, "committed_at timestamp"])
+        return self.spark.read.schema(columns).json(f"{self.path}/commits")
 
     @property
     def _change_schema(self) -> StructType:
-        return self.schema.toNullable().add(REMOVED, "boolean")
+        return self.schema.toNullable().add(REMOVED, "boolean").add(VERSION, "long")
 
-    def _chain(self, as_of: int | None) -> list[int]:
-        """The last snapshot up to a version, followed by the changes made since."""
+    def _chain(self, as_of: int | None) -> tuple[str | None, list[int]]:
+        """The folder of the last complete snapshot up to a version, and the versions after it."""
         if as_of is not None and as_of < 0:
             raise UsageError(f"a version can't be negative: {as_of}")
-        if not self._is_snapshot:
-            raise MissingInputError(f"no versioned table at {self.path}")
         reached = [version for version in self.versions if as_of is None or version <= as_of]
-        snapshot = max(version for version in reached if self._is_snapshot[version])
-        return reached[reached.index(snapshot) :]
-
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        merged = upsert(rows.withColumn(REMOVED, F.lit(False)), changes, self.keys)
-        return merged.where(f"NOT {REMOVED}").drop(REMOVED)
-
-    def _parts(
-        self, name: str, versions: Sequence[int], schema: StructType | None = None
-    ) -> DataFrame:
-        folder = f"{self.path}/{name}"
-        reader = self.spark.read.option("basePath", folder)
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*(f"{folder}/{VERSION}={version}" for version in versions))
-
-    def _store(
-        self,
-        version: int,
-        rows: DataFrame,
-        side_tables: Mapping[str, DataFrame] | None,
-        *,
-        is_snapshot: bool,
-    ) -> None:
-        writes = [
-            partial(append_part, part, f"{self.path}/{name}", VERSION, version)
-            for name, part in {**(side_tables or {}), "rows": rows}.items()
-        ]
-        run_together(self.spark, writes)
-        kind = "snapshot" if is_snapshot else "changes"
-        folders.create_marker(self.spark, f"{self.path}/committed/{version}.{kind}")
-        self._is_snapshot[version] = is_snapshot
+        begun = set(folders.list_names(self.spark, f"{self.path}/snapshots"))
+        for version in reversed(reached):
+            folder = self._snapshot_folder(version)
+            if f"{VERSION}={version}" in begun and is_written(self.spark, folder):
+                return folder, [later for later in reached if later > version]
+        return None, reached
+
+    def _snapshot_folder(self, version: int) -> str:
+        return f"{self.path}/snapshots/{VERSION}={version}"
+
+    def _folders(self, name: str, versions: Sequence[int]) -> list[str]:
+        """Where these versions keep their part of a table. One without such rows has no folder."""
+        paths = (f"{self.path}/{name}/write={self._write_ids[n]}/{VERSION}={n}" for n in versions)
+        return [path for path in paths if folders.exists(self.spark, path)]
+
+    def _record(self, version: int, write_id: str, entry: HistoryEntry) -> None:
+        record = {VERSION: version, **entry, "committed_at": datetime.now(UTC).isoformat()}
+        path = f"{self.path}/commits/{version}.{write_id}.json"
+        folders.create_file(self.spark, path, json.dumps(record))
+        self._write_ids[version] = write_id

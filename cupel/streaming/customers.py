@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from cupel.operators.merge import newer_than
 from cupel.plans.customers.merging import KEY, UPDATE_ORDER, rejected_updates, winning_updates
+from cupel.sources.tables import computed_once
 from cupel.sources.versioned import VersionedTable
 from cupel.streaming.runner import DRAIN, Pace, run_streams
 from cupel.streaming.sinks import upsert_batches
@@ -20,10 +21,11 @@ def keep_customers(
     table = VersionedTable(updates.sparkSession, f"{folder}/customers", KEY)
     table.create(customers.selectExpr("*", "int(NULL) AS batch_no", "bigint(NULL) AS update_id"))
 
-    def to_changes(batch: DataFrame) -> DataFrame:
-        winners = winning_updates(batch)
-        return newer_than(winners, table.matching(winners), KEY, UPDATE_ORDER)
+    def merge(version: int, batch: DataFrame) -> None:
+        with computed_once(winning_updates(batch)) as winners:
+            changes = newer_than(winners, table.matching(winners), KEY, UPDATE_ORDER)
+            table.commit(version, changes, {"rejected": rejected_updates(batch)})
 
-    writer = upsert_batches(updates, table, to_changes, {"rejected": rejected_updates})
+    writer = upsert_batches(updates, table, merge)
     run_streams(updates.sparkSession, folder, {"customers": writer}, pace)
     return table.read().selectExpr(*customers.columns, "update_id AS last_update_id")

@@ -16,8 +16,9 @@ from cupel.plans.orders.transforms import (
 from cupel.sources.file_streams import watch_folder
 from cupel.sources.folders import make_folder
 from cupel.sources.tables import read_or_empty, with_ingested_at, write_table
+from cupel.sources.versioned import VersionedTable
 from cupel.streaming.runner import DRAIN, Pace, run_streams
-from cupel.streaming.sinks import added_to, append_batch, computed_once, keyed_table
+from cupel.streaming.sinks import append_batch
 from cupel.streaming.state import IS_NEW, track_keys
 
 
@@ -73,21 +74,21 @@ def keep_order_layers(feed: DataFrame, folder: str, pace: Pace = DRAIN) -> DataF
     """
     spark, bronze_path = feed.sparkSession, f"{folder}/bronze"
     bronze = with_ingested_at(to_bronze(feed))
-    gold = keyed_table(
-        feed,
+    gold = VersionedTable(
+        spark,
         f"{folder}/gold/daily_revenue",
         ["arrival_date", "country"],
         "arrival_date date, country string, order_count bigint, total_revenue double",
     )
 
     def store(first_lines: DataFrame, batch_id: int) -> None:
-        with computed_once(with_total(first_lines.where(IS_SALE))) as silver:
-            append_batch({f"{folder}/silver": silver}, batch_id)
-            daily = silver.groupBy(F.to_date("arrived_at").alias("arrival_date"), "country").agg(
-                F.count("*").alias("order_count"), F.sum("total_amount").alias("total_revenue")
-            )
-            sums = [F.sum(name).alias(name) for name in ("order_count", "total_revenue")]
-            gold.commit(batch_id + 1, added_to(gold, daily, sums))
+        sales = with_total(first_lines.where(IS_SALE))
+        [silver] = append_batch({f"{folder}/silver": sales}, batch_id)
+        daily = silver.groupBy(F.to_date("arrived_at").alias("arrival_date"), "country").agg(
+            F.count("*").alias("order_count"), F.sum("total_amount").alias("total_revenue")
+        )
+        sums = [F.sum(name).alias(name) for name in ("order_count", "total_revenue")]
+        gold.accumulate(batch_id + 1, daily, sums)
 
     make_folder(spark, bronze_path)
     arrivals = watch_folder(spark, bronze_path, bronze.schema, keep_order=True)

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from cupel.operators.sizing import spread
 from cupel.plans.weather.messages import MESSAGE
 from cupel.session import shuffle_partitions
-from cupel.sources import schemas
-from cupel.sources.file_streams import stream_input, watch_folder
+from cupel.sources.file_streams import stream_input
 from cupel.sources.folders import output_folder, scratch_folder
 from cupel.sources.json_lines import deliver_lines, watch_lines
 from cupel.sources.tables import INGESTED_AT, read_input
@@ -52,18 +51,10 @@ def orders_stream_product_totals(
     return orders.keep_product_totals(stream_input(spark, sf_dir, "order_feed"), folder)
 
 
-def orders_stream_lakehouse(spark: SparkSession, sf_dir: str, deliveries: int = 2) -> DataFrame:
-    """Replay the feed in order of arrival through bronze, silver and the daily gold revenue."""
-    feed = read_input(spark, sf_dir, "order_feed")
-    day = F.unix_date(F.to_date("arrived_at"))
-    first_day, last_day = feed.select(F.min(day), F.max(day)).fillna(0).first()
-    delivery = F.width_bucket(day, F.lit(first_day), F.lit(last_day + 1), deliveries)
-    inbox, folder = scratch_folder(spark), scratch_folder(spark)
-    for number in range(1, deliveries + 1):
-        spread(feed.where(delivery == number)).write.mode("append").parquet(inbox)
-        arrivals = watch_folder(spark, inbox, schemas.ORDER_FEED, keep_order=True)
-        gold = orders.keep_order_layers(arrivals, folder)
-    return gold
+def orders_stream_lakehouse(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the feed in order of arrival through bronze, silver and the daily gold revenue."""
+    feed = stream_input(spark, sf_dir, "order_feed", keep_order=True)
+    return orders.keep_order_layers(feed, output_folder(spark, root, "stream_orders"))
 
 
 def weather_stream_ingest(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:

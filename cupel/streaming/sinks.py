@@ -1,62 +1,38 @@
 """Ways of storing micro-batches in which a replayed batch doubles nothing."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from cupel.session import run_together
-from cupel.sources.tables import append_part, empty_table
+from cupel.sources.tables import append_part
 from cupel.sources.versioned import VersionedTable
 
 
-@contextmanager
-def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
-    """Cache a batch that is used several times. Counting it tells Spark its true size."""
-    batch.persist()
-    try:
-        batch.count()
-        yield batch
-    finally:
-        batch.unpersist()
-
-
-def append_batch(tables: Mapping[str, DataFrame], batch_id: int) -> None:
-    """Append rows to the tables at these paths, each as its folder ``batch_id=n``."""
+def append_batch(tables: Mapping[str, DataFrame], batch_id: int) -> list[DataFrame]:
+    """Append rows to the tables at these paths as their folders ``batch_id=n``; read them back."""
     spark = next(iter(tables.values())).sparkSession
-    writes = [partial(append_part, rows, path, "batch_id", batch_id) for path, rows in tables.items()]
-    run_together(spark, writes)
-
-
-def keyed_table(stream: DataFrame, path: str, keys: Sequence[str], schema: str) -> VersionedTable:
-    """Open the table that a stream keeps current, creating it empty the first time."""
-    table = VersionedTable(stream.sparkSession, path, keys)
-    table.create(empty_table(stream.sparkSession, schema))
-    return table
+    append = partial(append_part, label="batch_id", value=batch_id)
+    return run_together(spark, [partial(append, rows, path) for path, rows in tables.items()])
 
 
 def upsert_batches(
     stream: DataFrame,
     table: VersionedTable,
-    to_changes: Callable[[DataFrame], DataFrame] | None = None,
-    side_tables: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
+    commit: Callable[[int, DataFrame], None] | None = None,
 ) -> DataStreamWriter:
-    """Commit batch n, or the changes made from it, as version n + 1 of a table.
+    """Make batch n version n + 1 of a table, as it is or by ``commit(version, batch)``.
 
-    A replayed batch is computed again, which restores the stream's state, but finds its version
-    committed and writes nothing.
+    A replayed batch whose version is already there is computed again, because that restores the
+    stream's state, but writes nothing.
     """
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        with computed_once(batch):
-            sides = {name: select(batch) for name, select in (side_tables or {}).items()}
-            table.commit(batch_id + 1, to_changes(batch) if to_changes else batch, sides)
-
-    return stream.writeStream.outputMode("update").foreachBatch(commit)
-
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if table.lacks(batch_id + 1):
+            (commit or table.commit)(batch_id + 1, batch)
+        else:
+            batch.write.format("noop").mode("append").save()
 
-def added_to(table: VersionedTable, figures: DataFrame, combine: Sequence[Column]) -> DataFrame:
-    """Combine a batch's figures with those that the table holds for the same keys."""
-    return figures.unionByName(table.matching(figures)).groupBy(table.keys).agg(*combine)
+    return stream.writeStream.outputMode("update").foreachBatch(store)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from cupel.functions.times import start_of_hour
 from cupel.plans.trips.rules import GATE_RULES, PICKUP
 from cupel.plans.trips.transforms import with_district
+from cupel.sources.versioned import VersionedTable
 from cupel.streaming.runner import DRAIN, Pace, run_streams
-from cupel.streaming.sinks import keyed_table, upsert_batches
+from cupel.streaming.sinks import upsert_batches
 
 
 def keep_district_hours(
@@ -23,6 +24,7 @@ def keep_district_hours(
         .groupBy("district", start_of_hour(PICKUP).alias("pickup_hour"))
         .agg(F.count("*").alias("trip_count"), F.sum("total_amount").alias("total_revenue"))
     )
-    table = keyed_table(trips, f"{folder}/hours", ["district", "pickup_hour"], hourly.schema)
-    run_streams(trips.sparkSession, folder, {"hours": upsert_batches(hourly, table)}, pace)
+    spark = trips.sparkSession
+    table = VersionedTable(spark, f"{folder}/hours", ["district", "pickup_hour"], hourly.schema)
+    run_streams(spark, folder, {"hours": upsert_batches(hourly, table)}, pace)
     return table.read()

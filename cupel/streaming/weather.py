@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.temperature import celsius_rounded
-from cupel.functions.times import floor_seconds
+from cupel.functions.times import floor_seconds, shifted_seconds
 from cupel.operators.dedup import first_per_key
 from cupel.operators.intervals import merge_intervals
 from cupel.plans.weather.messages import MESSAGE, decode_messages, display_lines
 from cupel.plans.weather.rules import GATE_RULES, rejection_reason
 from cupel.plans.weather.transforms import is_windy, with_celsius
 from cupel.sources import schemas
-from cupel.sources.tables import read_or_empty, with_ingested_at
-from cupel.sources.versioned import REMOVED
+from cupel.sources.tables import computed_once, read_or_empty, with_ingested_at
+from cupel.sources.versioned import REMOVED, VersionedTable
 from cupel.streaming.runner import DRAIN, Pace, run_streams
-from cupel.streaming.sinks import added_to, append_batch, computed_once, keyed_table, upsert_batches
+from cupel.streaming.sinks import append_batch, upsert_batches
 from cupel.streaming.state import IS_NEW, track_keys
 
 RECORD_ID = ("partition_id", "message_offset")
@@ -57,7 +57,11 @@ def split_by_quality(records: DataFrame, folder: str, pace: Pace = DRAIN) -> Dat
     Every batch's counts per reason go to an audit table. Returns where each record went.
     """
     spark = records.sparkSession
-    judged = decode_messages(records).withColumn("reason", rejection_reason())
+    judged = (
+        decode_messages(records)
+        .withColumn("reason", rejection_reason())
+        .withColumn("value", F.when(F.isnotnull("reason"), F.col("value")))
+    )
 
     def destinations(rows: DataFrame) -> dict[str, DataFrame]:
         return {
@@ -66,12 +70,15 @@ def split_by_quality(records: DataFrame, folder: str, pace: Pace = DRAIN) -> Dat
         }
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with computed_once(batch):
-            counts = batch.groupBy("reason").agg(
-                F.count("*").alias("record_count"), F.current_timestamp().alias("checked_at")
-            )
-            tables = {**destinations(batch), "audit": counts}
+        counts = batch.groupBy("reason").agg(
+            F.count("*").alias("record_count"), F.current_timestamp().alias("checked_at")
+        )
+        tables = {**destinations(batch), "audit": counts}
+        batch.persist()
+        try:
             append_batch({f"{folder}/{name}": rows for name, rows in tables.items()}, batch_id)
+        finally:
+            batch.unpersist()
 
     run_streams(spark, folder, {"split": judged.writeStream.foreachBatch(store)}, pace)
     silver, quarantine = (
@@ -86,8 +93,8 @@ def split_by_quality(records: DataFrame, folder: str, pace: Pace = DRAIN) -> Dat
 def keep_latest_by_city(records: DataFrame, folder: str, pace: Pace = DRAIN) -> DataFrame:
     """Keep each city's most recently measured valid reading. An older one never replaces it."""
     recency = ("timestamp", "sent_at", *RECORD_ID)
-    table = keyed_table(
-        records,
+    table = VersionedTable(
+        records.sparkSession,
         f"{folder}/latest",
         ["city"],
         f"{schemas.WEATHER_MESSAGE_JSON}, temperature_c double,"
@@ -102,8 +109,8 @@ def keep_latest_by_city(records: DataFrame, folder: str, pace: Pace = DRAIN) ->
 
 def keep_window_stats(records: DataFrame, folder: str, pace: Pace = DRAIN) -> DataFrame:
     """Keep ten-minute figures per city by time of measurement, counting a repeat only once."""
-    table = keyed_table(
-        records,
+    table = VersionedTable(
+        records.sparkSession,
         f"{folder}/windows",
         ["city", "window_start"],
         "city string, window_start bigint, reading_count bigint, avg_temp_k double,"
@@ -117,7 +124,7 @@ def keep_window_stats(records: DataFrame, folder: str, pace: Pace = DRAIN) -> Da
         F.max("max_wind_speed").alias("max_wind_speed"),
     ]
 
-    def to_changes(readings: DataFrame) -> DataFrame:
+    def add(version: int, readings: DataFrame) -> None:
         window = floor_seconds("timestamp", WINDOW_SECONDS).alias("window_start")
         figures = readings.groupBy("city", window).agg(
             F.count("*").alias("reading_count"),
@@ -126,10 +133,10 @@ def keep_window_stats(records: DataFrame, folder: str, pace: Pace = DRAIN) -> Da
             F.max("temp_k").alias("max_temp_k"),
             F.max("wind_speed").alias("max_wind_speed"),
         )
-        return added_to(table, figures, combine)
+        table.accumulate(version, figures, combine)
 
     new_readings = track_keys(_timed_valid_readings(records), MESSAGE).where(IS_NEW)
-    writer = upsert_batches(new_readings, table, to_changes)
+    writer = upsert_batches(new_readings, table, add)
     run_streams(records.sparkSession, folder, {"windows": writer}, pace)
     return table.read()
 
@@ -140,8 +147,8 @@ def keep_wind_spells(records: DataFrame, folder: str, pace: Pace = DRAIN) -> Dat
     A batch's windy moments are united with the stored spells near them. A late one may thus join
     two spells, and those that no longer begin a spell are removed in the same commit.
     """
-    table = keyed_table(
-        records,
+    table = VersionedTable(
+        records.sparkSession,
         f"{folder}/spells",
         ["city", "spell_start"],
         "city string, spell_start bigint, spell_end bigint, reading_count bigint,"
@@ -157,33 +164,11 @@ def keep_wind_spells(records: DataFrame, folder: str, pace: Pace = DRAIN) -> Dat
         "max_wind_speed",
     )
 
-    def to_changes(batch: DataFrame) -> DataFrame:
-        spans = batch.groupBy("city").agg(
-            (F.min("spell_start").cast("decimal(20,0)") - SPELL_GAP_SECONDS).alias("earliest"),
-            (F.max("spell_end").cast("decimal(20,0)") + SPELL_GAP_SECONDS).alias("latest"),
-        )
-        near = (
-            table.read()
-            .join(spans, "city")
-            .where("spell_end >= earliest AND spell_start <= latest")
-            .select(batch.columns)
-        )
-        united = merge_intervals(
-            near.unionByName(batch),
-            ["city"],
-            "spell_start",
-            "spell_end",
-            SPELL_GAP_SECONDS,
-            [
-                F.sum("reading_count").alias("reading_count"),
-                F.max("max_wind_speed").alias("max_wind_speed"),
-            ],
-        )
-        offers = united.withColumn(REMOVED, F.lit(False))
-        removals = near.withColumn(REMOVED, F.lit(True))
-        return first_per_key(offers.unionByName(removals), table.keys, [REMOVED])
+    def unite(version: int, batch: DataFrame) -> None:
+        with computed_once(_united(batch)) as spells:
+            table.commit(version, _spell_changes(table.read(), spells))
 
-    writer = upsert_batches(moments, table, to_changes)
+    writer = upsert_batches(moments, table, unite)
     run_streams(records.sparkSession, folder, {"spells": writer}, pace)
     return table.read()
 
@@ -198,3 +183,29 @@ def keep_display_lines(records: DataFrame, folder: str, pace: Pace = DRAIN) -> D
 
 def _timed_valid_readings(records: DataFrame) -> DataFrame:
     return GATE_RULES.passed(decode_messages(records)).dropna(subset="timestamp")
+
+
+def _united(spells: DataFrame) -> DataFrame:
+    combine = [
+        F.sum("reading_count").alias("reading_count"),
+        F.max("max_wind_speed").alias("max_wind_speed"),
+    ]
+    return merge_intervals(spells, ["city"], "spell_start", "spell_end", SPELL_GAP_SECONDS, combine)
+
+
+def _spell_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The spells to upsert and to remove when new ones are united with the stored ones nearby."""
+    spans = new.groupBy("city").agg(
+        shifted_seconds(F.min("spell_start"), -SPELL_GAP_SECONDS).alias("earliest"),
+        shifted_seconds(F.max("spell_end"), SPELL_GAP_SECONDS).alias("latest"),
+    )
+    # The bound over all cities reaches the scan, so that the table's past isn't read.
+    near = (
+        stored.where(F.col("spell_end") >= spans.select(F.min("earliest")).scalar())
+        .join(spans, "city")
+        .where("spell_end >= earliest AND spell_start <= latest")
+        .select(new.columns)
+    )
+    offers = _united(near.unionByName(new)).withColumn(REMOVED, F.lit(False))
+    removals = near.withColumn(REMOVED, F.lit(True))
+    return first_per_key(offers.unionByName(removals), ["city", "spell_start"], [REMOVED])

@@ -11,7 +11,7 @@ from cupel.errors import MissingInputError, QualityGateError, UnknownLayerError
 from cupel.plans.customers.merging import CustomerTable
 from cupel.plans.customers.queries import customers_merge_upsert
 from cupel.plans.employees.queries import employees_above_average
-from cupel.plans.orders.incremental import merge_new_days, open_orders
+from cupel.plans.orders.incremental import merge_new_days, open_orders, unusable_lines
 from cupel.plans.orders.job import OrdersJob
 from cupel.plans.retail.job import publish_top_customers
 from cupel.plans.trips.backfill import load_trips
@@ -176,7 +176,7 @@ def test_daily_order_loads_resume_after_the_finished_days(spark, tmp_path):
         table.read().select("order_id", "quantity", "country", "first_load", "last_load"),
         [("a", 5, None, monday, tuesday), ("b", 1, "UK", monday, monday)],
     )
-    assert_rows(table.side_table("unusable").select("raw_line"), [(order_line("b", -1),)])
+    assert_rows(unusable_lines(table).select("raw_line"), [(order_line("b", -1),)])
 
 
 def test_customer_merges_keep_rejects_and_commit_times_and_are_not_repeated(spark, tmp_path):
@@ -189,7 +189,7 @@ def test_customer_merges_keep_rejects_and_commit_times_and_are_not_repeated(spar
         merged = customers_merge_upsert(spark, sf_dir, str(tmp_path))
         assert_rows(merged, [(1, None, None, 1), (2, "Bo", 0, 0)])
     table = CustomerTable(spark, str(tmp_path / "customers"))
-    assert_rows(table.side_table("rejected").select("name", "version"), [("Lost", 2)])
+    assert_rows(table.rejected().select("name", "version"), [("Lost", 2)])
     commit_order = table.history().orderBy("committed_at").collect()
     assert [entry.version_no for entry in commit_order] == [0, 1, 2]
 

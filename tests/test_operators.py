@@ -187,13 +187,14 @@ def test_clipping_goes_on_until_nothing_is_discarded(spark, values_per_task):
     assert_rows(clip_outliers(table, "key", "value", values_per_task=values_per_task), expected)
 
 
-def test_groups_follow_long_chains_and_large_stars(spark):
+@pytest.mark.parametrize("edges_per_task", [0, 30, 1000])
+def test_groups_follow_long_chains_and_large_stars(spark, edges_per_task):
     chain = [(n, f"left {n // 2}", f"right {(n + 1) // 2}") for n in range(120)]
     star = [(n, "shared", None) for n in range(200, 400)]
     loners = [(500, None, None), (501, None, None), (502, "", ""), (503, "", ""), (504, None, "shared")]
     rows = from_rows(spark, chain + star + loners, "id bigint, one string, other string")
     assert_rows(
-        linked_groups(rows, "id", [[F.col("one")], [F.col("other")]]),
+        linked_groups(rows, "id", [[F.col("one")], [F.col("other")]], edges_per_task),
         [(n, 0, 120) for n, *_ in chain]
         + [(n, 200, 200) for n, *_ in star]
         + [(n, n, 1) for n, *_ in loners],

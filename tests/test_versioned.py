@@ -44,7 +44,7 @@ def test_every_version_stays_readable_across_snapshots_and_removals(spark, table
 
 def test_a_version_stores_only_its_changes(spark, table, tmp_path):
     table.commit(1, from_rows(spark, [(2, "Bo")], SCHEMA))
-    assert spark.read.parquet(str(tmp_path / "rows" / "version=1")).count() == 1
+    assert spark.read.parquet(str(tmp_path / "rows" / "*" / "version=1")).count() == 1
 
 
 def test_a_failed_commit_leaves_the_last_version_and_can_be_retried(spark, table, reopen):
@@ -57,7 +57,7 @@ def test_a_failed_commit_leaves_the_last_version_and_can_be_retried(spark, table
 
     reopen().commit(1, changes, {"notes": spark.range(1)})
     assert_rows(reopen().read(), [(1, None), (None, "Nobody")])
-    assert_rows(reopen().side_table("notes"), [(0, 1)])
+    assert_rows(reopen().side_table("notes", "id bigint"), [(0, 1)])
 
 
 def test_committing_or_creating_again_changes_nothing(spark, table, reopen):
