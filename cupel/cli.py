@@ -4,8 +4,10 @@ import argparse
 import inspect
 import json
 import logging
+import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from functools import partial
 from pathlib import Path
 
@@ -22,6 +24,7 @@ from cupel.plans.trips.backfill import load_trips
 from cupel.plans.trips.job import TripsJob
 from cupel.plans.weather.job import WeatherJob
 from cupel.plans.weather.messages import publish_answers
+from cupel.plans.weather.polling import poll_cities
 from cupel.quality import AuditLog
 from cupel.quality.config import run_configured_check
 from cupel.quality.gate import raise_if_stopped
@@ -29,7 +32,7 @@ from cupel.session import build_session
 from cupel.sources import schemas, synthetic
 from cupel.sources.csv_files import read_csv
 from cupel.sources.file_streams import watch_folder
-from cupel.sources.json_lines import watch_lines
+from cupel.sources.json_lines import read_lines, watch_lines
 from cupel.sources.tables import input_path, read_parquet, write_all, write_table
 from cupel.sources.topics import FolderTopic, KafkaTopic, Topic
 from cupel.streaming import customers, orders, trips, weather
@@ -100,6 +103,12 @@ def _customers(spark: SparkSession, args: Namespace) -> DataFrame:
     return table.read(args.as_of)
 
 
+def _poll(spark: SparkSession, args: Namespace) -> DataFrame:
+    cities = read_lines(spark, args.cities).selectExpr("nullif(raw_line, '') AS requested_city")
+    url, started = os.path.expandvars(args.url), args.at or datetime.now(UTC)
+    return poll_cities(cities, url, args.answers, started, args.tasks)
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     publish_answers(read_parquet(spark, args.source, schemas.WEATHER_RESPONSES), _topic(args))
 
@@ -140,7 +149,8 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _generate(spark: SparkSession, args: Namespace) -> None:
     if args.kind == "orders":
-        synthetic.generate_orders(spark, args.rows, seed=args.seed).write.json(args.folder, "append")
+        generated = synthetic.generate_orders(spark, args.rows, seed=args.seed)
+        generated.write.json(args.folder, "append")
     else:
         tables = synthetic.generate_star(spark, args.rows)
         write_all({input_path(args.folder, name): rows for name, rows in tables.items()})
@@ -188,6 +198,17 @@ def _add_batch_commands(add: Callable[..., ArgumentParser]) -> None:
         if issubclass(job, GatedJob):
             options.add_argument("--threshold", type=float, help="share of bad rows to tolerate")
 
+    options = add(
+        "poll",
+        _poll,
+        "ask the weather service about every city and keep its answers",
+        cities="text file with one city per line",
+        url="the service's address with {} for the city; $NAME is taken from the environment",
+        answers="Parquet table to append to",
+    )
+    options.add_argument("--at", type=datetime.fromisoformat, help="start; the same for a retry")
+    options.add_argument("--tasks", type=int, help="how many tasks ask at once")
+
     purpose = "store the best customers' invoice lines by country"
     options = add("retail", _retail, purpose, source="CSV files of invoice lines", root=root)
     options.add_argument("--customers", type=int, default=5, help="how many customers to keep")

@@ -9,15 +9,20 @@ from cupel.functions.text import is_blank, matches_whole
 AMOUNT = r"-?[0-9]{1,9}(\.[0-9]+)?"
 INTEGER = r"-?[0-9]{1,18}"
 DECIMAL = rf"{INTEGER}\.[0-9]+"
-TIME = r"([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) ([0-9]{1,2}):([0-9]{2})"
+TIME = r"[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} [0-9]{1,2}:[0-9]{2}"
 
 CELL_KINDS = ("missing", "integer", "decimal", "time", "other")
 
 
-def is_positive_amount(cell: Column | str) -> Column:
-    """Whether the cell is a quantity or price above zero."""
+def as_amount(cell: Column | str) -> Column:
+    """The cell as a quantity or price, or null if it has another form."""
     text = F.trim(cell)
-    return F.when(matches_whole(text, AMOUNT), text.try_cast("double") > 0).otherwise(False)
+    return F.when(matches_whole(text, AMOUNT), text.try_cast("double"))
+
+
+def is_positive_amount(cell: Column | str) -> Column:
+    """Whether the cell is a quantity or price above zero. Never null."""
+    return F.coalesce(as_amount(cell) > 0, F.lit(False))
 
 
 def whole_part(cell: Column | str) -> Column:
@@ -28,7 +33,9 @@ def whole_part(cell: Column | str) -> Column:
 def as_time(cell: Column | str) -> Column:
     """The cell as a clock time, or null if it has another form or the time doesn't exist."""
     text = F.trim(cell)
-    year_first = F.regexp_replace(text, TIME, "$3-$1-$2 $4:$5")
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    year, clock = F.substring_index(text, "/", -1).substr(1, 4), F.substring_index(text, " ", -1)
+    year_first = F.concat(year, F.lit("-"), month_and_day, F.lit(" "), clock)
     return F.when(matches_whole(text, TIME), year_first.try_cast("timestamp_ntz"))
 
 
@@ -37,6 +44,8 @@ def cell_kind(cell: Column | str) -> Column:
     text = F.trim(cell)
     return (
         F.when(is_blank(cell), "missing")
+        # Numbers and times begin with a minus or a digit, so words can skip the patterns.
+        .when(text >= ":", "other")
         .when(matches_whole(text, INTEGER), "integer")
         .when(matches_whole(text, DECIMAL), "decimal")
         .when(as_time(cell).isNotNull(), "time")

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECONDS_PER_DAY = 24 * 60 * 60
+
 
 def minutes_between(start: str, end: str) -> Column:
     """The whole seconds from one time to another, in minutes."""
@@ -14,12 +16,17 @@ def start_of_hour(time: str) -> Column:
     return F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
-def floor_seconds(epoch_seconds: str, width: int) -> Column:
-    """The start of the window of ``width`` seconds that a time lies in, also before 1970."""
-    return F.try_subtract(epoch_seconds, F.pmod(epoch_seconds, F.lit(width)))
+def epoch_seconds(time: str) -> Column:
+    """A time on the UTC clock, as whole seconds since 1970."""
+    return (F.col(time) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint")
+
+
+def floor_seconds(seconds: str, width: int) -> Column:
+    """The start of the window of ``width`` seconds that an epoch time lies in, also before 1970."""
+    return F.try_subtract(seconds, F.pmod(seconds, F.lit(width)))
 
 
-def shifted_seconds(epoch_seconds: Column, by: int) -> Column:
-    """A time moved by so many seconds, stopping at the ends of what a bigint can hold."""
+def shifted_seconds(seconds: Column, by: int) -> Column:
+    """An epoch time moved by so many seconds, stopping at the ends of what a bigint can hold."""
     limit = 2**63 - 1 if by > 0 else -(2**63)
-    return F.coalesce(F.try_add(epoch_seconds, F.lit(by)), F.lit(limit))
+    return F.coalesce(F.try_add(seconds, F.lit(by)), F.lit(limit))

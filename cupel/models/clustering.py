@@ -57,8 +57,9 @@ def _with_nearest(
         " + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(axes, seed, strict=True))
         for seed in seeds
     )
+    nearest = F.array_position("_distances", F.array_min("_distances")) - 1
     return (
         points.withColumn("_distances", F.expr(f"array({distances})"))
-        .withColumn("cluster_id", F.expr("int(array_position(_distances, array_min(_distances))) - 1"))
+        .withColumn("cluster_id", nearest.cast("int"))
         .drop("_distances")
     )

@@ -65,7 +65,7 @@ def recommend(
     users_per_task: int = 5_000,
     items_per_task: int = 20_000,
 ) -> DataFrame:
-    """The ``count`` best-scored items that each known user doesn't own, with ``rank`` and ``score``.
+    """The ``count`` best items that each known user doesn't own, with ``rank`` and ``score``.
 
     Every item is considered. A task multiplies one block of users by one block of items and emits
     only each user's best, so nothing of the size users times items is ever shuffled or stored.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import join_on
@@ -42,10 +42,33 @@ def table_diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame
     change = (
         F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
     )
-    sides = [F.col(side)[name].alias(f"{side}_{name}") for side in ("old", "new") for name in values]
+    sides = [
+        F.col(side)[name].alias(f"{side}_{name}") for side in ("old", "new") for name in values
+    ]
     return (
         packed(old, "old")
         .join(packed(new, "new"), "key", "full")
         .where(~F.equal_null("old", "new"))
         .select("key.*", change.alias("change"), *sides)
     )
+
+
+def timeline(states: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """Turn a key's state at each version into the periods in which it stayed the same.
+
+    A period holds from ``valid_from`` up to but not including ``valid_to``, which is null for the
+    current one. There is at most one state per key and version, which bounds the windows.
+    """
+    values = [name for name in states.columns if name not in (*keys, version)]
+    in_order = Window.partitionBy(*keys).orderBy(version)
+    state = F.struct(*values)
+    return (
+        states.withColumn("_repeats", F.equal_null(state, F.lag(state).over(in_order)))
+        .where("NOT _repeats")
+        .select(
+            *keys,
+            *values,
+            F.col(version).alias("valid_from"),
+            F.lead(version).over(in_order).alias("valid_to"),
+        )
+    )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.cells import CELL_KINDS, cell_kind
@@ -50,11 +50,46 @@ def infer_column_types(rows: DataFrame) -> DataFrame:
     )
 
 
+def drift(rows: DataFrame, delivery: str, columns: Sequence[str]) -> DataFrame:
+    """How far each delivery's numbers lie from those of all other deliveries, column by column.
+
+    ``drift`` is the total variation distance: the share of the delivery's values that would have
+    to change their bin for both to look alike. Bins grow by 28% each, and null is a bin. It is
+    null for an only delivery. The windows see the counts per delivery and bin, not the rows.
+    """
+    value, cells = F.col("value"), F.col("count")
+    log_bin = F.sign(value) * F.ceil(4 * F.ln(1 + F.abs(value)))
+    histograms = (
+        _cells(rows, columns, "double", delivery)
+        .groupBy(delivery, "column_name", log_bin.alias("bin"))
+        .count()
+    )
+
+    def cells_of_same(*shared: str) -> Column:
+        return F.sum(cells).over(Window.partitionBy("column_name", *shared))
+
+    own_rows = cells_of_same(delivery)
+    share_elsewhere = F.try_divide(cells_of_same("bin") - cells, cells_of_same() - own_rows)
+    return (
+        histograms.withColumn("surplus", cells / own_rows - share_elsewhere)
+        .groupBy(delivery, "column_name")
+        .agg(
+            F.sum(cells).alias("row_count"),
+            F.expr("sum(if(surplus < 0, 0, surplus))").alias("drift"),
+        )
+    )
+
+
+def _cells(rows: DataFrame, columns: Sequence[str], as_type: str, *kept: str) -> DataFrame:
+    """One row per cell, with its ``column_name`` and ``value``."""
+    alike = (f"CAST({name} AS {as_type}) AS {name}" for name in map(quoted, columns))
+    return rows.selectExpr(*kept, *alike).unpivot(list(kept), None, "column_name", "value")
+
+
 def _tally(rows: DataFrame, columns: Sequence[str], as_type: str, by: Column) -> DataFrame:
     """Count each column's cells by an expression of ``value``; an empty table counts zero."""
-    cells = rows.selectExpr(*(f"CAST({name} AS {as_type}) {name}" for name in map(quoted, columns)))
     counted = (
-        cells.unpivot([], None, "column_name", "value")
+        _cells(rows, columns, as_type)
         .groupBy("column_name", by.alias("value"))
         .agg(F.count("*").alias("cells"))
     )

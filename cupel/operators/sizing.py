@@ -23,13 +23,14 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Share out a scan that is too small to be split over all cores, ahead of costly parsing.
 
-    Larger inputs are returned as they are, without a shuffle.
+    Larger inputs are returned as they are, without a shuffle. A stream has no size of its own,
+    and is ``sized_like`` the table of its files.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows)
+    size = estimated_bytes(rows if sized_like is None else sized_like)
     tasks = min(cores, size // _SMALLEST_USEFUL_TASK)
     splits = size // _SMALLEST_SCAN_SPLIT + 1
     return rows.repartition(tasks) if tasks >= 3 * splits else rows

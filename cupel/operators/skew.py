@@ -8,22 +8,28 @@ from pyspark.sql import functions as F
 from cupel.functions.text import quoted
 from cupel.session import hot_key_min_rows, shuffle_partitions
 
+# The smallest key that can be hot is counted about this often, which gives its size within 10%.
+_SIGHTINGS = 1_000
+
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A never-null test for the rows of hot keys, or ``None`` if no key is hot.
 
     A key is hot if it alone has more rows than the average shuffle task, so there are fewer hot
-    keys than shuffle partitions. Finding them takes one pre-aggregated pass over the key columns.
-    Keys are told by their hash; a collision only sends a small key the careful way.
+    keys than shuffle partitions. Their sizes are estimated in one pass over the key columns, as
+    Spark does for a sort. The test only chooses which way a row takes, never whether it counts,
+    so neither the estimate nor a collision of the keys' hashes can change a result.
     """
     spark = rows.sparkSession
-    tasks = shuffle_partitions(spark)
+    tasks, min_rows = shuffle_partitions(spark), hot_key_min_rows(spark)
+    fraction = _SIGHTINGS / max(min_rows, _SIGHTINGS)
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     largest = dict(
         rows.selectExpr(f"{key_hash} AS key_hash")
+        .sample(fraction=fraction, seed=0)
         .rollup("key_hash")
         .count()
-        .where(F.col("count") > hot_key_min_rows(spark))
+        .where(F.col("count") > min_rows * fraction)
         .orderBy(F.desc("count"))
         .take(tasks + 1)
     )

@@ -1,4 +1,4 @@
-"""Running sums and ranks within groups of any size.
+"""Running sums, ranks and quantiles within groups of any size.
 
 A window function gives each group to one task. That is right for ordinary groups, which take
 one shuffle here. A hot group is cut into ordered slices instead: the slices are summed side by
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import join_on, lookup
+from cupel.operators.sizing import measured
 from cupel.operators.skew import hot_key_test
 from cupel.session import shuffle_partitions
 from cupel.sources.tables import materialize
@@ -67,6 +68,28 @@ def top_ranks(
     return ranked.where(F.col(into) <= ranks)
 
 
+def quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
+) -> DataFrame:
+    """Each group's ``value_count`` and, by name, the lowest value that reaches each percentage.
+
+    The values are counted first, so the result is exact and still shuffles only the different
+    values. Sketches would all have to be merged in the one task of their group.
+    """
+    counted = materialize(rows.dropna(subset=value).groupBy(*keys, value).count())
+    sizes = measured(counted.groupBy(*keys).agg(F.sum("count").alias("value_count")))
+    reached = running_sum(counted, keys, [value], "count", "_reached")
+
+    def lowest_to_reach(percent: int) -> Column:
+        return F.min(F.when(F.expr(f"100 * _reached >= {percent} * value_count"), F.col(value)))
+
+    return (
+        lookup(reached, sizes, keys, null_safe=True, key_source=counted)
+        .groupBy(*keys, "value_count")
+        .agg(*(lowest_to_reach(percent).alias(name) for name, percent in percents.items()))
+    )
+
+
 def number_rows(rows: DataFrame, into: str) -> DataFrame:
     """Number all rows from 0 without gaps, in the order of their columns, and store them."""
     ones = materialize(rows.withColumn("_one", F.lit(1)))

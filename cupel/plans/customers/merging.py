@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.operators.dedup import last_per_key
-from cupel.operators.merge import table_diff, upsert
+from cupel.operators.merge import table_diff, timeline, upsert
 from cupel.session import run_together
 from cupel.sources import schemas
 from cupel.sources.versioned import VERSION, HistoryEntry, VersionedTable
@@ -71,6 +71,13 @@ class CustomerTable(VersionedTable):
         """The customers added or changed from one version to another, by default the latest."""
         return table_diff(self.read(old).drop("last_batch"), self.read(new).drop("last_batch"), KEY)
 
+    def timeline(self) -> DataFrame:
+        """Every state that a customer has had, with the versions between which it held."""
+        first = self.read(0).withColumn(VERSION, F.lit(0))
+        states = first.unionByName(self.change_log(), allowMissingColumns=True)
+        numbered = states.select(*KEY, "name", "tier", F.col(VERSION).cast("int"))
+        return timeline(numbered, KEY, VERSION)
+
     def _merge_entries(self, pending: DataFrame) -> dict[int, HistoryEntry]:
         """Count what each batch will do. A customer is inserted by the first one to name them.
 

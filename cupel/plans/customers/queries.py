@@ -60,6 +60,13 @@ def customers_version_diff(
     return _merged(spark, sf_dir, root).changes(old, new)
 
 
+def customers_state_timeline(
+    spark: SparkSession, sf_dir: str, root: str | None = None
+) -> DataFrame:
+    """Every name and tier that each customer has had, and between which versions."""
+    return _merged(spark, sf_dir, root).timeline()
+
+
 def configured_quality_gate(
     spark: SparkSession,
     sf_dir: str,

@@ -29,6 +29,20 @@ CHANGES_SINCE_VERSION_2 = f"""
     WHERE o.customer_id IS NULL OR o.name IS DISTINCT FROM n.name OR o.tier IS DISTINCT FROM n.tier
 """
 
+STATE_TIMELINE = f"""
+    SELECT customer_id, name, tier, batch_no AS valid_from,
+           lead(batch_no) OVER (PARTITION BY customer_id ORDER BY batch_no) AS valid_to
+    FROM (
+        SELECT * FROM (
+            SELECT * FROM ({_STATES})
+            QUALIFY rank() OVER (PARTITION BY customer_id, batch_no ORDER BY update_id DESC) = 1
+        )
+        WINDOW earlier AS (PARTITION BY customer_id ORDER BY batch_no)
+        QUALIFY row_number() OVER earlier = 1 OR name IS DISTINCT FROM lag(name) OVER earlier
+             OR tier IS DISTINCT FROM lag(tier) OVER earlier
+    )
+"""
+
 TABLE_HISTORY = """
     WITH offered AS (
         SELECT *, min(batch_no) OVER (PARTITION BY customer_id) AS first_batch

@@ -6,19 +6,23 @@ from cupel.operators.sizing import spread
 from cupel.plans.orders import transforms
 from cupel.plans.orders.incremental import merge_new_days, open_orders
 from cupel.plans.orders.job import OrdersJob
-from cupel.sources.folders import output_folder
-from cupel.sources.json_lines import replay_feed
+from cupel.sources.folders import output_folder, scratch_folder
+from cupel.sources.json_lines import deliver_lines, replay_feed
 from cupel.sources.tables import materialize, publish, read_input, write_all
 
 
 def orders_lakehouse(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Run the whole order job on JSON-lines files; report each written table's size and total."""
-    return OrdersJob(spark, root, _as_json_files(spark, sf_dir)).run_and_count()
+    drop_folder = scratch_folder(spark)
+    replay_feed(read_input(spark, sf_dir, "order_feed"), drop_folder)
+    return OrdersJob(spark, root, drop_folder).run_and_count()
 
 
 def orders_bronze(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Load a folder of JSON-lines files into bronze, one row for each non-blank line."""
-    job = OrdersJob(spark, root, _as_json_files(spark, sf_dir))
+    drop_folder = scratch_folder(spark)
+    deliver_lines(_feed(spark, sf_dir), drop_folder)
+    job = OrdersJob(spark, root, drop_folder)
     job.run("bronze")
     return job.read("bronze").select(*transforms.ORDER)
 
@@ -73,10 +77,3 @@ def _feed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     return transforms.to_silver(transforms.to_bronze(_feed(spark, sf_dir)))
-
-
-def _as_json_files(spark: SparkSession, sf_dir: str) -> str:
-    """Export the lines unchanged, in the form in which the job receives them."""
-    folder = output_folder(spark, None, "order_files")
-    replay_feed(read_input(spark, sf_dir, "order_feed"), folder)
-    return folder

@@ -22,7 +22,7 @@ ID_FORMATS = (
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
-    """Skip blank lines; add each other ``raw_line``'s six fields and whether it is ``malformed``."""
+    """Skip blank lines, and add to the others their six fields and the flag ``malformed``."""
     return _with_order_fields(lines.where(~is_blank("raw_line")))
 
 

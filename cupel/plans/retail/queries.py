@@ -24,6 +24,11 @@ def retail_clean_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return transforms.clean_lines(_lines(spark, sf_dir))
 
 
+def retail_line_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Account, by country, for the lines and the money that cleaning keeps and drops."""
+    return transforms.reconcile(_lines(spark, sf_dir))
+
+
 def retail_infer_column_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The type that each column's cells allow, and the cells that prevent a narrower one."""
     return infer_column_types(spread(_lines(spark, sf_dir)))

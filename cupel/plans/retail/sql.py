@@ -6,23 +6,36 @@ _TIME = """
          THEN try_strptime(cell, '%m/%d/%Y %H:%M') END
 """
 
-_CLEAN_WITH_EXACT_TOTAL = rf"""
+_READ_CELLS = r"""
+    SELECT *, trim(invoice_date, ' ') AS cell,
+           nullif(regexp_extract(quantity, '^ *(-?[0-9]{1,9}(\.[0-9]+)?) *$', 1), '')
+               ::DECIMAL(38, 28) AS units,
+           nullif(regexp_extract(unit_price, '^ *(-?[0-9]{1,9}(\.[0-9]+)?) *$', 1), '') AS price
+    FROM retail_lines
+"""
+
+_CLEAN_WITH_EXACT_TOTAL = f"""
     SELECT invoice_no, stock_code, description, trunc(units)::INT AS quantity,
            {_TIME} AS invoice_time, price::DOUBLE AS unit_price, customer_id, country,
            trunc(units)::INT * price::DOUBLE AS total_price,
            trunc(units)::INT * price::DECIMAL(27, 18) AS exact_total
-    FROM (
-        SELECT *, trim(invoice_date, ' ') AS cell,
-            nullif(regexp_extract(quantity, '^ *(-?[0-9]{{1,9}}(\.[0-9]+)?) *$', 1), '')
-                ::DECIMAL(38, 28) AS units,
-            nullif(regexp_extract(unit_price, '^ *(-?[0-9]{{1,9}}(\.[0-9]+)?) *$', 1), '') AS price
-        FROM retail_lines
-    )
-    WHERE units > 0 AND price::DOUBLE > 0 AND customer_id IS NOT NULL
+    FROM ({_READ_CELLS}) WHERE units > 0 AND price::DOUBLE > 0 AND customer_id IS NOT NULL
 """
 
 CLEAN_LINES = f"SELECT * EXCLUDE exact_total FROM ({_CLEAN_WITH_EXACT_TOTAL})"
 
+LINE_RECONCILIATION = f"""
+    SELECT country, 'clean' AS outcome, count(*) AS line_count, sum(total_price) AS total_price
+    FROM ({CLEAN_LINES}) GROUP BY country
+    UNION ALL
+    SELECT country,
+           CASE WHEN units IS NULL OR price IS NULL THEN 'unreadable'
+                WHEN units <= 0 THEN 'not_sold' WHEN price::DOUBLE <= 0 THEN 'not_charged'
+                WHEN customer_id IS NULL THEN 'guest' END AS outcome,
+           count(*), sum(trunc(units)::INT * price::DOUBLE)
+    FROM ({_READ_CELLS}) WHERE outcome IS NOT NULL GROUP BY ALL
+"""
+
 TOP_CUSTOMER_LINES = f"""
     WITH clean AS ({_CLEAN_WITH_EXACT_TOTAL})
     SELECT customer_id, invoice_no, stock_code, description, quantity, invoice_time, unit_price,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.cells import as_time, is_positive_amount, whole_part
+from cupel.functions.cells import as_amount, as_time, is_positive_amount, whole_part
 from cupel.operators.frequent import frequent_itemsets
 from cupel.operators.windows import rank_within, running_sum
 from cupel.sources.tables import materialize
@@ -24,8 +24,24 @@ _SKETCH_BITS = 14
 
 def purchases(lines: DataFrame) -> DataFrame:
     """Drop returns, free lines, guests' lines and lines whose amounts can't be read."""
-    return lines.where(
-        F.isnotnull("customer_id") & is_positive_amount("quantity") & is_positive_amount("unit_price")
+    is_paid = is_positive_amount("quantity") & is_positive_amount("unit_price")
+    return lines.where(F.isnotnull("customer_id") & is_paid)
+
+
+def reconcile(lines: DataFrame) -> DataFrame:
+    """Each country's lines and their value by ``outcome``: the first reason to drop one, if any."""
+    amounts = lines.withColumns({name: as_amount(name) for name in ("quantity", "unit_price")})
+    outcome = """
+        CASE
+            WHEN quantity IS NULL OR unit_price IS NULL THEN 'unreadable'
+            WHEN quantity <= 0 THEN 'not_sold'
+            WHEN unit_price <= 0 THEN 'not_charged'
+            WHEN customer_id IS NULL THEN 'guest'
+            ELSE 'clean'
+        END AS outcome
+    """
+    return amounts.groupBy("country", F.expr(outcome)).agg(
+        F.count("*").alias("line_count"), F.expr("sum(int(quantity) * unit_price) AS total_price")
     )
 
 
@@ -62,7 +78,8 @@ def top_customer_lines(lines: DataFrame, count: int = 5) -> DataFrame:
     ranked = exact_spend(lines, "customer_id").orderBy(F.desc("total_spend"), "customer_id")
     best = [row.customer_id for row in ranked.take(count)]
     theirs = materialize(clean_lines(lines.where(F.col("customer_id").isin(best))))
-    return running_sum(theirs, ["customer_id"], _LINE_ORDER, "total_price", "cumulative_sum").select(
+    summed = running_sum(theirs, ["customer_id"], _LINE_ORDER, "total_price", "cumulative_sum")
+    return summed.select(
         "customer_id",
         "invoice_no",
         "stock_code",
@@ -122,10 +139,12 @@ def distinct_customers(clean: DataFrame) -> DataFrame:
 def frequent_baskets(lines: DataFrame, share: float = 0.005, at_least: int = 5) -> DataFrame:
     """The sets of products that are often on one invoice."""
     bought = purchases(lines).dropna(subset=["invoice_no", "stock_code"])
-    return frequent_itemsets(
-        bought, "invoice_no", "stock_code", share=share, at_least=at_least
-    ).selectExpr(
-        "array_join(items, ',') AS stock_codes", "size(items) AS set_size", "basket_count", "support"
+    sets = frequent_itemsets(bought, "invoice_no", "stock_code", share=share, at_least=at_least)
+    return sets.select(
+        F.array_join("items", ",").alias("stock_codes"),
+        F.size("items").alias("set_size"),
+        "basket_count",
+        "support",
     )
 
 

@@ -9,7 +9,7 @@ from cupel.sources.tables import publish, read_input
 
 def shop_star_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Revenue by country and orders by tier, over the orders that match both lookups."""
-    return transforms.star_metrics(transforms.enrich(*_star(spark, sf_dir)))
+    return transforms.star_metrics(*_star(spark, sf_dir))
 
 
 def shop_enriched_orders(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import lookup, mark_unknown
-from cupel.operators.sizing import measured
 
 
 def enrich(orders: DataFrame, customers: DataFrame, countries: DataFrame) -> DataFrame:
@@ -13,14 +12,23 @@ def enrich(orders: DataFrame, customers: DataFrame, countries: DataFrame) -> Dat
     return lookup(with_customer, countries, ["country_id"], "inner", key_source=orders)
 
 
-def star_metrics(enriched: DataFrame) -> DataFrame:
+def orphan_orders(orders: DataFrame, customers: DataFrame, countries: DataFrame) -> DataFrame:
+    """The orders that name a customer or a country that doesn't exist. Null names nobody."""
+    marked = mark_unknown(orders, "customer_id", customers, "customer_id", "unknown_customer")
+    marked = mark_unknown(marked, "country_id", countries, "country_id", "unknown_country")
+    return marked.where("unknown_customer OR unknown_country")
+
+
+def star_metrics(orders: DataFrame, customers: DataFrame, countries: DataFrame) -> DataFrame:
     """Revenue by country and orders by tier, from one pass over the join instead of a cache."""
     return (
-        enriched.groupingSets([["country_name"], ["tier"]], "country_name", "tier")
+        _by_customer_and_country(orders, countries)
+        .join(customers, "customer_id")
+        .groupingSets([["country_name"], ["tier"]], "country_name", "tier")
         .agg(
             (F.grouping("tier") == 1).alias("by_country"),
-            F.sum("amount").alias("revenue"),
-            F.count("*").alias("orders"),
+            F.sum("revenue").alias("revenue"),
+            F.sum("orders").alias("orders"),
         )
         .selectExpr(
             "if(by_country, 'revenue_by_country', 'orders_by_tier') AS metric",
@@ -31,29 +39,17 @@ def star_metrics(enriched: DataFrame) -> DataFrame:
     )
 
 
-def orphan_orders(orders: DataFrame, customers: DataFrame, countries: DataFrame) -> DataFrame:
-    """The orders that name a customer or a country that doesn't exist. Null names nobody."""
-    marked = mark_unknown(orders, "customer_id", customers, "customer_id", "unknown_customer")
-    marked = mark_unknown(marked, "country_id", countries, "country_id", "unknown_country")
-    return marked.where("unknown_customer OR unknown_country")
-
-
 def restate_by_tier(
     orders: DataFrame, countries: DataFrame, before: DataFrame, after: DataFrame
 ) -> DataFrame:
     """Orders and revenue by country and tier, under two states of the customer table.
 
-    The two states are set side by side first, so the orders are read and joined only once.
+    A customer's tier is wrapped in a struct, to tell a null tier from an absent customer.
     """
-    states = measured(
-        before.selectExpr("customer_id", "struct(tier) AS before").join(
-            after.selectExpr("customer_id", "struct(tier) AS after"), "customer_id", "full"
-        )
-    )
     return (
-        enrich(orders, states, countries)
-        .groupBy("country_name", "before", "after")
-        .agg(F.count("*").alias("orders"), F.sum("amount").alias("revenue"))
+        _by_customer_and_country(orders, countries)
+        .join(before.selectExpr("customer_id", "struct(tier) AS before"), "customer_id", "left")
+        .join(after.selectExpr("customer_id", "struct(tier) AS after"), "customer_id", "left")
         .unpivot(["country_name", "orders", "revenue"], ["before", "after"], "state", "customer")
         .where("customer IS NOT NULL")
         .groupBy("country_name", F.col("customer.tier").alias("tier"))
@@ -65,3 +61,15 @@ def restate_by_tier(
             )
         )
     )
+
+
+def _by_customer_and_country(orders: DataFrame, countries: DataFrame) -> DataFrame:
+    """Sum the orders before they meet the customers, whose table grows with the shop.
+
+    Even the busiest customer then brings only one row per known country to that join.
+    """
+    return (
+        lookup(orders, countries, ["country_id"], "inner")
+        .groupBy("customer_id", "country_name")
+        .agg(F.count("*").alias("orders"), F.sum("amount").alias("revenue"))
+    )

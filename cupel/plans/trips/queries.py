@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.errors import QualityGateError
-from cupel.operators.profiling import profile_numbers
+from cupel.operators.profiling import drift, profile_numbers
 from cupel.operators.sizing import spread
 from cupel.plans.trips import models, transforms
 from cupel.plans.trips.backfill import load_trips
@@ -86,7 +86,7 @@ def trips_zone_running_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def trips_fare_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The approximate median and upper quantiles of a valid trip's total, by hour of day."""
+    """The median and upper quantiles of a valid trip's total, by hour of day."""
     return transforms.fare_quantiles(_silver(spark, sf_dir))
 
 
@@ -100,6 +100,11 @@ def trips_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile_numbers(_trips(spark, sf_dir), _MEASURES)
 
 
+def trips_delivery_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How unlike the others each daily file is, to catch one that is off but breaks no rule."""
+    return drift(_trips(spark, sf_dir), "file_date", _MEASURES)
+
+
 def trips_fare_limits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A fare range for each pickup zone, found by discarding outliers until none is left."""
     return transforms.fare_limits(_trips(spark, sf_dir))
@@ -156,6 +161,11 @@ def trips_quarantine(spark: SparkSession, sf_dir: str, root: str | None = None)
     return quarantine
 
 
+def trips_rule_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which rules fail together, and so how many trips relaxing one of them would let pass."""
+    return transforms.held_back_by_rules(GATE_RULES.quarantined(_trips(spark, sf_dir)))
+
+
 def trips_sampled_gate_estimate(spark: SparkSession, sf_dir: str, seed: int = 0) -> DataFrame:
     """Estimate from a tenth of the trips what share would fail the gate."""
     return estimate_bad_share(_trips(spark, sf_dir), GATE_RULES, 0.1, seed)

@@ -13,6 +13,14 @@ _RULES = {
     "extreme_trip_duration": f"{_SECONDS} > 300 * 60",
     "extreme_fare": "fare_amount > 500",
 }
+_MEASURES = (
+    "passenger_count",
+    "trip_distance",
+    "fare_amount",
+    "tip_amount",
+    "tolls_amount",
+    "total_amount",
+)
 _IS_BAD = f"coalesce({' OR '.join(_RULES.values())}, false)"
 _RULE_COUNTS = ", ".join(f"count(*) FILTER ({bad}) AS {name}" for name, bad in _RULES.items())
 _RULE_NAMES = ", ".join(f"CASE WHEN {bad} THEN '{name}' END" for name, bad in _RULES.items())
@@ -97,6 +105,11 @@ QUARANTINE = f"""
     SELECT *, concat_ws(',', {_RULE_NAMES}) AS failed_rules FROM taxi_trips WHERE {_IS_BAD}
 """
 
+RULE_OVERLAP = f"""
+    SELECT failed_rules, count(*) AS trip_count, sum(total_amount) AS held_back_revenue
+    FROM ({QUARANTINE}) GROUP BY ALL
+"""
+
 TABLE_TOTALS = f"""
     SELECT * FROM (
         SELECT 'bronze' AS table_name, count(*) AS row_count, sum(total_amount) AS control_total
@@ -159,16 +172,40 @@ COLUMN_PROFILE = " UNION ALL ".join(
            max({name})::DOUBLE AS max_value, avg({name}) AS mean_value
     FROM taxi_trips
     """
-    for name in (
-        "passenger_count",
-        "trip_distance",
-        "fare_amount",
-        "tip_amount",
-        "tolls_amount",
-        "total_amount",
+    for name in _MEASURES
+)
+
+DELIVERY_DRIFT = " UNION ALL ".join(
+    f"""(
+    WITH counted AS (
+        SELECT file_date, (sign({name}) * ceil(4 * ln(1 + abs({name}::DOUBLE))))::INT AS bin,
+               count(*) AS cells
+        FROM taxi_trips GROUP BY ALL
+    ), sides AS (
+        SELECT own.file_date, bin,
+               sum(if(counted.file_date = own.file_date, cells, 0)) AS here,
+               sum(if(counted.file_date = own.file_date, 0, cells)) AS elsewhere
+        FROM (SELECT DISTINCT file_date FROM taxi_trips) AS own, counted GROUP BY ALL
     )
+    SELECT file_date, '{name}' AS column_name, sum(here)::BIGINT AS row_count, sum(gap) / 2 AS drift
+    FROM (
+        SELECT *, abs(here / sum(here) OVER file - elsewhere / nullif(sum(elsewhere) OVER file, 0))
+            AS gap
+        FROM sides WINDOW file AS (PARTITION BY file_date)
+    )
+    GROUP BY ALL
+    )"""
+    for name in _MEASURES
 )
 
+FARE_QUANTILES = f"""
+    SELECT hour_of_day, len(totals) AS trip_count, totals[(50 * len(totals) + 99) // 100] AS p50,
+           totals[(90 * len(totals) + 99) // 100] AS p90,
+           totals[(99 * len(totals) + 99) // 100] AS p99
+    FROM (SELECT hour_of_day, list(total_amount ORDER BY total_amount) AS totals
+          FROM ({SILVER}) WHERE total_amount IS NOT NULL GROUP BY ALL)
+"""
+
 FREQUENT_ROUTES = f"""
     SELECT pickup_zone_id, dropoff_zone_id, count(*) AS approx_trips
     FROM ({SILVER}) WHERE pickup_zone_id IS NOT NULL AND dropoff_zone_id IS NOT NULL

@@ -7,8 +7,9 @@ from cupel.functions.times import minutes_between
 from cupel.operators.clipping import clip_outliers
 from cupel.operators.frequent import frequent_keys
 from cupel.operators.joins import lookup
-from cupel.operators.windows import running_sum
+from cupel.operators.windows import quantiles, running_sum
 from cupel.plans.trips.rules import DROPOFF, PICKUP
+from cupel.quality import FAILED_RULES
 
 ROUTE = ("pickup_zone_id", "dropoff_zone_id")
 
@@ -82,14 +83,9 @@ def zone_running_revenue(trips: DataFrame) -> DataFrame:
 
 
 def fare_quantiles(silver: DataFrame) -> DataFrame:
-    """The median and upper quantiles of the total by hour, within 0.0002 in rank."""
-    quantiles = F.percentile_approx("total_amount", [0.5, 0.9, 0.99], accuracy=5000)
-    return (
-        silver.dropna(subset="total_amount")
-        .groupBy("hour_of_day")
-        .agg(F.count("*").alias("trip_count"), quantiles.alias("q"))
-        .selectExpr("hour_of_day", "trip_count", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
-    )
+    """The median and upper quantiles of the total by hour of day."""
+    by_hour = quantiles(silver, ["hour_of_day"], "total_amount", {"p50": 50, "p90": 90, "p99": 99})
+    return by_hour.withColumnRenamed("value_count", "trip_count")
 
 
 def frequent_routes(trips: DataFrame, share: float = 0.001) -> DataFrame:
@@ -102,7 +98,8 @@ def frequent_routes(trips: DataFrame, share: float = 0.001) -> DataFrame:
 
 def fare_limits(trips: DataFrame) -> DataFrame:
     """The range of each pickup zone's positive fares once their outliers are clipped."""
-    return clip_outliers(trips.where("fare_amount > 0"), "pickup_zone_id", "fare_amount").selectExpr(
+    clipped = clip_outliers(trips.where("fare_amount > 0"), "pickup_zone_id", "fare_amount")
+    return clipped.selectExpr(
         "pickup_zone_id",
         "value_count AS fare_count",
         "kept_count",
@@ -111,3 +108,10 @@ def fare_limits(trips: DataFrame) -> DataFrame:
         "lowest AS lower_limit",
         "highest AS upper_limit",
     )
+
+
+def held_back_by_rules(quarantined: DataFrame) -> DataFrame:
+    """The quarantined trips and their summed total, for each combination of broken rules."""
+    return quarantined.groupBy(FAILED_RULES).agg(
+        F.count("*").alias("trip_count"), F.sum("total_amount").alias("held_back_revenue")
+    )

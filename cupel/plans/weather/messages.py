@@ -3,11 +3,12 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.temperature import celsius_text
 from cupel.functions.text import pad_right, plain_number
+from cupel.functions.times import SECONDS_PER_DAY, epoch_seconds, floor_seconds
 from cupel.operators.decoding import decode_json
 from cupel.plans.weather.transforms import READING, flatten_answers, is_success
 from cupel.sources import schemas
@@ -82,3 +83,44 @@ def display_lines(records: DataFrame) -> DataFrame:
         .dropna(subset=READING)
         .select("partition_id", "message_offset", line.alias("display_line"))
     )
+
+
+def city_freshness(records: DataFrame) -> DataFrame:
+    """How often, how regularly and how promptly each city's measurements reach the topic.
+
+    ``longest_gap`` is the most seconds between two measurements, and ``longest_delay`` the most
+    from one to its first message. Gaps are found within each day and then between the days, so
+    no window sees more than a day's seconds or a row per day, however busy the city.
+    """
+    measurements = (
+        decode_messages(records)
+        .where("city <> '' AND timestamp IS NOT NULL")
+        .groupBy("city", "timestamp")
+        .agg(F.count("*").alias("messages"), F.min(epoch_seconds("sent_at")).alias("first_sent"))
+        .withColumn("day", floor_seconds("timestamp", SECONDS_PER_DAY))
+    )
+    within_day = Window.partitionBy("city", "day").orderBy("timestamp")
+    days = (
+        measurements.withColumn("previous", F.lag("timestamp").over(within_day))
+        .groupBy("city", "day")
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.count("*").alias("measurements"),
+            F.min("timestamp").alias("earliest"),
+            F.max("timestamp").alias("latest"),
+            F.max(F.try_subtract("timestamp", "previous")).alias("gap"),
+            F.max(F.try_subtract("first_sent", "timestamp")).alias("delay"),
+        )
+    )
+    day_by_day = Window.partitionBy("city").orderBy("earliest")
+    return (
+        days.withColumn("previous", F.lag("latest").over(day_by_day))
+        .groupBy("city")
+        .agg(
+            F.sum("messages").alias("message_count"),
+            F.sum("measurements").alias("measurement_count"),
+            F.max("latest").alias("last_measured"),
+            F.max(F.greatest("gap", F.try_subtract("earliest", "previous"))).alias("longest_gap"),
+            F.max("delay").alias("longest_delay"),
+        )
+    )

@@ -47,7 +47,8 @@ def weather_silver(spark: SparkSession, sf_dir: str, root: str | None = None) ->
 
 def weather_city_comparison(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Store each passed poll's cities by temperature and by wind, and return both ranks."""
-    silver, folder = _silver(spark, sf_dir), output_folder(spark, root, "weather_comparisons")
+    silver = materialize(_silver(spark, sf_dir))
+    folder = output_folder(spark, root, "weather_comparisons")
     write_all(
         {
             f"{folder}/temp_comparison": transforms.temp_comparison(silver),
@@ -98,7 +99,12 @@ def weather_publish_messages(
 
 def weather_display_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each complete message as one readable line."""
-    return messages.display_lines(spread(read_input(spark, sf_dir, "weather_messages")))
+    return messages.display_lines(_records(spark, sf_dir))
+
+
+def weather_city_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each city's longest silence and worst delay on the topic, to find failing stations."""
+    return messages.city_freshness(_records(spark, sf_dir))
 
 
 def weather_run_by_layer(
@@ -134,6 +140,10 @@ def _responses(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spread(read_input(spark, sf_dir, "weather_responses"))
 
 
+def _records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spread(read_input(spark, sf_dir, "weather_messages"))
+
+
 def _silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The readings are stored first: judging and then filtering them would parse each twice."""
     readings = materialize(transforms.to_readings(_responses(spark, sf_dir)))

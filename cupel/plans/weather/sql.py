@@ -121,3 +121,16 @@ DISPLAY_LINES = rf"""
     FROM ({DECODED_MESSAGES})
     WHERE city || weather IS NOT NULL AND temp_k + humidity + wind_speed IS NOT NULL
 """
+
+CITY_FRESHNESS = f"""
+    SELECT city, sum(messages)::BIGINT AS message_count, count(*) AS measurement_count,
+           max(measured) AS last_measured, max(gap) AS longest_gap, max(delay) AS longest_delay
+    FROM (
+        SELECT city, "timestamp" AS measured, count(*) AS messages,
+               try_cast(epoch_us(min(sent_at)) // 1000000 - measured::HUGEINT AS BIGINT) AS delay,
+               try_cast(measured::HUGEINT - lag("timestamp") OVER in_order AS BIGINT) AS gap
+        FROM ({DECODED_MESSAGES}) WHERE city <> '' AND "timestamp" IS NOT NULL
+        GROUP BY city, "timestamp" WINDOW in_order AS (PARTITION BY city ORDER BY "timestamp")
+    )
+    GROUP BY city
+"""

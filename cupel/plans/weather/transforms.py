@@ -55,11 +55,11 @@ def rejected_answers(responses: DataFrame) -> DataFrame:
         .when(F.col("malformed"), "malformed")
         .otherwise("error_status")
     )
+    request = ("response_id", "poll_id", "requested_city")
     return (
         flatten_answers(responses)
         .where(~is_success())
-        .withColumn("reason", reason)
-        .select("response_id", "poll_id", "requested_city", "reason", "cod", "error_message", "body")
+        .select(*request, reason.alias("reason"), "cod", "error_message", "body")
     )
 
 

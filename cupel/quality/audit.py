@@ -10,7 +10,7 @@ from cupel.errors import UsageError
 from cupel.functions.text import quoted
 from cupel.quality.rules import RuleSet, Unique
 from cupel.sources.folders import output_folder
-from cupel.sources.tables import append_part, new_run_id
+from cupel.sources.tables import append_part, new_run_id, part_path, read_parquet, read_table
 
 ANY_RULE = "any_rule"
 REPORT_COLUMNS = ("check_name", "bad_row_count", "bad_row_pct", "status")
@@ -110,10 +110,11 @@ class AuditLog:
         return append_part(stamped, self.path, "run_id", run_id or new_run_id())
 
     def read(self, run_id: str | None = None) -> DataFrame:
-        """The audit of one run, or of all."""
-        columns = self.spark.read.parquet(self.path).drop("run_id").schema.toNullable()
-        runs = self.spark.read.schema(columns.add("run_id", "string")).parquet(self.path)
-        return runs if run_id is None else runs.where(F.col("run_id") == run_id)
+        """The audit of one run, or those of all with their ``run_id``."""
+        if run_id is not None:
+            return read_table(self.spark, part_path(self.path, "run_id", run_id))
+        columns = read_parquet(self.spark, self.path).drop("run_id").schema.toNullable()
+        return read_parquet(self.spark, self.path, columns.add("run_id", "string"))
 
 
 def record_audit(findings: DataFrame, root: str | None, name: str) -> DataFrame:

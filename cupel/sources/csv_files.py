@@ -5,14 +5,14 @@ An empty cell is null and a quoted empty cell is the empty text. Spaces belong t
 
 import csv
 import re
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cupel.errors import MissingInputError
+from cupel.errors import MissingInputError, UsageError
+from cupel.functions.text import quoted
 from cupel.sources import folders
 from cupel.sources.tables import as_struct, empty_table
 
@@ -22,9 +22,9 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Spark reads every cell equal to nullValue as null. A value that no file holds leaves only the
-# unquoted empty cell, which keeps null apart from the empty text.
-_READING = {**_DIALECT, "nullValue": uuid.uuid4().hex, "charToEscapeQuoteEscaping": '"'}
+# Spark reads every cell equal to nullValue as null. Setting that to Unicode non-characters, which
+# no text holds, leaves only the unquoted empty cell and so keeps null apart from the empty text.
+_READING = {**_DIALECT, "nullValue": "\ufdd0\ufdd1\ufdd2", "charToEscapeQuoteEscaping": '"'}
 
 
 def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> None:
@@ -43,47 +43,52 @@ def read_csv(
     schema: StructType | str | None,
     headers: Mapping[str, str] | None = None,
     *,
-    multiline: bool = True,
+    split_above: int = 64 * 2**20,
 ) -> DataFrame:
     """Read a CSV file or folder by a declared schema; without one, infer it in an extra pass.
 
     Columns are found by their header, whatever its order, case and punctuation, so ``UnitPrice``
     fills ``unit_price``; ``headers`` names those that are headed differently. A declared column
     that the files lack is null, as is a cell that doesn't fit its type. All files must have the
-    same header. If no cell holds a line break, ``multiline=False`` lets tasks share a big file.
+    same header. A file of more than ``split_above`` bytes is shared among tasks, unless a cell
+    holds a line break; each file is then read by one task.
     """
     if not folders.exists(spark, path):
         raise MissingInputError(f"no CSV files at {path}")
-    first = spark.read.text(path, lineSep="\n").first()
-    if first is None:
+    header = spark.read.text(path, lineSep="\n").first()
+    if header is None:
         return empty_table(spark, schema or StructType())
-    reader = spark.read.options(**_READING, multiLine=multiline)
-    if not first.value.endswith("\r"):
-        reader = reader.option("lineSep", "\n")
+    line_end = {} if header.value.endswith("\r") else {"lineSep": "\n"}
+    can_split = _is_worth_splitting(spark.read.text(path, **line_end), split_above)
+    reader = spark.read.options(**_READING, **line_end, multiLine=not can_split)
     if schema is None:
         return reader.csv(path, inferSchema=True)
 
     declared = {
-        _spelling((headers or {}).get(field.name, field.name)): field
-        for field in as_struct(schema)
+        _spelling((headers or {}).get(field.name, field.name)): field for field in as_struct(schema)
     }
-    titles = next(csv.reader([first.value]))
+    titles = next(csv.reader([header.value]))
     spellings = [_spelling(title) for title in titles]
     if declared.keys().isdisjoint(spellings):
-        raise ValueError(f"the header of {path} names none of the declared columns")
+        raise UsageError(f"the header of {path} names none of the declared columns")
     layout = [
         StructField(title, declared[spelling].dataType if spelling in declared else StringType())
         for title, spelling in zip(titles, spellings)
     ]
-    cells = reader.csv(path, schema=StructType(layout), enforceSchema=False)
-    cells = cells.toDF(*(f"cell_{position}" for position in range(len(cells.columns))))
-    found = {spelling: F.col(name) for spelling, name in zip(spellings, cells.columns)}
-    return cells.select(
-        [
-            found.get(spelling, F.lit(None)).cast(field.dataType).alias(field.name)
-            for spelling, field in declared.items()
-        ]
-    )
+    places = [f"cell_{place}" for place in range(len(titles))]
+    cells = reader.csv(path, schema=StructType(layout), enforceSchema=False).toDF(*places)
+    found = dict(zip(spellings, places))
+    return cells.selectExpr(
+        *(f"{found.get(key, 'NULL')} AS {quoted(field.name)}" for key, field in declared.items())
+    ).to(StructType(list(declared.values())))
+
+
+def _is_worth_splitting(lines: DataFrame, split_above: int) -> bool:
+    """Whether some file is large, and every line closes the quotes that it opens."""
+    if lines.where(F.col("_metadata.file_size") > split_above).isEmpty():
+        return False
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.where(quotes % 2 == 1).count() == 0
 
 
 def _spelling(title: str) -> str:

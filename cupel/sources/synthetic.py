@@ -21,7 +21,8 @@ def generate_orders(
     """Orders numbered ``ORD-batch-n``, of 1 to 10 units at a price from 10.00 to 500.00."""
 
     def draw(field: str, low: int, high: int) -> Column:
-        return (F.pmod(F.xxhash64("id", F.lit(f"{field}/{seed}")), high - low + 1) + low).cast("int")
+        scrambled = F.xxhash64("id", F.lit(f"{field}/{seed}"))
+        return (low + F.pmod(scrambled, high - low + 1)).cast("int")
 
     def pick(field: str, choices: Sequence[str]) -> Column:
         return F.element_at(F.lit(list(choices)), draw(field, 1, len(choices)))

@@ -29,7 +29,9 @@ def input_path(sf_dir: str, name: str) -> str:
     return f"{sf_dir}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_parquet(
+    spark: SparkSession, path: str, schema: StructType | str | None = None
+) -> DataFrame:
     """A Parquet file or folder that came from elsewhere."""
     if not folders.exists(spark, path):
         raise MissingInputError(f"no Parquet files at {path}")
@@ -118,7 +120,12 @@ def append_part(rows: DataFrame, path: str, label: str, value: str | int) -> Dat
 
     Appending under the same value again replaces that part alone, so a retry doubles nothing.
     """
-    return write_table(rows, f"{path}/{label}={quote(str(value), safe='')}")
+    return write_table(rows, part_path(path, label, value))
+
+
+def part_path(path: str, label: str, value: str | int) -> str:
+    """Where ``append_part`` puts a part."""
+    return f"{path}/{label}={quote(str(value), safe='')}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

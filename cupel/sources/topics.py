@@ -71,9 +71,10 @@ class KafkaTopic:
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as topic records."""
+    utc_clock = "timestampadd(MICROSECOND, unix_micros(`timestamp`), TIMESTAMP_NTZ '1970-01-01')"
     return records.selectExpr(
         "CAST(`partition` AS bigint) AS partition_id",
         "`offset` AS message_offset",
-        "timestampadd(MICROSECOND, unix_micros(`timestamp`), TIMESTAMP_NTZ '1970-01-01') AS sent_at",
+        f"{utc_clock} AS sent_at",
         "value",
     )

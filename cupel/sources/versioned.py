@@ -149,12 +149,10 @@ class VersionedTable:
             base = empty_table(self.spark, self.schema)
         else:
             base = self.spark.read.schema(self.schema).parquet(snapshot)
-        stored = self._folders("rows", later)
-        if not stored:
+        if not later:
             return base
-        reader = self.spark.read.schema(self._change_schema)
-        changes = reader.option("basePath", f"{self.path}/rows").parquet(*stored)
-        latest = changes if len(stored) == 1 else last_per_key(changes, self.keys, [VERSION])
+        changes = self._parts("rows", later, self._change_schema)
+        latest = changes if len(later) == 1 else last_per_key(changes, self.keys, [VERSION])
         untouched = join_on(base, changes.select(self.keys), self.keys, "anti", null_safe=True)
         return untouched.union(latest.where(f"NOT {REMOVED}").select(self.schema.names))
 
@@ -170,14 +168,13 @@ class VersionedTable:
             rows = rows.where(F.isnull(key) | F.col(key).between(low, high))
         return join_on(rows, batch.select(self.keys), self.keys, "semi", null_safe=True)
 
+    def change_log(self) -> DataFrame:
+        """The changes of all versions after 0, each with ``_removed`` and its ``version``."""
+        return self._parts("rows", self.versions, self._change_schema)
+
     def side_table(self, name: str, schema: StructType | str) -> DataFrame:
         """What the committed versions stored under this name, with their ``version``."""
-        columns = as_struct(schema).toNullable().add(VERSION, "long")
-        stored = self._folders(name, self.versions)
-        if not stored:
-            return empty_table(self.spark, columns)
-        reader = self.spark.read.schema(columns).option("basePath", f"{self.path}/{name}")
-        return reader.parquet(*stored).select(columns.names)
+        return self._parts(name, self.versions, as_struct(schema).toNullable().add(VERSION, "long"))
 
     def commits(self, *fields: str) -> DataFrame:
         """Each ``version`` with these fields of its history entry, as DDL, and ``committed_at``."""
@@ -210,6 +207,13 @@ class VersionedTable:
         paths = (f"{self.path}/{name}/write={self._write_ids[n]}/{VERSION}={n}" for n in versions)
         return [path for path in paths if folders.exists(self.spark, path)]
 
+    def _parts(self, name: str, versions: Sequence[int], schema: StructType) -> DataFrame:
+        stored = self._folders(name, versions)
+        if not stored:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{name}")
+        return reader.parquet(*stored).drop("write")
+
     def _record(self, version: int, write_id: str, entry: HistoryEntry) -> None:
         record = {VERSION: version, **entry, "committed_at": datetime.now(UTC).isoformat()}
         path = f"{self.path}/commits/{version}.{write_id}.json"

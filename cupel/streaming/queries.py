@@ -48,13 +48,13 @@ def orders_stream_product_totals(
 ) -> DataFrame:
     """Keep a complete table of units and revenue per product while order lines arrive."""
     folder = output_folder(spark, root, "stream_product_totals")
-    return orders.keep_product_totals(stream_input(spark, sf_dir, "order_feed"), folder)
+    return orders.keep_product_totals(_feed(spark, sf_dir), folder)
 
 
 def orders_stream_lakehouse(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Stream the feed in order of arrival through bronze, silver and the daily gold revenue."""
-    feed = stream_input(spark, sf_dir, "order_feed", keep_order=True)
-    return orders.keep_order_layers(feed, output_folder(spark, root, "stream_orders"))
+    folder = output_folder(spark, root, "stream_orders")
+    return orders.keep_order_layers(_feed(spark, sf_dir, keep_order=True), folder)
 
 
 def weather_stream_ingest(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
@@ -149,5 +149,11 @@ def customers_stream_merge(spark: SparkSession, sf_dir: str, root: str | None =
     )
 
 
+def _feed(spark: SparkSession, sf_dir: str, *, keep_order: bool = False) -> DataFrame:
+    lines = stream_input(spark, sf_dir, "order_feed", keep_order=keep_order)
+    return spread(lines, sized_like=read_input(spark, sf_dir, "order_feed"))
+
+
 def _messages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return stream_input(spark, sf_dir, "weather_messages")
+    records = stream_input(spark, sf_dir, "weather_messages")
+    return spread(records, sized_like=read_input(spark, sf_dir, "weather_messages"))

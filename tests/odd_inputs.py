@@ -37,10 +37,7 @@ def odd_tables(seed: int = 0) -> dict[str, list]:
         "order_feed": _order_feed(draw),
         "weather_responses": _weather_responses(draw),
         "weather_messages": _weather_messages(draw),
-        "shop_orders": [
-            (n, _mostly(draw, 1, [None, *range(40)], 0.4), draw.choice([None, 0, 1, 2, 3, 9]), amount)
-            for n, amount in enumerate(draw.choices([None, 0.0, -4.5, 12.25, 99.99], k=300))
-        ],
+        "shop_orders": _shop_orders(draw),
         "shop_customers": [
             (n, draw.choice(AWKWARD_TEXTS), draw.choice([None, 0, 1, 2])) for n in range(25)
         ],
@@ -66,6 +63,13 @@ def _mostly(draw: random.Random, usual, others, share: float = 0.9):
     return usual if draw.random() < share else draw.choice(others)
 
 
+def _shop_orders(draw: random.Random) -> list[tuple]:
+    return [
+        (n, _mostly(draw, 1, [None, *range(40)], 0.4), draw.choice([None, 0, 1, 2, 3, 9]), amount)
+        for n, amount in enumerate(draw.choices([None, 0.0, -4.5, 12.25, 99.99], k=300))
+    ]
+
+
 def _trips(draw: random.Random) -> list[tuple]:
     def trip() -> tuple:
         start = datetime(2025, 1, 22) + timedelta(minutes=30 * draw.randrange(240))
@@ -131,7 +135,8 @@ def _retail_lines(draw: random.Random) -> list[tuple]:
         )
         for _ in range(400)
     ]
-    return [*lines, *[("1", "A", "copy", "2", "2/1/2024 9:05", "0.1", 7, "Home")] * 150, (None,) * 8]
+    copies = [("1", "A", "copy", "2", "2/1/2024 9:05", "0.1", 7, "Home")] * 150
+    return [*lines, *copies, (None,) * 8]
 
 
 def _damaged(draw: random.Random, document: dict) -> str:
@@ -140,7 +145,8 @@ def _damaged(draw: random.Random, document: dict) -> str:
         del document[draw.choice(list(document))]
     text = json.dumps(document, ensure_ascii=draw.random() < 0.5)
     cut = text[: draw.randrange(len(text))]
-    junk = ["", "  ", "{}", "null", "7", "<html>", cut, f"{text} x", text * 2, f"[{text}]", f" {text} "]
+    mangled = [cut, f"{text} x", text * 2, f"[{text}]", f" {text} "]
+    junk = ["", "  ", "{}", "null", "7", "<html>", *mangled]
     return _mostly(draw, text, junk, 0.93)
 
 
@@ -159,16 +165,18 @@ def _order_feed(draw: random.Random) -> list[tuple]:
             "gift": {"price": 1, "quantity": "nested"},
         }
 
-    return [(n, *draw.choice(files), _damaged(draw, order())) for n in draw.sample(range(9999), 500)]
+    line_ids = draw.sample(range(9999), 500)
+    return [(line_id, *draw.choice(files), _damaged(draw, order())) for line_id in line_ids]
 
 
 def _weather_responses(draw: random.Random) -> list[tuple]:
     def answer(share: float) -> dict:
+        temperatures = [180, 273.1, 280.5, 340]
         descriptions = [[], None, [{}], [{"description": ""}], [{"description": "a"}, 1], "rain"]
         return {
             "name": _mostly(draw, draw.choice(["Oslo", "oslo", "Тверь"]), [None, "", 5], share),
             "main": {
-                "temp": _mostly(draw, draw.choice([180, 273.1, 280.5, 340]), [0, "280", 341], share),
+                "temp": _mostly(draw, draw.choice(temperatures), [0, "280", 341], share),
                 "humidity": _mostly(draw, draw.choice([0, 55.5, 100]), [None, 101], share),
             },
             "wind": _mostly(draw, {"speed": draw.choice([0, 5, 5.01, 113])}, [None, 3, {}], share),
@@ -181,23 +189,24 @@ def _weather_responses(draw: random.Random) -> list[tuple]:
     def poll(poll_id: int) -> tuple:
         return poll_id, SKIPPED_HOUR + timedelta(hours=poll_id)
 
+    def odd_body() -> str | None:
+        return _mostly(draw, _damaged(draw, answer(0.9)), [None], 0.97)
+
     large_poll = [(*poll(0), "Oslo", json.dumps(answer(1))) for _ in range(150)]
-    small_polls = [
-        (*poll(draw.randint(1, 150)), "Oslo", _mostly(draw, _damaged(draw, answer(0.9)), [None], 0.97))
-        for _ in range(300)
-    ]
+    small_polls = [(*poll(draw.randint(1, 150)), "Oslo", odd_body()) for _ in range(300)]
     return [(response_id, *rest) for response_id, rest in enumerate(large_poll + small_polls)]
 
 
 def _weather_messages(draw: random.Random) -> list[tuple]:
     def value() -> bytes | None:
+        odd_times = [None, "1", -1, 601, 2**63 - 1]
         reading = {
             "city": _mostly(draw, "Oslo", [None, "", "🎵 Town", "A very long city name"], 0.5),
             "temp_k": _mostly(draw, draw.choice([273.1, 273.2, 273.14, 280]), [0, None, "1", 400]),
             "humidity": _mostly(draw, 50, [0, 0, 12.25, None]),
             "wind_speed": draw.choice([0, -0.0, 5, 5.5, 5.5, 9, 9, 114]),
             "weather": _mostly(draw, "fog", [None, "", "100% rain"]),
-            "timestamp": _mostly(draw, 300 * draw.randint(-20, 60), [None, "1", -1, 601, 2**63 - 1]),
+            "timestamp": _mostly(draw, 300 * draw.randint(-20, 60), odd_times),
         }
         return _mostly(draw, _damaged(draw, reading).encode(), [None, b'{"city": "\xff"}'], 0.97)
 

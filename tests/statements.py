@@ -28,14 +28,17 @@ STATEMENTS = {
     trips.trips_most_expensive: trips_sql.MOST_EXPENSIVE,
     trips.trips_district_flows: trips_sql.DISTRICT_FLOWS,
     trips.trips_zone_running_revenue: trips_sql.ZONE_RUNNING_REVENUE,
+    trips.trips_fare_quantiles: trips_sql.FARE_QUANTILES,
     trips.trips_frequent_routes: trips_sql.FREQUENT_ROUTES,
     trips.trips_column_profile: trips_sql.COLUMN_PROFILE,
+    trips.trips_delivery_drift: trips_sql.DELIVERY_DRIFT,
     trips.trips_fare_limits: trips_sql.FARE_LIMITS,
     trips.trips_quality_audit: trips_sql.QUALITY_AUDIT,
     trips.trips_extended_audit: trips_sql.EXTENDED_AUDIT,
     trips.trips_tip_audit: trips_sql.TIP_AUDIT,
     trips.trips_quality_trend: trips_sql.QUALITY_TREND,
     trips.trips_quarantine: trips_sql.QUARANTINE,
+    trips.trips_rule_overlap: trips_sql.RULE_OVERLAP,
     trips.trips_gate_stop_and_rerun: trips_sql.GATE_OUTCOMES,
     trips.trips_late_file_backfill: trips_sql.DAILY_SUMMARY_AFTER_BACKFILL,
     tracks.tracks_lakehouse: tracks_sql.TABLE_TOTALS,
@@ -57,6 +60,7 @@ STATEMENTS = {
     weather.weather_quality_audit: weather_sql.QUALITY_AUDIT,
     weather.weather_rejected_responses: weather_sql.REJECTED_ANSWERS,
     weather.weather_display_lines: weather_sql.DISPLAY_LINES,
+    weather.weather_city_freshness: weather_sql.CITY_FRESHNESS,
     weather.weather_run_by_layer: weather_sql.LAYER_CALL_OUTCOMES,
     orders.orders_lakehouse: orders_sql.TABLE_TOTALS,
     orders.orders_bronze: orders_sql.BRONZE,
@@ -68,6 +72,7 @@ STATEMENTS = {
     orders.orders_incremental_merge: orders_sql.CURRENT_ORDERS,
     retail.retail_top_customers: retail_sql.TOP_CUSTOMER_LINES,
     retail.retail_clean_lines: retail_sql.CLEAN_LINES,
+    retail.retail_line_reconciliation: retail_sql.LINE_RECONCILIATION,
     retail.retail_infer_column_types: retail_sql.COLUMN_TYPES,
     retail.retail_customer_rank_by_country: retail_sql.RANK_BY_COUNTRY,
     retail.retail_customer_running_spend: retail_sql.DAILY_RUNNING_SPEND,
@@ -80,6 +85,7 @@ STATEMENTS = {
     customers.customers_as_of_version: customers_sql.AS_OF_VERSION_3,
     customers.customers_table_history: customers_sql.TABLE_HISTORY,
     customers.customers_version_diff: customers_sql.CHANGES_SINCE_VERSION_2,
+    customers.customers_state_timeline: customers_sql.STATE_TIMELINE,
     customers.configured_quality_gate: customers_sql.UPDATE_AUDIT,
     employees.employees_above_average: employees_sql.ABOVE_AVERAGE,
     streams.orders_stream_ingest: streams_sql.INGESTED_REVENUE,

@@ -32,7 +32,8 @@ def connect(sf_dir: str) -> duckdb.DuckDBPyConnection:
     for name in INPUT_TABLES:
         path = Path(sf_dir, f"{name}.parquet")
         if path.exists():
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(name)
     return database
 
 
@@ -63,7 +64,7 @@ def assert_matches_sql(result: DataFrame, sf_dir: str, statement: str) -> None:
     """The same columns, types and rows as the statement gives."""
     with connect(sf_dir) as database:
         stated = database.sql(statement)
-        columns = [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(stated.columns, stated.types)]
+        columns = list(zip(stated.columns, (_SPARK_TYPES[str(kind)] for kind in stated.types)))
         assert result.dtypes == columns, f"found {result.dtypes}, expected {columns}"
         assert_rows(result, stated.fetchall())
 
@@ -92,7 +93,8 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [None if isinstance(value, float) else value for value in row]
-        return repr(exact), [(place, value) for place, value in enumerate(row) if type(value) is float]
+        doubles = [(place, value) for place, value in enumerate(row) if isinstance(value, float)]
+        return repr(exact), doubles
 
     return sorted(map(tuple, rows), key=key)
 

@@ -77,8 +77,8 @@ def test_a_declared_gate_passes_or_stops(spark, small, run, tmp_path, threshold,
     config = {"table": f"{small}/shop_orders.parquet", "threshold": threshold, "rules": [rule]}
     (tmp_path / "gate.json").write_text(json.dumps(config))
     assert run("check {out}/gate.json --audit {out}/audit --run-id nightly") == exit_code
-    audit = spark.read.parquet(str(tmp_path / "audit"))
-    assert_rows(audit.select("run_id", "check_name"), [("nightly", "refund"), ("nightly", "any_rule")])
+    audit = spark.read.parquet(str(tmp_path / "audit")).select("run_id", "check_name")
+    assert_rows(audit, [("nightly", "refund"), ("nightly", "any_rule")])
 
 
 def test_the_help_says_what_every_query_does(capsys):

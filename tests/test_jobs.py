@@ -6,8 +6,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from cupel.errors import MissingInputError, QualityGateError, UnknownLayerError
+from cupel.errors import MissingInputError, QualityGateError, UnknownLayerError, UsageError
+from cupel.plans.customers import sql as customers_sql
 from cupel.plans.customers.merging import CustomerTable
 from cupel.plans.customers.queries import customers_merge_upsert
 from cupel.plans.employees.queries import employees_above_average
@@ -19,9 +21,10 @@ from cupel.plans.trips.job import TripsJob
 from cupel.plans.weather import sql as weather_sql
 from cupel.plans.weather.messages import MESSAGE, publish_answers
 from cupel.plans.weather.queries import weather_lakehouse, weather_publish_messages
-from cupel.sources import schemas
-from cupel.sources.tables import from_rows
+from cupel.sources import folders, schemas
+from cupel.sources.tables import from_rows, read_input
 from cupel.sources.topics import FolderTopic
+from cupel.sources.versioned import VersionedTable
 from tests.odd_inputs import odd_tables
 from tests.support import assert_matches_sql, assert_rows, write_inputs
 
@@ -39,7 +42,8 @@ def files_under(folder: Path) -> dict[Path, int]:
 
 
 def in_file_order(folder: Path) -> list[dict]:
-    return [row for file in sorted(folder.glob("*.parquet")) for row in pq.read_table(file).to_pylist()]
+    files = sorted(folder.glob("*.parquet"))
+    return [row for file in files for row in pq.read_table(file).to_pylist()]
 
 
 def order_line(order_id: str, quantity: int, country: str | None = "UK") -> str:
@@ -91,7 +95,8 @@ def test_failed_calls_write_nothing(spark, trips_job, tmp_path):
 def test_the_order_job_keeps_first_lines_and_a_rerun_replaces_its_tables(spark, tmp_path):
     drop = tmp_path / "drop"
     drop.mkdir()
-    lines = [order_line("a", 1), order_line("b", 0), "", "cut {", order_line("a", 9), order_line("b", 9)]
+    lines = [order_line("a", 1), order_line("b", 0), "", "cut {"]
+    lines += [order_line("a", 9), order_line("b", 9)]
     (drop / "batch_0.json").write_text("\n".join(lines))
     job = OrdersJob(spark, str(tmp_path), str(drop))
     for _ in range(2):
@@ -130,25 +135,25 @@ def test_the_retail_job_stores_one_folder_per_country(spark, tmp_path):
     assert len(list(tmp_path.glob("top_customers/country=*"))) == 2
 
 
+def trips_on(spark, *days: int):
+    starts = [datetime(2025, 1, day, 9) for day in days]
+    rows = [
+        {
+            "tpep_pickup_datetime": start,
+            "tpep_dropoff_datetime": start + timedelta(minutes=5),
+            "total_amount": 10.0,
+        }
+        for start in starts
+    ]
+    return from_rows(spark, rows, schemas.TAXI_TRIPS)
+
+
 def test_a_late_load_touches_only_its_dates_and_can_be_retried(spark, tmp_path):
-    def trips_on(*days: int):
-        starts = [datetime(2025, 1, day, 9) for day in days]
-        rows = [
-            {
-                "tpep_pickup_datetime": start,
-                "tpep_dropoff_datetime": start + timedelta(minutes=5),
-                "total_amount": 10.0,
-            }
-            for start in starts
-        ]
-        return from_rows(spark, rows, schemas.TAXI_TRIPS)
-
-    load_trips(trips_on(1, 2), str(tmp_path), 1)
+    load_trips(trips_on(spark, 1, 2), str(tmp_path), 1)
     untouched = {file: time for file, time in files_under(tmp_path).items() if "01-01" in str(file)}
     for _ in range(2):
-        summary = load_trips(trips_on(2, 2, 3), str(tmp_path), 2)
         assert_rows(
-            summary.select("pickup_date", "trip_count", "total_revenue", "added_trips", "last_load"),
+            load_trips(trips_on(spark, 2, 2, 3), str(tmp_path), 2),
             [
                 (date(2025, 1, 1), 1, 10.0, 1, 1),
                 (date(2025, 1, 2), 3, 30.0, 2, 2),
@@ -159,6 +164,21 @@ def test_a_late_load_touches_only_its_dates_and_can_be_retried(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "silver")).count() == 5
 
 
+def test_a_load_that_failed_after_storing_its_trips_doubles_nothing(spark, tmp_path, monkeypatch):
+    def crash(*_) -> None:
+        raise OSError("power cut")
+
+    load_trips(trips_on(spark, 1), str(tmp_path), 1)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="power cut"):
+        patched.setattr(VersionedTable, "accumulate", crash)
+        load_trips(trips_on(spark, 1, 1), str(tmp_path), 3)
+    summary = load_trips(trips_on(spark, 1, 1), str(tmp_path), 3)
+    assert_rows(summary, [(date(2025, 1, 1), 3, 30.0, 2, 3)])
+    with pytest.raises(UsageError, match="too late"):
+        load_trips(trips_on(spark, 1), str(tmp_path), 2)
+    assert spark.read.parquet(str(tmp_path / "silver")).count() == 3
+
+
 def test_daily_order_loads_resume_after_the_finished_days(spark, tmp_path):
     lines = [
         (3, order_line("a", 1)),
@@ -179,6 +199,40 @@ def test_daily_order_loads_resume_after_the_finished_days(spark, tmp_path):
     assert_rows(unusable_lines(table).select("raw_line"), [(order_line("b", -1),)])
 
 
+def test_catching_up_on_days_gives_the_versions_of_loading_each_in_time(spark, odd_rows, tmp_path):
+    feed = read_input(spark, odd_rows, "order_feed")
+    at_once, in_time = (open_orders(spark, str(tmp_path / name)) for name in ("late", "daily"))
+    for day in merge_new_days(at_once, feed):
+        assert merge_new_days(in_time, feed.where(F.to_date("arrived_at") <= day)) == [day]
+        assert_rows(at_once.read(in_time.versions[-1]), in_time.read().collect())
+    assert_rows(unusable_lines(at_once), unusable_lines(in_time).collect())
+
+
+def test_a_merge_that_fails_between_two_commits_resumes_with_the_same_history(
+    spark, odd_rows, tmp_path, monkeypatch
+):
+    create_file = folders.create_file
+
+    def crash_at_fourth(spark, path: str, text: str) -> None:
+        if json.loads(text)["version"] == 4:
+            raise OSError("power cut")
+        create_file(spark, path, text)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="power cut"):
+        patched.setattr(folders, "create_file", crash_at_fourth)
+        customers_merge_upsert(spark, odd_rows, str(tmp_path))
+    interrupted = CustomerTable(spark, str(tmp_path / "customers"))
+    assert interrupted.versions == [0, 1, 2]
+    state = interrupted.read().drop("last_batch")
+    assert_matches_sql(state, odd_rows, customers_sql.AS_OF_VERSION_3)
+
+    interrupted.merge(read_input(spark, odd_rows, "customer_updates"))
+    assert_matches_sql(interrupted.read(), odd_rows, customers_sql.MERGED)
+    history = interrupted.history().drop("committed_at")
+    assert_matches_sql(history, odd_rows, customers_sql.TABLE_HISTORY)
+    assert interrupted.rejected().count() == sum(entry.rejected_rows for entry in history.collect())
+
+
 def test_customer_merges_keep_rejects_and_commit_times_and_are_not_repeated(spark, tmp_path):
     sf_dir = write_inputs(
         tmp_path,

@@ -87,7 +87,7 @@ def test_labels_of_scored_rows_have_no_say_in_the_predictions(spark, odd_rows, t
         (tracks.tracks_genre_fill, regrouped, "genre"),
     ):
         predictions = query(spark, odd_rows).drop(label).collect()
-        assert predictions and all(row[-1] is not None and row[-1] == row[-1] for row in predictions)
+        assert predictions and all(pd.notna(row[-1]) for row in predictions)
         assert_rows(query(spark, sf_dir).drop(label), predictions)
 
 
@@ -110,9 +110,10 @@ def test_eight_moods_explain_most_of_the_sound(spark, medium):
 
 
 def test_equal_points_form_a_single_mood(spark, tmp_path):
-    catalogue = [(n, "Ana", "Song", f"id {n}", 1, 2000, "pop", 0.5, 0.0, 1.0, None) for n in range(9)]
+    sound = (0.5, 0.0, 1.0)
+    catalogue = [(n, "Ana", "Song", f"id {n}", 1, 2000, "pop", *sound, None) for n in range(9)]
     moods = tracks.tracks_sound_clusters(spark, write_inputs(tmp_path, tracks=catalogue))
-    assert_rows(moods.drop("track_id"), [(0, 0.5, 0.0, 1.0)] * 9)
+    assert_rows(moods.drop("track_id"), [(0, *sound)] * 9)
 
 
 def test_planted_faults_that_pass_the_rules_score_high(spark, medium, tmp_path):
@@ -144,7 +145,8 @@ def test_every_odd_trip_gets_a_finite_anomaly_score(spark, odd_rows, as_if_large
 
 
 def test_recommendations_find_more_hidden_purchases_than_bestsellers_do(spark, data_dir, tmp_path):
-    bought = materialize(products_bought(read_input(spark, str(data_dir / "sf0.1"), "retail_lines")))
+    lines = read_input(spark, str(data_dir / "sf0.1"), "retail_lines")
+    bought = materialize(products_bought(lines))
     is_hidden = F.pmod(F.xxhash64("user", "item"), 5) == 0
     known, hidden = bought.where(~is_hidden), set(map(tuple, bought.where(is_hidden).collect()))
     train_recommender(known, str(tmp_path))
@@ -166,7 +168,8 @@ def test_scoring_in_blocks_finds_each_customers_true_best(spark, small, tmp_path
     bought = materialize(products_bought(read_input(spark, small, "retail_lines")))
     train_recommender(bought, str(tmp_path))
     owned, expected = set(map(tuple, bought.collect())), []
-    users, items = (spark.read.parquet(str(tmp_path / side)).collect() for side in ("users", "items"))
+    users = spark.read.parquet(str(tmp_path / "users")).collect()
+    items = spark.read.parquet(str(tmp_path / "items")).collect()
     for user in users:
         options = [item for item in items if (user.user, item.item) not in owned]
         best = sorted((-np.dot(user.features, item.features), item.item) for item in options)[:3]

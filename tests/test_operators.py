@@ -1,5 +1,7 @@
 """The operators against plain Python, on both their ordinary and their hot-key paths."""
 
+import math
+import operator
 import random
 import statistics
 from collections import Counter
@@ -17,9 +19,10 @@ from cupel.operators.filters import above_average
 from cupel.operators.frequent import frequent_itemsets
 from cupel.operators.intervals import merge_intervals
 from cupel.operators.joins import lookup
-from cupel.operators.merge import newer_than, table_diff, upsert
+from cupel.operators.merge import newer_than, table_diff, timeline, upsert
+from cupel.operators.profiling import drift
 from cupel.operators.skew import hot_key_test
-from cupel.operators.windows import number_rows, rank_within, running_sum, top_ranks
+from cupel.operators.windows import number_rows, quantiles, rank_within, running_sum, top_ranks
 from cupel.sources.tables import from_rows
 from tests.support import assert_rows, physical_plan
 
@@ -94,6 +97,16 @@ def test_top_ranks_keep_ties_and_are_cut_before_the_shuffle(spark):
     assert "Partial" in physical_plan(best)
 
 
+def test_quantiles_are_the_lowest_values_that_reach_their_share(spark, either_path):
+    rows, expected = skewed_pairs(), []
+    for key in {key for key, _ in rows}:
+        values = sorted(value for other, value in rows if other == key and value is not None)
+        reached = [values[math.ceil(len(values) * percent / 100) - 1] for percent in (1, 50, 100)]
+        expected.append((key, len(values), *reached))
+    percents = {"low": 1, "median": 50, "top": 100}
+    assert_rows(quantiles(pairs(spark, rows), ["key"], "value", percents), expected)
+
+
 def test_rows_are_numbered_without_gaps(spark, either_path):
     numbered = number_rows(spark.range(0, 300, 3), "number")
     assert_rows(numbered, [(3 * number, number) for number in range(100)])
@@ -128,6 +141,14 @@ def test_an_upsert_is_a_dict_update_and_the_diff_names_what_differs(spark, old,
     )
 
 
+def test_a_timeline_skips_repeats_but_not_returns_to_an_earlier_state(spark):
+    states = [(1, None, 0), (1, None, 1), (1, 7, 2), (1, 7, 3), (1, None, 5), (2, 7, 3)]
+    assert_rows(
+        timeline(from_rows(spark, states, "key int, value int, version int"), ["key"], "version"),
+        [(1, None, 0, 2), (1, 7, 2, 5), (1, None, 5, None), (2, 7, 3, None)],
+    )
+
+
 def test_only_newer_changes_get_through(spark):
     stored = pairs(spark, [(1, 5), (2, 5), (3, 5), (4, None)])
     changes = pairs(spark, [(1, 4), (2, 5), (3, 6), (4, 0), (5, 0)])
@@ -153,7 +174,8 @@ def test_above_average_is_strict_and_exact(spark, kind, values, expected):
 @few_examples
 @given(st.lists(st.tuples(st.integers(-40, 40), st.sampled_from([0, 0, 3, 25]))))
 def test_intervals_within_the_gap_are_united(spark, starts_and_lengths):
-    intervals, expected = [(1, start, start + length, 1) for start, length in starts_and_lengths], []
+    intervals = [(1, start, start + length, 1) for start, length in starts_and_lengths]
+    expected = []
     for _, start, end, _ in sorted(intervals):
         if expected and start - expected[-1][2] <= 5:
             expected[-1][2:] = max(end, expected[-1][2]), expected[-1][3] + 1
@@ -191,7 +213,8 @@ def test_clipping_goes_on_until_nothing_is_discarded(spark, values_per_task):
 def test_groups_follow_long_chains_and_large_stars(spark, edges_per_task):
     chain = [(n, f"left {n // 2}", f"right {(n + 1) // 2}") for n in range(120)]
     star = [(n, "shared", None) for n in range(200, 400)]
-    loners = [(500, None, None), (501, None, None), (502, "", ""), (503, "", ""), (504, None, "shared")]
+    loners = [(500, None, None), (501, None, None), (502, "", ""), (503, "", "")]
+    loners.append((504, None, "shared"))
     rows = from_rows(spark, chain + star + loners, "id bigint, one string, other string")
     assert_rows(
         linked_groups(rows, "id", [[F.col("one")], [F.col("other")]], edges_per_task),
@@ -201,6 +224,23 @@ def test_groups_follow_long_chains_and_large_stars(spark, edges_per_task):
     )
 
 
+def test_groups_are_those_found_by_spreading_the_lowest_id(spark, either_path):
+    draw = random.Random(0)
+    ids = draw.sample(range(-500, 500), 300)
+    rows = [(row_id, *(str(draw.randrange(700)) for _ in range(3))) for row_id in ids]
+    links = [(a[0], b[0]) for a, b in combinations(rows, 2) if any(map(operator.eq, a, b))]
+    group = dict(zip(ids, ids))
+    while apart := [(a, b) for a, b in links if group[a] != group[b]]:
+        for a, b in apart:
+            group[a] = group[b] = min(group[a], group[b])
+    sizes = Counter(group.values())
+    table = from_rows(spark, rows, "id bigint, x string, y string, z string")
+    assert_rows(
+        linked_groups(table, "id", [[F.col(name)] for name in "xyz"], edges_per_task=40),
+        [(row_id, lowest, sizes[lowest]) for row_id, lowest in group.items()],
+    )
+
+
 def test_frequent_itemsets_are_those_found_by_counting_all_subsets(spark):
     draw = random.Random(0)
     baskets = [sorted(draw.sample("abcdefg", draw.randint(1, 6))) for _ in range(100)]
@@ -213,3 +253,16 @@ def test_frequent_itemsets_are_those_found_by_counting_all_subsets(spark):
         frequent_itemsets(table, "basket", "item", share=0.07, at_least=5),
         [(list(items), count, count / 100) for items, count in subsets.items() if count >= 7],
     )
+
+
+def test_drift_is_the_share_of_a_delivery_that_is_unlike_the_others(spark):
+    usual, half_missing, tenfold = [1, 1, 5, 5], [1, 5, None, None], [10, 10, 50, 50]
+
+    def drifts(*deliveries: list) -> list:
+        rows = [(number, value) for number, values in enumerate(deliveries) for value in values]
+        return [row.drift for row in sorted(drift(pairs(spark, rows), "key", ["value"]).collect())]
+
+    assert drifts(usual, usual * 3) == [0.0, 0.0]
+    assert drifts(usual, half_missing) == [0.5, 0.5]
+    assert drifts(usual, usual, tenfold) == [0.5, 0.5, 1.0]
+    assert drifts(usual) == [None]

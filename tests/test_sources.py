@@ -34,6 +34,19 @@ def test_csv_keeps_every_text_in_any_column(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path), table.schema), rows)
 
 
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_a_large_csv_file_is_split_unless_a_cell_holds_a_line_break(spark, tmp_path, line_breaks):
+    texts = [*AWKWARD_TEXTS, '"', '""', '",', "\r", '"\n"']
+    texts = [text for text in texts if line_breaks or "\n" not in (text or "")]
+    rows = [(text, number, text) for number, text in enumerate(texts * 20)] + [(None, None, None)]
+    table = from_rows(spark, rows, "first string, number int, last string")
+    write_csv(table.coalesce(1), str(tmp_path))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        read = read_csv(spark, str(tmp_path), table.schema, split_above=1000)
+        assert_rows(read, rows)
+        assert (read.select(F.spark_partition_id()).distinct().count() == 1) == line_breaks
+
+
 def test_csv_columns_are_found_by_their_header(spark, tmp_path):
     file = tmp_path / "export.csv"
     file.write_bytes(b"\xef\xbb\xbfUnitPrice,Extra,Unnamed: 0,Name\r\n2.5,x,0,Ann\r\nfree,y,1,\r\n")

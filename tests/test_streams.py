@@ -44,7 +44,9 @@ def test_a_late_reading_unites_two_spells(send, tmp_path):
         [(0, 600, 2, 7.0), (1800, 1800, 1, 8.0), far],
     )
     assert_rows(spells_after((1200, 6), (600, 9)), [(0, 1800, 4, 9.0), far])
-    assert_rows(spells_after((-600, 6), (2401, 6)), [(-600, 1800, 5, 9.0), (2401, 2401, 1, 6.0), far])
+    assert_rows(
+        spells_after((-600, 6), (2401, 6)), [(-600, 1800, 5, 9.0), (2401, 2401, 1, 6.0), far]
+    )
 
 
 def test_late_readings_correct_a_window_and_repeats_do_not(send, tmp_path):
@@ -123,7 +125,7 @@ def test_crashes_before_and_after_a_commit_change_nothing(spark, tmp_path, monke
 
 def test_an_order_is_known_however_late_it_returns(spark, tmp_path):
     def gold_after(day: date, *sent: tuple[str, int]):
-        lines = [json.dumps({"order_id": key, "quantity": units, "price": 2}) for key, units in sent]
+        lines = [json.dumps({"order_id": key, "quantity": n, "price": 2}) for key, n in sent]
         arrival = datetime(day.year, day.month, day.day)
         feed = [(number, "file", arrival, line) for number, line in enumerate(lines)]
         stream = stream_input(spark, write_inputs(tmp_path / "in", order_feed=feed), "order_feed")

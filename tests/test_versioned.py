@@ -67,6 +67,26 @@ def test_committing_or_creating_again_changes_nothing(spark, table, reopen):
     assert_rows(reopen().read(), [(1, "Bo"), (None, "Nobody")])
 
 
+def test_a_declared_table_starts_empty_and_accumulates_each_batch_once(spark, tmp_path):
+    def totals_after(version: int, *figures: tuple):
+        table = VersionedTable(spark, str(tmp_path), ["id"], "id int, total bigint")
+        added = from_rows(spark, figures, table.schema)
+        table.accumulate(version, added, [F.sum("total").alias("total")])
+        return table.read()
+
+    assert_rows(totals_after(1), [])
+    assert_rows(totals_after(2, (1, 5), (None, 1)), [(1, 5), (None, 1)])
+    for _ in range(2):
+        assert_rows(totals_after(3, (None, 2), (2, None)), [(1, 5), (None, 3), (2, None)])
+    assert_rows(VersionedTable(spark, str(tmp_path), ["id"]).read(2), [(1, 5), (None, 1)])
+
+
+def test_a_half_written_snapshot_is_passed_over(spark, table, reopen, tmp_path):
+    table.commit(1, from_rows(spark, [(1, "Bo")], SCHEMA))
+    (tmp_path / "snapshots" / "version=1").mkdir()
+    assert_rows(reopen().read(), [(1, "Bo"), (None, "Nobody")])
+
+
 def test_impossible_versions_are_refused(spark, table, tmp_path):
     table.commit(5, from_rows(spark, [], SCHEMA))
     with pytest.raises(UsageError, match="too late"):
