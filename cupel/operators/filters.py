@@ -25,6 +25,19 @@ def above_average(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(value > rows.select(mean).scalar())
 
 
+def top_rows(rows: DataFrame, column: str, count: int) -> DataFrame:
+    """The rows with the highest values, nulls last; ties go by the other columns in their order.
+
+    The lowest value to make the list is found first, from that column alone. As a filter it then
+    lets the scan of the other columns skip nearly every block of the files.
+    """
+    highest = [value for (value,) in rows.select(column).orderBy(F.desc(column)).take(count)]
+    if highest and highest[-1] is not None:
+        rows = rows.where(F.col(column) >= highest[-1])
+    others = [name for name in rows.columns if name != column]
+    return rows.orderBy(F.desc(column), *others).limit(count)
+
+
 def without_groups(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop every row of the groups that ``unwanted`` names. Null is a key."""
     groups = measured(unwanted.select(*keys).distinct())

@@ -20,7 +20,7 @@ from cupel.sources.tables import (
     new_run_id,
     read_table,
     with_ingested_at,
-    write_all,
+    write_table,
 )
 
 log = logging.getLogger(__name__)
@@ -106,19 +106,22 @@ class LayeredJob(ABC):
     def _write_bronze(self) -> None:
         if self.source is None:
             raise MissingInputError(f"the bronze layer of {self.name} needs a source")
-        self._write({"bronze": with_ingested_at(self.extract())})
+        self._write("bronze", with_ingested_at(self.extract()))
 
     def _write_silver(self, run_id: str) -> None:
         bronze = self.read("bronze").drop(INGESTED_AT)
-        self._write({"silver": self.refine(bronze, run_id)})
+        self._write("silver", self.refine(bronze, run_id))
 
     def _write_gold(self) -> None:
         silver = self.read("silver")
-        self._write({table: build(silver) for table, build in self.gold_tables.items()})
 
-    def _write(self, tables: Mapping[str, DataFrame]) -> None:
-        write_all({self.path(table): rows for table, rows in tables.items()})
-        self._schemas.update({table: rows.schema for table, rows in tables.items()})
+        def write(table: str) -> None:
+            self._write(table, self.gold_tables[table](silver))
+
+        run_together(self.spark, [partial(write, table) for table in self.gold_tables])
+
+    def _write(self, table: str, rows: DataFrame) -> None:
+        self._schemas[table] = write_table(rows, self.path(table)).schema
 
 
 class GatedJob(LayeredJob):

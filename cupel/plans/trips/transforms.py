@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.times import minutes_between
 from cupel.operators.clipping import clip_outliers
+from cupel.operators.filters import top_rows
 from cupel.operators.frequent import frequent_keys
 from cupel.operators.joins import lookup
 from cupel.operators.windows import quantiles, running_sum
@@ -51,8 +52,7 @@ def weekday_distance_tip(silver: DataFrame) -> DataFrame:
 
 def most_expensive(silver: DataFrame, count: int = 10) -> DataFrame:
     """The trips with the highest total; ties go by the other columns from left to right."""
-    others = [name for name in silver.columns if name != "total_amount"]
-    return silver.orderBy(F.desc("total_amount"), *others).limit(count)
+    return top_rows(silver, "total_amount", count)
 
 
 def district_flows(silver: DataFrame, zones: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # A key with no more rows than this is never treated as hot.
 HOT_KEY_MIN_ROWS = "spark.cupel.hotKey.minRows"
 # The most bytes of input files that one micro-batch of a stream takes.
@@ -34,9 +35,16 @@ def build_session(
     return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine, inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The tasks over which to spread a shuffle: as set, or else on one machine its cores."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def hot_key_min_rows(spark: SparkSession) -> int:

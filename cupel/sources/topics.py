@@ -59,7 +59,10 @@ class KafkaTopic:
         )
 
     def publish(self, records: DataFrame) -> None:
-        """Send the values without a key, so that a busy sender doesn't fill one partition."""
+        """Send the values without a key, so that a busy sender doesn't fill one partition.
+
+        Kafka takes them at least once: a retried task may send some again.
+        """
         (
             records.select("value")
             .write.format("kafka")

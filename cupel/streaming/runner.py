@@ -1,5 +1,6 @@
 """Starting streams, waiting for them and stopping them."""
 
+import threading
 import time
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
@@ -8,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from cupel.session import SHUFFLE_PARTITIONS, shuffle_partitions
+
 # State grows with the keys seen, so it belongs on the executors' disks and not in their heaps.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -15,6 +18,8 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Streams start one at a time, so that none takes back settings that another is still copying.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -44,10 +49,11 @@ def run_streams(
         if pace.every is None
         else {"processingTime": f"{round(pace.every * 1000)} milliseconds"}
     )
+    defaults = {**_STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
     with ExitStack() as stoppers:
         running = []
         for name, writer in writers.items():
-            with _unless_set(spark, _STATE_DEFAULTS):
+            with _STARTING, _unless_set(spark, defaults):
                 query = writer.trigger(**trigger).start(
                     checkpointLocation=f"{folder}/checkpoints/{name}"
                 )

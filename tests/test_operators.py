@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cupel.operators.clipping import clip_outliers
 from cupel.operators.components import linked_groups
 from cupel.operators.dedup import duplicate_keys, first_per_key, last_per_key
-from cupel.operators.filters import above_average
+from cupel.operators.filters import above_average, top_rows
 from cupel.operators.frequent import frequent_itemsets
 from cupel.operators.intervals import merge_intervals
 from cupel.operators.joins import lookup
@@ -171,6 +171,16 @@ def test_above_average_is_strict_and_exact(spark, kind, values, expected):
     assert_rows(above_average(rows, "value"), zip(expected))
 
 
+@few_examples
+@given(st.lists(st.tuples(small_or_null, small_or_null)), st.integers(0, 4))
+def test_top_rows_break_ties_and_take_nulls_only_to_fill_up(spark, rows, count):
+    def place(row: tuple) -> tuple:
+        key, value = (-1 if field is None else field for field in row)
+        return -value, key
+
+    assert_rows(top_rows(pairs(spark, rows), "value", count), sorted(rows, key=place)[:count])
+
+
 @few_examples
 @given(st.lists(st.tuples(st.integers(-40, 40), st.sampled_from([0, 0, 3, 25]))))
 def test_intervals_within_the_gap_are_united(spark, starts_and_lengths):
