@@ -1,4 +1,4 @@
-"""All ready-made queries, by name."""
+"""All ready-made queries and stored models, by name."""
 
 import inspect
 from collections.abc import Callable
@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 from cupel.plans.customers import queries as customers
 from cupel.plans.employees import queries as employees
 from cupel.plans.orders import queries as orders
+from cupel.plans.retail import models as retail_models
 from cupel.plans.retail import queries as retail
 from cupel.plans.shop import queries as shop
+from cupel.plans.tracks import models as track_models
 from cupel.plans.tracks import queries as tracks
+from cupel.plans.trips import models as trip_models
 from cupel.plans.trips import queries as trips
 from cupel.plans.weather import queries as weather
 from cupel.streaming import queries as streams
@@ -21,3 +24,13 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
 }
+
+# How to score rows with a model, by the name of the folder in which its query stores it.
+MODELS: dict[str, Callable[[DataFrame, str], DataFrame]] = {
+    "fare_model": trip_models.expected_fares,
+    "trip_norms": trip_models.ANOMALIES.score,
+    "popularity_model": track_models.expected_popularity,
+    "genre_model": track_models.with_likely_genre,
+    "moods": track_models.moods,
+    "taste_model": retail_models.offers,
+}

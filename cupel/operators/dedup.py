@@ -4,13 +4,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Keep the row of each key that is lowest in ``order_by``. Null is a key.
+    """Keep the row of each key that is lowest in ``order_by``. Null is a key, and lowest in order.
 
-    ``order_by`` must hold no nulls and tell a key's rows apart. Each task keeps only its own best
-    row per key before the shuffle, so hot keys cost nothing.
+    Each task keeps only its own best row per key before the shuffle, so hot keys cost nothing.
     """
     return _one_per_key(rows, keys, order_by, F.min_by)
 
@@ -24,9 +24,11 @@ def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], choose: Callable[..., Column]
 ) -> DataFrame:
     groups, others = rows.groupBy(*keys), [name for name in rows.columns if name not in keys]
-    if len(order_by) == 1:
+    if len(order_by) == 1 and isinstance(rows.schema[order_by[0]].dataType, IntegralType):
         # Column by column, so that those which no later step uses are neither read nor shuffled.
-        chosen = groups.agg(*(choose(name, *order_by).alias(name) for name in others))
+        # All make the same comparisons, and so settle on the same row.
+        order = F.coalesce(order_by[0], F.lit(-(2**63)))
+        chosen = groups.agg(*(choose(name, order).alias(name) for name in others))
     else:
         # As one struct, since each aggregate would shuffle its own copy of the longer order.
         row = choose(F.struct(*others), F.struct(*order_by))

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.models.recommendation import recommend, train_recommender
 from cupel.operators.profiling import infer_column_types
 from cupel.operators.sizing import spread
-from cupel.plans.retail import transforms
+from cupel.plans.retail import models, transforms
 from cupel.plans.retail.job import publish_top_customers
 from cupel.sources.csv_files import write_csv
 from cupel.sources.folders import output_folder
-from cupel.sources.tables import materialize, read_input
+from cupel.sources.tables import read_input
 
 
 def retail_top_customers(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
@@ -58,12 +57,9 @@ def retail_product_recommendations(
     spark: SparkSession, sf_dir: str, root: str | None = None, count: int = 10
 ) -> DataFrame:
     """Learn and store the customers' tastes, and offer each ten products they haven't bought."""
-    owned = materialize(transforms.products_bought(_lines(spark, sf_dir)))
-    folder = output_folder(spark, root, "taste_model")
-    train_recommender(owned, folder)
-    return recommend(owned, folder, count).selectExpr(
-        "user AS customer_id", "rank", "item AS stock_code", "score"
-    )
+    lines, folder = _lines(spark, sf_dir), output_folder(spark, root, "taste_model")
+    models.learn_tastes(lines, folder)
+    return models.offers(lines, folder, count)
 
 
 def _lines(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ class TracksJob(GatedJob):
     }
 
     def extract(self) -> DataFrame:
-        return read_csv(self.spark, self.source, schemas.TRACKS, CSV_HEADERS)
+        return read_csv(self.spark, self.source, schemas.TRACKS, CSV_HEADERS, keep_undeclared=True)
 
     def refine(self, bronze: DataFrame, run_id: str) -> DataFrame:
         return transforms.to_silver(self.gate.check(bronze, run_id).where(PASSED).drop(PASSED))

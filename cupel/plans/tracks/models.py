@@ -1,9 +1,10 @@
-"""What a track's popularity and genre can be told from."""
+"""What a track's popularity, genre and mood can be told from."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.models.classification import OwnerBayes
+from cupel.models.clustering import assign_clusters
 from cupel.models.regression import GroupedRegression
 from cupel.plans.tracks.rules import SOUND
 
@@ -47,3 +48,14 @@ def expected_popularity(silver: DataFrame, model_folder: str) -> DataFrame:
     return POPULARITY.score(silver, model_folder, "estimate").selectExpr(
         "track_id", "popularity", "greatest(0, least(100, estimate)) AS predicted_popularity"
     )
+
+
+def with_likely_genre(tracks: DataFrame, model_folder: str) -> DataFrame:
+    """Add the ``predicted_genre`` of the stored model to catalogue rows, valid or not."""
+    return GENRE.predict(tracks, model_folder, "predicted_genre")
+
+
+def moods(silver: DataFrame, model_folder: str) -> DataFrame:
+    """The stored mood that is nearest to each track with a complete sound, and its centre."""
+    points = silver.select("track_id", *SOUND).dropna(subset=SOUND)
+    return assign_clusters(points, SOUND, model_folder).drop(*SOUND)

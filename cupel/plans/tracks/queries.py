@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.models.clustering import assign_clusters, train_clusters
+from cupel.models.clustering import train_clusters
 from cupel.operators.dedup import duplicate_keys
 from cupel.operators.sizing import spread
 from cupel.plans.tracks import models, transforms
@@ -82,7 +82,7 @@ def tracks_genre_fill(spark: SparkSession, sf_dir: str, root: str | None = None)
     tracks = _tracks(spark, sf_dir).withColumn("role", models.genre_role())
     folder = output_folder(spark, root, "genre_model")
     models.GENRE.train(tracks.where("role IS NULL"), folder)
-    predicted = models.GENRE.predict(tracks.where("role IS NOT NULL"), folder, "predicted_genre")
+    predicted = models.with_likely_genre(tracks.where("role IS NOT NULL"), folder)
     return predicted.select("row_index", "role", "genre", "predicted_genre")
 
 
@@ -91,7 +91,7 @@ def tracks_sound_clusters(spark: SparkSession, sf_dir: str, root: str | None = N
     points = materialize(_silver(spark, sf_dir).select("track_id", *SOUND).dropna())
     folder = output_folder(spark, root, "moods")
     train_clusters(points, SOUND, folder, clusters=models.MOODS)
-    return assign_clusters(points, SOUND, folder).drop(*SOUND)
+    return models.moods(points, folder)
 
 
 def _tracks(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,12 +17,7 @@ def to_silver(valid: DataFrame) -> DataFrame:
     """The first valid row of each track, without the export's index and with its minutes."""
     return first_per_key(valid, ["track_id"], ["row_index"]).selectExpr(
         "track_id",
-        "artist_name",
-        "track_name",
-        "popularity",
-        "year",
-        "genre",
-        *SOUND,
+        "* EXCEPT (track_id, row_index, duration_ms)",
         "int(duration_ms) AS duration_ms",
         "int(duration_ms) / 60000 AS duration_min",
     )

@@ -32,8 +32,9 @@ class TripsJob(GatedJob):
     }
 
     def extract(self) -> DataFrame:
-        read = read_parquet if self.source.rstrip("/").endswith(".parquet") else read_csv
-        return read(self.spark, self.source, schemas.TAXI_TRIPS)
+        if self.source.rstrip("/").endswith(".parquet"):
+            return read_parquet(self.spark, self.source, schemas.TAXI_TRIPS)
+        return read_csv(self.spark, self.source, schemas.TAXI_TRIPS, keep_undeclared=True)
 
     def refine(self, bronze: DataFrame, run_id: str) -> DataFrame:
         flagged = self.gate.check(bronze, run_id)

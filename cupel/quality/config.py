@@ -61,6 +61,8 @@ def run_configured_check(
     config: Mapping[str, Any], read: TableReader, audit_log: AuditLog, run_id: str | None = None
 ) -> DataFrame:
     """Audit the configured table and return the stored rows; ``any_rule`` holds the verdict."""
+    if missing := [key for key in ("table", "threshold", "rules") if key not in config]:
+        raise UsageError(f"the check declares no {' and no '.join(missing)}")
     rules = RuleSet(rule_from_config(declared, read) for declared in config["rules"])
     findings = audit(read(config["table"]), rules, config["threshold"], overall=ANY_RULE)
     return audit_log.append(findings, run_id)

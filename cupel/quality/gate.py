@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cupel.errors import QualityGateError
 from cupel.operators.filters import without_groups
-from cupel.quality.audit import AuditLog, audit
+from cupel.quality.audit import REPORT_COLUMNS, AuditLog, audit
 from cupel.quality.rules import PASSED, RuleSet
 
 log = logging.getLogger(__name__)
@@ -39,15 +39,17 @@ class Gate:
         findings = self.audit_log.append(audit(rows, self.rules, self.threshold, by=by), run_id)
         stopped = findings.where(F.col("stopped") & (F.col("check_name") == self.rules.names[0]))
         if count := stopped.count():
-            log.warning(
-                "stopped %d runs by %s; see %s", count, ", ".join(by), self.audit_log.path
-            )
+            log.warning("stopped %d runs by %s; see %s", count, ", ".join(by), self.audit_log.path)
         return self.rules.flag(without_groups(rows, stopped, by))
 
 
 def raise_if_stopped(findings: DataFrame, threshold: float) -> None:
-    """Act on the verdict in the audit of a whole table."""
-    verdict = findings.select("failed_rows", "total_rows", "stopped").first()
+    """Log the audit of a whole table, which has one row per rule, and act on its verdict."""
+    checks = findings.collect()
+    for check in checks:
+        level = logging.WARNING if check.status == "FAIL" else logging.INFO
+        log.log(level, "%s: %d bad (%.2f%%), %s", *(check[name] for name in REPORT_COLUMNS))
+    verdict = checks[0]
     if verdict.stopped:
         raise QualityGateError(verdict.failed_rows, verdict.total_rows, threshold)
     log.info("gate passed: %d of %d rows are bad", verdict.failed_rows, verdict.total_rows)

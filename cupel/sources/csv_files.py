@@ -5,14 +5,13 @@ An empty cell is null and a quoted empty cell is the empty text. Spaces belong t
 
 import csv
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cupel.errors import MissingInputError, UsageError
-from cupel.functions.text import quoted
 from cupel.sources import folders
 from cupel.sources.tables import as_struct, empty_table
 
@@ -22,9 +21,10 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Spark reads every cell equal to nullValue as null. Setting that to Unicode non-characters, which
-# no text holds, leaves only the unquoted empty cell and so keeps null apart from the empty text.
-_READING = {**_DIALECT, "nullValue": "\ufdd0\ufdd1\ufdd2", "charToEscapeQuoteEscaping": '"'}
+# Spark turns an unquoted empty cell into this text, and then every cell equal to it into null.
+# Unicode non-characters, which no file holds, thus keep null apart from the empty text.
+_NULL = "\ufdd0\ufdd1\ufdd2"
+_READING = {**_DIALECT, "nullValue": _NULL, "charToEscapeQuoteEscaping": '"'}
 
 
 def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> None:
@@ -43,19 +43,22 @@ def read_csv(
     schema: StructType | str | None,
     headers: Mapping[str, str] | None = None,
     *,
+    keep_undeclared: bool = False,
     split_above: int = 64 * 2**20,
 ) -> DataFrame:
     """Read a CSV file or folder by a declared schema; without one, infer it in an extra pass.
 
     Columns are found by their header, whatever its order, case and punctuation, so ``UnitPrice``
     fills ``unit_price``; ``headers`` names those that are headed differently. A declared column
-    that the files lack is null, as is a cell that doesn't fit its type. All files must have the
-    same header. A file of more than ``split_above`` bytes is shared among tasks, unless a cell
-    holds a line break; each file is then read by one task.
+    that the files lack is null, as is a cell that doesn't fit its type. With ``keep_undeclared``,
+    the files' other columns follow as text. All files must have the same header.
+
+    A file of more than ``split_above`` bytes is shared among tasks, unless a cell holds a line
+    break; each file is then read by one task.
     """
     if not folders.exists(spark, path):
         raise MissingInputError(f"no CSV files at {path}")
-    header = spark.read.text(path, lineSep="\n").first()
+    header = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0").first()
     if header is None:
         return empty_table(spark, schema or StructType())
     line_end = {} if header.value.endswith("\r") else {"lineSep": "\n"}
@@ -64,23 +67,33 @@ def read_csv(
     if schema is None:
         return reader.csv(path, inferSchema=True)
 
-    declared = {
-        _spelling((headers or {}).get(field.name, field.name)): field for field in as_struct(schema)
-    }
-    titles = next(csv.reader([header.value]))
-    spellings = [_spelling(title) for title in titles]
-    if declared.keys().isdisjoint(spellings):
+    declared, titles = as_struct(schema), next(csv.reader([header.value]))
+    found = _columns_headed(titles, declared, headers or {})
+    undeclared = [field for field in found if field not in declared]
+    if undeclared == found:
         raise UsageError(f"the header of {path} names none of the declared columns")
-    layout = [
-        StructField(title, declared[spelling].dataType if spelling in declared else StringType())
-        for title, spelling in zip(titles, spellings)
+    # Under their own titles at first, so that Spark refuses a file that is headed otherwise.
+    layout = [StructField(title or _NULL, field.dataType) for title, field in zip(titles, found)]
+    cells = reader.csv(path, schema=StructType(layout), enforceSchema=False)
+    wanted = StructType([*declared, *(undeclared if keep_undeclared else [])])
+    from_folder_names = cells.columns[len(found) :]
+    return cells.toDF(*(field.name for field in found), *from_folder_names).to(wanted)
+
+
+def _columns_headed(
+    titles: Sequence[str], declared: StructType, headers: Mapping[str, str]
+) -> list[StructField]:
+    """The column that each title stands for. One that is blank counts as ``Unnamed: <place>``."""
+
+    def spelling(title: str) -> str:
+        return re.sub(r"[\W_]", "", title).lower()
+
+    known = {spelling(headers.get(field.name, field.name)): field for field in declared}
+    filled = [title or f"Unnamed: {place}" for place, title in enumerate(titles)]
+    return [
+        known.get(spelling(title)) or StructField(re.sub(r"\W+", "_", title), StringType())
+        for title in filled
     ]
-    places = [f"cell_{place}" for place in range(len(titles))]
-    cells = reader.csv(path, schema=StructType(layout), enforceSchema=False).toDF(*places)
-    found = dict(zip(spellings, places))
-    return cells.selectExpr(
-        *(f"{found.get(key, 'NULL')} AS {quoted(field.name)}" for key, field in declared.items())
-    ).to(StructType(list(declared.values())))
 
 
 def _is_worth_splitting(lines: DataFrame, split_above: int) -> bool:
@@ -89,7 +102,3 @@ def _is_worth_splitting(lines: DataFrame, split_above: int) -> bool:
         return False
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     return lines.where(quotes % 2 == 1).count() == 0
-
-
-def _spelling(title: str) -> str:
-    return re.sub(r"[\W_]", "", title).lower()

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from cupel.errors import UsageError
 from cupel.session import SHUFFLE_PARTITIONS, shuffle_partitions
 
 # State grows with the keys seen, so it belongs on the executors' disks and not in their heaps.
@@ -32,6 +33,10 @@ class Pace:
     every: float | None = None
     duration: float | None = None
 
+    def __post_init__(self):
+        if self.every is None and self.duration is not None:
+            raise UsageError("only a stream that runs every so many seconds can have a duration")
+
 
 DRAIN = Pace()
 

@@ -12,13 +12,16 @@ from cupel.sources.schemas import INPUT_TABLES
 from tests.odd_inputs import odd_tables
 from tests.support import session_settings, write_inputs
 
+# The tests run thousands of tiny jobs, on which the optimising compiler costs more than it saves.
+QUICK_STARTING_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": QUICK_STARTING_JVM,
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("cupel-tests", "local[*]", settings)

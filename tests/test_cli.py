@@ -81,6 +81,23 @@ def test_a_declared_gate_passes_or_stops(spark, small, run, tmp_path, threshold,
     assert_rows(audit, [("nightly", "refund"), ("nightly", "any_rule")])
 
 
+@pytest.mark.parametrize("config", [None, "{", '{"table": "orders"}'])
+def test_a_missing_or_faulty_declaration_is_a_usage_error(run, tmp_path, config):
+    if config is not None:
+        (tmp_path / "gate.json").write_text(config)
+    assert run("check {out}/gate.json --audit {out}/audit") == 2
+
+
+def test_a_stored_model_scores_as_it_did_after_training(spark, run, tmp_path):
+    scoring = "score genre_model --root {out} --source {in}/tracks.parquet --output {out}/again"
+    assert run(scoring) == 3
+    assert run("query tracks_genre_fill --tables {in} --root {out} --output {out}/first") == 0
+    assert run(scoring) == 0
+    first, again = (spark.read.parquet(str(tmp_path / name)) for name in ("first", "again"))
+    shared = ["row_index", "predicted_genre"]
+    assert_rows(again.join(first, "row_index", "semi")[shared], first[shared].collect())
+
+
 def test_the_help_says_what_every_query_does(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

@@ -16,6 +16,7 @@ from cupel.plans.employees.queries import employees_above_average
 from cupel.plans.orders.incremental import merge_new_days, open_orders, unusable_lines
 from cupel.plans.orders.job import OrdersJob
 from cupel.plans.retail.job import publish_top_customers
+from cupel.plans.tracks.job import TracksJob
 from cupel.plans.trips.backfill import load_trips
 from cupel.plans.trips.job import TripsJob
 from cupel.plans.weather import sql as weather_sql
@@ -65,6 +66,28 @@ def test_the_taxi_job_takes_an_export_with_other_columns(trips_job):
     assert_rows(job.read("daily_income"), [(7, 128.0, 2), (23, 14.5, 1)])
     assert_rows(job.read("avg_distance"), [(1, 2.5, None), (2, 15.5, None)])
     assert_rows(job.read("silver").select("trip_duration_min"), [(15.5,), (300.0,), (10.0,)])
+    assert_rows(job.read("top_10_income").select("VendorID"), zip("211"))
+
+
+def test_the_music_job_takes_an_unheaded_index_and_keeps_other_columns(spark, tmp_path):
+    (tmp_path / "tracks.csv").write_text(
+        ",artist_name,track_id,popularity,year,genre,Tempo (b.p.m.),duration_ms\n"
+        "7,Ana,a,20,2001,pop,99,60000\n"
+        "3,Ana,a,10,2000,pop,120,90000.5\n"
+    )
+    job = TracksJob(spark, str(tmp_path), str(tmp_path / "tracks.csv"))
+    job.run()
+    silver = job.read("silver").select("track_id", "popularity", "Tempo_b_p_m_", "duration_min")
+    assert_rows(silver, [("a", 10, "120", 1.5)])
+
+
+def test_a_folder_name_can_supply_a_column_that_the_files_lack(spark, tmp_path):
+    day = tmp_path / "landing" / "file_date=2016-01-04"
+    day.mkdir(parents=True)
+    (day / "trips.csv").write_text(TRIPS_CSV)
+    job = TripsJob(spark, str(tmp_path), str(day.parent))
+    job.run("bronze")
+    assert_rows(job.read("bronze").groupBy("file_date").count(), [(date(2016, 1, 4), 4)])
 
 
 def test_a_stopped_run_is_audited_and_leaves_silver_and_gold_alone(trips_job, tmp_path):

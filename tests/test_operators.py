@@ -122,6 +122,16 @@ def test_one_whole_row_of_each_key_survives(spark, rows):
     assert_rows(last_per_key(table, ["key"], ["place"]), last)
 
 
+@pytest.mark.parametrize("order_type", ["int", "string"])
+def test_ties_and_nulls_in_the_order_neither_mix_nor_lose_rows(spark, order_type):
+    rows = spark.range(400, numPartitions=4).selectExpr(
+        "id % 2 AS key", "id", "-id AS mirror", f"{order_type}(nullif(id % 2, 0)) AS place"
+    )
+    for choose in (first_per_key, last_per_key):
+        chosen = choose(rows, ["key"], ["place"]).selectExpr("key", "id + mirror")
+        assert_rows(chosen, [(0, 0), (1, 0)])
+
+
 def test_null_keys_are_never_duplicates(spark):
     rows = [(None, 1, 0), (None, 1, 1), (7, None, 2), (7, None, 3), (7, 1, 4), (8, 1, 5)]
     table = from_rows(spark, rows, "key int, value int, place int")
