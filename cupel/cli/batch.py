@@ -4,6 +4,7 @@ import inspect
 import json
 import os
 from argparse import Namespace
+from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 from pathlib import Path
@@ -25,14 +26,14 @@ from cupel.plans.weather.polling import poll_cities
 from cupel.quality import AuditLog
 from cupel.quality.config import run_configured_check
 from cupel.quality.gate import raise_if_stopped
-from cupel.sources import schemas, synthetic
+from cupel.sources import folders, schemas, synthetic
 from cupel.sources.csv_files import read_csv
 from cupel.sources.json_lines import read_lines
 from cupel.sources.tables import input_path, read_parquet, write_all, write_table
 
 _ROOT = "folder under which tables are kept"
 _RUN_ID = option("--run-id", "the same for every try of a run, which is then audited only once")
-_OUTPUT = option("--output", "Parquet table to replace with the result")
+_OUTPUT = option("--output", "new Parquet table in which to store the result")
 
 
 def _layered(job_type: type[LayeredJob]) -> Command:
@@ -143,8 +144,8 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     function = QUERIES[args.name]
     if args.root and "root" not in inspect.signature(function).parameters:
         raise UsageError(f"{args.name} keeps no tables; store its result with --output")
-    result = function(spark, args.tables, **({"root": args.root} if args.root else {}))
-    return write_table(result, args.output) if args.output else result
+    settings = {"root": args.root} if args.root else {}
+    return _deliver(spark, partial(function, spark, args.tables, **settings), args.output)
 
 
 @command(
@@ -155,8 +156,8 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 )
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply a stored model to new rows, without training it again."""
-    result = MODELS[args.model](read_parquet(spark, args.source), f"{args.root}/{args.model}")
-    return write_table(result, args.output) if args.output else result
+    rows, folder = read_parquet(spark, args.source), f"{args.root}/{args.model}"
+    return _deliver(spark, partial(MODELS[args.model], rows, folder), args.output)
 
 
 @command(
@@ -175,6 +176,15 @@ def generate(spark: SparkSession, args: Namespace) -> None:
         write_all({input_path(args.folder, name): rows for name, rows in tables.items()})
 
 
+def _deliver(spark: SparkSession, result: Callable[[], DataFrame], output: str | None) -> DataFrame:
+    """Store a result if asked to. A mistyped path must not cost what is already there."""
+    if output is None:
+        return result()
+    if folders.exists(spark, output):
+        raise UsageError(f"{output} already exists")
+    return write_table(result(), output)
+
+
 COMMANDS = (
     *map(_layered, (TripsJob, TracksJob, WeatherJob, OrdersJob)),
     retail,

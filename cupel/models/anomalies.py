@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import lookup
-from cupel.sources.tables import read_table, write_table
+from cupel.sources.tables import part_path, read_or_empty, read_table, write_table
 
-# The norm of a signal over all rows is stored with null peers.
-_NORMS = "signal string, peers bigint, median double, spread double"
+# A signal's norm over all rows is stored with null peers.
+_NORM = "peers bigint, median double, spread double"
 # The distance from the first to the ninth decile of a normal distribution, in deviations.
 _DECILE_RANGE = 2.563
 _STEPS_PER_UNIT = 100
@@ -71,16 +71,18 @@ class PeerAnomalies:
             )
             .where("is_norm")
         )
-        write_table(norms.select("signal", "peers", "median", "spread"), f"{folder}/norms")
+        # A folder for each signal, so that each one's size decides how it is looked up.
+        write_table(norms.drop("place", "is_norm"), f"{folder}/norms", ["signal"])
 
     def score(self, rows: DataFrame, folder: str) -> DataFrame:
         """Add the never-null ``anomaly_score``, and the ``main_signal`` that adds most to it."""
-        norms = read_table(rows.sparkSession, f"{folder}/norms", _NORMS)
-        overall = {norm.signal: norm[2:] for norm in norms.where("peers IS NULL").collect()}
+        spark, path = rows.sparkSession, f"{folder}/norms"
+        of_all_rows = read_table(spark, path, f"{_NORM}, signal string").where("peers IS NULL")
+        overall = {norm.signal: (norm.median, norm.spread) for norm in of_all_rows.collect()}
         scored = described = self._with_signals(rows)
         for name, signal in self.signals.items():
             value, peers = f"_{name}", f"_{name}_peers"
-            own = norms.where(F.col("signal") == name).drop("signal")
+            own = read_or_empty(spark, part_path(path, "signal", name), _NORM)
             median, spread = map(F.lit, overall.get(name, (None, None)))
             distance = F.abs(F.col(value) - F.coalesce("_median", median))
             unit = F.greatest(F.coalesce("_spread", spread), F.lit(signal.least_spread))

@@ -36,6 +36,18 @@ def _one_per_key(
     return chosen.select(rows.columns)
 
 
+def unique_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, whose computation fails if a key occurs twice. Null is a key."""
+    others = [F.first(name).alias(name) for name in rows.columns if name not in keys]
+    complaint = F.concat(F.lit("more than one row has the key "), F.struct(*keys).cast("string"))
+    return (
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("_rows"), *others)
+        .where(F.assert_true(F.col("_rows") == 1, complaint).isNull())
+        .select(rows.columns)
+    )
+
+
 def duplicate_keys(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """List the keys without nulls that occur more than once.
 

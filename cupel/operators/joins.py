@@ -39,7 +39,8 @@ def lookup(
 
     A table that is checked to be small is broadcast. Otherwise both sides are shuffled, apart
     from the rows of hot keys: they stay where they are and receive their few table rows by
-    broadcast. ``key_source`` is a cheaper table with the same keys as ``rows``, to find those in.
+    broadcast, at the price of reading ``rows`` twice. ``key_source`` is a cheaper table with the
+    same keys as ``rows``, to find the hot ones in.
     """
     if how not in _LOOKUP_KINDS:
         raise ValueError(f"a lookup is one of {', '.join(_LOOKUP_KINDS)}, not {how!r}")

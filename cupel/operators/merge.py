@@ -5,16 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cupel.operators.dedup import unique_by
 from cupel.operators.joins import join_on
 
 
 def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace the target's rows that ``changes`` names, nulls included, and insert the rest.
 
-    Both tables have one row per key; ``last_per_key`` makes a batch of changes so.
+    Two changes to one key are an error, as either might win; ``last_per_key`` settles that first.
     """
     untouched = join_on(target, changes.select(*keys), keys, "anti", null_safe=True)
-    return untouched.unionByName(changes)
+    return untouched.unionByName(unique_by(changes, keys))
 
 
 def newer_than(

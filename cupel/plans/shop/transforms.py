@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import lookup, mark_unknown
+from cupel.operators.sizing import fits_broadcast
 
 
 def enrich(orders: DataFrame, customers: DataFrame, countries: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def orphan_orders(orders: DataFrame, customers: DataFrame, countries: DataFrame)
 def star_metrics(orders: DataFrame, customers: DataFrame, countries: DataFrame) -> DataFrame:
     """Revenue by country and orders by tier, from one pass over the join instead of a cache."""
     return (
-        _by_customer_and_country(orders, countries)
+        _order_figures(orders, countries, summed=not fits_broadcast(customers))
         .join(customers, "customer_id")
         .groupingSets([["country_name"], ["tier"]], "country_name", "tier")
         .agg(
@@ -47,7 +48,7 @@ def restate_by_tier(
     A customer's tier is wrapped in a struct, to tell a null tier from an absent customer.
     """
     return (
-        _by_customer_and_country(orders, countries)
+        _order_figures(orders, countries, summed=not all(map(fits_broadcast, (before, after))))
         .join(before.selectExpr("customer_id", "struct(tier) AS before"), "customer_id", "left")
         .join(after.selectExpr("customer_id", "struct(tier) AS after"), "customer_id", "left")
         .unpivot(["country_name", "orders", "revenue"], ["before", "after"], "state", "customer")
@@ -63,13 +64,15 @@ def restate_by_tier(
     )
 
 
-def _by_customer_and_country(orders: DataFrame, countries: DataFrame) -> DataFrame:
-    """Sum the orders before they meet the customers, whose table grows with the shop.
+def _order_figures(orders: DataFrame, countries: DataFrame, *, summed: bool) -> DataFrame:
+    """The ``orders`` and ``revenue`` in known countries, to be joined to the customers.
 
-    Even the busiest customer then brings only one row per known country to that join.
+    Where that join needs a shuffle they are ``summed`` first, so that even the busiest customer
+    brings only one row per country to it.
     """
-    return (
-        lookup(orders, countries, ["country_id"], "inner")
-        .groupBy("customer_id", "country_name")
-        .agg(F.count("*").alias("orders"), F.sum("amount").alias("revenue"))
+    located = lookup(orders, countries, ["country_id"], "inner")
+    if not summed:
+        return located.selectExpr("customer_id", "country_name", "1 AS orders", "amount AS revenue")
+    return located.groupBy("customer_id", "country_name").agg(
+        F.count("*").alias("orders"), F.sum("amount").alias("revenue")
     )

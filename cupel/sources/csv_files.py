@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cupel.errors import MissingInputError, UsageError
+from cupel.operators.sizing import estimated_bytes
 from cupel.sources import folders
 from cupel.sources.tables import as_struct, empty_table
 
@@ -28,10 +29,10 @@ _READING = {**_DIALECT, "nullValue": _NULL, "charToEscapeQuoteEscaping": '"'}
 
 
 def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> None:
-    """Replace ``path`` with CSV files; ``headers`` maps columns to other header names."""
+    """Add CSV files to the folder ``path``; ``headers`` maps columns to other header names."""
     (
         rows.withColumnsRenamed(dict(headers or {}))
-        .write.mode("overwrite")
+        .write.mode("append")
         .options(**_DIALECT, lineSep="\n", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
         .csv(path)
     )
@@ -53,8 +54,8 @@ def read_csv(
     that the files lack is null, as is a cell that doesn't fit its type. With ``keep_undeclared``,
     the files' other columns follow as text. All files must have the same header.
 
-    A file of more than ``split_above`` bytes is shared among tasks, unless a cell holds a line
-    break; each file is then read by one task.
+    Each file is read by one task, which lets cells hold line breaks. If a file of more than
+    ``split_above`` bytes would keep the other cores waiting and no cell has one, files are split.
     """
     if not folders.exists(spark, path):
         raise MissingInputError(f"no CSV files at {path}")
@@ -97,8 +98,9 @@ def _columns_headed(
 
 
 def _is_worth_splitting(lines: DataFrame, split_above: int) -> bool:
-    """Whether some file is large, and every line closes the quotes that it opens."""
-    if lines.where(F.col("_metadata.file_size") > split_above).isEmpty():
+    """Whether a file is well over a core's share, and each line closes the quotes it opens."""
+    share = estimated_bytes(lines) // lines.sparkSession.sparkContext.defaultParallelism
+    if lines.where(F.col("_metadata.file_size") > max(split_above, 3 * share // 2)).isEmpty():
         return False
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     return lines.where(quotes % 2 == 1).count() == 0

@@ -48,7 +48,7 @@ def deliver_lines(lines: DataFrame, folder: str) -> None:
 
 
 def replay_feed(feed: DataFrame, folder: str) -> None:
-    """Rebuild a drop folder from an archived feed, such that ``read_lines`` finds its order.
+    """Fill an empty drop folder from an archived feed, such that ``read_lines`` finds its order.
 
     Lines are sorted across the numbered files of each day, so no file has to hold a whole day.
     """
@@ -56,7 +56,7 @@ def replay_feed(feed: DataFrame, folder: str) -> None:
         feed.withColumn(_DAY_FOLDER, F.to_date("arrived_at"))
         .orderBy(_DAY_FOLDER, "arrived_at", "line_id")
         .select(_DAY_FOLDER, "raw_line")
-        .write.mode("overwrite")
+        .write.mode("append")
         .partitionBy(_DAY_FOLDER)
         .text(folder)
     )

@@ -16,10 +16,10 @@ from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StructType
 
 from cupel.errors import MissingInputError, UsageError
-from cupel.operators.dedup import last_per_key
+from cupel.operators.dedup import last_per_key, unique_by
 from cupel.operators.joins import join_on
 from cupel.session import run_together
 from cupel.sources import folders
@@ -94,24 +94,24 @@ class VersionedTable:
     def commit(
         self, version: int, changes: DataFrame, side_tables: SideTables | None = None
     ) -> None:
-        """Upsert ``changes``, which has one row per key, unless this version is already there.
+        """Upsert ``changes``, unless this version is already there.
 
-        ``side_tables``, such as rejected rows, are part of the same commit.
+        Two changes to one key fail the commit. ``side_tables``, such as rejects, are part of it.
         """
 
         def numbered(rows: DataFrame) -> DataFrame:
             return rows.withColumn(VERSION, F.lit(version))
 
         sides = {name: numbered(rows) for name, rows in (side_tables or {}).items()}
-        self.commit_each({version: {}}, numbered(changes), sides)
+        self.commit_each({version: {}}, numbered(unique_by(changes, self.keys)), sides)
 
     def commit_each(
         self, entries: Mapping[int, HistoryEntry], changes: DataFrame, side_tables: SideTables
     ) -> None:
         """Commit, one after the other, the versions that ``entries`` describes and the table lacks.
 
-        Every row names its ``version``. The files of all versions are written together beforehand,
-        so that a backlog of any length is read once.
+        Every row names its ``version``, in which its key must be unique. The files of all versions
+        are written together beforehand, so that a backlog of any length is read once.
         """
         versions = [version for version in sorted(entries) if self.lacks(version)]
         if not versions:
@@ -144,29 +144,21 @@ class VersionedTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table after all versions up to ``as_of``; by default, after all of them."""
-        snapshot, later = self._chain(as_of)
-        if snapshot is None:
-            base = empty_table(self.spark, self.schema)
-        else:
-            base = self.spark.read.schema(self.schema).parquet(snapshot)
-        if not later:
-            return base
-        changes = self._parts("rows", later, self._change_schema)
-        latest = changes if len(later) == 1 else last_per_key(changes, self.keys, [VERSION])
-        untouched = join_on(base, changes.select(self.keys), self.keys, "anti", null_safe=True)
-        return untouched.union(latest.where(f"NOT {REMOVED}").select(self.schema.names))
+        return self._read(as_of, F.lit(True))
 
     def matching(self, batch: DataFrame) -> DataFrame:
         """The current rows whose keys occur in the batch.
 
-        The range of the batch's keys reaches the scan, so where a key is a time, a batch of
-        recent rows skips the table's past.
+        The batch's range in each date or whole-number key is pushed to the scan, so where a key
+        is a time, a batch of recent rows skips the table's past.
         """
-        rows = self.read()
+        in_range = F.lit(True)
         for key in self.keys:
-            low, high = (batch.select(bound(key)).scalar() for bound in (F.min, F.max))
-            rows = rows.where(F.isnull(key) | F.col(key).between(low, high))
-        return join_on(rows, batch.select(self.keys), self.keys, "semi", null_safe=True)
+            if isinstance(self.schema[key].dataType, DateType | IntegralType):
+                low, high = batch.select(F.min(key), F.max(key)).first()
+                in_range &= F.isnull(key) | F.col(key).between(F.lit(low), F.lit(high))
+        nearby = self._read(None, in_range)
+        return join_on(nearby, batch.select(self.keys), self.keys, "semi", null_safe=True)
 
     def change_log(self) -> DataFrame:
         """The changes of all versions after 0, each with ``_removed`` and its ``version``."""
@@ -187,6 +179,20 @@ class VersionedTable:
     def _change_schema(self) -> StructType:
         return self.schema.toNullable().add(REMOVED, "boolean").add(VERSION, "long")
 
+    def _read(self, as_of: int | None, wanted_keys: Column) -> DataFrame:
+        """A snapshot's rows that no later version names, and the last change to each other key."""
+        snapshot, later = self._chain(as_of)
+        if snapshot is None:
+            base = empty_table(self.spark, self.schema)
+        else:
+            base = self.spark.read.schema(self.schema).parquet(snapshot).where(wanted_keys)
+        if not later:
+            return base
+        changes = self._parts("rows", later, self._change_schema).where(wanted_keys)
+        latest = changes if len(later) == 1 else last_per_key(changes, self.keys, [VERSION])
+        untouched = join_on(base, changes.select(self.keys), self.keys, "anti", null_safe=True)
+        return untouched.union(latest.where(f"NOT {REMOVED}").select(self.schema.names))
+
     def _chain(self, as_of: int | None) -> tuple[str | None, list[int]]:
         """The folder of the last complete snapshot up to a version, and the versions after it."""
         if as_of is not None and as_of < 0:

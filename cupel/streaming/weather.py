@@ -166,13 +166,31 @@ def keep_wind_spells(records: DataFrame, folder: str, pace: Pace = DRAIN) -> Dat
 
     def unite(version: int, batch: DataFrame) -> None:
         with computed_once(_united(batch)) as spells:
-            table.commit(version, _spell_changes(table.read(), spells))
+            table.commit(version, spell_changes(table.read(), spells))
 
     writer = upsert_batches(moments, table, unite)
     run_streams(records.sparkSession, folder, {"spells": writer}, pace)
     return table.read()
 
 
+def spell_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The spells to upsert and to remove when new ones are united with the stored ones nearby."""
+    spans = new.groupBy("city").agg(
+        shifted_seconds(F.min("spell_start"), -SPELL_GAP_SECONDS).alias("earliest"),
+        shifted_seconds(F.max("spell_end"), SPELL_GAP_SECONDS).alias("latest"),
+    )
+    # The bound over all cities reaches the scan, so that the table's past isn't read.
+    near = (
+        stored.where(F.col("spell_end") >= spans.select(F.min("earliest")).scalar())
+        .join(spans, "city")
+        .where("spell_end >= earliest AND spell_start <= latest")
+        .select(new.columns)
+    )
+    offers = _united(near.unionByName(new)).withColumn(REMOVED, F.lit(False))
+    removals = near.withColumn(REMOVED, F.lit(True))
+    return first_per_key(offers.unionByName(removals), ["city", "spell_start"], [REMOVED])
+
+
 def keep_display_lines(records: DataFrame, folder: str, pace: Pace = DRAIN) -> DataFrame:
     """Append a readable line for every complete message, for people who follow the topic."""
     lines, table = display_lines(records), f"{folder}/lines"
@@ -191,21 +209,3 @@ def _united(spells: DataFrame) -> DataFrame:
         F.max("max_wind_speed").alias("max_wind_speed"),
     ]
     return merge_intervals(spells, ["city"], "spell_start", "spell_end", SPELL_GAP_SECONDS, combine)
-
-
-def _spell_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The spells to upsert and to remove when new ones are united with the stored ones nearby."""
-    spans = new.groupBy("city").agg(
-        shifted_seconds(F.min("spell_start"), -SPELL_GAP_SECONDS).alias("earliest"),
-        shifted_seconds(F.max("spell_end"), SPELL_GAP_SECONDS).alias("latest"),
-    )
-    # The bound over all cities reaches the scan, so that the table's past isn't read.
-    near = (
-        stored.where(F.col("spell_end") >= spans.select(F.min("earliest")).scalar())
-        .join(spans, "city")
-        .where("spell_end >= earliest AND spell_start <= latest")
-        .select(new.columns)
-    )
-    offers = _united(near.unionByName(new)).withColumn(REMOVED, F.lit(False))
-    removals = near.withColumn(REMOVED, F.lit(True))
-    return first_per_key(offers.unionByName(removals), ["city", "spell_start"], [REMOVED])

@@ -12,19 +12,25 @@ from cupel.sources.schemas import INPUT_TABLES
 from tests.odd_inputs import odd_tables
 from tests.support import session_settings, write_inputs
 
-# The tests run thousands of tiny jobs, on which the optimising compiler costs more than it saves.
-QUICK_STARTING_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Beyond the first three, these only cut the fixed cost of the thousands of tiny jobs.
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": QUICK_STARTING_JVM,
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("cupel-tests", "local[*]", settings)
+    session = build_session("cupel-tests", "local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

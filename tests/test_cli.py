@@ -45,6 +45,7 @@ def test_a_query_runs_on_a_generated_star(spark, run, tmp_path):
     assert run("generate star --rows 1000 --folder {out}") == 0
     assert run("query shop_star_metrics --tables {out} --output {out}/metrics") == 0
     assert run("query shop_star_metrics --tables {out} --root {out}") == 2
+    assert run("query shop_star_metrics --tables {out} --output {out}") == 2
     metrics = spark.read.parquet(str(tmp_path / "metrics")).drop("metric")
     assert_rows(metrics.where("group_key IN ('UK', '0')"), [("UK", 500.0, None), ("0", None, 340)])
 

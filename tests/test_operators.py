@@ -151,6 +151,12 @@ def test_an_upsert_is_a_dict_update_and_the_diff_names_what_differs(spark, old,
     )
 
 
+def test_an_upsert_refuses_two_changes_to_one_key(spark):
+    merged = upsert(pairs(spark, [(1, 0)]), pairs(spark, [(1, 1), (7, 1), (7, 2)]), ["key"])
+    with pytest.raises(Exception, match=r"more than one row has the key \{7}"):
+        merged.count()
+
+
 def test_a_timeline_skips_repeats_but_not_returns_to_an_earlier_state(spark):
     states = [(1, None, 0), (1, None, 1), (1, 7, 2), (1, 7, 3), (1, None, 5), (2, 7, 3)]
     assert_rows(

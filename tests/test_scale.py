@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.operators.filters import top_rows
 from cupel.operators.joins import lookup
 from cupel.operators.sizing import estimated_bytes
 from cupel.operators.skew import hot_key_test
@@ -17,8 +18,9 @@ from cupel.plans.tracks.queries import tracks_top_artists_per_genre
 from cupel.plans.trips.rules import GATE_RULES, THRESHOLD
 from cupel.quality import audit
 from cupel.sources import folders, schemas
-from cupel.sources.tables import computed_once, from_rows, read_input
+from cupel.sources.tables import computed_once, from_rows, materialize, read_input
 from cupel.sources.versioned import VersionedTable
+from cupel.streaming.weather import spell_changes
 from tests.support import assert_rows, physical_plan, session_settings
 
 
@@ -30,6 +32,21 @@ def skewed(spark, as_if_large):
         yield rows.selectExpr("if(id % 2 = 0, 0, id % 1000) AS key", "id DIV 7 AS value")
 
 
+@pytest.fixture
+def rows_read(spark):
+    """Run a query, and count the rows that it takes from Parquet files."""
+
+    def count(rows: DataFrame) -> int:
+        rows.collect()
+        leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+        scans = [leaves.apply(place) for place in range(leaves.size())]
+        from_files = [scan for scan in scans if "parquet" in scan.nodeName()]
+        return sum(scan.metrics().apply("numOutputRows").value() for scan in from_files)
+
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        yield count
+
+
 def largest_task_share(rows: DataFrame) -> float:
     # Hashing every column keeps Spark from dropping the step under test.
     tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.xxhash64("*"))).collect()
@@ -106,12 +123,29 @@ def test_a_long_backlog_of_batches_takes_no_more_jobs_than_a_short_one(spark, tm
     assert 0 < jobs_to_merge(20) <= jobs_to_merge(2)
 
 
-def test_a_batchs_key_range_reaches_the_scan_of_the_stored_table(spark, tmp_path):
+def test_a_recent_batch_does_not_read_the_past_of_the_stored_table(spark, rows_read, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ["id"])
-    table.create(spark.range(100))
-    found = table.matching(from_rows(spark, [(98,), (None,), (500,)], "id bigint"))
-    assert re.search(r"FileScan parquet .* DataFilters: \[[^\]]*>=", physical_plan(found))
-    assert_rows(found, [(98,)])
+    table.create(spark.range(800, numPartitions=8).withColumn("value", F.lit(0)))
+    for version in (1, 2):
+        table.commit(version, spark.range(500).withColumn("value", F.lit(version)))
+    found = table.matching(from_rows(spark, [(798,), (None,), (5000,)], "id bigint"))
+    assert rows_read(found) == 100
+    assert_rows(found, [(798, 0)])
+
+
+def test_a_new_spell_does_not_read_the_old_ones(spark, rows_read):
+    def spells(first_hour: int, end_hour: int) -> DataFrame:
+        hours = spark.range(3600 * first_hour, 3600 * end_hour, 3600, numPartitions=8)
+        return hours.selectExpr("'Oslo'", "id", "id", "1L", "6D").toDF(
+            "city", "spell_start", "spell_end", "reading_count", "max_wind_speed"
+        )
+
+    assert 0 < rows_read(spell_changes(materialize(spells(0, 800)), spells(799, 801))) < 400
+
+
+def test_top_rows_read_all_columns_only_where_the_highest_values_lie(spark, rows_read):
+    stored = materialize(spark.range(800, numPartitions=8).withColumn("note", F.lit("long")))
+    assert rows_read(top_rows(stored, "id", 3)) == 100
 
 
 def test_a_result_computed_for_one_batch_is_removed_after_it(spark):

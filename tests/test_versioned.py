@@ -60,6 +60,12 @@ def test_a_failed_commit_leaves_the_last_version_and_can_be_retried(spark, table
     assert_rows(reopen().side_table("notes", "id bigint"), [(0, 1)])
 
 
+def test_two_changes_to_one_key_commit_nothing(spark, table, reopen):
+    with pytest.raises(Exception, match="more than one row"):
+        table.commit(1, from_rows(spark, [(2, "Bo"), (2, "Cy")], SCHEMA))
+    assert reopen().versions == [0]
+
+
 def test_committing_or_creating_again_changes_nothing(spark, table, reopen):
     table.commit(1, from_rows(spark, [(1, "Bo")], SCHEMA))
     reopen().commit(1, from_rows(spark, [(1, "Cy")], SCHEMA))
