@@ -5,6 +5,7 @@ Datasets" (ICDM 2008), fitted by Spark's alternating least squares.
 """
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from cupel.operators.joins import lookup
 from cupel.operators.windows import number_rows
 from cupel.session import run_together, shuffle_partitions
-from cupel.sources.tables import read_table, write_all
+from cupel.sources.tables import empty_table, read_table, write_all
 
 _SIDES = ("user", "item")
 # So many users are scored at a time, which bounds the matrix of scores that a task holds.
@@ -29,11 +30,10 @@ def train_recommender(
     """Store the ``features`` of each ``user`` and ``item``, learned from distinct pairs of them."""
     spark = owned.sparkSession
     users, items = run_together(
-        spark,
-        [lambda side=side: number_rows(owned.select(side).distinct(), "id") for side in _SIDES],
+        spark, [partial(number_rows, owned.select(side).distinct(), "id") for side in _SIDES]
     )
     if owned.isEmpty():
-        user_factors = item_factors = users.selectExpr("id", "array(0F) AS features")
+        user_factors = item_factors = empty_table(spark, "id int, features array<float>")
     else:
         pairs = lookup(owned, users.withColumnRenamed("id", "user_id"), ["user"])
         pairs = lookup(pairs, items.withColumnRenamed("id", "item_id"), ["item"], key_source=owned)
@@ -49,10 +49,12 @@ def train_recommender(
         ).setNumBlocks(shuffle_partitions(spark))
         fitted = learner.fit(pairs.withColumn("rating", F.lit(1.0)))
         user_factors, item_factors = fitted.userFactors, fitted.itemFactors
+    means = F.array(*(F.avg(F.col("features")[place]) for place in range(rank)))
     write_all(
         {
             f"{folder}/users": users.join(user_factors, "id"),
             f"{folder}/items": items.join(item_factors, "id"),
+            f"{folder}/average_user": user_factors.select(means.cast("array<float>").alias("mean")),
         }
     )
 
@@ -65,23 +67,38 @@ def recommend(
     users_per_task: int = 5_000,
     items_per_task: int = 20_000,
 ) -> DataFrame:
-    """The ``count`` best items that each known user doesn't own, with ``rank`` and ``score``.
+    """For each user in ``owned``, the ``count`` best other items, with ``rank`` and ``score``.
+
+    A user who owns nothing is named with a null item. One whom the model doesn't know is taken
+    for the average user.
 
     Every item is considered. A task multiplies one block of users by one block of items and emits
     only each user's best, so nothing of the size users times items is ever shuffled or stored.
     """
-    users, items = (read_table(owned.sparkSession, f"{folder}/{side}s") for side in _SIDES)
-    user_blocks = max(1, math.ceil(users.count() / users_per_task))
+    known_users, items, average_user = (
+        read_table(owned.sparkSession, f"{folder}/{name}")
+        for name in ("users", "items", "average_user")
+    )
+    asking = owned.select("user").distinct()
+    users = asking.join(known_users, "user", "left").select(
+        "user",
+        F.xxhash64("user").alias("id"),
+        F.coalesce("features", average_user.scalar()).alias("features"),
+    )
+    user_blocks = max(1, math.ceil(asking.count() / users_per_task))
     item_blocks = max(1, math.ceil(items.count() / items_per_task))
 
     def blocked(side: DataFrame, own: str, blocks: int, other: str, copies: int) -> DataFrame:
-        return side.selectExpr(
-            "*", f"int(id % {blocks}) AS {own}", f"explode(sequence(0, {copies - 1})) AS {other}"
+        """Deal rows out to their own blocks, with a copy for each block of the other side."""
+        return side.select(
+            "*",
+            F.pmod("id", blocks).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other),
         )
 
     owned_ids = (
         lookup(owned, items.select("item", "id"), ["item"], "inner")
-        .groupBy("user", F.expr(f"int(id % {item_blocks}) AS item_block"))
+        .groupBy("user", F.pmod("id", item_blocks).cast("int").alias("item_block"))
         .agg(F.collect_set("id").alias("owned"))
     )
     user_side = blocked(users, "user_block", user_blocks, "item_block", item_blocks).join(
@@ -95,6 +112,8 @@ def recommend(
         return side.repartition(user_blocks * item_blocks, *blocks).groupBy(*blocks)
 
     def score_block(block_users: pa.Table, block_items: pa.Table) -> pa.Table:
+        if not (len(block_users) and len(block_items)):
+            return pa.table({})
         in_order, starts = block_items.sort_by("id"), range(0, len(block_users), _USERS_AT_ONCE)
         return pa.concat_tables(
             _best_items(block_users.slice(start, _USERS_AT_ONCE), in_order, count)

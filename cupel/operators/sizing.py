@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from cupel.sources.tables import materialize
 
-_SMALLEST_SCAN_SPLIT = 4 * 2**20
+# Spark splits files into no less than 4 MiB, so a scan below this gets at most two tasks.
+_SMALL_SCAN = 8 * 2**20
 _SMALLEST_USEFUL_TASK = 128 * 2**10
 
 
@@ -32,5 +33,4 @@ def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows if sized_like is None else sized_like)
     tasks = min(cores, size // _SMALLEST_USEFUL_TASK)
-    splits = size // _SMALLEST_SCAN_SPLIT + 1
-    return rows.repartition(tasks) if tasks >= 3 * splits else rows
+    return rows.repartition(tasks) if size < _SMALL_SCAN and tasks > 2 else rows

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from cupel.models.recommendation import recommend, train_recommender
 from cupel.plans.retail.transforms import products_bought
-from cupel.sources.tables import computed_once
+from cupel.sources.tables import computed_once, materialize
 
 
 def learn_tastes(lines: DataFrame, model_folder: str) -> None:
@@ -14,7 +14,9 @@ def learn_tastes(lines: DataFrame, model_folder: str) -> None:
 
 
 def offers(lines: DataFrame, model_folder: str, count: int = 10) -> DataFrame:
-    """For each customer whom the model knows, the best products that these lines don't show."""
-    return recommend(products_bought(lines), model_folder, count).selectExpr(
+    """For every customer in these lines, the best products that they haven't bought in them."""
+    everyone = lines.selectExpr("customer_id AS user").dropna().distinct()
+    owned = materialize(products_bought(lines).unionByName(everyone, allowMissingColumns=True))
+    return recommend(owned, model_folder, count).selectExpr(
         "user AS customer_id", "rank", "item AS stock_code", "score"
     )

@@ -15,7 +15,8 @@ def poll_cities(
     """Ask for each ``requested_city`` and add the raw answers to the table at ``path``.
 
     A poll is numbered by the epoch second at which it ``started``, so trying it again replaces
-    its answers. A time without a zone is UTC. ``tasks`` limits how hard the service is pressed.
+    its answers. Its folder ``poll=<number>`` can also be read alone. A time without a zone is UTC.
+    ``tasks`` limits how hard the service is pressed.
     """
     in_utc = started.astimezone(UTC) if started.tzinfo else started.replace(tzinfo=UTC)
     asked = (
@@ -27,8 +28,9 @@ def poll_cities(
     poll_id = int(in_utc.timestamp())
     answers = fetch(asked, "requested_city", url, "body").select(
         F.xxhash64(F.lit(poll_id), "requested_city").alias("response_id"),
+        F.lit(poll_id).cast("bigint").alias("poll_id"),
         F.lit(f"{in_utc:%Y-%m-%d %H:%M:%S}").cast("timestamp_ntz").alias("polled_at"),
         "requested_city",
         "body",
     )
-    return append_part(answers, path, "poll_id", poll_id)
+    return append_part(answers, path, "poll", poll_id)

@@ -185,6 +185,14 @@ def test_a_customer_who_has_everything_is_offered_nothing(spark, tmp_path):
     assert_rows(offers.drop("score"), [(2**40, 1, "B")])
 
 
+def test_a_customer_who_only_returned_goods_is_offered_what_others_buy(spark, tmp_path):
+    sold = [("1", "A", "", "1", "", "1", 1, "")]
+    returned = [("C1", "B", "", "-1", "", "1", 2, "")]
+    for name, lines, expected in (("both", sold + returned, [(2, 1, "A")]), ("one", returned, [])):
+        sf_dir = write_inputs(tmp_path / name, retail_lines=lines)
+        assert_rows(retail_product_recommendations(spark, sf_dir).drop("score"), expected)
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -49,9 +49,10 @@ def test_polls_add_up_retries_do_not_and_the_job_reads_them(spark, tmp_path, mon
         ],
     )
 
-    assert main(["weather", "--source", answers, "--root", str(tmp_path)]) == 0
-    windy = spark.read.parquet(str(tmp_path / "weather" / "gold" / "windy_cities"))
-    assert_rows(windy.select("poll_id", "city"), [(first[0], "Oslo"), (first[0], "New Town")])
+    for source in (answers, f"{answers}/poll={first[0]}"):
+        assert main(["weather", "--source", source, "--root", str(tmp_path)]) == 0
+        windy = spark.read.parquet(str(tmp_path / "weather" / "gold" / "windy_cities"))
+        assert_rows(windy.select("poll_id", "city"), [(first[0], "Oslo"), (first[0], "New Town")])
 
 
 def test_an_error_answer_is_kept_and_a_timeout_is_null(monkeypatch):
