@@ -1,62 +1,56 @@
-"""Recommending items from who has which, by implicit-feedback matrix factorisation.
+"""Recommending items from who has which.
 
-The model is that of Hu, Koren and Volinsky, "Collaborative Filtering for Implicit Feedback
-Datasets" (ICDM 2008), fitted by Spark's alternating least squares.
+The model is the truncated singular value decomposition of the user-item matrix (Cremonesi, Koren
+and Turrin, "Performance of recommender algorithms on top-N recommendation tasks", RecSys 2010),
+found by a few power steps from a random start (Halko, Martinsson and Tropp, "Finding structure
+with randomness", SIAM Review 2011). Each step is made of joins and sums. Alternating least squares
+would instead need all owners of a bestseller in one task.
 """
 
+import json
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import lookup
-from cupel.operators.windows import number_rows
-from cupel.session import run_together, shuffle_partitions
-from cupel.sources.tables import empty_table, read_table, write_all
+from cupel.sources.tables import materialize, read_table, write_table
 
-_SIDES = ("user", "item")
+# An item weighs less by this power of its number of owners, or bestsellers would drown all else.
+POPULARITY_DAMPING = 0.25
 # So many users are scored at a time, which bounds the matrix of scores that a task holds.
 _USERS_AT_ONCE = 256
+_WEIGHTED_MEAN = "avg(features[{}] * weight)"
 
 
 def train_recommender(
-    owned: DataFrame, folder: str, *, rank: int = 16, iterations: int = 6, seed: int = 0
+    owned: DataFrame, folder: str, *, rank: int = 24, steps: int = 3, seed: int = 0
 ) -> None:
-    """Store the ``features`` of each ``user`` and ``item``, learned from distinct pairs of them."""
-    spark = owned.sparkSession
-    users, items = run_together(
-        spark, [partial(number_rows, owned.select(side).distinct(), "id") for side in _SIDES]
-    )
-    if owned.isEmpty():
-        user_factors = item_factors = empty_table(spark, "id int, features array<float>")
-    else:
-        pairs = lookup(owned, users.withColumnRenamed("id", "user_id"), ["user"])
-        pairs = lookup(pairs, items.withColumnRenamed("id", "item_id"), ["item"], key_source=owned)
-        learner = ALS(
-            userCol="user_id",
-            itemCol="item_id",
-            implicitPrefs=True,
-            rank=rank,
-            maxIter=iterations,
-            alpha=2.0,
-            regParam=0.05,
-            seed=seed,
-        ).setNumBlocks(shuffle_partitions(spark))
-        fitted = learner.fit(pairs.withColumn("rating", F.lit(1.0)))
-        user_factors, item_factors = fitted.userFactors, fitted.itemFactors
-    means = F.array(*(F.avg(F.col("features")[place]) for place in range(rank)))
-    write_all(
-        {
-            f"{folder}/users": users.join(user_factors, "id"),
-            f"{folder}/items": items.join(item_factors, "id"),
-            f"{folder}/average_user": user_factors.select(means.cast("array<float>").alias("mean")),
-        }
-    )
+    """Store each item's ``features`` and ``weight``, from distinct ``user`` and ``item`` pairs."""
+
+    def exchange(described: DataFrame) -> DataFrame:
+        """Give each user the mean features of their items, and each item the sum of its users'."""
+        users = described.groupBy("user").agg(_vector(_WEIGHTED_MEAN, rank).alias("features"))
+        weight = f"pow(count(*), -{POPULARITY_DAMPING})"
+        # No user is hot here, since none has more rows than there are items.
+        return materialize(
+            owned.join(users, "user")
+            .groupBy("item")
+            .agg(
+                F.count("*").alias("owners"),
+                F.expr(weight).alias("weight"),
+                _vector(f"sum(features[{{}}]) * {weight}", rank).alias("features"),
+            )
+        )
+
+    random_signs = _vector(f"sign(xxhash64(item, {seed}, {{}}))", rank)
+    items = exchange(owned.withColumns({"features": random_signs, "weight": F.lit(1.0)}))
+    for _ in range(steps - 1):
+        items = exchange(lookup(owned, items, ["item"], "inner"))
+    write_table(_orthonormal(items, rank), f"{folder}/items")
 
 
 def recommend(
@@ -69,82 +63,109 @@ def recommend(
 ) -> DataFrame:
     """For each user in ``owned``, the ``count`` best other items, with ``rank`` and ``score``.
 
-    A user who owns nothing is named with a null item. One whom the model doesn't know is taken
-    for the average user.
+    A user's taste is the weighted mean of their items, so new users need no training. One without
+    a known item, who may be named with a null item, is given the average taste.
 
     Every item is considered. A task multiplies one block of users by one block of items and emits
     only each user's best, so nothing of the size users times items is ever shuffled or stored.
     """
-    known_users, items, average_user = (
-        read_table(owned.sparkSession, f"{folder}/{name}")
-        for name in ("users", "items", "average_user")
-    )
-    asking = owned.select("user").distinct()
-    users = asking.join(known_users, "user", "left").select(
-        "user",
-        F.xxhash64("user").alias("id"),
-        F.coalesce("features", average_user.scalar()).alias("features"),
-    )
-    user_blocks = max(1, math.ceil(asking.count() / users_per_task))
-    item_blocks = max(1, math.ceil(items.count() / items_per_task))
-
-    def blocked(side: DataFrame, own: str, blocks: int, other: str, copies: int) -> DataFrame:
-        """Deal rows out to their own blocks, with a copy for each block of the other side."""
-        return side.select(
-            "*",
-            F.pmod("id", blocks).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other),
-        )
+    items = read_table(owned.sparkSession, f"{folder}/items")
+    item_count, rank = items.selectExpr("count(*)", "nvl(max(size(features)), 1)").first()
+    [user_count] = owned.select(F.approx_count_distinct("user")).first()
+    blocks = {
+        "user": max(1, math.ceil(user_count / users_per_task)),
+        "item": max(1, math.ceil(item_count / items_per_task)),
+    }
 
-    owned_ids = (
-        lookup(owned, items.select("item", "id"), ["item"], "inner")
-        .groupBy("user", F.pmod("id", item_blocks).cast("int").alias("item_block"))
-        .agg(F.collect_set("id").alias("owned"))
-    )
-    user_side = blocked(users, "user_block", user_blocks, "item_block", item_blocks).join(
-        owned_ids, ["user", "item_block"], "left"
-    )
-    item_side = blocked(items, "item_block", item_blocks, "user_block", user_blocks)
+    def block_of(side: str) -> Column:
+        return F.pmod(F.hash(side), blocks[side]).alias(f"{side}_block")
+
+    def every_block_of(side: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks[side] - 1))).alias(f"{side}_block")
 
-    def by_block(side: DataFrame) -> GroupedData:
+    def by_block(rows: DataFrame) -> GroupedData:
         # A stated number of tasks, since blocks are small to read but long to multiply.
-        blocks = ["user_block", "item_block"]
-        return side.repartition(user_blocks * item_blocks, *blocks).groupBy(*blocks)
-
-    def score_block(block_users: pa.Table, block_items: pa.Table) -> pa.Table:
-        if not (len(block_users) and len(block_items)):
-            return pa.table({})
-        in_order, starts = block_items.sort_by("id"), range(0, len(block_users), _USERS_AT_ONCE)
-        return pa.concat_tables(
-            _best_items(block_users.slice(start, _USERS_AT_ONCE), in_order, count)
-            for start in starts
-        )
+        pair = ["user_block", "item_block"]
+        return rows.repartition(math.prod(blocks.values()), *pair).groupBy(*pair)
+
+    average = items.select(_vector("sum(features[{}] * weight * owners) / sum(owners)", rank))
+    tastes = (
+        lookup(owned, items, ["item"])
+        .groupBy("user")
+        .agg(F.when(F.count("weight") > 0, _vector(_WEIGHTED_MEAN, rank)).alias("features"))
+        .withColumn("features", F.coalesce("features", average.scalar()))
+    )
+    owned_in_block = (
+        lookup(owned, items, ["item"], "semi")
+        .groupBy("user", block_of("item"))
+        .agg(F.collect_set("item").alias("owned"))
+    )
+    user_side = tastes.select("*", block_of("user"), every_block_of("item")).join(
+        owned_in_block, ["user", "item_block"], "left"
+    )
+    item_side = items.select("*", block_of("item"), every_block_of("user"))
 
-    scored = owned.select(*_SIDES).schema.toNullable().add("score", "double")
-    best = by_block(user_side).cogroup(by_block(item_side)).applyInArrow(score_block, scored)
+    scored = owned.select("user", "item").schema.toNullable().add("score", "double")
+    best = (
+        by_block(user_side)
+        .cogroup(by_block(item_side))
+        .applyInArrow(lambda users, items: _best_in_block(users, items, count), scored)
+    )
     by_score = Window.partitionBy("user").orderBy(F.desc("score"), "item")
     return best.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= count)
 
 
-def _best_items(users: pa.Table, items: pa.Table, count: int) -> pa.Table:
-    """Each user's ``count`` best among the items, sorted by id, that aren't ``owned``."""
-    scores = _features(users) @ _features(items).T
-    owned = users["owned"].combine_chunks()
-    owned_places = np.searchsorted(items["id"], pc.list_flatten(owned))
-    scores[pc.list_parent_indices(owned), owned_places] = -np.inf
+def _vector(element: str, rank: int) -> Column:
+    """An array whose every element is this SQL, with the element's place for ``{}``."""
+    return F.expr(f"array({', '.join(map(element.format, range(rank)))})")
 
-    count = min(count, len(items))
-    user_places = np.repeat(np.arange(len(users)), count)
-    item_places = np.argpartition(scores, -count)[:, -count:].ravel()
-    best = pa.table(
-        {
-            "user": users["user"].take(user_places),
+
+def _orthonormal(items: DataFrame, rank: int) -> DataFrame:
+    """Turn and scale the features until they are independent; those that add nothing become 0.
+
+    That takes only the ``rank`` by ``rank`` sums of their products.
+    """
+    sums = (
+        items.select("features", F.posexplode("features").alias("place", "value"))
+        .groupBy("place")
+        .agg(_vector("sum(value * features[{}])", rank))
+    )
+    products = np.zeros((rank, rank))
+    for place, row in sums.collect():
+        products[place] = row
+    strengths, directions = np.linalg.eigh(products)
+    lengths = np.sqrt(np.where(strengths > 1e-13 * strengths.max(), strengths, np.inf))
+    axes = F.from_json(F.lit(json.dumps((directions / lengths).T.tolist())), "array<array<double>>")
+
+    def along(axis: Column) -> Column:
+        terms = F.zip_with("features", axis, lambda x, y: x * y)
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+    return items.withColumn("features", F.transform(axes, along))
+
+
+def _best_in_block(users: pa.Table, items: pa.Table, count: int) -> pa.Table:
+    """Each user's ``count`` best among the items that aren't ``owned``."""
+    if not (len(users) and len(items)):
+        return pa.table({})
+    undamped = _features(items).T / items["weight"].to_numpy()
+    count, found = min(count, len(items)), []
+    for start in range(0, len(users), _USERS_AT_ONCE):
+        some = users.slice(start, _USERS_AT_ONCE)
+        scores, owned = _features(some) @ undamped, some["owned"].combine_chunks()
+        owned_places = pc.index_in(pc.list_flatten(owned), items["item"])
+        scores[pc.list_parent_indices(owned), owned_places] = -np.inf
+
+        user_places = np.repeat(np.arange(len(some)), count)
+        item_places = np.argpartition(scores, -count)[:, -count:].ravel()
+        best = {
+            "user": some["user"].take(user_places),
             "item": items["item"].take(item_places),
             "score": scores[user_places, item_places],
         }
-    )
-    return best.filter(pc.is_finite(best["score"]))
+        found.append(pa.table(best).filter(np.isfinite(best["score"])))
+    return pa.concat_tables(found)
 
 
 def _features(side: pa.Table) -> np.ndarray:
-    return pc.list_flatten(side["features"]).to_numpy().astype(float).reshape(len(side), -1)
+    return pc.list_flatten(side["features"]).to_numpy().reshape(len(side), -1)

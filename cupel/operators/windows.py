@@ -90,13 +90,6 @@ def quantiles(
     )
 
 
-def number_rows(rows: DataFrame, into: str) -> DataFrame:
-    """Number all rows from 0 without gaps, in the order of their columns, and store them."""
-    ones = materialize(rows.withColumn("_one", F.lit(1)))
-    counted = running_sum(ones, ["_one"], rows.columns, "_one", into)
-    return materialize(counted.select(*rows.columns, (F.col(into) - 1).alias(into)))
-
-
 def _highest_first(rank: Column, keys: Sequence[str], value: str) -> Column:
     return rank.over(Window.partitionBy(*keys).orderBy(F.desc(value)))
 

@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame
 
 from cupel.models.recommendation import recommend, train_recommender
 from cupel.plans.retail.transforms import products_bought
-from cupel.sources.tables import computed_once, materialize
+from cupel.sources.tables import materialize
 
 
-def learn_tastes(lines: DataFrame, model_folder: str) -> None:
-    """Store a model of who buys what, learned from the clean ones among raw invoice lines."""
-    with computed_once(products_bought(lines)) as owned:
-        train_recommender(owned, model_folder)
+def offers(
+    lines: DataFrame, model_folder: str, count: int = 10, *, train: bool = False
+) -> DataFrame:
+    """For every customer in raw invoice lines, the best products that they haven't bought in them.
 
-
-def offers(lines: DataFrame, model_folder: str, count: int = 10) -> DataFrame:
-    """For every customer in these lines, the best products that they haven't bought in them."""
+    With ``train``, the model is first learned from the clean ones among these lines, and stored.
+    """
     everyone = lines.selectExpr("customer_id AS user").dropna().distinct()
     owned = materialize(products_bought(lines).unionByName(everyone, allowMissingColumns=True))
+    if train:
+        train_recommender(owned.dropna(), model_folder)
     return recommend(owned, model_folder, count).selectExpr(
         "user AS customer_id", "rank", "item AS stock_code", "score"
     )

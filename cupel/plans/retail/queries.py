@@ -57,9 +57,8 @@ def retail_product_recommendations(
     spark: SparkSession, sf_dir: str, root: str | None = None, count: int = 10
 ) -> DataFrame:
     """Learn and store the customers' tastes, and offer each ten products they haven't bought."""
-    lines, folder = _lines(spark, sf_dir), output_folder(spark, root, "taste_model")
-    models.learn_tastes(lines, folder)
-    return models.offers(lines, folder, count)
+    folder = output_folder(spark, root, "taste_model")
+    return models.offers(_lines(spark, sf_dir), folder, count, train=True)
 
 
 def _lines(spark: SparkSession, sf_dir: str) -> DataFrame:

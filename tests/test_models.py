@@ -167,13 +167,13 @@ def test_recommendations_find_more_hidden_purchases_than_bestsellers_do(spark, d
 def test_scoring_in_blocks_finds_each_customers_true_best(spark, small, tmp_path):
     bought = materialize(products_bought(read_input(spark, small, "retail_lines")))
     train_recommender(bought, str(tmp_path))
-    owned, expected = set(map(tuple, bought.collect())), []
-    users = spark.read.parquet(str(tmp_path / "users")).collect()
-    items = spark.read.parquet(str(tmp_path / "items")).collect()
-    for user in users:
-        options = [item for item in items if (user.user, item.item) not in owned]
-        best = sorted((-np.dot(user.features, item.features), item.item) for item in options)[:3]
-        expected += [(user.user, float(-score), rank) for rank, (score, _) in enumerate(best, 1)]
+    items = {item.item: item for item in spark.read.parquet(str(tmp_path / "items")).collect()}
+    expected = []
+    for user, owned in bought.toPandas().groupby("user")["item"].agg(set).items():
+        taste = np.mean([np.multiply(items[key].features, items[key].weight) for key in owned], 0)
+        options = [item for key, item in items.items() if key not in owned]
+        best = sorted(float(np.dot(taste, item.features) / item.weight) for item in options)[-3:]
+        expected += [(user, score, rank) for rank, score in enumerate(reversed(best), 1)]
     found = recommend(bought, str(tmp_path), 3, users_per_task=10, items_per_task=100)
     assert_rows(found.select("user", "score", "rank"), expected)
 

@@ -22,7 +22,7 @@ from cupel.operators.joins import lookup
 from cupel.operators.merge import newer_than, table_diff, timeline, upsert
 from cupel.operators.profiling import drift
 from cupel.operators.skew import hot_key_test
-from cupel.operators.windows import number_rows, quantiles, rank_within, running_sum, top_ranks
+from cupel.operators.windows import quantiles, rank_within, running_sum, top_ranks
 from cupel.sources.tables import from_rows
 from tests.support import assert_rows, physical_plan
 
@@ -107,11 +107,6 @@ def test_quantiles_are_the_lowest_values_that_reach_their_share(spark, either_pa
     assert_rows(quantiles(pairs(spark, rows), ["key"], "value", percents), expected)
 
 
-def test_rows_are_numbered_without_gaps(spark, either_path):
-    numbered = number_rows(spark.range(0, 300, 3), "number")
-    assert_rows(numbered, [(3 * number, number) for number in range(100)])
-
-
 @few_examples
 @given(st.lists(st.tuples(small_or_null, small_or_null)))
 def test_one_whole_row_of_each_key_survives(spark, rows):
