@@ -102,12 +102,11 @@ def _sum_so_far(value: str, keys: Sequence[str], order_by: Ordering, up_to: int
 def _running_sum_in_slices(
     rows: DataFrame, keys: Sequence[str], order_by: Ordering, value: str, into: str
 ) -> DataFrame:
-    # Numbering the rows lets a cut fall inside a run of copies. Sorting them first makes a
-    # retried task number them the same way, and storing the slices fixes the sampled cuts.
+    # Ordering copies by the task that they come from lets a cut fall inside a run of them.
+    # Storing the slices fixes the cuts, which Spark draws anew each time, for both uses below.
     sliced = materialize(
-        rows.sortWithinPartitions(*rows.columns)
-        .withColumn("_number", F.monotonically_increasing_id())
-        .repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order_by, "_number")
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order_by, "_origin")
         .select(*rows.columns, F.spark_partition_id().alias("_slice"))
     )
     slice_keys = [*keys, "_slice"]

@@ -93,6 +93,18 @@ def test_a_batch_that_was_stored_but_not_recorded_is_replayed_once(send, tmp_pat
     assert stored_batches == [0, 1, 1, 2]
 
 
+def test_the_crash_rehearsal_replays_one_of_several_batches(spark, small, monkeypatch):
+    append_batch, stored_batches = weather.append_batch, []
+
+    def noting_append(tables, batch_id: int) -> None:
+        stored_batches.append(batch_id)
+        append_batch(tables, batch_id)
+
+    monkeypatch.setattr(weather, "append_batch", noting_append)
+    queries.weather_stream_crash_recovery(spark, small)
+    assert stored_batches[:4] == [0, 0, 1, 2]
+
+
 @pytest.mark.parametrize(
     "query",
     [
