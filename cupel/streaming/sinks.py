@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from cupel.errors import UsageError
 from cupel.session import run_together
 from cupel.sources.tables import append_part
 from cupel.sources.versioned import VersionedTable
@@ -26,13 +27,17 @@ def upsert_batches(
     """Make batch n version n + 1 of a table, as it is or by ``commit(version, batch)``.
 
     A replayed batch whose version is already there is computed again, because that restores the
-    stream's state, but writes nothing.
+    stream's state, but writes nothing. Only the last batch is ever replayed: an earlier number
+    means that the checkpoint was lost, and skipping that batch would drop its rows unnoticed.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if table.lacks(batch_id + 1):
-            (commit or table.commit)(batch_id + 1, batch)
-        else:
+        version = batch_id + 1
+        if table.lacks(version):
+            (commit or table.commit)(version, batch)
+        elif version == table.versions[-1]:
             batch.write.format("noop").mode("append").save()
+        else:
+            raise UsageError(f"the stream's checkpoint is older than its table {table.path}")
 
     return stream.writeStream.outputMode("update").foreachBatch(store)

@@ -1,6 +1,7 @@
 """Streams across restarts, crashes and late rows."""
 
 import json
+import shutil
 import threading
 from datetime import date, datetime
 from itertools import count
@@ -64,6 +65,14 @@ def test_an_older_reading_never_replaces_a_newer_one(send, tmp_path):
     assert_rows(latest.select("timestamp", "wind_speed"), [(600, 1.0)])
 
 
+def test_a_table_copied_without_its_checkpoint_is_refused(send, tmp_path):
+    for time in (0, 1):
+        weather.keep_latest_by_city(send((time, 1)), str(tmp_path / "old"))
+    shutil.copytree(tmp_path / "old" / "latest", tmp_path / "new" / "latest")
+    with pytest.raises(StreamingQueryException, match="checkpoint is older"):
+        weather.keep_latest_by_city(send((2, 1)), str(tmp_path / "new"))
+
+
 def test_quarantine_keeps_the_bytes_and_every_batch_is_audited(spark, send, tmp_path):
     for readings in ([(0, 1), (1, 200)], [(2, 1)]):
         weather.split_by_quality(send(*readings), str(tmp_path))
