@@ -2,33 +2,21 @@
 
 The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
 component analysis", ICDE 2020). Every step removes a constant share of the nodes on average, so
-even a chain of n rows takes O(log n) steps, each on less data than the one before. Once the
-edges left are counted to be few, one task finishes them.
+even a chain of n rows takes O(log n) steps, each on less data than the one before.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from contextlib import ExitStack
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import lookup
 from cupel.operators.sizing import measured
-from cupel.sources.tables import empty_table, materialize
+from cupel.sources.tables import computed_once, empty_table, latest_only, materialize
 
-# 16 bytes each, so a task that finishes a graph holds at most 4 MB.
-EDGES_PER_TASK = 250_000
 
-_LABELS = "node bigint, component bigint"
-
-
-def linked_groups(
-    rows: DataFrame,
-    row_id: str,
-    links: Sequence[Sequence[Column]],
-    edges_per_task: int = EDGES_PER_TASK,
-) -> DataFrame:
+def linked_groups(rows: DataFrame, row_id: str, links: Sequence[Sequence[Column]]) -> DataFrame:
     """Give every row its ``group_id``, the group's lowest id, and its ``group_size``.
 
     Each link is a list of text expressions. Two rows are linked if they agree in all texts of
@@ -52,50 +40,56 @@ def linked_groups(
         .agg(F.min("first_row").alias("component"), F.collect_set("first_row").alias("first_rows"))
     )
     bridges = linked.selectExpr("component AS a", "explode(first_rows) AS b")
-    labels = connected_components(bridges, edges_per_task)
+    labels = connected_components(bridges)
 
     members = _relabel(linked.select(row_id, "component"), "component", labels, linked)
-    groups = members.groupBy("component").agg(
-        F.min(row_id).alias("group_id"), F.count("*").alias("group_size")
-    )
+    sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
     return (
         rows.select(row_id)
-        .join(lookup(members, measured(groups), ["component"]), row_id, "left")
+        .join(lookup(members, measured(sizes), ["component"]), row_id, "left")
         .select(
             row_id,
-            F.coalesce("group_id", row_id).alias("group_id"),
+            F.coalesce("component", row_id).alias("group_id"),
             F.coalesce("group_size", F.lit(1)).alias("group_size"),
         )
     )
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Label each ``node`` that an edge ``a``-``b`` joins to another with its ``component``."""
-    steps = []
-    edges = _distinct_edges(edges)
-    while (remaining := edges.count()) > edges_per_task:
-        merged = materialize(_merge_into_neighbours(edges, len(steps)))
-        steps.append(merged)
-        edges = _distinct_edges(_relabel(_relabel(edges, "a", merged, edges), "b", merged, edges))
-    if remaining:
-        labels = materialize(edges.coalesce(1).mapInArrow(_label_small_graph, _LABELS))
-    else:
-        labels = empty_table(edges.sparkSession, _LABELS)
-    for merged in reversed(steps):
-        labels = materialize(_relabel(merged, "component", labels, merged))
-    return labels
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For each ``node`` that an edge ``a``-``b`` joins to another, the lowest in its ``component``."""
+    with ExitStack() as kept, latest_only() as store:
+        steps = []
+        edges = store(_distinct_edges(edges))
+        while not edges.isEmpty():
+            merged = kept.enter_context(computed_once(_merge_into_neighbours(edges, len(steps))))
+            steps.append(merged)
+            contracted = _relabel(_relabel(edges, "a", merged, edges), "b", merged, edges)
+            edges = store(_distinct_edges(contracted))
+        if not steps:
+            return empty_table(edges.sparkSession, "node bigint, component bigint")
+
+        labels = steps.pop()
+        for merged in reversed(steps):
+            labels = store(_relabel(merged, "component", labels, merged))
+        lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
+        named = lookup(labels, lowest, ["component"]).selectExpr("node", "lowest AS component")
+        return materialize(named)
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.selectExpr("bigint(least(a, b)) AS a", "bigint(greatest(a, b)) AS b")
-    return materialize(ordered.where("a <> b").distinct())
+    return ordered.where("a <> b").distinct()
 
 
 def _merge_into_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    """Send each node to whichever of itself and its neighbours is first in this step's order."""
+    """Send each node to whichever of itself and its neighbours is first in this step's order.
+
+    Edges mostly come as stars around their lowest node, so the first two steps go by id, which
+    folds such a star at once. The others go by chance, which no shape of graph can hold up.
+    """
 
     def place(node: str) -> Column:
-        return F.xxhash64(node, F.lit(step))
+        return F.col(node) if step < 2 else F.xxhash64(node, F.lit(step))
 
     first = F.when(place("a") < place("b"), F.col("a")).otherwise(F.col("b"))
     return (
@@ -109,16 +103,3 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame, key_source: DataFr
     renamed = labels.selectExpr(f"node AS {column}", "component AS _label")
     labelled = lookup(rows, renamed, [column], key_source=key_source)
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hang every tree under the lowest root beside it, until no edge joins two trees."""
-    edges = pa.Table.from_batches(batches)
-    nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
-    a, b = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})

@@ -1,8 +1,8 @@
 """Parquet tables: read them, replace them, append to them and load rows given by hand."""
 
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import partial
 from urllib.parse import quote
 
@@ -140,6 +140,18 @@ def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
         yield write_table(rows, f"{folder}/rows")
 
 
+@contextmanager
+def latest_only() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for the passes of a loop: each table removes the one before it."""
+    with ExitStack() as current:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with current.pop_all():
+                return current.enter_context(computed_once(rows))
+
+        yield store
+
+
 def new_run_id() -> str:
     """An id that no other run has."""
     return f"run-{uuid.uuid4().hex}"

@@ -230,15 +230,14 @@ def test_clipping_goes_on_until_nothing_is_discarded(spark, values_per_task):
     assert_rows(clip_outliers(table, "key", "value", values_per_task=values_per_task), expected)
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 30, 1000])
-def test_groups_follow_long_chains_and_large_stars(spark, edges_per_task):
+def test_groups_follow_long_chains_and_large_stars(spark):
     chain = [(n, f"left {n // 2}", f"right {(n + 1) // 2}") for n in range(120)]
     star = [(n, "shared", None) for n in range(200, 400)]
     loners = [(500, None, None), (501, None, None), (502, "", ""), (503, "", "")]
     loners.append((504, None, "shared"))
     rows = from_rows(spark, chain + star + loners, "id bigint, one string, other string")
     assert_rows(
-        linked_groups(rows, "id", [[F.col("one")], [F.col("other")]], edges_per_task),
+        linked_groups(rows, "id", [[F.col("one")], [F.col("other")]]),
         [(n, 0, 120) for n, *_ in chain]
         + [(n, 200, 200) for n, *_ in star]
         + [(n, n, 1) for n, *_ in loners],
@@ -257,7 +256,7 @@ def test_groups_are_those_found_by_spreading_the_lowest_id(spark, either_path):
     sizes = Counter(group.values())
     table = from_rows(spark, rows, "id bigint, x string, y string, z string")
     assert_rows(
-        linked_groups(table, "id", [[F.col(name)] for name in "xyz"], edges_per_task=40),
+        linked_groups(table, "id", [[F.col(name)] for name in "xyz"]),
         [(row_id, lowest, sizes[lowest]) for row_id, lowest in group.items()],
     )
 
