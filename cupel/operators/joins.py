@@ -1,14 +1,18 @@
 """Joins of many rows to a table that has one row per key."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.sizing import fits_broadcast
 from cupel.operators.skew import hot_key_test
+from cupel.session import shuffle_partitions
 
 _LOOKUP_KINDS = ("inner", "left", "semi", "anti")
+_SALT = "_lookup_salt"
+_SALTS_PER_TASK = 4
 
 
 def join_on(
@@ -37,27 +41,29 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with at most one row per key.
 
-    A table that is checked to be small is broadcast. Otherwise both sides are shuffled, apart
-    from the rows of hot keys: they stay where they are and receive their few table rows by
-    broadcast, at the price of reading ``rows`` twice. ``key_source`` is a cheaper table with the
-    same keys as ``rows``, to find the hot ones in.
+    A table that is checked to be small is broadcast. Otherwise both sides are shuffled, and hot
+    keys are salted: their rows go to as many tasks as they come from, and their few table rows
+    to all of those. ``key_source`` is a cheaper table with the same keys as ``rows``, to find the
+    hot ones in.
     """
     if how not in _LOOKUP_KINDS:
         raise ValueError(f"a lookup is one of {', '.join(_LOOKUP_KINDS)}, not {how!r}")
-
-    def join(left: DataFrame, right: DataFrame) -> DataFrame:
-        return join_on(left, right, keys, how, null_safe=null_safe)
-
+    join = partial(join_on, how=how, null_safe=null_safe)
     if fits_broadcast(table):
-        return join(rows, F.broadcast(table))
+        return join(rows, F.broadcast(table), keys)
     hash_alike = all(rows.schema[key].dataType == table.schema[key].dataType for key in keys)
     if rows.isStreaming or not hash_alike:
-        return join(rows, table)
+        return join(rows, table, keys)
     is_hot = hot_key_test(rows if key_source is None else key_source, keys)
     if is_hot is None:
-        return join(rows, table)
-    in_place = join(rows.where(is_hot), F.broadcast(table.where(is_hot)))
-    return join(rows.where(~is_hot), table).unionByName(in_place)
+        return join(rows, table, keys)
+
+    # Unlike a random salt, the task's number sends a row the same way when the task is retried.
+    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    own = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id()), F.lit(salts))).otherwise(0)
+    every = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salted = join(rows.withColumn(_SALT, own), table.withColumn(_SALT, every), [*keys, _SALT])
+    return salted.drop(_SALT)
 
 
 def mark_unknown(
