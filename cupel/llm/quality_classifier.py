@@ -36,7 +36,7 @@ _STEPS = 600
 _BATCH_ROWS = 512
 _LEARNING_RATE = 0.05
 # Words offer many more ways to fit a few positives by chance than statistics, so they cost more.
-_STATISTIC_PENALTY, _WORD_PENALTY = 0.05, 10.0
+_STATISTIC_PENALTY, _WORD_PENALTY = 1.5, 3.0
 _SCORE_BINS = 1_000
 _PRIOR_RANGE = (0.02, 0.98)
 _LEAST_SPREAD = 0.02
