@@ -239,7 +239,8 @@ def _best_matches(k: int, queries: pa.Table, held: pa.Table) -> pa.Table:
             query, point, away = _contenders(k, _points(some), points, allowed)
             order = np.lexsort((ids[point], away, query))
             best = order[_places_in_runs(query[order]) < k]
-            found.append((query_ids[query[best]], ids[point[best]], leaves[point[best]], away[best]))
+            query, point = query[best], point[best]
+            found.append((query_ids[query], ids[point], leaves[point], away[best]))
     columns = map(np.concatenate, zip(*found))
     return pa.table(dict(zip(("query_id", "vec_id", "leaf", "distance"), columns)))
 

@@ -105,7 +105,8 @@ class _Codec:
         size, unknown = len(self._is_silent), self._model.unknown_id
         ids = lists.flatten().fill_null(unknown).to_numpy()
         ids = np.where((ids >= 0) & (ids < size), ids, unknown)
-        offsets, ids = _without(np.flatnonzero(self._is_silent[ids]), offsets_of(_sizes(lists)), ids)
+        silent = np.flatnonzero(self._is_silent[ids])
+        offsets, ids = _without(silent, offsets_of(_sizes(lists)), ids)
         ids[offsets[:-1][np.diff(offsets) > 0]] += size
         data, bounds = flat_bytes(self._surfaces.take(ids))
         texts = pc.if_else(lists.is_valid(), binary_values(data, bounds[offsets]), None)

@@ -7,7 +7,6 @@ within the distance is found, whatever it holds.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
 from itertools import repeat
 
 import numpy as np

@@ -261,7 +261,7 @@ class _Steps:
     def _sorted(
         self, data: np.ndarray, keys: np.ndarray, starts: np.ndarray, sizes: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Run, place and suffix rank of the windows of runs in order of key, some keys at a time."""
+        """Run, place and suffix rank of each window, a few of the sorted keys at a time."""
         bounds = np.append(run_starts(keys), len(keys))
         windows = np.diff(offsets_of(sizes)[bounds])
         for low, high in portions(windows, _WINDOWS_AT_ONCE):

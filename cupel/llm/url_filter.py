@@ -165,11 +165,11 @@ def _covering_patterns(labels: int, segments: int) -> Column:
     host, path = F.col("host"), F.col("path")
     domains = F.transform(F.slice(host, 1, labels), lambda _, i: F.slice(host, -1 - i, i + 1))
     depths = F.sequence(F.lit(0), F.least(F.size(path), F.lit(segments)))
-    return F.flatten(
-        F.transform(
-            domains, lambda domain: F.transform(depths, lambda n: _pattern(domain, F.slice(path, 1, n)))
-        )
-    )
+
+    def with_folders(domain: Column) -> Column:
+        return F.transform(depths, lambda depth: _pattern(domain, F.slice(path, 1, depth)))
+
+    return F.flatten(F.transform(domains, with_folders))
 
 
 def _host_and_path(url: Column) -> tuple[Column, Column]:

@@ -14,10 +14,10 @@ CLASHING_COLUMNS = (
     "offset ids rank leaf shard language size content payload day host a.b `c"
 ).split()
 
-_SYLLABLES = "an be co di er fa go hi in jo ka le mi no or pa qui re so tu ul ve wa xe yo zu".split()
+_USUAL = "an be co di er fa go hi in jo ka le mi no or pa qui re so tu ul ve wa xe yo zu".split()
 
 
-def prose(seed: int, words: int, syllables: list[str] = _SYLLABLES) -> str:
+def prose(seed: int, words: int, syllables: list[str] = _USUAL) -> str:
     """Sentences and lines of words that are put together from syllables."""
     draw = random.Random(seed)
     made = ("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(words))
@@ -32,7 +32,7 @@ ODD_TEXTS = [
     (3, "One"),
     (4, "two WORDS"),
     (5, "1234 5678 !!! ..."),
-    (6, "ÉCOLE straße İstanbul 東京の天気 😀😀 no break wide  　 x\u0085y \x00 end"),
+    (6, "ÉCOLE straße İstanbul 東京の天気 😀😀 no\u00a0break\u2003wide  \u3000 x\u0085y \x00 end"),
     (7, "it's we'LL 'd  two  spaces \n\n\n tab\t\tx <|endoftext|> a#b*c$d%e&f|g 3.14e-2 "),
     (8, "same line\nsame line\n\n \n\n \nsame line \nsame line\r\nother"),
     (9, "a " * 400),

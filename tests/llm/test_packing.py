@@ -77,7 +77,7 @@ def test_a_large_plan_is_small_and_nearly_full():
 @pytest.mark.parametrize("name", [BYTE_LEVEL_TOKENIZER, "word_bpe_49k.json"])
 def test_odd_texts_become_the_ids_of_the_whole_text(spark, name):
     draw = random.Random(0)
-    alphabet = [*"as't 1.\n\t é  \u0085\x1c東", "'re", "  ", "<|endoftext|>"]
+    alphabet = [*"as't 1.\n\t é\u00a0\u2003\u0085\x1c東", "'re", "  ", "<|endoftext|>"]
     rows = ODD_TEXTS + [(n, "".join(draw.choices(alphabet, k=40))) for n in range(100, 400)]
     pieces = pack_documents(documents(spark, rows), tokenizer_file(name), 2, 64).collect()
     assert_rows([piece[:5] for piece in pieces], expected_pieces(rows, name, 64))

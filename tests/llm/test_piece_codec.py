@@ -58,7 +58,7 @@ def test_any_vocabulary_segments_as_in_the_package_even_with_ties(model_type, sc
 
 def test_odd_texts_get_the_packages_ids_and_come_back(spark, model_path, library):
     draw = random.Random(0)
-    alphabet = [*"the in.\n\t▁é東😀\U000e0041́", "   ", " " * 20, "<s>", "<0x41>", "ation"]
+    alphabet = [*"the in.\n\t▁é東😀\U000e0041\u0301", "   ", " " * 20, "<s>", "<0x41>", "ation"]
     rows = ODD_TEXTS + [(n, "".join(draw.choices(alphabet, k=30))) for n in range(100, 500)]
     encoded = encode_texts(documents(spark, rows), model_path, verify=True)
     expected = [(n, library.encode(text or ""), "▁" not in (text or "")) for n, text in rows]
@@ -72,8 +72,9 @@ def test_without_byte_pieces_a_run_of_unknown_characters_is_one_id(spark, tmp_pa
     package = SentencePieceProcessor(model_file=str(path))
     rows = list(enumerate(["  abxyz  aba? ", "x", "y", "", "bab ba"]))
     encoded = encode_texts(documents(spark, rows), path)
-    assert_rows(encoded, [(n, package.encode(text)) for n, text in rows])
-    assert_rows(decode_ids(encoded, path), [(n, package.decode(package.encode(t))) for n, t in rows])
+    expected = [(n, package.encode(text)) for n, text in rows]
+    assert_rows(encoded, expected)
+    assert_rows(decode_ids(encoded, path), [(n, package.decode(ids)) for n, ids in expected])
 
 
 def test_any_ids_decode_as_in_the_package(spark, model_path, library):

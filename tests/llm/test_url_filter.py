@@ -43,8 +43,9 @@ def test_entries_become_intervals(spark):
         (None, "a.example", "block", 9, None),
     ]
     hours = [(F.unix_seconds(name) / HOUR).cast("int") for name in ("valid_from", "valid_to")]
+    intervals = validity_intervals(entries(spark, history))
     assert_rows(
-        validity_intervals(entries(spark, history)).select("list_name", "pattern", "action", *hours),
+        intervals.select("list_name", "pattern", "action", *hours),
         [
             ("bad", "a.example", "block", 1, 5),
             ("bad", "a.example", "allow", 7, 100),

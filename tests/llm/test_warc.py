@@ -94,7 +94,8 @@ def test_archives_roll_over_and_each_frame_decodes_alone(spark, tmp_path):
 
 @pytest.mark.parametrize("pack", [bytes, zstandard.compress])
 def test_a_plain_or_compressed_dictionary_and_extension_frames_are_understood(pack):
-    dictionary = zstandard.train_dictionary(2000, [RECORD + prose(n, 9).encode() for n in range(99)])
+    samples = [RECORD + prose(n, 9).encode() for n in range(99)]
+    dictionary = zstandard.train_dictionary(2000, samples)
     sized, unsized = (frame(RECORD, dict_data=dictionary, write_content_size=x) for x in (1, 0))
     opening = skippable(0x184D2A5D, pack(dictionary.as_bytes()))
     records = read(opening + sized + skippable(0x184D2A50, b"notes") + unsized)
