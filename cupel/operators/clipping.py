@@ -1,119 +1,74 @@
 """Sigma clipping: discard each group's outliers again and again, until none is left.
 
-The values are first counted, so copies cost nothing. A group that is counted to have few
-different values then takes all its passes inside one task. Larger groups take their passes as
-Spark aggregations.
+The values are first counted, so copies cost nothing. Between passes only one row per group is
+stored, since the values that it keeps are those between its bounds. A pass is one aggregation.
 """
 
-from functools import reduce
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import lookup
-from cupel.sources.tables import materialize
+from cupel.sources.tables import computed_once, latest_only, materialize
 
-_FIGURES = """
-    value_count bigint, kept_count bigint, passes int, mean double, lowest double, highest double
-"""
+_FIGURES = ("value_count", "kept_count", "passes", "mean", "lowest", "highest")
 
 
 def clip_outliers(
-    rows: DataFrame,
-    key: str,
-    value: str,
-    *,
-    deviations: float = 3.0,
-    slack: float = 1e-6,
-    values_per_task: int = 250_000,
+    rows: DataFrame, key: str, value: str, *, deviations: float = 3.0, slack: float = 1e-6
 ) -> DataFrame:
     """Summarise what is left of each key's non-null values. Null is a key.
 
     A pass discards the values that are farther from the mean of the remaining ones than
     ``deviations`` population standard deviations plus ``slack``. The result has ``value_count``,
     ``kept_count``, the ``passes`` that discarded something, and the ``mean``, ``lowest`` and
-    ``highest`` kept value. No task holds more than ``values_per_task`` values of one group.
+    ``highest`` kept value.
     """
     if deviations < 1:
         raise ValueError("fewer than one deviation could discard a whole group")
-    counted = materialize(
-        rows.where(F.isnotnull(value))
-        .groupBy(F.col(key).alias("key"), F.col(value).cast("double").alias("value"))
-        .agg(F.count("*").alias("copies"))
+    values = rows.where(F.isnotnull(value)).select(
+        F.col(key).alias("key"), F.col(value).cast("double").alias("value")
     )
-    large = counted.groupBy("key").count().where(F.col("count") > values_per_task).select("key")
-    if large.isEmpty():
-        summary = _clip_in_tasks(counted, deviations, slack)
-    else:
-        large = materialize(large)
-        small_values, large_values = (
-            lookup(counted, large, ["key"], how, null_safe=True) for how in ("anti", "semi")
-        )
-        summary = _clip_in_tasks(small_values, deviations, slack).unionByName(
-            _clip_by_aggregation(large_values, deviations, slack)
-        )
-    return summary.withColumnRenamed("key", key)
+    reach = F.col("deviation") * deviations + slack
+    has_outliers = F.expr("greatest(highest - mean, mean - lowest)") > reach
+    is_open = has_outliers & F.expr("lowest < highest")
 
+    with computed_once(values.groupBy("key", "value").count()) as counted, latest_only() as store:
+        groups = store(_all_values(values))
+        while not groups.where(is_open).isEmpty():
+            inliers = (
+                lookup(counted, groups.where(is_open), ["key"], "inner", null_safe=True)
+                .where("value BETWEEN lowest AND highest")
+                .where(F.expr("abs(value - mean)") <= reach)
+            )
+            groups = store(_after_pass(inliers).unionByName(groups.where(~is_open)))
+        return materialize(groups.select(F.col("key").alias(key), *_FIGURES))
 
-def _clip_in_tasks(counted: DataFrame, deviations: float, slack: float) -> DataFrame:
-    def clip(group: pa.Table) -> pa.Table:
-        group = group.sort_by("value")
-        values, copies = group["value"].to_numpy(), group["copies"].to_numpy()
-        value_count, passes = copies.sum(), 0
-        while True:
-            mean = np.average(values, weights=copies)
-            deviation = np.sqrt(np.average((values - mean) ** 2, weights=copies))
-            outliers = np.abs(values - mean) > deviation * deviations + slack
-            if not outliers.any():
-                break
-            values, copies, passes = values[~outliers], copies[~outliers], passes + 1
-        return pa.table(
-            {
-                "key": group["key"][:1],
-                "value_count": [value_count],
-                "kept_count": [copies.sum()],
-                "passes": pa.array([passes], pa.int32()),
-                "mean": [mean],
-                "lowest": values[:1],
-                "highest": values[-1:],
-            }
-        )
 
-    key_type = counted.schema["key"].dataType.simpleString()
-    return counted.groupBy("key").applyInArrow(clip, f"key {key_type}, {_FIGURES}")
+def _all_values(values: DataFrame) -> DataFrame:
+    return values.groupBy("key").agg(
+        F.count("*").alias("value_count"),
+        F.percentile_approx("value", 0.5, 100).alias("centre"),
+        F.lit(0).alias("passes"),
+        F.count("*").alias("kept_count"),
+        F.avg("value").alias("mean"),
+        F.stddev_pop("value").alias("deviation"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
+    )
 
 
-def _clip_by_aggregation(counted: DataFrame, deviations: float, slack: float) -> DataFrame:
-    """Keep only each open group's bounds between passes; its kept values lie between them."""
+def _after_pass(inliers: DataFrame) -> DataFrame:
+    """Squares are taken about the first median, which no outlier moves, so they lose no digits."""
 
-    def summarize(values: DataFrame, *carried: str) -> DataFrame:
-        return materialize(
-            values.groupBy("key", *carried).agg(
-                F.sum("copies").alias("kept_count"),
-                F.expr("sum(value * copies) / sum(copies)").alias("mean"),
-                F.min("value").alias("lowest"),
-                F.max("value").alias("highest"),
-            )
-        )
+    def mean_of(term: str) -> str:
+        return f"sum(({term}) * count) / sum(count)"
 
-    finished = []
-    open_groups = summarize(counted).withColumn("value_count", F.col("kept_count"))
-    while not open_groups.isEmpty():
-        kept = (
-            lookup(counted, open_groups, ["key"], "inner", null_safe=True)
-            .where("value BETWEEN lowest AND highest")
-            .withColumnRenamed("kept_count", "before")
-        )
-        spread = kept.groupBy("key").agg(
-            F.expr("sqrt(sum(pow(value - mean, 2) * copies) / sum(copies))").alias("deviation")
-        )
-        inliers = lookup(kept, materialize(spread), ["key"], null_safe=True).where(
-            F.expr("abs(value - mean)") <= F.col("deviation") * deviations + slack
-        )
-        after = summarize(inliers, "value_count", "before")
-        unchanged = after.where("kept_count = before")
-        finished.append(unchanged.withColumn("passes", F.lit(len(finished))))
-        open_groups = after.where("kept_count < before").drop("before")
-    return reduce(DataFrame.unionByName, finished).drop("before")
+    variance = f"{mean_of('pow(value - centre, 2)')} - pow({mean_of('value - centre')}, 2)"
+    return inliers.groupBy("key", "value_count", "centre").agg(
+        (F.max("passes") + 1).alias("passes"),
+        F.sum("count").alias("kept_count"),
+        F.expr(mean_of("value")).alias("mean"),
+        F.expr(f"sqrt(greatest({variance}, 0))").alias("deviation"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
+    )

@@ -207,8 +207,7 @@ def test_intervals_within_the_gap_are_united(spark, starts_and_lengths):
     assert_rows(merge_intervals(table, ["key"], "start", "end", 5, parts), expected)
 
 
-@pytest.mark.parametrize("values_per_task", [10_000, 15])
-def test_clipping_goes_on_until_nothing_is_discarded(spark, values_per_task):
+def test_clipping_goes_on_until_nothing_is_discarded(spark):
     groups = {
         1: [0.1] * 30,
         2: [7.0],
@@ -227,7 +226,7 @@ def test_clipping_goes_on_until_nothing_is_discarded(spark, values_per_task):
         expected.append((key, len(values), len(kept), passes, mean, min(kept), max(kept)))
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     table = from_rows(spark, rows, "key int, value double")
-    assert_rows(clip_outliers(table, "key", "value", values_per_task=values_per_task), expected)
+    assert_rows(clip_outliers(table, "key", "value"), expected)
 
 
 def test_groups_follow_long_chains_and_large_stars(spark):
