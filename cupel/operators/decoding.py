@@ -1,8 +1,10 @@
 """Strict decoding of JSON objects, for tables and streams."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from cupel.sources.tables import as_struct
 
@@ -12,21 +14,29 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "_faulty",
 }
 _WHITE_SPACE = " \t\r\n"
-_END_MARK = ',"_ends":true'
+# Drawn anew by every process, so that no input can hold it.
+_MARK = f"_{secrets.token_hex(6)}"
+_END_MARK = f',"{_MARK}":true'
 _MARKED_EMPTY_OBJECT = rf"\A[{_WHITE_SPACE}]*\{{[{_WHITE_SPACE}]*{_END_MARK}\}}\z"
 
+# How a text begins if Spark made it from a fraction, a minus zero, a list or an object.
+_MAY_BE_RESPELLED = r'\A(?:-?\d+\.|0\z|[\[{]|"?-?Infinity)'
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d.eE+-]++)'
+
 
 def decode_json(rows: DataFrame, text: Column, schema: StructType | str, into: str) -> DataFrame:
     """Add the struct ``into``, which is null unless ``text`` is exactly one JSON object.
 
-    A field that is missing or has the wrong type is null, and leaves the others as they are.
+    A field that is missing or has the wrong type is null, and leaves the others as they are. A
+    text field of the object takes any other value as JSON, with numbers spelled as they came.
 
     ``from_json`` alone ignores whatever follows the first value and keeps the readable start of a
     cut-off one. So a field is slipped in before the text's last character, where the parser only
     finds it if that character closes the object. The few texts with a fault are scanned again,
     to tell broken syntax from a wrongly typed field.
     """
-    fields = StructType(list(as_struct(schema))).add("_ends", "boolean").add("_faulty", "string")
+    declared = as_struct(schema)
+    fields = StructType(list(declared)).add(_MARK, "boolean").add("_faulty", "string")
     octets = F.btrim(text, F.lit(_WHITE_SPACE)).cast("binary")
     marked = F.overlay(octets, F.lit(_END_MARK.encode()), F.length(octets), 0).cast("string")
     # Filters can't be pushed through a generator, so none of them repeats the parsing.
@@ -37,8 +47,26 @@ def decode_json(rows: DataFrame, text: Column, schema: StructType | str, into: s
     document, faulty = F.col(into), F.col(into)["_faulty"]
     has_sound_syntax = F.json_array_length(F.concat(F.lit("["), faulty, F.lit("]"))) == 1
     is_one_object = (
-        F.when(faulty.isNull(), document["_ends"])
-        .when(document["_ends"], has_sound_syntax)
+        F.when(faulty.isNull(), document[_MARK])
+        .when(document[_MARK], has_sound_syntax)
         .otherwise(faulty.rlike(_MARKED_EMPTY_OBJECT))
     )
-    return parsed.withColumn(into, F.when(is_one_object, document.dropFields("_ends", "_faulty")))
+    values = [
+        _as_written(document[field.name], text, f"$['{field.name}']").alias(field.name)
+        if isinstance(field.dataType, StringType)
+        else document[field.name].alias(field.name)
+        for field in declared
+    ]
+    return parsed.withColumn(into, F.explode(F.array(F.when(is_one_object, F.struct(*values)))))
+
+
+def text_at(document: Column, path: str) -> Column:
+    """The value at a path of a sound JSON text, read like a text field of ``decode_json``."""
+    return _as_written(F.get_json_object(document, path), document, path)
+
+
+def _as_written(value: Column, document: Column, path: str) -> Column:
+    """Spark would turn 1.50 into 1.5, so the few suspects are read again with numbers in quotes."""
+    shielded = F.regexp_replace(document, _NEXT_NUMBER, f'$1"{_MARK}<$2>{_MARK}"')
+    exact = F.regexp_replace(F.get_json_object(shielded, path), f'"?{_MARK}<|>{_MARK}"?', "")
+    return F.when(value.rlike(_MAY_BE_RESPELLED), exact).otherwise(value)

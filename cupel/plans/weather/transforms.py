@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.temperature import celsius
 from cupel.functions.text import is_blank
-from cupel.operators.decoding import decode_json
+from cupel.operators.decoding import decode_json, text_at
 from cupel.operators.filters import without_groups
 from cupel.operators.windows import rank_within
 from cupel.plans.weather.rules import GATE_RULES
@@ -29,13 +29,14 @@ def is_success() -> Column:
 def flatten_answers(responses: DataFrame) -> DataFrame:
     """Add each body's reading, ``timestamp``, ``cod``, ``error_message`` and ``malformed``."""
     decoded = decode_json(responses, F.col("body"), schemas.WEATHER_RESPONSE_JSON, "answer")
-    return decoded.selectExpr(
+    description = F.when(F.isnotnull("answer"), text_at(F.col("body"), "$.weather[0].description"))
+    return decoded.withColumn("weather", F.explode(F.array(description))).selectExpr(
         *responses.columns,
         "answer.name AS city",
         "answer.main.temp AS temp_k",
         "answer.main.humidity AS humidity",
         "answer.wind.speed AS wind_speed",
-        "try_variant_get(answer.weather, '$[0].description', 'string') AS weather",
+        "weather",
         "answer.dt AS timestamp",
         "answer.cod AS cod",
         "answer.message AS error_message",

@@ -44,7 +44,7 @@ ORDER_JSON = """
 """
 WEATHER_RESPONSE_JSON = """
     name string, main struct<temp: double, humidity: double>, wind struct<speed: double>,
-    weather variant, dt bigint, cod string, message string
+    dt bigint, cod string, message string
 """
 WEATHER_MESSAGE_JSON = """
     city string, temp_k double, humidity double, wind_speed double, weather string, timestamp bigint

@@ -37,8 +37,17 @@ def test_a_wrongly_typed_field_is_null_and_spares_the_others(spark):
 
 
 def test_a_text_field_takes_the_json_of_other_values(spark):
-    found = decoded(spark, [f'{{"name": {value}}}' for value in ("17", "true", '{"a":[1]}')])
-    assert [doc.name for doc in found.values()] == ["17", "true", '{"a":[1]}']
+    numbers = ["17", "12345678.5", "1.50", "1e2", "-0", "0", "-1E400", "9" * 40]
+    values = [*numbers, "true", '{"a":[1,2.50,"3.0 \\" 4"]}']
+    texts = [f'{{"count": 1, "x\\"": "5.0", "n\\u0061me": {value}}}' for value in values]
+    found = decoded(spark, texts)
+    assert [found[text][:2] for text in texts] == [(value, 1) for value in values]
+
+
+def test_a_text_that_only_looks_like_json_stays_as_it_is(spark):
+    names = ["1.50", "0", "[1.0]", '{"a": 1e2}', "1." + '\\"' * 100_000]
+    found = decoded(spark, [json.dumps({"name": name}) for name in names])
+    assert sorted(doc.name for doc in found.values()) == sorted(names)
 
 
 def test_only_one_complete_object_is_decoded(spark):
@@ -54,6 +63,7 @@ def test_only_one_complete_object_is_decoded(spark):
     texts = [SOUND[:length] for length in range(len(SOUND) + 1)]
     texts += [SOUND + tail for tail in (" ", " x", "}", "]", ",", SOUND, f",{SOUND}", ',"a":{}')]
     texts += ["{}", "null", "1", '"a"', f"[{SOUND}]", "{'name': 'a'}", '{"count": NaN}']
+    texts += ['{"name":"a","_ends":true} junk', '{"_ends":false,"_faulty":"x"}']
     texts += [damaged() for _ in range(20_000)]
     found = decoded(spark, texts)
     assert [text for text in texts if (found[text] is not None) != is_one_object(text)] == []
