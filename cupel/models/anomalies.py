@@ -34,7 +34,8 @@ class PeerAnomalies:
     """Robust z-scores of several signals, combined like the sides of a box into its diagonal.
 
     The usual is a median and its spread a range of deciles, so the outliers being looked for
-    don't hide themselves, and no clean training data is needed.
+    don't hide themselves, and no clean training data is needed. A missing value scores like a
+    deviation that is as rare as missing values of that signal are.
     """
 
     signals: Mapping[str, Signal]
@@ -53,20 +54,21 @@ class PeerAnomalies:
         histograms = (
             self._with_signals(rows)
             .selectExpr(f"stack({len(self.signals)}, {observations}) AS (place, peers, step)")
-            .dropna(subset="step")
             .groupBy("place", "peers", "step")
             .count()
         )
         deciles = F.percentile("step", [0.1, 0.5, 0.9], F.col("count"))
         low, median, high = (deciles[place] / _STEPS_PER_UNIT for place in range(3))
-        widening = 1 + self.min_peers / F.sum("count")
-        has_enough_peers = F.isnotnull("peers") & (F.sum("count") >= self.min_peers)
+        known = F.zeroifnull(F.sum(F.when(F.isnotnull("step"), F.col("count"))))
+        widening = 1 + F.try_divide(F.lit(self.min_peers), known)
+        has_enough_peers = F.isnotnull("peers") & (known >= self.min_peers)
         norms = (
             histograms.groupingSets([["place", "peers"], ["place"]], "place", "peers")
             .agg(
                 F.lit(list(self.signals))[F.col("place")].alias("signal"),
                 median.alias("median"),
                 ((high - low) / _DECILE_RANGE * widening).alias("spread"),
+                (1 - (known + 1) / (F.sum("count") + 2)).alias("missing_share"),
                 (has_enough_peers | (F.grouping("peers") == 1)).alias("is_norm"),
             )
             .where("is_norm")
@@ -77,18 +79,18 @@ class PeerAnomalies:
     def score(self, rows: DataFrame, folder: str) -> DataFrame:
         """Add the never-null ``anomaly_score``, and the ``main_signal`` that adds most to it."""
         spark, path = rows.sparkSession, f"{folder}/norms"
-        of_all_rows = read_table(spark, path, f"{_NORM}, signal string").where("peers IS NULL")
-        overall = {norm.signal: (norm.median, norm.spread) for norm in of_all_rows.collect()}
+        stored = read_table(spark, path, f"{_NORM}, missing_share double, signal string")
+        overall = {norm.signal: norm[1:4] for norm in stored.where("peers IS NULL").collect()}
         scored = described = self._with_signals(rows)
         for name, signal in self.signals.items():
             value, peers = f"_{name}", f"_{name}_peers"
             own = read_or_empty(spark, part_path(path, "signal", name), _NORM)
-            median, spread = map(F.lit, overall.get(name, (None, None)))
+            median, spread, missing_share = map(F.lit, overall.get(name, (None, None, 0.5)))
             distance = F.abs(F.col(value) - F.coalesce("_median", median))
             unit = F.greatest(F.coalesce("_spread", spread), F.lit(signal.least_spread))
             scored = (
                 lookup(scored, own.toDF(peers, "_median", "_spread"), [peers], key_source=described)
-                .withColumn(value, F.coalesce(distance / unit, F.lit(0.0)))
+                .withColumn(value, F.coalesce(distance / unit, F.sqrt(-2 * F.ln(missing_share))))
                 .drop(peers, "_median", "_spread")
             )
         z_scores = [f"_{name}" for name in self.signals]

@@ -138,6 +138,17 @@ def test_planted_faults_that_pass_the_rules_score_high(spark, medium, tmp_path):
     assert scored[scored.lot == 3].main_signal.mode()[0] == "duration_for_distance"
 
 
+def test_a_trip_without_readable_values_is_among_the_most_unusual(spark, small, tmp_path):
+    known = read_input(spark, small, "taxi_trips")
+    ANOMALIES.train(known, str(tmp_path))
+    lost = dict.fromkeys(("trip_distance", "fare_amount", "total_amount"), F.expr("double(NULL)"))
+    usual, blank = (
+        ANOMALIES.score(rows, str(tmp_path)).toPandas().anomaly_score
+        for rows in (known, known.withColumns(lost))
+    )
+    assert blank.min() > usual.quantile(0.85)
+
+
 def test_every_odd_trip_gets_a_finite_anomaly_score(spark, odd_rows, as_if_large):
     scores = trips.trips_anomaly_scores(spark, odd_rows).toPandas().anomaly_score
     assert len(scores) == len(odd_tables()["taxi_trips"])
