@@ -9,6 +9,13 @@ class UnknownLayerError(UsageError):
     """A job was asked to run a layer that it doesn't have."""
 
 
+class LostCheckpointError(UsageError):
+    """A stream offered a batch from before the last one that its table holds."""
+
+    def __init__(self, table: str):
+        super().__init__(f"the stream's checkpoint is older than its table {table}")
+
+
 class MissingInputError(FileNotFoundError):
     """The files or the stored table that a step reads aren't there."""
 

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -49,14 +50,42 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The bytes of each file directly inside a folder, without hidden ones."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location)
+    return [entry.getLen() for entry in entries if entry.getPath().getName()[0] not in "_."]
+
+
 def create_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file, which appears whole or not at all."""
+    """Create a small text file, which appears whole or not at all and never replaces another."""
     file_system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{posixpath.dirname(path)}/_{uuid.uuid4().hex}")
     with closing(file_system.create(draft, False)) as stream:
         stream.write(text.encode())
-    if not file_system.rename(draft, location):
-        raise OSError(f"could not create {path}")
+    # HDFS itself refuses to rename onto a file, but a local disk would replace it.
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        file_system.delete(draft, False)
+        raise (FileExistsError if file_system.exists(location) else OSError)(f"can't create {path}")
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """A text file's first line that isn't blank, up to its line feed. It may be compressed."""
+    file_system, location = _locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(file_system.getConf()).getCodec(location)
+    with closing(file_system.open(location)) as stored:
+        stream, text = codec.createInputStream(stored) if codec else stored, b""
+        while b"\n" not in text and (more := stream.readNBytes(4096)):
+            text = (text + more).lstrip(b"\r\n")
+    return text.partition(b"\n")[0].decode("utf-8-sig", "replace")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,14 +93,12 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave it unset, and is then given a temporary one.
     """
-    context = spark.sparkContext
-    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cupel-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -98,6 +125,33 @@ def output_folder(spark: SparkSession, root: str | None, name: str) -> str:
     return f"{root or scratch_folder(spark)}/{name}"
 
 
+class OwnFolders:
+    """Makes new folders under a parent, and can remove what lies in those and nothing else."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark, self._parent, self._made = spark, parent, set()
+
+    def make(self) -> str:
+        """Make a folder and return its name."""
+        name = uuid.uuid4().hex
+        make_folder(self._spark, f"{self._parent}/{name}")
+        self._made.add(name)
+        return name
+
+    def discard(self, child: str) -> bool:
+        """Remove ``name/child`` if ``name`` was made by this object; say whether it was."""
+        name, _, inner = child.partition("/")
+        if name not in self._made or inner not in list_names(self._spark, f"{self._parent}/{name}"):
+            return False
+        file_system, location = _locate(self._spark, f"{self._parent}/{child}")
+        return file_system.delete(location, True)
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="cupel-")
+
+
 def _new_folder(spark: SparkSession) -> str:
     folder = f"{shared_folder(spark).rstrip('/')}/cupel-{uuid.uuid4().hex}"
     make_folder(spark, folder)

@@ -2,10 +2,10 @@
 
 Its folder holds::
 
-    snapshots/version=0/           the whole table at a version
+    snapshots/version=0/ID/        the whole table at a version
     rows/write=ID/version=3/       the rows that a version changes
     rejected/write=ID/version=3/   a side table of that version
-    commits/3.ID.json              its history entry; the version counts once this file exists
+    commits/3.json                 its ID and history entry; the version counts once this exists
 """
 
 import json
@@ -39,7 +39,7 @@ class VersionedTable:
     A version holds only the rows that it changes, so writing it costs the size of the batch
     rather than of the table. After ``snapshot_every`` versions the whole table is stored, which
     bounds what a reader has to combine. Nothing committed is ever overwritten, so a write that
-    fails leaves the previous version readable. There must be one writer at a time.
+    fails leaves the previous version readable. Of two writers at a time, the later one fails.
 
     A table with a declared ``schema`` starts out empty; any other must be given rows by ``create``.
     """
@@ -57,13 +57,20 @@ class VersionedTable:
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
         self._declared_schema = schema
-        commits = (name.split(".") for name in folders.list_names(spark, f"{path}/commits"))
-        self._write_ids = {int(version): write_id for version, write_id, _ in commits}
+        # The history entry of each version, which is read when it is first needed.
+        self._entries: dict[int, HistoryEntry | None] = dict.fromkeys(self._stored_versions())
 
     @property
     def versions(self) -> list[int]:
         """The committed versions, oldest first."""
-        return sorted(self._write_ids)
+        return sorted(self._entries)
+
+    def entry(self, version: int) -> HistoryEntry:
+        """What was recorded with a committed version."""
+        if self._entries[version] is None:
+            stored = folders.read_file(self.spark, self._commit(version))
+            self._entries[version] = json.loads(stored)
+        return self._entries[version]
 
     @cached_property
     def schema(self) -> StructType:
@@ -79,20 +86,25 @@ class VersionedTable:
     def create(self, rows: DataFrame, entry: HistoryEntry | None = None) -> None:
         """Store version 0, unless the table exists."""
         if not self.versions:
-            self._declared_schema = write_table(rows, self._snapshot_folder(0)).schema
-            self._record(0, "snapshot", entry or {})
+            write_id = str(uuid.uuid4())
+            self._declared_schema = write_table(rows, self._snapshot_folder(0, write_id)).schema
+            self._record(0, write_id, entry or {})
 
     def lacks(self, version: int) -> bool:
         """Whether a version is still to be committed. One that comes too late is refused."""
-        if version in self._write_ids:
+        if version in self._entries:
             return False
-        latest = max(self._write_ids, default=0)
+        latest = max(self._entries, default=0)
         if version <= latest:
             raise UsageError(f"version {version} comes too late: {self.path} is at {latest}")
         return True
 
     def commit(
-        self, version: int, changes: DataFrame, side_tables: SideTables | None = None
+        self,
+        version: int,
+        changes: DataFrame,
+        side_tables: SideTables | None = None,
+        entry: HistoryEntry | None = None,
     ) -> None:
         """Upsert ``changes``, unless this version is already there.
 
@@ -103,15 +115,16 @@ class VersionedTable:
             return rows.withColumn(VERSION, F.lit(version))
 
         sides = {name: numbered(rows) for name, rows in (side_tables or {}).items()}
-        self.commit_each({version: {}}, numbered(unique_by(changes, self.keys)), sides)
+        self.commit_each({version: entry or {}}, numbered(unique_by(changes, self.keys)), sides)
 
     def commit_each(
         self, entries: Mapping[int, HistoryEntry], changes: DataFrame, side_tables: SideTables
     ) -> None:
         """Commit, one after the other, the versions that ``entries`` describes and the table lacks.
 
-        Every row names its ``version``, in which its key must be unique. The files of all versions
-        are written together beforehand, so that a backlog of any length is read once.
+        Every row names its ``version``, in which its key must be unique. The files of up to
+        ``snapshot_every`` versions are written in one pass, which is also the most that a failure
+        loses of a backlog.
         """
         versions = [version for version in sorted(entries) if self.lacks(version)]
         if not versions:
@@ -120,14 +133,11 @@ class VersionedTable:
             changes = changes.withColumn(REMOVED, F.lit(False))
         changes = changes.select(self._change_schema.names).to(self._change_schema)
 
-        write_id = str(uuid.uuid4())
-        writes = [
-            partial(rows.write.parquet, f"{self.path}/{name}/write={write_id}", partitionBy=VERSION)
-            for name, rows in {**side_tables, "rows": changes}.items()
-        ]
-        run_together(self.spark, writes)
-        for version in versions:
-            self._record(version, write_id, entries[version])
+        for first in range(0, len(versions), self.snapshot_every):
+            some = versions[first : first + self.snapshot_every]
+            write_id = self._write({**side_tables, "rows": changes}, some)
+            for version in some:
+                self._record(version, write_id, entries[version])
 
         _, since_snapshot = self._chain(None)
         if len(since_snapshot) >= self.snapshot_every:
@@ -142,6 +152,13 @@ class VersionedTable:
                 both = added.unionByName(self.matching(added))
                 self.commit(version, both.groupBy(self.keys).agg(*combine))
 
+    def undoing(self, as_of: int) -> DataFrame:
+        """The changes that bring the table back to a version. Only keys changed since are named."""
+        old = self.read(as_of).withColumn(REMOVED, F.lit(False))
+        later = [version for version in self.versions if version > as_of]
+        touched = self._parts("rows", later, self._change_schema).select(self.keys).distinct()
+        return join_on(touched, old, self.keys, "left", null_safe=True).fillna({REMOVED: True})
+
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table after all versions up to ``as_of``; by default, after all of them."""
         return self._read(as_of, F.lit(True))
@@ -200,17 +217,21 @@ class VersionedTable:
         reached = [version for version in self.versions if as_of is None or version <= as_of]
         begun = set(folders.list_names(self.spark, f"{self.path}/snapshots"))
         for version in reversed(reached):
-            folder = self._snapshot_folder(version)
-            if f"{VERSION}={version}" in begun and is_written(self.spark, folder):
-                return folder, [later for later in reached if later > version]
+            if f"{VERSION}={version}" in begun:
+                folder = self._snapshot_folder(version)
+                if is_written(self.spark, folder):
+                    return folder, [later for later in reached if later > version]
         return None, reached
 
-    def _snapshot_folder(self, version: int) -> str:
-        return f"{self.path}/snapshots/{VERSION}={version}"
+    def _snapshot_folder(self, version: int, write_id: str | None = None) -> str:
+        return f"{self.path}/snapshots/{VERSION}={version}/{write_id or self._write_id(version)}"
+
+    def _write_id(self, version: int) -> str:
+        return self.entry(version)["write"]
 
     def _folders(self, name: str, versions: Sequence[int]) -> list[str]:
         """Where these versions keep their part of a table. One without such rows has no folder."""
-        paths = (f"{self.path}/{name}/write={self._write_ids[n]}/{VERSION}={n}" for n in versions)
+        paths = (f"{self.path}/{name}/write={self._write_id(n)}/{VERSION}={n}" for n in versions)
         return [path for path in paths if folders.exists(self.spark, path)]
 
     def _parts(self, name: str, versions: Sequence[int], schema: StructType) -> DataFrame:
@@ -220,8 +241,27 @@ class VersionedTable:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{name}")
         return reader.parquet(*stored).drop("write")
 
+    def _write(self, tables: SideTables, versions: Sequence[int]) -> str:
+        write_id = str(uuid.uuid4())
+
+        def write(name: str) -> None:
+            rows = tables[name].where(F.col(VERSION).isin(versions))
+            rows.write.parquet(f"{self.path}/{name}/write={write_id}", partitionBy=VERSION)
+
+        run_together(self.spark, [partial(write, name) for name in tables])
+        return write_id
+
     def _record(self, version: int, write_id: str, entry: HistoryEntry) -> None:
-        record = {VERSION: version, **entry, "committed_at": datetime.now(UTC).isoformat()}
-        path = f"{self.path}/commits/{version}.{write_id}.json"
-        folders.create_file(self.spark, path, json.dumps(record))
-        self._write_ids[version] = write_id
+        if self._stored_versions() != self._entries.keys():
+            raise FileExistsError(f"another writer has committed to {self.path}")
+        stamp = {"write": write_id, "committed_at": datetime.now(UTC).isoformat()}
+        record = {VERSION: version, **entry, **stamp}
+        folders.create_file(self.spark, self._commit(version), json.dumps(record))
+        self._entries[version] = record
+
+    def _commit(self, version: int) -> str:
+        return f"{self.path}/commits/{version}.json"
+
+    def _stored_versions(self) -> set[int]:
+        names = folders.list_names(self.spark, f"{self.path}/commits")
+        return {int(name.removesuffix(".json")) for name in names}

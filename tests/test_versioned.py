@@ -66,6 +66,15 @@ def test_two_changes_to_one_key_commit_nothing(spark, table, reopen):
     assert reopen().versions == [0]
 
 
+@pytest.mark.parametrize("version", [1, 2])
+def test_the_later_of_two_writers_fails(spark, table, reopen, version):
+    rival = reopen()
+    table.commit(1, from_rows(spark, [(1, "Bo")], SCHEMA))
+    with pytest.raises(FileExistsError):
+        rival.commit(version, from_rows(spark, [(1, "Cy")], SCHEMA))
+    assert_rows(reopen().read(), [(1, "Bo"), (None, "Nobody")])
+
+
 def test_committing_or_creating_again_changes_nothing(spark, table, reopen):
     table.commit(1, from_rows(spark, [(1, "Bo")], SCHEMA))
     reopen().commit(1, from_rows(spark, [(1, "Cy")], SCHEMA))
