@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.operators.dedup import unique_by
@@ -30,6 +30,11 @@ def newer_than(
     )
 
 
+def checksum(*columns: str) -> Column:
+    """An aggregate that tells a replay of the same rows, in any order, from other rows."""
+    return F.pmod(F.sum(F.xxhash64(*columns).cast("decimal(28,0)")), F.lit(2**62)).cast("bigint")
+
+
 def table_diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key that differs, with ``change`` and every other column as old_ and new_.
 

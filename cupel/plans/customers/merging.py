@@ -7,15 +7,18 @@ one with the highest ``batch_no``, then ``update_id``, wins. One without a custo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.errors import UsageError
 from cupel.operators.dedup import last_per_key
-from cupel.operators.merge import table_diff, timeline, upsert
+from cupel.operators.merge import checksum, table_diff, timeline, upsert
 from cupel.session import run_together
 from cupel.sources import schemas
-from cupel.sources.versioned import VERSION, HistoryEntry, VersionedTable
+from cupel.sources.tables import computed_once
+from cupel.sources.versioned import REMOVED, VERSION, HistoryEntry, VersionedTable
 
 KEY = ("customer_id",)
 UPDATE_ORDER = ("batch_no", "update_id")
 
+_STATE = ("name", "tier")
 _ROW_COUNTS = ("source_rows", "rejected_rows", "inserted_rows", "updated_rows", "table_rows")
 
 
@@ -35,7 +38,10 @@ def apply_updates(customers: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 class CustomerTable(VersionedTable):
-    """The stored customers. Version 0 is the first load and version n follows batch n."""
+    """The stored customers. Version 0 is the first load.
+
+    Batch n becomes version n, or the next free one if a restore or a deletion has taken that.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, KEY)
@@ -47,20 +53,65 @@ class CustomerTable(VersionedTable):
             entry = _entry("WRITE", source_rows=size, inserted_rows=size, table_rows=size)
             self.create(customers.withColumn("last_batch", F.lit(0)), entry)
 
-    def merge(self, updates: DataFrame) -> None:
-        """Merge each batch that isn't merged yet into the stored table as one commit, in order."""
-        batch_no = F.col("batch_no")
-        pending = updates.where(~batch_no.isin(self.versions)).withColumn(VERSION, batch_no)
-        winners = last_per_key(pending.dropna(subset=KEY), [VERSION, *KEY], ["update_id"])
-        self.commit_each(
-            self._merge_entries(pending),
-            winners.withColumn("last_batch", F.col(VERSION)),
-            {"rejected": rejected_updates(pending)},
-        )
+    def merge(self, updates: DataFrame, *, redo: bool = False) -> None:
+        """Merge each new batch into the stored table as one commit, in order.
 
-    def history(self) -> DataFrame:
-        """One row per version: its operation, row counts and commit time."""
-        entries = self.commits("operation string", *(f"{name} bigint" for name in _ROW_COUNTS))
+        A batch that was merged before is passed over if it has the very same rows, and refused if
+        not. One that a restore has undone stays undone, unless ``redo``.
+        """
+        merged, in_effect = self._batches()
+        settled = in_effect if redo else merged
+        pending = updates.where(~F.col("batch_no").isin(list(settled)))
+        batches, newcomers = self._count_batches(updates, pending)
+        entries, version, table_rows = {}, self.versions[-1], newcomers.get(0, 0)
+        for batch_no, content, source_rows, rejected_rows, customers in sorted(batches):
+            if settled.get(batch_no) == content:
+                continue
+            if batch_no <= max(settled, default=0):
+                raise UsageError(f"updates of batch {batch_no} come too late; give them a new one")
+            version, inserted_rows = max(batch_no, version + 1), newcomers.get(batch_no, 0)
+            table_rows += inserted_rows
+            entries[version] = _entry(
+                "MERGE",
+                batch_no=batch_no,
+                checksum=content,
+                source_rows=source_rows,
+                rejected_rows=rejected_rows,
+                inserted_rows=inserted_rows,
+                updated_rows=customers - inserted_rows,
+                table_rows=table_rows,
+            )
+        if entries:
+            numbers = ", ".join(f"{entry['batch_no']}, {n}" for n, entry in entries.items())
+            numbered = pending.withColumn(VERSION, F.expr(f"map({numbers})[batch_no]"))
+            winners = last_per_key(numbered.dropna(subset=KEY), [VERSION, *KEY], ["update_id"])
+            changes = winners.withColumnRenamed("batch_no", "last_batch")
+            self.commit_each(entries, changes, {"rejected": rejected_updates(numbered)})
+
+    def restore(self, version: int) -> int:
+        """Make an earlier version current again, as a new one whose number is returned."""
+        table_rows = self.read(version).count()
+        entry = _entry("RESTORE", restored_version=version, table_rows=table_rows)
+        self.commit(self.versions[-1] + 1, self.undoing(version), entry=entry)
+        return self.versions[-1]
+
+    def delete_unless_in(self, wanted: DataFrame) -> int:
+        """Remove the customers whom no row of ``wanted`` names, and return the new version."""
+        unwanted = self.read().join(wanted.select(*KEY).distinct(), list(KEY), "anti")
+        with computed_once(unwanted) as gone:
+            latest, deleted_rows = self.versions[-1], gone.count()
+            table_rows = self.entry(latest)["table_rows"] - deleted_rows
+            entry = _entry("DELETE", deleted_rows=deleted_rows, table_rows=table_rows)
+            self.commit(latest + 1, gone.withColumn(REMOVED, F.lit(True)), entry=entry)
+        return latest + 1
+
+    def history(self, *, detailed: bool = False) -> DataFrame:
+        """One row per version: its operation, row counts and commit time.
+
+        ``detailed`` adds the ``batch_no``, ``restored_version`` or ``deleted_rows`` of each.
+        """
+        counts = _ROW_COUNTS + ("batch_no", "restored_version", "deleted_rows") * detailed
+        entries = self.commits("operation string", *(f"{name} bigint" for name in counts))
         return entries.withColumnRenamed(VERSION, "version_no")
 
     def rejected(self) -> DataFrame:
@@ -68,49 +119,70 @@ class CustomerTable(VersionedTable):
         return self.side_table("rejected", schemas.CUSTOMER_UPDATES)
 
     def changes(self, old: int, new: int | None = None) -> DataFrame:
-        """The customers added or changed from one version to another, by default the latest."""
+        """The customers that differ from one version to another, by default the latest."""
         return table_diff(self.read(old).drop("last_batch"), self.read(new).drop("last_batch"), KEY)
 
     def timeline(self) -> DataFrame:
         """Every state that a customer has had, with the versions between which it held."""
-        first = self.read(0).withColumn(VERSION, F.lit(0))
-        states = first.unionByName(self.change_log(), allowMissingColumns=True)
-        numbered = states.select(*KEY, "name", "tier", F.col(VERSION).cast("int"))
-        return timeline(numbered, KEY, VERSION)
-
-    def _merge_entries(self, pending: DataFrame) -> dict[int, HistoryEntry]:
-        """Count what each batch will do. A customer is inserted by the first one to name them.
+        first = self.read(0).withColumns({REMOVED: F.lit(False), VERSION: F.lit(0)})
+        states = first.unionByName(self.change_log())
+        numbered = states.select(*KEY, *_STATE, REMOVED, F.col(VERSION).cast("int"))
+        return timeline(numbered, KEY, VERSION).where(f"NOT {REMOVED}").drop(REMOVED)
+
+    def _batches(self) -> tuple[dict[int, int], dict[int, int]]:
+        """The checksums of all batches ever merged, and of those that no restore has undone."""
+        merged, in_effect, undone_after = {}, {}, max(self.versions, default=0)
+        for version in reversed(self.versions):
+            entry = self.entry(version)
+            batch = {entry["batch_no"]: entry["checksum"]} if "batch_no" in entry else {}
+            merged = batch | merged
+            if version <= undone_after:
+                in_effect |= batch
+                undone_after = entry.get("restored_version", undone_after)
+        return merged, in_effect
+
+    def _count_batches(self, updates: DataFrame, pending: DataFrame) -> tuple[list, dict[int, int]]:
+        """Each batch's checksum and counts, and the customers whom each is the first to name.
 
         Only the table's key column is read, and only one row per batch is collected.
         """
-        batches = pending.groupBy(VERSION).agg(
-            F.count("*"), F.count_if(F.isnull(*KEY)), F.count_distinct(*KEY)
+        batches = updates.groupBy("batch_no").agg(
+            checksum(*updates.columns),
+            F.count("*"),
+            F.count_if(F.isnull(*KEY)),
+            F.count_distinct(*KEY),
         )
         first_seen = (
             self.read()
-            .select(*KEY, F.lit(0).alias(VERSION))
-            .unionByName(pending.dropna(subset=KEY).select(*KEY, VERSION))
+            .select(*KEY, F.lit(0).alias("batch_no"))
+            .unionByName(pending.dropna(subset=KEY).select(*KEY, "batch_no"))
             .groupBy(*KEY)
-            .agg(F.min(VERSION).alias(VERSION))
-            .groupBy(VERSION)
+            .agg(F.min("batch_no").alias("batch_no"))
+            .groupBy("batch_no")
             .count()
         )
         sizes, newcomers = run_together(self.spark, [batches.collect, first_seen.collect])
-
-        inserted_by = dict(newcomers)
-        entries, table_rows = {}, inserted_by.get(0, 0)
-        for version, source_rows, rejected_rows, customers in sorted(sizes):
-            inserted_rows = inserted_by.get(version, 0)
-            table_rows += inserted_rows
-            entries[version] = _entry(
-                "MERGE",
-                source_rows=source_rows,
-                rejected_rows=rejected_rows,
-                inserted_rows=inserted_rows,
-                updated_rows=customers - inserted_rows,
-                table_rows=table_rows,
-            )
-        return entries
+        return sizes, dict(newcomers)
+
+
+def deletion_outcomes(table: CustomerTable, deletion: int) -> DataFrame:
+    """Whether each customer was kept by a deletion, is deleted, has returned or is new since."""
+
+    def state(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(*KEY, F.struct(*_STATE).alias(side))
+
+    removed = table.change_log().where(F.col(VERSION) == deletion).select(*KEY, REMOVED)
+    outcome = f"""
+        CASE WHEN old IS NULL THEN 'new' WHEN new IS NULL THEN 'deleted'
+             WHEN {REMOVED} THEN 'returned' ELSE 'kept' END AS outcome
+    """
+    values = [f"{side}.{name} AS {side}_{name}" for side in ("old", "new") for name in _STATE]
+    return (
+        state(table.read(deletion - 1), "old")
+        .join(removed, list(KEY), "left")
+        .join(state(table.read(), "new"), list(KEY), "full")
+        .selectExpr(*KEY, outcome, *values)
+    )
 
 
 def _entry(operation: str, **counts: int) -> HistoryEntry:

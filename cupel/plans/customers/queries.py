@@ -1,12 +1,13 @@
 """Results drawn from the ``shop_customers`` and ``customer_updates`` tables."""
 
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cupel.plans.customers.merging import CustomerTable
+from cupel.plans.customers.merging import CustomerTable, deletion_outcomes
 from cupel.quality import REPORT_COLUMNS, AuditLog
 from cupel.quality.config import run_configured_check
 from cupel.sources.folders import output_folder
@@ -67,6 +68,32 @@ def customers_state_timeline(
     return _merged(spark, sf_dir, root).timeline()
 
 
+def customers_restore_version(
+    spark: SparkSession, sf_dir: str, version: int = 3, bad_batch: int = 4
+) -> DataFrame:
+    """Rehearse undoing a bad merge: the table before, once restored, and with later batches."""
+    table = _merged(spark, sf_dir, None)
+    stages = {"before": table.versions[-1], "restored": table.restore(version)}
+    table.merge(_updates(spark, sf_dir).where(F.col("batch_no") > bad_batch), redo=True)
+    stages["current"] = table.versions[-1]
+    states = (
+        table.read(number).selectExpr(
+            f"'{stage}' AS stage", "customer_id", f"{number} AS version_no", "name", "tier"
+        )
+        for stage, number in stages.items()
+    )
+    return reduce(DataFrame.union, states)
+
+
+def customers_delete_inactive(spark: SparkSession, sf_dir: str, after_batch: int = 3) -> DataFrame:
+    """Rehearse deleting the customers without orders between merges, and see what each became."""
+    table, updates = _loaded(spark, sf_dir, None), _updates(spark, sf_dir)
+    table.merge(updates.where(F.col("batch_no") <= after_batch))
+    deletion = table.delete_unless_in(read_input(spark, sf_dir, "shop_orders"))
+    table.merge(updates.where(F.col("batch_no") > after_batch))
+    return deletion_outcomes(table, deletion)
+
+
 def configured_quality_gate(
     spark: SparkSession,
     sf_dir: str,
@@ -79,8 +106,17 @@ def configured_quality_gate(
     return findings.select(*REPORT_COLUMNS)
 
 
-def _merged(spark: SparkSession, sf_dir: str, root: str | None) -> CustomerTable:
+def _updates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_input(spark, sf_dir, "customer_updates")
+
+
+def _loaded(spark: SparkSession, sf_dir: str, root: str | None) -> CustomerTable:
     table = CustomerTable(spark, output_folder(spark, root, "customers"))
     table.load(read_input(spark, sf_dir, "shop_customers"))
-    table.merge(read_input(spark, sf_dir, "customer_updates"))
+    return table
+
+
+def _merged(spark: SparkSession, sf_dir: str, root: str | None) -> CustomerTable:
+    table = _loaded(spark, sf_dir, root)
+    table.merge(_updates(spark, sf_dir))
     return table

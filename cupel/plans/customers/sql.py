@@ -29,6 +29,33 @@ CHANGES_SINCE_VERSION_2 = f"""
     WHERE o.customer_id IS NULL OR o.name IS DISTINCT FROM n.name OR o.tier IS DISTINCT FROM n.tier
 """
 
+RESTORE_STAGES = f"""
+    WITH numbers AS (
+        SELECT coalesce(max(batch_no), 0) AS latest,
+               count(DISTINCT batch_no) FILTER (batch_no > 4)::INT AS merged_again
+        FROM customer_updates
+    )
+    SELECT 'before' AS stage, customer_id, latest AS version_no, name, tier
+    FROM ({LATEST_STATES}), numbers
+    UNION ALL
+    SELECT 'restored', customer_id, latest + 1, name, tier FROM ({AS_OF_VERSION_3}), numbers
+    UNION ALL
+    SELECT 'current', customer_id, latest + 1 + merged_again, name, tier
+    FROM ({_STATES}), numbers WHERE batch_no <> 4 QUALIFY {_IS_LATEST}
+"""
+
+DELETION_OUTCOMES = f"""
+    WITH later AS (SELECT * FROM ({_STATES}) WHERE batch_no > 3 QUALIFY {_IS_LATEST})
+    SELECT customer_id,
+           CASE WHEN o.customer_id IS NULL THEN 'new'
+                WHEN customer_id IN (SELECT customer_id FROM shop_orders) THEN 'kept'
+                WHEN n.customer_id IS NULL THEN 'deleted' ELSE 'returned' END AS outcome,
+           o.name AS old_name, o.tier AS old_tier,
+           if(n.customer_id IS NULL AND outcome = 'kept', o.name, n.name) AS new_name,
+           if(n.customer_id IS NULL AND outcome = 'kept', o.tier, n.tier) AS new_tier
+    FROM ({AS_OF_VERSION_3}) o FULL JOIN later n USING (customer_id)
+"""
+
 STATE_TIMELINE = f"""
     SELECT customer_id, name, tier, batch_no AS valid_from,
            lead(batch_no) OVER (PARTITION BY customer_id ORDER BY batch_no) AS valid_to

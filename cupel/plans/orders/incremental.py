@@ -1,11 +1,13 @@
 """An order table that is loaded day by day, and in which a correction replaces the order."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cupel.errors import UsageError
 from cupel.operators.dedup import last_per_key
+from cupel.operators.merge import checksum
 from cupel.plans.orders.transforms import ARRIVAL, IS_SALE, ORDER, decode_lines, with_total
 from cupel.sources import schemas
 from cupel.sources.tables import computed_once
@@ -13,6 +15,7 @@ from cupel.sources.versioned import VERSION, VersionedTable
 
 _SCHEMA = f"{schemas.ORDER_JSON}, total_amount double, first_load date, last_load date"
 _IS_USABLE = f"coalesce(order_id <> '', false) AND {IS_SALE}"
+_DAY_NUMBER = "year(arrived_at) * 10000 + month(arrived_at) * 100 + day(arrived_at)"
 
 
 def open_orders(spark: SparkSession, path: str) -> VersionedTable:
@@ -23,22 +26,28 @@ def open_orders(spark: SparkSession, path: str) -> VersionedTable:
 def merge_new_days(table: VersionedTable, feed: DataFrame) -> list[date]:
     """Merge, in order, the feed's days after the last finished one, and return those days.
 
-    Each day is one commit, made of that day's lines alone. The feed must hold whole days.
+    Each day is one commit, made of that day's lines alone. The feed may hold a finished day
+    again, but only with the very same lines: any other is refused before anything is merged.
     """
-    if table.versions:
-        next_day = F.lit(_day_of(table.versions[-1]) + timedelta(days=1))
-        feed = feed.where(F.col("arrived_at") >= next_day.cast("timestamp_ntz"))
+    days = dict(feed.groupBy(F.expr(_DAY_NUMBER)).agg(checksum(*ARRIVAL)).collect())
+    finished = {n: table.entry(n)["checksum"] for n in table.versions if n in days}
+    versions = sorted(version for version, lines in days.items() if finished.get(version) != lines)
+    if not versions:
+        return []
+    first_day = _day_of(versions[0])
+    if versions[0] <= max(table.versions, default=0):
+        raise UsageError(f"lines of {first_day} come too late; deliver them under a later day")
+    feed = feed.where(F.col("arrived_at") >= F.lit(first_day).cast("timestamp_ntz"))
     decoded = decode_lines(feed).selectExpr(
         *ORDER,
         *ARRIVAL,
         "file_name",
         f"if({_IS_USABLE}, NULL, raw_line) AS raw_line",
-        f"year(arrived_at) * 10000 + month(arrived_at) * 100 + day(arrived_at) AS {VERSION}",
+        f"{_DAY_NUMBER} AS {VERSION}",
     )
     with computed_once(decoded) as lines:
-        versions = sorted(row[VERSION] for row in lines.select(VERSION).distinct().collect())
         table.commit_each(
-            {version: {"day": _day_of(version).isoformat()} for version in versions},
+            {n: {"day": _day_of(n).isoformat(), "checksum": days[n]} for n in versions},
             _daily_changes(table, lines.where(_IS_USABLE).select(*ORDER, *ARRIVAL, VERSION)),
             {"unusable": lines.where(f"NOT ({_IS_USABLE})").drop(*ORDER)},
         )
