@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from cupel.plans.audits import queries as audits
 from cupel.plans.customers import queries as customers
 from cupel.plans.employees import queries as employees
 from cupel.plans.orders import queries as orders
@@ -18,9 +19,11 @@ from cupel.plans.trips import queries as trips
 from cupel.plans.weather import queries as weather
 from cupel.streaming import queries as streams
 
+_MODULES = (trips, tracks, weather, orders, retail, shop, customers, employees, audits, streams)
+
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: member
-    for module in (trips, tracks, weather, orders, retail, shop, customers, employees, streams)
+    for module in _MODULES
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
 }

@@ -5,43 +5,61 @@ import json
 import os
 from argparse import Namespace
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.catalog import MODELS, QUERIES
-from cupel.cli.commands import Command, command, option, required
+from cupel.cli.commands import Command, Option, command, option, required
 from cupel.errors import UsageError
+from cupel.plans.audits.reports import report_on_jobs
 from cupel.plans.customers.merging import CustomerTable
-from cupel.plans.layers import LAYERS, GatedJob, LayeredJob
+from cupel.plans.layers import LAYERS, CsvJob, GatedJob, LayeredJob
 from cupel.plans.orders.job import OrdersJob
 from cupel.plans.retail.job import publish_top_customers
 from cupel.plans.tracks.job import TracksJob
 from cupel.plans.trips.backfill import load_trips
+from cupel.plans.trips.changing_exports import load_exports
 from cupel.plans.trips.job import TripsJob
+from cupel.plans.trips.quarantine import QuarantinedTrips
 from cupel.plans.weather.job import WeatherJob
 from cupel.plans.weather.polling import poll_cities
-from cupel.quality import AuditLog
-from cupel.quality.config import run_configured_check
+from cupel.quality import AuditLog, history, trend
+from cupel.quality.config import rule_from_config, run_configured_check
 from cupel.quality.gate import raise_if_stopped
 from cupel.sources import folders, schemas, synthetic
-from cupel.sources.csv_files import read_csv
+from cupel.sources.csv_files import UNREADABLE, report_unreadable
 from cupel.sources.json_lines import read_lines
-from cupel.sources.tables import input_path, read_parquet, write_all, write_table
+from cupel.sources.tables import computed_once, input_path, read_parquet, write_all, write_table
 
 _ROOT = "folder under which tables are kept"
 _RUN_ID = option("--run-id", "the same for every try of a run, which is then audited only once")
 _OUTPUT = option("--output", "new Parquet table in which to store the result")
 
 
+def _switch(name: str, meaning: str) -> Option:
+    return option(name, meaning, action="store_true")
+
+
 def _layered(job_type: type[LayeredJob]) -> Command:
-    is_gated = issubclass(job_type, GatedJob)
+    settings = {"keep_ingested_at": _switch("--keep-ingested-at", "carry the load time to silver")}
+    if issubclass(job_type, GatedJob):
+        settings["threshold"] = option("--threshold", "share of bad rows to tolerate", type=float)
+    if issubclass(job_type, CsvJob):
+        settings["line_breaks"] = option(
+            "--one-line-rows",
+            "no cell holds a line break, so large files can be split",
+            dest="line_breaks",
+            action="store_false",
+        )
 
     def run(spark: SparkSession, args: Namespace) -> None:
-        settings = {"threshold": args.threshold} if is_gated else {}
-        job = job_type(spark, args.root, args.source, **settings)
+        chosen = {name: getattr(args, name) for name in settings}
+        job = job_type(spark, args.root, args.source, **chosen)
         job.run(args.layer, args.run_id)
         if args.show and args.layer in (None, "gold"):
             for table in job.gold_tables:
@@ -53,9 +71,8 @@ def _layered(job_type: type[LayeredJob]) -> Command:
         required("--root", _ROOT),
         option("--source", "what the bronze layer reads"),
         _RUN_ID,
+        *settings.values(),
     ]
-    if is_gated:
-        options.append(option("--threshold", "share of bad rows to tolerate", type=float))
     return Command(job_type.name, f"Run the {job_type.name} job or one layer of it.", options, run)
 
 
@@ -76,7 +93,40 @@ def retail(spark: SparkSession, args: Namespace) -> DataFrame:
 )
 def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add trip files to a silver table stored by pickup date."""
-    return load_trips(read_csv(spark, args.source, schemas.TAXI_TRIPS), args.folder, args.load_no)
+    layout = replace(TripsJob.csv_layout(), keep_undeclared=False)
+    with computed_once(layout.read(spark, args.source)) as trips:
+        report_unreadable(trips, args.source)
+        return load_trips(trips.drop(UNREADABLE), args.folder, args.load_no)
+
+
+@command(required("--source", "CSV files of trips, with any headers"), required("--folder", _ROOT))
+def exports(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load trip files with changing headers to silver, leaving out those that can't be judged."""
+    return load_exports(spark, TripsJob.csv_layout(), args.source, args.folder)
+
+
+@command(
+    required("--folder", "where silver, gold and the quarantine are kept"),
+    option("--load", "Parquet trips to start from"),
+    option("--release", "JSON list of the rules that have changed", type=Path),
+)
+def quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Quarantine the trips that break a rule, or release those that pass changed rules."""
+    tables = QuarantinedTrips(spark, args.folder)
+    if args.load:
+        tables.load(read_parquet(spark, args.load, schemas.TAXI_TRIPS), TripsJob.rules)
+    if args.release:
+        read = partial(read_parquet, spark)
+        changed = [rule_from_config(rule, read) for rule in _read_json(args.release)]
+        tables.release(TripsJob.rules.replacing(*changed))
+    return tables.hourly_account().orderBy("hour_of_day")
+
+
+@command(required("--root", _ROOT), _switch("--trend", "list every run"), _OUTPUT)
+def audits(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report how each check of the gated jobs has fared over their stored runs."""
+    report = trend if args.trend else history
+    return _deliver(spark, partial(report_on_jobs, spark, args.root, report), args.output)
 
 
 @command(
@@ -86,10 +136,7 @@ def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 )
 def check(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a declared quality gate."""
-    try:
-        config = json.loads(args.config.read_text(encoding="utf-8"))
-    except (OSError, ValueError) as error:
-        raise UsageError(f"can't read {args.config}: {error}") from error
+    config = _read_json(args.config)
     audit_log = AuditLog(spark, args.audit)
     findings = run_configured_check(config, partial(read_parquet, spark), audit_log, args.run_id)
     raise_if_stopped(findings, config["threshold"])
@@ -99,20 +146,27 @@ def check(spark: SparkSession, args: Namespace) -> DataFrame:
 @command(
     required("--folder", "where the table is kept"),
     option("--load", "Parquet customers to start from"),
+    option("--restore", "earlier version to make current again", type=int),
+    option("--delete-unless-in", "Parquet rows that name the customers to keep"),
     option("--merge", "Parquet updates to merge batch by batch"),
+    _switch("--redo", "also merge the batches that a restore has undone"),
     option("--as-of", "version to show instead of the latest", type=int),
     option("--changes-since", "show what differs from this version", type=int),
-    option("--history", "list the versions", action="store_true"),
+    _switch("--history", "list the versions"),
 )
 def customers(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load, merge into or look back through the customer table."""
+    """Load, restore, delete from, merge into or look back through the customer table."""
     table = CustomerTable(spark, args.folder)
     if args.load:
         table.load(read_parquet(spark, args.load, schemas.CUSTOMERS))
+    if args.restore is not None:
+        table.restore(args.restore)
+    if args.delete_unless_in:
+        table.delete_unless_in(read_parquet(spark, args.delete_unless_in))
     if args.merge:
-        table.merge(read_parquet(spark, args.merge, schemas.CUSTOMER_UPDATES))
+        table.merge(read_parquet(spark, args.merge, schemas.CUSTOMER_UPDATES), redo=args.redo)
     if args.history:
-        return table.history().orderBy("version_no")
+        return table.history(detailed=True).orderBy("version_no")
     if args.changes_since is not None:
         return table.changes(args.changes_since, args.as_of)
     return table.read(args.as_of)
@@ -176,6 +230,13 @@ def generate(spark: SparkSession, args: Namespace) -> None:
         write_all({input_path(args.folder, name): rows for name, rows in tables.items()})
 
 
+def _read_json(file: Path) -> Any:
+    try:
+        return json.loads(file.read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise UsageError(f"can't read {file}: {error}") from error
+
+
 def _deliver(spark: SparkSession, result: Callable[[], DataFrame], output: str | None) -> DataFrame:
     """Store a result if asked to. A mistyped path must not cost what is already there."""
     if output is None:
@@ -189,7 +250,10 @@ COMMANDS = (
     *map(_layered, (TripsJob, TracksJob, WeatherJob, OrdersJob)),
     retail,
     backfill,
+    exports,
+    quarantine,
     check,
+    audits,
     customers,
     poll,
     query,

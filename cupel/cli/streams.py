@@ -8,10 +8,12 @@ from cupel.cli.commands import command, option, required
 from cupel.plans.weather.messages import publish_answers
 from cupel.sources import schemas
 from cupel.sources.file_streams import watch_folder
-from cupel.sources.json_lines import watch_lines
+from cupel.sources.json_lines import watch_files, watch_lines
 from cupel.sources.tables import read_parquet
 from cupel.sources.topics import FolderTopic, KafkaTopic, Topic
 from cupel.streaming import customers, orders, trips, weather
+from cupel.streaming.order_gate import THRESHOLD, GatedOrders
+from cupel.streaming.order_layers import keep_order_layers
 from cupel.streaming.runner import Pace
 
 _STREAM = (
@@ -25,6 +27,7 @@ _TOPIC = (
 )
 _WEATHER_JOBS = {
     "ingest": weather.ingest_messages,
+    "compacted": weather.keep_compacted,
     "quality": weather.split_by_quality,
     "latest": weather.keep_latest_by_city,
     "windows": weather.keep_window_stats,
@@ -46,15 +49,20 @@ def stream_weather(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 @command(
-    option("job", "what to keep current", choices=["ingest", "totals", "layers"]),
+    option("job", "what to keep current", choices=["ingest", "totals", "gate", "layers"]),
     required("--source", "folder of JSON-lines files; for layers, of Parquet files of the feed"),
+    option("--threshold", "the gate's share of bad lines", type=float, default=THRESHOLD),
     *_STREAM,
 )
 def stream_orders(spark: SparkSession, args: Namespace) -> DataFrame:
     """Follow the order files."""
     if args.job == "layers":
-        feed = watch_folder(spark, args.source, schemas.ORDER_FEED, keep_order=True)
-        return orders.keep_order_layers(feed, args.folder, _pace(args))
+        feed = watch_folder(spark, args.source, schemas.ORDER_FEED)
+        return keep_order_layers(feed, args.folder, _pace(args))
+    if args.job == "gate":
+        tables = GatedOrders(spark, args.folder, args.threshold)
+        tables.follow(watch_files(spark, args.source), _pace(args))
+        return tables.report()
     lines = watch_lines(spark, args.source)
     if args.job == "totals":
         return orders.keep_product_totals(lines, args.folder, _pace(args))

@@ -56,7 +56,7 @@ def linked_groups(rows: DataFrame, row_id: str, links: Sequence[Sequence[Column]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` that an edge ``a``-``b`` joins to another, the lowest in its ``component``."""
+    """Each ``node`` that an edge ``a``-``b`` joins to another, and its ``component``'s lowest."""
     with ExitStack() as kept, latest_only() as store:
         steps = []
         edges = store(_distinct_edges(edges))

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.times import floor_seconds
+from cupel.functions.times import floor_seconds, shifted_seconds
+from cupel.operators.joins import lookup
 
 
 def merge_intervals(
@@ -34,3 +35,33 @@ def merge_intervals(
         .agg(*unite)
         .drop("_number")
     )
+
+
+def nearest_in_time(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], time: str, within: int
+) -> DataFrame:
+    """Add the struct ``nearest``: the table's row of the same key that is closest in ``time``.
+
+    It is null if none lies ``within`` so many seconds, and the earlier of two equally close. The
+    table has one row per key and second at most. Time is cut into stretches, and a row meets only
+    the list of what is in reach of its own, which is bounded however busy the key is.
+    """
+
+    def stretch(seconds: Column) -> Column:
+        return F.call_function("div", seconds, F.lit(2 * within + 1))
+
+    def with_gap(other: Column) -> Column:
+        return F.struct(F.abs(other[time] - F.col(time)).alias("gap"), other.alias("row"))
+
+    reach = F.sequence(*(stretch(shifted_seconds(F.col(time), by)) for by in (-within, within)))
+    others = [name for name in table.columns if name not in (*keys, time)]
+    lists = (
+        table.withColumn("_stretch", F.explode(reach))
+        .groupBy(*keys, "_stretch")
+        .agg(F.collect_list(F.struct(time, *others)).alias("_nearby"))
+    )
+    return (
+        lookup(rows.withColumn("_stretch", stretch(F.col(time))), lists, [*keys, "_stretch"])
+        .withColumn("_best", F.array_min(F.transform("_nearby", with_gap)))
+        .select(*rows.columns, F.expr(f"if(_best.gap <= {within}, _best.row, NULL) AS nearest"))
+    )

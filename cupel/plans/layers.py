@@ -13,9 +13,11 @@ from pyspark.sql.types import StructType
 from cupel.errors import MissingInputError, QualityGateError, UnknownLayerError
 from cupel.quality import AuditLog, Gate, RuleSet
 from cupel.session import run_together
+from cupel.sources.csv_files import UNREADABLE, CsvSource, report_unreadable
 from cupel.sources.folders import output_folder
 from cupel.sources.tables import (
     INGESTED_AT,
+    as_struct,
     is_written,
     new_run_id,
     read_table,
@@ -34,6 +36,7 @@ class LayeredJob(ABC):
     """A job whose layers hand over through tables stored in its own folder under ``root``.
 
     Each layer can run in a process of its own, and running one again replaces its tables.
+    Silver drops bronze's ``ingested_at`` unless told to ``keep_ingested_at``.
     """
 
     name: ClassVar[str]
@@ -41,10 +44,18 @@ class LayeredJob(ABC):
     # The column that is summed to check each table, by table name.
     control_columns: ClassVar[Mapping[str, str]]
 
-    def __init__(self, spark: SparkSession, root: str | None, source: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None,
+        source: str | None = None,
+        *,
+        keep_ingested_at: bool = False,
+    ):
         self.spark = spark
         self.folder = output_folder(spark, root, self.name)
         self.source = source
+        self._bronze_only = [UNREADABLE] if keep_ingested_at else [UNREADABLE, INGESTED_AT]
         # The columns of the tables written here, which then needn't be read from their files.
         self._schemas: dict[str, StructType] = {}
 
@@ -107,9 +118,10 @@ class LayeredJob(ABC):
         if self.source is None:
             raise MissingInputError(f"the bronze layer of {self.name} needs a source")
         self._write("bronze", with_ingested_at(self.extract()))
+        report_unreadable(self.read("bronze"), self.source)
 
     def _write_silver(self, run_id: str) -> None:
-        bronze = self.read("bronze").drop(INGESTED_AT)
+        bronze = self.read("bronze").drop(*self._bronze_only)
         self._write("silver", self.refine(bronze, run_id))
 
     def _write_gold(self) -> None:
@@ -136,10 +148,37 @@ class GatedJob(LayeredJob):
         root: str | None,
         source: str | None = None,
         threshold: float | None = None,
+        *,
+        keep_ingested_at: bool = False,
     ):
-        super().__init__(spark, root, source)
+        super().__init__(spark, root, source, keep_ingested_at=keep_ingested_at)
         self.gate = Gate(
             self.rules,
             self.default_threshold if threshold is None else threshold,
             AuditLog(spark, self.path("audit")),
         )
+
+
+class CsvJob(GatedJob):
+    """A gated job over CSV files, which must have every column that a rule reads.
+
+    Where the source rules out ``line_breaks`` inside cells, large files are read in parallel.
+    """
+
+    schema: ClassVar[str]
+    headers: ClassVar[Mapping[str, str]] = {}
+
+    def __init__(self, *arguments, line_breaks: bool = True, **settings):
+        super().__init__(*arguments, **settings)
+        self.line_breaks = line_breaks
+
+    @classmethod
+    def csv_layout(cls, line_breaks: bool = True) -> CsvSource:
+        """What the job expects of its files."""
+        required = cls.rules.columns_among(as_struct(cls.schema).names)
+        return CsvSource(
+            cls.schema, cls.headers, required, keep_undeclared=True, line_breaks=line_breaks
+        )
+
+    def extract(self) -> DataFrame:
+        return self.csv_layout(self.line_breaks).read(self.spark, self.source)

@@ -4,13 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.plans.retail.transforms import top_customer_lines
 from cupel.sources import schemas
-from cupel.sources.csv_files import read_csv
-from cupel.sources.tables import publish
+from cupel.sources.csv_files import CsvSource, report_unreadable
+from cupel.sources.tables import computed_once, publish
+
+_INVOICE_FILES = CsvSource(schemas.RETAIL_LINES, required=("quantity", "unit_price", "customer_id"))
 
 
 def publish_top_customers(
     spark: SparkSession, source: str, root: str | None, count: int = 5
 ) -> DataFrame:
-    """Replace the table ``top_customers`` and read it back, where an empty country is null."""
-    lines = read_csv(spark, source, schemas.RETAIL_LINES)
-    return publish(top_customer_lines(lines, count), root, "top_customers", "country")
+    """Replace the table ``top_customers`` and read it back, where an empty country is null.
+
+    The files are parsed once. Choosing the customers then reads three of the stored columns.
+    """
+    with computed_once(_INVOICE_FILES.read(spark, source)) as lines:
+        report_unreadable(lines, source)
+        return publish(top_customer_lines(lines, count), root, "top_customers", "country")

@@ -77,7 +77,7 @@ def top_customer_lines(lines: DataFrame, count: int = 5) -> DataFrame:
     """
     ranked = exact_spend(lines, "customer_id").orderBy(F.desc("total_spend"), "customer_id")
     best = [row.customer_id for row in ranked.take(count)]
-    theirs = materialize(clean_lines(lines.where(F.col("customer_id").isin(best))))
+    theirs = clean_lines(lines.where(F.col("customer_id").isin(best)))
     summed = running_sum(theirs, ["customer_id"], _LINE_ORDER, "total_price", "cumulative_sum")
     return summed.select(
         "customer_id",

@@ -2,21 +2,22 @@
 
 from pyspark.sql import DataFrame
 
-from cupel.plans.layers import GatedJob
+from cupel.plans.layers import CsvJob
 from cupel.plans.tracks import transforms
 from cupel.plans.tracks.rules import GATE_RULES, THRESHOLD
 from cupel.quality import PASSED
 from cupel.sources import schemas
-from cupel.sources.csv_files import read_csv
 
 # The export leaves its index column without a proper header.
 CSV_HEADERS = {"row_index": "Unnamed: 0"}
 
 
-class TracksJob(GatedJob):
+class TracksJob(CsvJob):
     """``source`` is a CSV file or folder of the catalogue."""
 
     name = "tracks"
+    schema = schemas.TRACKS
+    headers = CSV_HEADERS
     rules = GATE_RULES
     default_threshold = THRESHOLD
     gold_tables = {
@@ -33,8 +34,5 @@ class TracksJob(GatedJob):
         "yearly_trends": "avg_popularity",
     }
 
-    def extract(self) -> DataFrame:
-        return read_csv(self.spark, self.source, schemas.TRACKS, CSV_HEADERS, keep_undeclared=True)
-
     def refine(self, bronze: DataFrame, run_id: str) -> DataFrame:
         return transforms.to_silver(self.gate.check(bronze, run_id).where(PASSED).drop(PASSED))

@@ -9,7 +9,7 @@ from cupel.plans.tracks import models, transforms
 from cupel.plans.tracks.job import CSV_HEADERS, TracksJob
 from cupel.plans.tracks.rules import GATE_RULES, SOUND, THRESHOLD
 from cupel.quality import REPORT_COLUMNS, audit, record_audit
-from cupel.sources.csv_files import write_csv
+from cupel.sources.csv_files import UNREADABLE, write_csv
 from cupel.sources.folders import output_folder
 from cupel.sources.tables import INGESTED_AT, materialize, publish, read_input
 
@@ -25,7 +25,7 @@ def tracks_bronze(spark: SparkSession, sf_dir: str, root: str | None = None) ->
     """Load the catalogue CSV, with its quoted and multi-line titles, into bronze."""
     job = TracksJob(spark, root, _as_csv_files(spark, sf_dir))
     job.run("bronze")
-    return job.read("bronze").drop(INGESTED_AT)
+    return job.read("bronze").drop(UNREADABLE, INGESTED_AT)
 
 
 def tracks_silver(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:

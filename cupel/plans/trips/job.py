@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame
 
-from cupel.plans.layers import GatedJob
+from cupel.plans.layers import CsvJob
 from cupel.plans.trips import transforms
 from cupel.plans.trips.rules import GATE_RULES, THRESHOLD
 from cupel.quality import PASSED
 from cupel.sources import schemas
-from cupel.sources.csv_files import read_csv
 from cupel.sources.tables import read_parquet
 
 
-class TripsJob(GatedJob):
+class TripsJob(CsvJob):
     """``source`` is a file or folder of trips: Parquet if its name ends so, else CSV."""
 
     name = "trips"
+    schema = schemas.TAXI_TRIPS
     rules = GATE_RULES
     default_threshold = THRESHOLD
     gold_tables = {
@@ -33,8 +33,8 @@ class TripsJob(GatedJob):
 
     def extract(self) -> DataFrame:
         if self.source.rstrip("/").endswith(".parquet"):
-            return read_parquet(self.spark, self.source, schemas.TAXI_TRIPS)
-        return read_csv(self.spark, self.source, schemas.TAXI_TRIPS, keep_undeclared=True)
+            return read_parquet(self.spark, self.source, self.schema)
+        return super().extract()
 
     def refine(self, bronze: DataFrame, run_id: str) -> DataFrame:
         flagged = self.gate.check(bronze, run_id)

@@ -11,18 +11,29 @@ from cupel.operators.profiling import drift, profile_numbers
 from cupel.operators.sizing import spread
 from cupel.plans.trips import models, transforms
 from cupel.plans.trips.backfill import load_trips
+from cupel.plans.trips.changing_exports import load_exports
 from cupel.plans.trips.job import TripsJob
-from cupel.plans.trips.rules import GATE_RULES, PICKUP, THRESHOLD, TIP_RULES, extended_rules
+from cupel.plans.trips.quarantine import QuarantinedTrips
+from cupel.plans.trips.rules import (
+    GATE_RULES,
+    PICKUP,
+    THRESHOLD,
+    TIP_RULES,
+    ZERO_DISTANCE_ALLOWED,
+    extended_rules,
+)
 from cupel.quality import (
     ANY_RULE,
     PASSED,
     REPORT_COLUMNS,
+    AuditLog,
+    RuleSet,
     audit,
     estimate_bad_share,
     record_audit,
     trend,
 )
-from cupel.sources.csv_files import write_csv
+from cupel.sources.csv_files import UNREADABLE, CsvSource, write_csv
 from cupel.sources.folders import output_folder, scratch_folder
 from cupel.sources.tables import INGESTED_AT, from_rows, input_path, publish, read_input, write_all
 
@@ -49,7 +60,28 @@ def trips_bronze(spark: SparkSession, sf_dir: str, root: str | None = None) -> D
     """Load trip CSV files into bronze without losing or changing a row."""
     job = TripsJob(spark, root, _as_csv_files(spark, sf_dir))
     job.run("bronze")
-    return job.read("bronze").drop(INGESTED_AT)
+    return job.read("bronze").drop(UNREADABLE, INGESTED_AT)
+
+
+def trips_schema_evolution(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Load exports whose header changes during the month, refusing those that can't be judged."""
+    trips, source, day = _trips(spark, sf_dir), scratch_folder(spark), F.dayofmonth("file_date")
+    undeclared = ("payment_type", "tolls_amount")
+    exports = [
+        trips.where(day <= 10).drop(*undeclared),
+        trips.where(day.between(11, 20)).select(trips.columns[::-1]),
+        trips.where(day == 21).drop("total_amount"),
+        trips.where(day > 21).drop("store_and_fwd_flag"),
+    ]
+    for export in exports:
+        write_csv(export, source)
+    layout = CsvSource(
+        trips.drop(*undeclared).schema,
+        required=GATE_RULES.columns_among(trips.columns),
+        keep_undeclared=True,
+    )
+    silver = load_exports(spark, layout, source, output_folder(spark, root, "trips_exports"))
+    return silver.select([F.col(field.name).cast(field.dataType) for field in trips.schema])
 
 
 def trips_silver(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
@@ -136,9 +168,12 @@ def trips_tip_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def trips_quality_trend(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
-    """Store an audit of each daily file, and set every check beside that of the file before."""
-    daily = audit(_trips(spark, sf_dir), GATE_RULES, THRESHOLD, by=["file_date"], overall=ANY_RULE)
-    return trend(record_audit(daily, root, "trips_daily_audit"), "file_date").select(
+    """Store an audit of each daily file, and set all stored ones beside those of the day before."""
+    trips, day = _trips(spark, sf_dir), "file_date"
+    audit_log = AuditLog(spark, output_folder(spark, root, "trips_daily_audit"))
+    daily = audit(trips, GATE_RULES, THRESHOLD, by=[day], time=day, overall=ANY_RULE)
+    audit_log.append(daily, by=[day])
+    return trend(audit_log.runs(f"{day} date")).select(
         "file_date",
         "check_name",
         "total_rows",
@@ -161,6 +196,17 @@ def trips_quarantine(spark: SparkSession, sf_dir: str, root: str | None = None)
     return quarantine
 
 
+def trips_quarantine_release(
+    spark: SparkSession, sf_dir: str, new_rules: RuleSet = ZERO_DISTANCE_ALLOWED
+) -> DataFrame:
+    """Rehearse relaxing a rule: release from quarantine twice, and account for every hour."""
+    tables = QuarantinedTrips(spark, scratch_folder(spark))
+    tables.load(_trips(spark, sf_dir), GATE_RULES)
+    for _ in range(2):
+        tables.release(new_rules)
+    return tables.hourly_account()
+
+
 def trips_rule_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which rules fail together, and so how many trips relaxing one of them would let pass."""
     return transforms.held_back_by_rules(GATE_RULES.quarantined(_trips(spark, sf_dir)))

@@ -25,6 +25,9 @@ GATE_RULES = RuleSet(
     ]
 )
 
+# For meters that report no distance on a trip at a flat fare.
+ZERO_DISTANCE_ALLOWED = GATE_RULES.replacing(Range("zero_trip_distance", "trip_distance", low=0))
+
 TIP_RULES = RuleSet(
     [
         BusinessRule("tip_missing_or_negative", "tip_amount IS NULL OR tip_amount < 0"),

@@ -105,6 +105,23 @@ QUARANTINE = f"""
     SELECT *, concat_ws(',', {_RULE_NAMES}) AS failed_rules FROM taxi_trips WHERE {_IS_BAD}
 """
 
+HOURS_AFTER_RELEASE = f"""
+    SELECT hour(tpep_pickup_datetime)::INT AS hour_of_day, count(*) FILTER (NOT held) AS trip_count,
+           sum(total_amount) FILTER (NOT held) AS total_revenue,
+           count(*) FILTER ({_IS_BAD} AND NOT held) AS released_rows,
+           count(*) FILTER (held) AS quarantined_rows
+    FROM (SELECT *, {_IS_BAD.replace("distance <= 0", "distance < 0")} AS held FROM taxi_trips)
+    GROUP BY ALL
+"""
+
+SILVER_OF_CHANGING_EXPORTS = f"""
+    SELECT * REPLACE (
+        if(day(file_date) > 10, payment_type, NULL) AS payment_type,
+        if(day(file_date) > 10, tolls_amount, NULL) AS tolls_amount,
+        if(day(file_date) < 21, store_and_fwd_flag, NULL) AS store_and_fwd_flag)
+    FROM taxi_trips WHERE NOT {_IS_BAD} AND day(file_date) <> 21
+"""
+
 RULE_OVERLAP = f"""
     SELECT failed_rules, count(*) AS trip_count, sum(total_amount) AS held_back_revenue
     FROM ({QUARANTINE}) GROUP BY ALL

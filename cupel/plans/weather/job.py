@@ -40,5 +40,5 @@ class WeatherJob(GatedJob):
         return transforms.to_readings(spread(responses))
 
     def refine(self, bronze: DataFrame, run_id: str) -> DataFrame:
-        flagged = self.gate.check_each(bronze, ["poll_id"], run_id)
+        flagged = self.gate.check_each(bronze, ["poll_id"], run_id, time="polled_at")
         return transforms.with_celsius(flagged.where(PASSED).drop(PASSED))

@@ -10,17 +10,24 @@ from cupel.functions.temperature import celsius_text
 from cupel.functions.text import pad_right, plain_number
 from cupel.functions.times import SECONDS_PER_DAY, epoch_seconds, floor_seconds
 from cupel.operators.decoding import decode_json
+from cupel.operators.dedup import first_per_key
+from cupel.operators.intervals import nearest_in_time
+from cupel.plans.weather.rules import GATE_RULES
 from cupel.plans.weather.transforms import READING, flatten_answers, is_success
 from cupel.sources import schemas
+from cupel.sources.tables import materialize
 from cupel.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
 MESSAGE = (*READING, "timestamp")
+RECORD_ID = ("partition_id", "message_offset")
 
 # The console line: city, temperature, humidity, wind and description, labelled in Russian.
 DISPLAY_FORMAT = "%s | %s°C | Влажность: %s%% | Ветер: %s м/с | %s"
 CITY_WIDTH = 12
+# The partitions among which messages are dealt in a folder topic.
+FOLDER_PARTITIONS = 64
 
 
 class Published(NamedTuple):
@@ -33,7 +40,8 @@ class Published(NamedTuple):
 def publish_answers(responses: DataFrame, topic: Topic) -> Published:
     """Send a message for every successful answer, counting the others on the way.
 
-    A folder topic files a message under the id of its answer; a broker numbers it anew.
+    A folder topic files a message under the id of its answer, and so takes it only once; a broker
+    numbers it anew.
     """
     tally = Observation()
     topic.publish(
@@ -45,7 +53,7 @@ def publish_answers(responses: DataFrame, topic: Topic) -> Published:
         )
         .where(is_success())
         .select(
-            F.lit(0).alias("partition_id"),
+            F.pmod(F.hash("response_id"), F.lit(FOLDER_PARTITIONS)).alias("partition_id"),
             F.col("response_id").alias("message_offset"),
             F.col("polled_at").alias("sent_at"),
             F.to_json(F.struct(*MESSAGE)).cast("binary").alias("value"),
@@ -68,6 +76,32 @@ def decode_messages(records: DataFrame) -> DataFrame:
     )
 
 
+def timed_and_valid(readings: DataFrame) -> DataFrame:
+    """The readings that break no rule and say when they were measured."""
+    return GATE_RULES.passed(readings).dropna(subset="timestamp")
+
+
+def cross_check(responses: DataFrame, records: DataFrame, within_seconds: int = 600) -> DataFrame:
+    """Set each valid polled reading against its city's streamed one that is nearest in time.
+
+    Of equally near messages the earlier one counts, and then the first on the topic.
+    """
+    measures = {"temp_k": "temp_diff", "humidity": "humidity_diff", "wind_speed": "wind_diff"}
+    moment = ["city", "timestamp"]
+    polled = timed_and_valid(flatten_answers(responses)).select("response_id", *moment, *measures)
+    streamed = timed_and_valid(decode_messages(records)).select(*moment, *RECORD_ID, *measures)
+    firsts = first_per_key(streamed, moment, RECORD_ID)
+    # Stored, since finding the busy cities would otherwise parse every answer a second time.
+    matched = nearest_in_time(materialize(polled), firsts, ["city"], "timestamp", within_seconds)
+    return matched.selectExpr(
+        "response_id",
+        "city",
+        "timestamp AS dt",
+        *(f"nearest.{name}" for name in (*RECORD_ID, "timestamp")),
+        *(f"{name} - nearest.{name} AS {difference}" for name, difference in measures.items()),
+    )
+
+
 def display_lines(records: DataFrame) -> DataFrame:
     """One readable line for each message that has a complete reading."""
     line = F.format_string(

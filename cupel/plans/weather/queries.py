@@ -71,8 +71,8 @@ def weather_city_daily_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 def weather_quality_audit(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
     """Audit every poll against the gate's rules, and add the findings to the audit table."""
     readings = transforms.to_readings(_responses(spark, sf_dir))
-    findings = audit(readings, GATE_RULES, THRESHOLD, by=["poll_id"])
-    return record_audit(findings, root, "weather_audit").select(
+    findings = audit(readings, GATE_RULES, THRESHOLD, by=["poll_id"], time="polled_at")
+    return record_audit(findings, root, "weather_audit", by=["poll_id"]).select(
         "poll_id", *REPORT_COLUMNS, F.col("stopped").alias("poll_stopped")
     )
 
@@ -107,6 +107,11 @@ def weather_city_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
     return messages.city_freshness(_records(spark, sf_dir))
 
 
+def weather_feed_cross_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each valid polled reading differs from its city's nearest streamed reading."""
+    return messages.cross_check(_responses(spark, sf_dir), _records(spark, sf_dir))
+
+
 def weather_run_by_layer(
     spark: SparkSession,
     sf_dir: str,

@@ -134,3 +134,15 @@ CITY_FRESHNESS = f"""
     )
     GROUP BY city
 """
+
+FEED_DIFFERENCES = f"""
+    SELECT response_id, a.city, a."timestamp" AS dt, partition_id, message_offset, m."timestamp",
+           a.temp_k - m.temp_k AS temp_diff, a.humidity - m.humidity AS humidity_diff,
+           a.wind_speed - m.wind_speed AS wind_diff
+    FROM (FROM ({_ANSWERS}) WHERE {IS_VALID_READING} AND "timestamp" IS NOT NULL) a
+    LEFT JOIN (FROM ({DECODED_MESSAGES}) WHERE {IS_VALID_READING}) m
+        ON a.city = m.city AND abs(a."timestamp"::HUGEINT - m."timestamp") <= 600
+    QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY
+        abs(a."timestamp"::HUGEINT - m."timestamp"), m."timestamp", partition_id, message_offset
+    ) = 1
+"""

@@ -1,7 +1,8 @@
 """Data quality: declared rules, a one-pass audit, quarantine and the gate before silver."""
 
-from cupel.quality.audit import ANY_RULE, REPORT_COLUMNS, AuditLog, audit, record_audit, trend
+from cupel.quality.audit import ANY_RULE, REPORT_COLUMNS, AuditLog, audit, record_audit
 from cupel.quality.gate import Gate, estimate_bad_share
+from cupel.quality.reports import history, trend
 from cupel.quality.rules import (
     FAILED_RULES,
     PASSED,
@@ -30,6 +31,7 @@ __all__ = [
     "Unique",
     "audit",
     "estimate_bad_share",
+    "history",
     "record_audit",
     "trend",
 ]

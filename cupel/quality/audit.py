@@ -2,19 +2,33 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.errors import UsageError
 from cupel.functions.text import quoted
 from cupel.quality.rules import RuleSet, Unique
 from cupel.sources.folders import output_folder
-from cupel.sources.tables import append_part, new_run_id, part_path, read_parquet, read_table
+from cupel.sources.tables import (
+    append_part,
+    is_written,
+    new_run_id,
+    part_path,
+    read_or_empty,
+    read_parquet,
+    read_table,
+)
 
 ANY_RULE = "any_rule"
 REPORT_COLUMNS = ("check_name", "bad_row_count", "bad_row_pct", "status")
 
+_RUN_SCHEMA = """
+    run_key string, run_at timestamp_ntz, check_name string, total_rows bigint,
+    bad_row_count bigint, bad_row_pct double, status string, stopped boolean, checked_at timestamp
+"""
+
 
 def audit(
     rows: DataFrame,
@@ -22,6 +36,7 @@ def audit(
     threshold: float,
     *,
     by: Sequence[str] = (),
+    time: str | None = None,
     overall: str | None = None,
     fail_at_threshold: bool = False,
     decimals: int | None = 4,
@@ -33,14 +48,15 @@ def audit(
     ``fail_at_threshold``), WARN for any other bad rows, else OK. Every row also has the verdict
     on its table or group: ``total_rows``, the ``failed_rows`` that break any rule, and whether
     these are so many that the run is ``stopped``. ``overall`` names an extra check that counts
-    the failed rows.
+    the failed rows. With ``time``, a column, ``run_at`` is its earliest value in the group.
     """
     if not 0 <= threshold <= 1:
         raise UsageError(f"the threshold is a share from 0 to 1, not {threshold}")
     if overall in rules.names:
         raise UsageError(f"more than one rule is named {overall}")
     slots = {name: f"_bad_{position}" for position, name in enumerate(rules.names)}
-    counts = _count_bad(rows, rules, by, slots)
+    extras = {"run_at": F.min(time).cast("timestamp_ntz")} if time else {}
+    counts = _count_bad(rows, rules, by, slots, extras)
     checks = slots if overall is None else {**slots, overall: "failed_rows"}
     per_check = F.map_from_arrays(F.lit(list(checks)), F.array(*checks.values()))
 
@@ -58,11 +74,16 @@ def audit(
         "total_rows",
         "failed_rows",
         f"{too_many('failed_rows')} AS stopped",
+        *extras,
     )
 
 
 def _count_bad(
-    rows: DataFrame, rules: RuleSet, by: Sequence[str], slots: dict[str, str]
+    rows: DataFrame,
+    rules: RuleSet,
+    by: Sequence[str],
+    slots: dict[str, str],
+    extras: dict[str, Column],
 ) -> DataFrame:
     """One row per group, with each rule's count in the column that ``slots`` names."""
     counts = (
@@ -72,6 +93,7 @@ def _count_bad(
             F.count("*").alias("total_rows"),
             F.count_if(rules.any_broken()).alias("failed_rows"),
             *(F.count_if(bad).alias(slots[name]) for name, bad in rules.conditions().items()),
+            *(aggregate.alias(name) for name, aggregate in extras.items()),
         )
     )
     key_rules = [rule for rule in rules.rules if isinstance(rule, Unique)]
@@ -88,13 +110,10 @@ def _count_bad(
         )
         counts = counts.unionByName(repeated, allowMissingColumns=True)
     figures = ["total_rows", "failed_rows", *slots.values()]
-    return counts.groupBy(*by).agg(*(F.expr(f"nvl(max({name}), 0) AS {name}") for name in figures))
-
-
-def trend(audits: DataFrame, run_order: str) -> DataFrame:
-    """Add ``previous_pct``, the share that the same check found in the closest earlier run."""
-    runs = Window.partitionBy("check_name").orderBy(run_order)
-    return audits.withColumn("previous_pct", F.lag("bad_row_pct").over(runs))
+    return counts.groupBy(*by).agg(
+        *(F.expr(f"nvl(max({name}), 0) AS {name}") for name in figures),
+        *(F.max(name).alias(name) for name in extras),
+    )
 
 
 @dataclass(frozen=True)
@@ -104,10 +123,27 @@ class AuditLog:
     spark: SparkSession
     path: str
 
-    def append(self, findings: DataFrame, run_id: str | None = None) -> DataFrame:
-        """Add a run's audit and return it as stored. A retry under one id counts once."""
-        stamped = findings.withColumn("checked_at", F.current_timestamp())
-        return append_part(stamped, self.path, "run_id", run_id or new_run_id())
+    def append(
+        self, findings: DataFrame, run_id: str | None = None, by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add an audit and return it as stored. A retry under one id counts once.
+
+        ``run_key`` names what was audited: a group of ``by``, or else the run. Unless the findings
+        say when that was, ``run_at`` is when the run was first tried, so a retry keeps its place.
+        """
+        run_id = run_id or new_run_id()
+        groups = [F.concat_ws("=", F.lit(name), F.col(quoted(name)).cast("string")) for name in by]
+        stamps = {"run_key": F.concat_ws(",", *groups) if by else F.lit(run_id)}
+        if "run_at" not in findings.columns:
+            stamps["run_at"] = F.lit(self._first_tried(run_id).isoformat()).cast("timestamp_ntz")
+        stamped = findings.withColumns(stamps | {"checked_at": F.current_timestamp()})
+        return append_part(stamped, self.path, "run_id", run_id)
+
+    def runs(self, *fields: str) -> DataFrame:
+        """Every run's latest audit, with these further fields, as DDL; no rows without a log."""
+        stored = read_or_empty(self.spark, self.path, ", ".join([*fields, _RUN_SCHEMA]))
+        latest = F.max("checked_at").over(Window.partitionBy("run_key"))
+        return stored.withColumn("_latest", latest).where("checked_at = _latest").drop("_latest")
 
     def read(self, run_id: str | None = None) -> DataFrame:
         """The audit of one run, or those of all with their ``run_id``."""
@@ -116,8 +152,16 @@ class AuditLog:
         columns = read_parquet(self.spark, self.path).drop("run_id").schema.toNullable()
         return read_parquet(self.spark, self.path, columns.add("run_id", "string"))
 
+    def _first_tried(self, run_id: str) -> datetime:
+        if is_written(self.spark, part_path(self.path, "run_id", run_id)):
+            if earlier := self.read(run_id).first():
+                return earlier.run_at
+        return datetime.now(UTC).replace(tzinfo=None)
 
-def record_audit(findings: DataFrame, root: str | None, name: str) -> DataFrame:
+
+def record_audit(
+    findings: DataFrame, root: str | None, name: str, by: Sequence[str] = ()
+) -> DataFrame:
     """Add findings as a new run to the audit table ``name`` under ``root``, and read them back."""
     spark = findings.sparkSession
-    return AuditLog(spark, output_folder(spark, root, name)).append(findings)
+    return AuditLog(spark, output_folder(spark, root, name)).append(findings, by=by)

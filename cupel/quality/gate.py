@@ -26,17 +26,27 @@ class Gate:
     threshold: float
     audit_log: AuditLog
 
+    def record(
+        self,
+        rows: DataFrame,
+        run_id: str | None = None,
+        by: Sequence[str] = (),
+        time: str | None = None,
+    ) -> DataFrame:
+        """Store and return the audit, of the table or of each group, without acting on it."""
+        findings = audit(rows, self.rules, self.threshold, by=by, time=time)
+        return self.audit_log.append(findings, run_id, by)
+
     def check(self, rows: DataFrame, run_id: str | None = None) -> DataFrame:
         """Return the rows flagged with ``_dq_passed``, or raise ``QualityGateError``."""
-        findings = self.audit_log.append(audit(rows, self.rules, self.threshold), run_id)
-        raise_if_stopped(findings, self.threshold)
+        raise_if_stopped(self.record(rows, run_id), self.threshold)
         return self.rules.flag(rows)
 
     def check_each(
-        self, rows: DataFrame, by: Sequence[str], run_id: str | None = None
+        self, rows: DataFrame, by: Sequence[str], run_id: str | None = None, time: str | None = None
     ) -> DataFrame:
         """Judge each group as a run of its own; return the flagged rows of those not stopped."""
-        findings = self.audit_log.append(audit(rows, self.rules, self.threshold, by=by), run_id)
+        findings = self.record(rows, run_id, by, time)
         stopped = findings.where(F.col("stopped") & (F.col("check_name") == self.rules.names[0]))
         if count := stopped.count():
             log.warning("stopped %d runs by %s; see %s", count, ", ".join(by), self.audit_log.path)
@@ -56,9 +66,15 @@ def raise_if_stopped(findings: DataFrame, threshold: float) -> None:
 
 
 def estimate_bad_share(rows: DataFrame, rules: RuleSet, fraction: float, seed: int) -> DataFrame:
-    """Foretell the gate from a random sample: its size, its bad rows and their share."""
+    """Foretell the gate from a random sample: its size, its bad rows and their share.
+
+    ``rows`` come straight from Parquet files. Each is drawn by its place in its file, so a seed
+    gives the same sample however the files are split.
+    """
+    place = [F.col("_metadata")[name] for name in ("file_name", "file_size", "row_index")]
+    is_drawn = F.pmod(F.xxhash64(F.lit(seed), *place), F.lit(2**40)) < fraction * 2**40
     return (
-        rules.flag(rows.sample(fraction=fraction, seed=seed))
+        rules.flag(rows.where(is_drawn))
         .selectExpr("count(*) AS sample_rows", f"count_if(NOT {PASSED}) AS bad_rows")
         .withColumn("bad_share", F.try_divide("bad_rows", "sample_rows"))
     )

@@ -5,6 +5,7 @@ every row either passes or fails, and only ``NotNull`` objects to missing values
 """
 
 import operator
+import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -33,6 +34,9 @@ class NotNull:
         column = quoted(self.column)
         return F.expr(f"{column} IS NULL" + (f" OR {column} = ''" if self.nor_empty else ""))
 
+    def kept(self) -> Column:
+        return ~self.broken()
+
 
 @dataclass(frozen=True)
 class Range:
@@ -59,6 +63,9 @@ class Range:
             )
         )
 
+    def kept(self) -> Column:
+        return F.isnull(quoted(self.column)) | ~self.broken()
+
 
 @dataclass(frozen=True)
 class Format:
@@ -135,6 +142,32 @@ class RuleSet:
         """Whether such a row breaks at least one rule. Never null."""
         return reduce(operator.or_, self.conditions().values(), F.lit(False)).eqNullSafe(True)
 
+    def none_broken(self) -> Column:
+        """The opposite of ``any_broken``, in plain tests that a Parquet scan can apply itself."""
+        tests = (
+            rule.kept() if isinstance(rule, NotNull | Range) else ~rule.broken().eqNullSafe(True)
+            for rule in self.rules
+            if not isinstance(rule, Unique)
+        )
+        return reduce(operator.and_, tests, F.lit(True))
+
+    def columns_among(self, names: Iterable[str]) -> list[str]:
+        """Those of these columns that some rule reads."""
+        read = set()
+        for rule in self.rules:
+            if isinstance(rule, BusinessRule):
+                read.update(word.strip("`") for word in re.findall(r"`[^`]+`|\w+", rule.bad_when))
+            else:
+                read.update(rule.columns if isinstance(rule, Unique) else [rule.column])
+        return [name for name in names if name in read]
+
+    def replacing(self, *changed: Rule) -> "RuleSet":
+        """The same rules, with these in place of those that have their names."""
+        by_name = {rule.name: rule for rule in changed}
+        if unknown := by_name.keys() - set(self.names):
+            raise UsageError(f"no rule is named {', '.join(sorted(unknown))}")
+        return RuleSet(by_name.get(rule.name, rule) for rule in self.rules)
+
     def look_up(self, rows: DataFrame) -> DataFrame:
         """Join in what the referential rules need to know, without changing the row count."""
         for rule in self.rules:
@@ -144,7 +177,7 @@ class RuleSet:
 
     def flag(self, rows: DataFrame) -> DataFrame:
         """Add the never-null ``_dq_passed``."""
-        return self.look_up(rows).select(*_all_of(rows), (~self.any_broken()).alias(PASSED))
+        return self.look_up(rows).select(*_all_of(rows), self.none_broken().alias(PASSED))
 
     def passed(self, rows: DataFrame) -> DataFrame:
         """The rows that break no rule."""

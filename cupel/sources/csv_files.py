@@ -4,18 +4,30 @@ An empty cell is null and a quoted empty cell is the empty text. Spaces belong t
 """
 
 import csv
+import logging
 import re
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial, reduce
+from typing import NamedTuple
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
 
 from cupel.errors import MissingInputError, UsageError
-from cupel.operators.sizing import estimated_bytes
+from cupel.functions.text import matches_whole, quoted
+from cupel.session import run_together
 from cupel.sources import folders
 from cupel.sources.tables import as_struct, empty_table
 
+log = logging.getLogger(__name__)
+
+# A JSON object of a row's cells that don't fit their types, as delivered; null if all fit.
+UNREADABLE = "unreadable_cells"
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -27,6 +39,127 @@ _DIALECT = {
 _NULL = "\ufdd0\ufdd1\ufdd2"
 _READING = {**_DIALECT, "nullValue": _NULL, "charToEscapeQuoteEscaping": '"'}
 
+# The types that can be inferred, narrowest first. Leading zeros or 19 digits mark a code.
+_WHOLE = r"[-+]?(0|[1-9]\d{0,17})"
+_INFERABLE = {
+    "bigint": _WHOLE,
+    "double": rf"{_WHOLE}(\.\d*)?([eE][-+]?\d+)?",
+    "boolean": "(?i)true|false",
+    "date": r"\d{4}-\d\d-\d\d",
+    "timestamp_ntz": r"\d{4}-\d\d-\d\d([ T][\d:.]+)?",
+}
+
+
+class Delivery(NamedTuple):
+    """The rows of the accepted files, and for each refused file the columns that it lacks."""
+
+    rows: DataFrame
+    refused: dict[str, list[str]]
+
+
+@dataclass(frozen=True)
+class CsvSource:
+    """What the CSV files of one source look like.
+
+    Columns are found by each file's own header, whatever its order, case and punctuation, so
+    ``UnitPrice`` fills ``unit_price``; ``headers`` names those that are headed differently. A file
+    must have the ``required`` columns, and any other that it lacks is null. With
+    ``keep_undeclared`` the files' other columns follow, typed by an extra pass over their cells.
+
+    A whole number may end in ``.0``. A cell that doesn't fit its type is null, and is kept as
+    text in the last column, ``unreadable_cells``.
+
+    Each file is read by one task, since a cell may hold ``line_breaks``. A source that rules them
+    out has its large files split: every line is then a row, and lines of spaces are skipped.
+    """
+
+    schema: StructType | str
+    headers: Mapping[str, str] = field(default_factory=dict)
+    required: Collection[str] = ()
+    keep_undeclared: bool = False
+    line_breaks: bool = True
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """The rows of a file or folder, which is refused as a whole if any file is."""
+        rows, refused = self.read_acceptable(spark, path)
+        if refused:
+            file, lacking = min(refused.items())
+            raise UsageError(f"refused {len(refused)} files: {file} lacks {', '.join(lacking)}")
+        return rows
+
+    def read_acceptable(self, spark: SparkSession, path: str) -> Delivery:
+        """Read the files that have all required columns and at least one declared one."""
+        if not folders.exists(spark, path):
+            raise MissingInputError(f"no CSV files at {path}")
+        declared, listing = as_struct(self.schema), spark.read.text(path)
+        from_folder_names = listing.columns[1:]
+        files_by_header = _files_by_header(listing)
+        accepted, refused = [], {}
+        for header, files in files_by_header.items():
+            names = self._columns_headed(next(csv.reader([header])), declared)
+            absent = [name for name in declared.names if name not in names + from_folder_names]
+            needed = absent if absent == declared.names else self.required
+            if lacking := [name for name in absent if name in needed]:
+                refused |= dict.fromkeys(files, lacking)
+                continue
+            reader = self._reader(spark, header, names)
+            if len(files_by_header) == 1:
+                accepted.append(reader.csv(path))
+            else:
+                base = {"basePath": path} if from_folder_names else {}
+                accepted.append(reader.options(**base).csv(list(map(_without_wildcards, files))))
+        nothing = empty_table(spark, _as_text(declared.names))
+        unite = partial(DataFrame.unionByName, allowMissingColumns=True)
+        return Delivery(self._typed(reduce(unite, accepted, nothing), declared), refused)
+
+    def _reader(self, spark: SparkSession, header: str, names: Sequence[str]) -> DataFrameReader:
+        line_end = "\r\n" if header.endswith("\r") else "\n"
+        # The parser for several lines finds a two-character ending only by itself.
+        ending = {} if self.line_breaks and line_end == "\r\n" else {"lineSep": line_end}
+        reader = spark.read.options(**_READING, **ending, multiLine=self.line_breaks)
+        return reader.schema(_as_text(names))
+
+    def _columns_headed(self, titles: Sequence[str], declared: StructType) -> list[str]:
+        """The column that each title stands for. A blank one counts as ``Unnamed: <place>``."""
+
+        def spelling(title: str) -> str:
+            return re.sub(r"[\W_]", "", title).lower()
+
+        known = {spelling(self.headers.get(name, name)): name for name in declared.names}
+        names = []
+        for place, title in enumerate(titles):
+            title = title or f"Unnamed: {place}"
+            name = known.get(spelling(title)) or re.sub(r"\W+", "_", title)
+            names.append(f"{name}_{place}" if name.lower() in map(str.lower, names) else name)
+        return names
+
+    def _typed(self, cells: DataFrame, declared: StructType) -> DataFrame:
+        types = {column.name: column.dataType for column in declared}
+        undeclared = [name for name in cells.columns if name not in types]
+        if self.keep_undeclared and undeclared:
+            types |= _inferred_types(cells, undeclared)
+        texts = {quoted(name): f"_text_{place}" for place, name in enumerate(types)}
+        unfit = {name: f"{name} IS NULL AND trim({text}) <> ''" for name, text in texts.items()}
+        kept = ", ".join(f"if({unfit[name]}, {texts[name]}, NULL) AS {name}" for name in texts)
+        return cells.selectExpr(
+            *(f"{_parsed(quoted(name), kind)} AS {quoted(name)}" for name, kind in types.items()),
+            *(f"string({name}) AS {text}" for name, text in texts.items()),
+        ).selectExpr(
+            *texts,
+            f"if({' OR '.join(unfit.values())}, to_json(struct({kept})), NULL) AS {UNREADABLE}",
+        )
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None,
+    headers: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The declared columns of CSV files; without a schema, all columns with inferred types."""
+    source = CsvSource(schema or StructType(), headers or {}, keep_undeclared=schema is None)
+    return source.read(spark, path).drop(UNREADABLE)
+
 
 def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> None:
     """Add CSV files to the folder ``path``; ``headers`` maps columns to other header names."""
@@ -38,69 +171,51 @@ def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = No
     )
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str | None,
-    headers: Mapping[str, str] | None = None,
-    *,
-    keep_undeclared: bool = False,
-    split_above: int = 64 * 2**20,
-) -> DataFrame:
-    """Read a CSV file or folder by a declared schema; without one, infer it in an extra pass.
+def report_unreadable(stored: DataFrame, source: str) -> dict[str, int]:
+    """Count, and warn of, each column's unreadable cells among stored rows."""
+    if UNREADABLE not in stored.columns:
+        return {}
+    columns = stored.dropna(subset=UNREADABLE).select(F.explode(F.json_object_keys(UNREADABLE)))
+    counts = dict(sorted(columns.groupBy("col").count().collect()))
+    for name, count in counts.items():
+        log.warning("%s: %d cells of %s can't be read and are null", source, count, name)
+    return counts
 
-    Columns are found by their header, whatever its order, case and punctuation, so ``UnitPrice``
-    fills ``unit_price``; ``headers`` names those that are headed differently. A declared column
-    that the files lack is null, as is a cell that doesn't fit its type. With ``keep_undeclared``,
-    the files' other columns follow as text. All files must have the same header.
 
-    Each file is read by one task, which lets cells hold line breaks. If a file of more than
-    ``split_above`` bytes would keep the other cores waiting and no cell has one, files are split.
-    """
-    if not folders.exists(spark, path):
-        raise MissingInputError(f"no CSV files at {path}")
-    header = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0").first()
-    if header is None:
-        return empty_table(spark, schema or StructType())
-    line_end = {} if header.value.endswith("\r") else {"lineSep": "\n"}
-    can_split = _is_worth_splitting(spark.read.text(path, **line_end), split_above)
-    reader = spark.read.options(**_READING, **line_end, multiLine=not can_split)
-    if schema is None:
-        return reader.csv(path, inferSchema=True)
-
-    declared, titles = as_struct(schema), next(csv.reader([header.value]))
-    found = _columns_headed(titles, declared, headers or {})
-    undeclared = [field for field in found if field not in declared]
-    if undeclared == found:
-        raise UsageError(f"the header of {path} names none of the declared columns")
-    # Under their own titles at first, so that Spark refuses a file that is headed otherwise.
-    layout = [StructField(title or _NULL, field.dataType) for title, field in zip(titles, found)]
-    cells = reader.csv(path, schema=StructType(layout), enforceSchema=False)
-    wanted = StructType([*declared, *(undeclared if keep_undeclared else [])])
-    from_folder_names = cells.columns[len(found) :]
-    return cells.toDF(*(field.name for field in found), *from_folder_names).to(wanted)
-
-
-def _columns_headed(
-    titles: Sequence[str], declared: StructType, headers: Mapping[str, str]
-) -> list[StructField]:
-    """The column that each title stands for. One that is blank counts as ``Unnamed: <place>``."""
-
-    def spelling(title: str) -> str:
-        return re.sub(r"[\W_]", "", title).lower()
-
-    known = {spelling(headers.get(field.name, field.name)): field for field in declared}
-    filled = [title or f"Unnamed: {place}" for place, title in enumerate(titles)]
-    return [
-        known.get(spelling(title)) or StructField(re.sub(r"\W+", "_", title), StringType())
-        for title in filled
-    ]
-
-
-def _is_worth_splitting(lines: DataFrame, split_above: int) -> bool:
-    """Whether a file is well over a core's share, and each line closes the quotes it opens."""
-    share = estimated_bytes(lines) // lines.sparkSession.sparkContext.defaultParallelism
-    if lines.where(F.col("_metadata.file_size") > max(split_above, 3 * share // 2)).isEmpty():
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.where(quotes % 2 == 1).count() == 0
+def _files_by_header(listing: DataFrame) -> dict[str, list[str]]:
+    """Only the first line of each file is fetched. A file without any has no rows either."""
+    spark, files = listing.sparkSession, sorted(map(unquote, listing.inputFiles()))
+    headers = run_together(spark, [partial(folders.first_line, spark, file) for file in files])
+    grouped = defaultdict(list)
+    for file, header in zip(files, headers):
+        if header:
+            grouped[header].append(file)
+    return grouped
+
+
+def _without_wildcards(file: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file)
+
+
+def _as_text(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _parsed(cell: str, kind: DataType) -> str:
+    if isinstance(kind, IntegralType):
+        cell = f"if(contains({cell}, '.'), regexp_replace({cell}, '[.]0* *$', ''), {cell})"
+    return f"try_cast({cell} AS {kind.simpleString()})"
+
+
+def _inferred_types(cells: DataFrame, names: Sequence[str]) -> dict[str, DataType]:
+    """The narrowest type that all of a column's non-blank cells fit; text if there are none."""
+
+    def narrowest(name: str):
+        text = F.nullif(F.trim(quoted(name)), F.lit(""))
+        fitting = []
+        for kind, form in _INFERABLE.items():
+            fits = matches_whole(text, form) & F.isnotnull(text.try_cast(kind))
+            fitting.append(F.when(F.every(F.when(text.isNotNull(), fits)), kind))
+        return F.coalesce(*fitting, F.lit("string")).alias(name)
+
+    return dict(zip(names, map(DataType.fromDDL, cells.agg(*map(narrowest, names)).first())))

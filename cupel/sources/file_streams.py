@@ -18,19 +18,18 @@ def watch_folder(
     file_format: str = "parquet",
     *,
     files_per_batch: int | None = None,
-    keep_order: bool = False,
 ) -> DataFrame:
     """Stream the present and future files of a folder, or a single file.
 
     A backlog is worked off in batches of bounded size. Files that were written together have no
-    order among them, so with ``keep_order`` a batch takes all that has arrived instead.
+    order among them.
     """
     if not folders.exists(spark, path):
         raise MissingInputError(f"nothing to watch at {path}")
     reader = spark.readStream.format(file_format).schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    elif not keep_order:
+    else:
         reader = reader.option("maxBytesPerTrigger", stream_batch_bytes(spark))
     if folders.is_file(spark, path):
         # File streams take a folder or a glob, so name the file by a glob with one choice.
@@ -39,9 +38,7 @@ def watch_folder(
     return reader.load(path)
 
 
-def stream_input(
-    spark: SparkSession, sf_dir: str, name: str, *, keep_order: bool = False
-) -> DataFrame:
+def stream_input(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """One of the raw input tables as a stream, read where it lies."""
     path = input_path(sf_dir, name)
-    return watch_folder(spark, path, schemas.INPUT_TABLES[name], keep_order=keep_order)
+    return watch_folder(spark, path, schemas.INPUT_TABLES[name])

@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.errors import MissingInputError
+from cupel.functions.times import SECONDS_PER_DAY
+from cupel.operators.sizing import estimated_bytes
+from cupel.session import shuffle_partitions
 from cupel.sources import folders
 from cupel.sources.file_streams import watch_folder
 
 _DAY_FOLDER = "arrival_date"
+_SLICE_FOLDER = "arrival_slice"
+_NAME_FOLDER = "original_name"
+_SLICE_BYTES = 128 * 2**20
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,11 +31,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         raise MissingInputError(f"no JSON-lines files at {folder}")
     files = spark.read.text(folder)
     arrival = _DAY_FOLDER if _DAY_FOLDER in files.columns else "_metadata.file_modification_time"
+    name = F.col("_metadata.file_name")
+    by_name = [F.length(name).alias("name_length"), name.alias("file_name")]
     return files.select(
         F.col(arrival).cast("timestamp_ntz").alias("arrived_at"),
         F.struct(
-            F.length("_metadata.file_name").alias("name_length"),
-            F.col("_metadata.file_name").alias("file_name"),
+            *([_SLICE_FOLDER] if _SLICE_FOLDER in files.columns else by_name),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("place"),
         ).alias("line_id"),
@@ -42,6 +49,30 @@ def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
     return watch_folder(spark, folder, "value string", "text").selectExpr("value AS raw_line")
 
 
+def watch_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``watch_lines``, with each line's ``file_name``. A batch always takes whole files."""
+    replayed_as = F.regexp_substr("_metadata.file_path", F.lit(f"/{_NAME_FOLDER}=x[0-9A-F]*(?=/)"))
+    original = F.unhex(F.substring_index(replayed_as, "=x", -1)).cast("string")
+    own = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return watch_folder(spark, folder, "value string", "text").select(
+        F.coalesce(original, own).alias("file_name"), F.col("value").alias("raw_line")
+    )
+
+
+def replay_files(feed: DataFrame, folder: str) -> None:
+    """Add each ``file_name`` of an archived feed to a drop folder, as one file again.
+
+    Spark names the files that it writes, so a folder around each carries its name, in hex digits.
+    """
+    (
+        feed.select(F.concat(F.lit("x"), F.hex("file_name")).alias(_NAME_FOLDER), "raw_line")
+        .repartition(shuffle_partitions(feed.sparkSession), _NAME_FOLDER)
+        .write.mode("append")
+        .partitionBy(_NAME_FOLDER)
+        .text(folder)
+    )
+
+
 def deliver_lines(lines: DataFrame, folder: str) -> None:
     """Add each row's ``raw_line`` to a drop folder as new files, in no particular order."""
     lines.select("raw_line").write.mode("append").text(folder)
@@ -50,13 +81,19 @@ def deliver_lines(lines: DataFrame, folder: str) -> None:
 def replay_feed(feed: DataFrame, folder: str) -> None:
     """Fill an empty drop folder from an archived feed, such that ``read_lines`` finds its order.
 
-    Lines are sorted across the numbered files of each day, so no file has to hold a whole day.
+    Each day is cut into slices of time, the finer the larger the feed, and each slice is one
+    file. Its number orders it among the others, so lines are only sorted within their file.
     """
+    slices = estimated_bytes(feed) // _SLICE_BYTES + 1
+    day = F.to_date("arrived_at")
+    seconds = (F.col("arrived_at") - day.cast("timestamp_ntz")).cast("bigint")
+    folders_of = {_DAY_FOLDER: day, _SLICE_FOLDER: F.floor(seconds * slices / SECONDS_PER_DAY)}
     (
-        feed.withColumn(_DAY_FOLDER, F.to_date("arrived_at"))
-        .orderBy(_DAY_FOLDER, "arrived_at", "line_id")
-        .select(_DAY_FOLDER, "raw_line")
+        feed.withColumns(folders_of)
+        .repartition(shuffle_partitions(feed.sparkSession), *folders_of)
+        .sortWithinPartitions(*folders_of, "arrived_at", "line_id")
+        .select(*folders_of, "raw_line")
         .write.mode("append")
-        .partitionBy(_DAY_FOLDER)
+        .partitionBy(*folders_of)
         .text(folder)
     )

@@ -9,7 +9,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.sources import schemas
+from cupel.sources import folders, schemas
 from cupel.sources.file_streams import watch_folder
 from cupel.sources.tables import as_struct
 
@@ -37,7 +37,13 @@ class FolderTopic:
         )
 
     def publish(self, records: DataFrame) -> None:
-        records.to(as_struct(schemas.TOPIC_RECORDS)).write.mode("append").parquet(self.path)
+        """Add the records whose partition and offset the topic lacks, so a rerun adds none."""
+        spark, place = records.sparkSession, ["partition_id", "message_offset"]
+        new = records.to(as_struct(schemas.TOPIC_RECORDS))
+        if folders.list_names(spark, self.path):
+            held = spark.read.schema(schemas.TOPIC_RECORDS).parquet(self.path)
+            new = new.join(held.select(place), place, "anti")
+        new.write.mode("append").parquet(self.path)
 
 
 @dataclass(frozen=True)

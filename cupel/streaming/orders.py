@@ -2,24 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.plans.orders.transforms import (
-    ARRIVAL,
-    IS_SALE,
-    ORDER,
-    decode_lines,
-    to_bronze,
-    with_total,
-)
-from cupel.sources.file_streams import watch_folder
-from cupel.sources.folders import make_folder
-from cupel.sources.tables import read_or_empty, with_ingested_at, write_table
-from cupel.sources.versioned import VersionedTable
+from cupel.plans.orders.transforms import IS_SALE, ORDER, decode_lines, with_total
+from cupel.sources.tables import read_or_empty, with_ingested_at
 from cupel.streaming.runner import DRAIN, Pace, run_streams
-from cupel.streaming.sinks import append_batch
-from cupel.streaming.state import IS_NEW, track_keys
+from cupel.streaming.sinks import ReplacedTable
 
 
 def ingest_orders(
@@ -44,6 +33,12 @@ def revenue_report(orders: DataFrame) -> DataFrame:
     )
 
 
+def product_totals(spark: SparkSession, folder: str) -> ReplacedTable:
+    """The table that ``keep_product_totals`` keeps in a stream's folder."""
+    columns = "product string, line_count bigint, units bigint, total_revenue double"
+    return ReplacedTable(spark, f"{folder}/product_totals", columns)
+
+
 def keep_product_totals(lines: DataFrame, folder: str, pace: Pace = DRAIN) -> DataFrame:
     """Publish the whole table of units and revenue per product anew after every batch."""
     totals = (
@@ -55,48 +50,7 @@ def keep_product_totals(lines: DataFrame, folder: str, pace: Pace = DRAIN) -> Da
             F.sum("total_amount").alias("total_revenue"),
         )
     )
-    table = f"{folder}/product_totals"
-
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, table)
-
-    writer = totals.writeStream.outputMode("complete").foreachBatch(replace)
+    table = product_totals(lines.sparkSession, folder)
+    writer = totals.writeStream.outputMode("complete").foreachBatch(table.replace)
     run_streams(lines.sparkSession, folder, {"product_totals": writer}, pace)
-    return read_or_empty(lines.sparkSession, table, totals.schema)
-
-
-def keep_order_layers(feed: DataFrame, folder: str, pace: Pace = DRAIN) -> DataFrame:
-    """Keep bronze, silver and the daily revenue per country current, and return the latter.
-
-    The lines also need ``arrived_at`` and ``line_id``, and batches must follow that order. One
-    stream appends them to bronze. A second reads bronze and remembers every order id, so that a
-    batch costs its own size however long the history, and a repeat is known however late.
-    """
-    spark, bronze_path = feed.sparkSession, f"{folder}/bronze"
-    bronze = with_ingested_at(to_bronze(feed))
-    gold = VersionedTable(
-        spark,
-        f"{folder}/gold/daily_revenue",
-        ["arrival_date", "country"],
-        "arrival_date date, country string, order_count bigint, total_revenue double",
-    )
-
-    def store(first_lines: DataFrame, batch_id: int) -> None:
-        sales = with_total(first_lines.where(IS_SALE))
-        [silver] = append_batch({f"{folder}/silver": sales}, batch_id)
-        daily = silver.groupBy(F.to_date("arrived_at").alias("arrival_date"), "country").agg(
-            F.count("*").alias("order_count"), F.sum("total_amount").alias("total_revenue")
-        )
-        sums = [F.sum(name).alias(name) for name in ("order_count", "total_revenue")]
-        gold.accumulate(batch_id + 1, daily, sums)
-
-    make_folder(spark, bronze_path)
-    arrivals = watch_folder(spark, bronze_path, bronze.schema, keep_order=True)
-    first_line = F.min_by(F.struct(*ORDER, "arrived_at"), F.struct(*ARRIVAL)).alias("line")
-    new_orders = track_keys(arrivals, ["order_id"], first_line).where(IS_NEW).select("line.*")
-    writers = {
-        "bronze": bronze.writeStream.format("parquet").option("path", bronze_path),
-        "silver": new_orders.writeStream.outputMode("update").foreachBatch(store),
-    }
-    run_streams(spark, folder, writers, pace)
-    return gold.read()
+    return table.read()

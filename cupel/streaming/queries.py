@@ -7,15 +7,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.operators.joins import join_on
 from cupel.operators.sizing import spread
-from cupel.plans.weather.messages import MESSAGE
+from cupel.plans.weather.messages import MESSAGE, RECORD_ID
 from cupel.session import shuffle_partitions
 from cupel.sources.file_streams import stream_input
 from cupel.sources.folders import output_folder, scratch_folder
-from cupel.sources.json_lines import deliver_lines, watch_lines
+from cupel.sources.json_lines import deliver_lines, replay_files, watch_files, watch_lines
 from cupel.sources.tables import INGESTED_AT, read_input
 from cupel.sources.topics import FolderTopic
-from cupel.streaming import customers, orders, trips, weather
+from cupel.streaming import customers, order_gate, orders, trips, weather
+from cupel.streaming.compaction import TARGET_BYTES
+from cupel.streaming.order_layers import keep_order_layers
 
 log = logging.getLogger(__name__)
 
@@ -52,9 +55,19 @@ def orders_stream_product_totals(
 
 
 def orders_stream_lakehouse(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
-    """Stream the feed in order of arrival through bronze, silver and the daily gold revenue."""
-    folder = output_folder(spark, root, "stream_orders")
-    return orders.keep_order_layers(_feed(spark, sf_dir, keep_order=True), folder)
+    """Stream the feed through bronze, deduplicated silver and the daily gold revenue."""
+    return keep_order_layers(_feed(spark, sf_dir), output_folder(spark, root, "stream_orders"))
+
+
+def orders_stream_quality_gate(
+    spark: SparkSession, sf_dir: str, threshold: float = order_gate.THRESHOLD
+) -> DataFrame:
+    """Judge each arriving order file, hold back the bad ones, and report on every file."""
+    drop_folder = scratch_folder(spark)
+    replay_files(read_input(spark, sf_dir, "order_feed"), drop_folder)
+    tables = order_gate.GatedOrders(spark, scratch_folder(spark), threshold)
+    tables.follow(watch_files(spark, drop_folder))
+    return tables.report()
 
 
 def weather_stream_ingest(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
@@ -70,7 +83,7 @@ def weather_stream_crash_recovery(spark: SparkSession, sf_dir: str, batches: int
     files_per_batch = shuffle_partitions(spark)
     topic, folder = FolderTopic(scratch_folder(spark), files_per_batch), scratch_folder(spark)
     records = read_input(spark, sf_dir, "weather_messages")
-    topic.publish(records.repartition(batches * files_per_batch, *weather.RECORD_ID))
+    topic.publish(records.repartition(batches * files_per_batch, *RECORD_ID))
 
     crashed = []
 
@@ -97,6 +110,33 @@ def weather_stream_crash_recovery(spark: SparkSession, sf_dir: str, batches: int
     )
 
 
+def weather_stream_compaction(
+    spark: SparkSession,
+    sf_dir: str,
+    target_bytes: int = TARGET_BYTES,
+    pause_at: str = "2025-02-11 12:00",
+    batches: int = 3,
+) -> DataFrame:
+    """Rehearse compacting the stream's table between two runs; count each date's rows and files."""
+    files_per_batch = shuffle_partitions(spark)
+    topic = FolderTopic(scratch_folder(spark), files_per_batch)
+    table = weather.dated_readings(spark, scratch_folder(spark))
+    is_early = F.col("sent_at") < F.lit(pause_at).cast("timestamp_ntz")
+    for is_due in (is_early, ~is_early):
+        records = read_input(spark, sf_dir, "weather_messages").where(is_due)
+        files = records.repartition(batches * files_per_batch, *RECORD_ID)
+        files.write.parquet(topic.path, "append")
+        weather.ingest_by_date(topic.subscribe(spark), table)
+        table.compact(target_bytes)
+    by_date = table.read().groupBy("sent_date")
+    contents = by_date.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(*RECORD_ID).alias("record_count"),
+        F.sum("temp_k").alias("control_total"),
+    )
+    return join_on(contents, table.file_report(), ["sent_date"], "inner", null_safe=True)
+
+
 def weather_stream_quality_split(
     spark: SparkSession, sf_dir: str, root: str | None = None
 ) -> DataFrame:
@@ -149,8 +189,8 @@ def customers_stream_merge(spark: SparkSession, sf_dir: str, root: str | None =
     )
 
 
-def _feed(spark: SparkSession, sf_dir: str, *, keep_order: bool = False) -> DataFrame:
-    lines = stream_input(spark, sf_dir, "order_feed", keep_order=keep_order)
+def _feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    lines = stream_input(spark, sf_dir, "order_feed")
     return spread(lines, sized_like=read_input(spark, sf_dir, "order_feed"))
 
 

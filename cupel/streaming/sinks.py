@@ -1,20 +1,32 @@
-"""Ways of storing micro-batches in which a replayed batch doubles nothing."""
+"""Ways of storing micro-batches in which a replayed batch doubles nothing.
+
+Only the last batch is ever replayed. An earlier number means that the checkpoint was lost, and
+going on would double or drop rows unnoticed, so every sink refuses it.
+"""
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from cupel.errors import UsageError
+from cupel.errors import LostCheckpointError
 from cupel.session import run_together
-from cupel.sources.tables import append_part
+from cupel.sources import folders
+from cupel.sources.tables import append_part, empty_table, part_path, read_table, write_table
 from cupel.sources.versioned import VersionedTable
 
+_SLOTS = 3
+
 
 def append_batch(tables: Mapping[str, DataFrame], batch_id: int) -> list[DataFrame]:
     """Append rows to the tables at these paths as their folders ``batch_id=n``; read them back."""
     spark = next(iter(tables.values())).sparkSession
+    for path in tables:
+        if folders.exists(spark, part_path(path, "batch_id", batch_id + 1)):
+            raise LostCheckpointError(path)
     append = partial(append_part, label="batch_id", value=batch_id)
     return run_together(spark, [partial(append, rows, path) for path, rows in tables.items()])
 
@@ -27,8 +39,7 @@ def upsert_batches(
     """Make batch n version n + 1 of a table, as it is or by ``commit(version, batch)``.
 
     A replayed batch whose version is already there is computed again, because that restores the
-    stream's state, but writes nothing. Only the last batch is ever replayed: an earlier number
-    means that the checkpoint was lost, and skipping that batch would drop its rows unnoticed.
+    stream's state, but writes nothing.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -38,6 +49,42 @@ def upsert_batches(
         elif version == table.versions[-1]:
             batch.write.format("noop").mode("append").save()
         else:
-            raise UsageError(f"the stream's checkpoint is older than its table {table.path}")
+            raise LostCheckpointError(table.path)
 
     return stream.writeStream.outputMode("update").foreachBatch(store)
+
+
+@dataclass(frozen=True)
+class ReplacedTable:
+    """A table that every batch replaces whole, and that can be read all the while.
+
+    Batches take turns among a few folders. Each signs its folder once the rows are there, and a
+    reader takes the folder with the highest signature.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType | str
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Publish a batch's rows. If that fails, those of the batch before stay current."""
+        if max(self._published(), default=0) > batch_id:
+            raise LostCheckpointError(self.path)
+        folder = part_path(self.path, "slot", batch_id % _SLOTS)
+        write_table(rows, folder)
+        folders.create_file(self.spark, f"{folder}/_batch_id", str(batch_id))
+
+    def read(self) -> DataFrame:
+        """The rows of the last batch that was published; none before the first."""
+        published = self._published()
+        if not published:
+            return empty_table(self.spark, self.schema)
+        return read_table(self.spark, published[max(published)], self.schema)
+
+    def _published(self) -> dict[int, str]:
+        slots = (part_path(self.path, "slot", slot) for slot in range(_SLOTS))
+        return {
+            int(folders.read_file(self.spark, f"{folder}/_batch_id")): folder
+            for folder in slots
+            if folders.exists(self.spark, f"{folder}/_batch_id")
+        }

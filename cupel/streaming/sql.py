@@ -4,6 +4,7 @@ from cupel.plans.customers.sql import LATEST_STATES
 from cupel.plans.orders.sql import DECODED_LINES, FIELDS
 from cupel.plans.trips.sql import SILVER as VALID_TRIPS
 from cupel.plans.weather.sql import DECODED_MESSAGES, IS_VALID_READING, ROUNDED_CELSIUS
+from cupel.quality.sql import ROUNDED_PERCENT
 
 _MESSAGE = 'city, temp_k, humidity, wind_speed, weather, "timestamp"'
 _TIMED_READINGS = f"""
@@ -32,6 +33,25 @@ DAILY_ORDER_REVENUE = f"""
     FROM ({DECODED_LINES}) WHERE is_first AND is_sale GROUP BY ALL
 """
 
+FILE_VERDICTS = f"""
+    SELECT file_name, total_rows AS line_count, bad_row_count, {ROUNDED_PERCENT},
+           20 * bad_row_count > total_rows AS held,
+           if(held, 0, total_rows - bad_row_count) AS silver_lines,
+           if(held, 0, revenue) AS silver_revenue
+    FROM (
+        SELECT file_name, count(*) AS total_rows, count(*) FILTER (NOT is_sale) AS bad_row_count,
+               sum(total_amount) FILTER (is_sale) AS revenue
+        FROM ({DECODED_LINES}) GROUP BY ALL
+    )
+"""
+
+# Without the numbers and sizes of files, which are free.
+RECORDS_BY_DATE = f"""
+    SELECT sent_at::DATE AS sent_date, count(*) AS row_count, count(*) AS record_count,
+           sum(temp_k) AS control_total
+    FROM ({DECODED_MESSAGES}) GROUP BY ALL
+"""
+
 INGESTED_READINGS = f"""
     SELECT partition_id, message_offset, {_MESSAGE}, {ROUNDED_CELSIUS}::DOUBLE AS temp_c
     FROM ({DECODED_MESSAGES})

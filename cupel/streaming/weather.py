@@ -2,26 +2,33 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.temperature import celsius_rounded
 from cupel.functions.times import floor_seconds, shifted_seconds
 from cupel.operators.dedup import first_per_key
 from cupel.operators.intervals import merge_intervals
-from cupel.plans.weather.messages import MESSAGE, decode_messages, display_lines
-from cupel.plans.weather.rules import GATE_RULES, rejection_reason
+from cupel.plans.weather.messages import (
+    MESSAGE,
+    RECORD_ID,
+    decode_messages,
+    display_lines,
+    timed_and_valid,
+)
+from cupel.plans.weather.rules import rejection_reason
 from cupel.plans.weather.transforms import is_windy, with_celsius
 from cupel.sources import schemas
 from cupel.sources.tables import computed_once, read_or_empty, with_ingested_at
 from cupel.sources.versioned import REMOVED, VersionedTable
+from cupel.streaming.compaction import DatedTable
 from cupel.streaming.runner import DRAIN, Pace, run_streams
 from cupel.streaming.sinks import append_batch, upsert_batches
 from cupel.streaming.state import IS_NEW, track_keys
 
-RECORD_ID = ("partition_id", "message_offset")
 WINDOW_SECONDS = 600
 SPELL_GAP_SECONDS = 600
+COMPACT_EVERY_BATCHES = 100
 
 
 def ingest_messages(
@@ -34,11 +41,7 @@ def ingest_messages(
 
     ``after_batch`` is told each batch's number once it is stored, before Spark records that.
     """
-    readings = with_ingested_at(
-        decode_messages(records).select(
-            *RECORD_ID, *MESSAGE, celsius_rounded(F.col("temp_k")).alias("temp_c")
-        )
-    )
+    readings = _ingested(records)
     table = f"{folder}/readings"
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -51,6 +54,38 @@ def ingest_messages(
     return read_or_empty(records.sparkSession, table, readings.schema)
 
 
+def dated_readings(spark: SparkSession, folder: str) -> DatedTable:
+    """The table in a stream's folder that ``ingest_by_date`` fills."""
+    columns = f"""
+        partition_id bigint, message_offset bigint, {schemas.WEATHER_MESSAGE_JSON}, temp_c double,
+        sent_date date, ingested_at timestamp
+    """
+    return DatedTable(spark, folder, columns, "sent_date")
+
+
+def ingest_by_date(
+    records: DataFrame, table: DatedTable, pace: Pace = DRAIN, compact_every: int | None = None
+) -> DataFrame:
+    """Like ``ingest_messages``, stored by ``sent_date`` and compacted every so many batches."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.append(batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            table.compact()
+
+    readings = _ingested(records, F.to_date("sent_at").alias("sent_date"))
+    run_streams(table.spark, table.path, {"dated": readings.writeStream.foreachBatch(store)}, pace)
+    return table.read()
+
+
+def keep_compacted(records: DataFrame, folder: str, pace: Pace = DRAIN) -> DataFrame:
+    """Ingest by date, and compact the table now and then and when the stream ends."""
+    table = dated_readings(records.sparkSession, folder)
+    ingest_by_date(records, table, pace, COMPACT_EVERY_BATCHES)
+    table.compact()
+    return table.read()
+
+
 def split_by_quality(records: DataFrame, folder: str, pace: Pace = DRAIN) -> DataFrame:
     """Send good readings to silver and the other records, with their bytes, to quarantine.
 
@@ -199,8 +234,13 @@ def keep_display_lines(records: DataFrame, folder: str, pace: Pace = DRAIN) -> D
     return read_or_empty(records.sparkSession, table, lines.schema)
 
 
+def _ingested(records: DataFrame, *extras: Column) -> DataFrame:
+    temp_c = celsius_rounded(F.col("temp_k")).alias("temp_c")
+    return with_ingested_at(decode_messages(records).select(*RECORD_ID, *MESSAGE, temp_c, *extras))
+
+
 def _timed_valid_readings(records: DataFrame) -> DataFrame:
-    return GATE_RULES.passed(decode_messages(records)).dropna(subset="timestamp")
+    return timed_and_valid(decode_messages(records))
 
 
 def _united(spells: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Which SQL statement states the result of which query."""
 
+from cupel.plans.audits import queries as audits
+from cupel.plans.audits import sql as audits_sql
 from cupel.plans.customers import queries as customers
 from cupel.plans.customers import sql as customers_sql
 from cupel.plans.employees import queries as employees
@@ -22,6 +24,7 @@ from cupel.streaming import sql as streams_sql
 STATEMENTS = {
     trips.trips_lakehouse: trips_sql.TABLE_TOTALS,
     trips.trips_bronze: trips_sql.BRONZE,
+    trips.trips_schema_evolution: trips_sql.SILVER_OF_CHANGING_EXPORTS,
     trips.trips_silver: trips_sql.SILVER,
     trips.trips_hourly_revenue: trips_sql.HOURLY_REVENUE,
     trips.trips_weekday_distance_tip: trips_sql.WEEKDAY_DISTANCE_TIP,
@@ -38,6 +41,7 @@ STATEMENTS = {
     trips.trips_tip_audit: trips_sql.TIP_AUDIT,
     trips.trips_quality_trend: trips_sql.QUALITY_TREND,
     trips.trips_quarantine: trips_sql.QUARANTINE,
+    trips.trips_quarantine_release: trips_sql.HOURS_AFTER_RELEASE,
     trips.trips_rule_overlap: trips_sql.RULE_OVERLAP,
     trips.trips_gate_stop_and_rerun: trips_sql.GATE_OUTCOMES,
     trips.trips_late_file_backfill: trips_sql.DAILY_SUMMARY_AFTER_BACKFILL,
@@ -61,6 +65,7 @@ STATEMENTS = {
     weather.weather_rejected_responses: weather_sql.REJECTED_ANSWERS,
     weather.weather_display_lines: weather_sql.DISPLAY_LINES,
     weather.weather_city_freshness: weather_sql.CITY_FRESHNESS,
+    weather.weather_feed_cross_check: weather_sql.FEED_DIFFERENCES,
     weather.weather_run_by_layer: weather_sql.LAYER_CALL_OUTCOMES,
     orders.orders_lakehouse: orders_sql.TABLE_TOTALS,
     orders.orders_bronze: orders_sql.BRONZE,
@@ -86,12 +91,16 @@ STATEMENTS = {
     customers.customers_table_history: customers_sql.TABLE_HISTORY,
     customers.customers_version_diff: customers_sql.CHANGES_SINCE_VERSION_2,
     customers.customers_state_timeline: customers_sql.STATE_TIMELINE,
+    customers.customers_restore_version: customers_sql.RESTORE_STAGES,
+    customers.customers_delete_inactive: customers_sql.DELETION_OUTCOMES,
     customers.configured_quality_gate: customers_sql.UPDATE_AUDIT,
+    audits.quality_audit_history: audits_sql.CHECK_HISTORY,
     employees.employees_above_average: employees_sql.ABOVE_AVERAGE,
     streams.orders_stream_ingest: streams_sql.INGESTED_REVENUE,
     streams.orders_stream_restart: streams_sql.ORDERS_BY_RUN,
     streams.orders_stream_product_totals: streams_sql.PRODUCT_TOTALS,
     streams.orders_stream_lakehouse: streams_sql.DAILY_ORDER_REVENUE,
+    streams.orders_stream_quality_gate: streams_sql.FILE_VERDICTS,
     streams.weather_stream_ingest: streams_sql.INGESTED_READINGS,
     streams.weather_stream_crash_recovery: streams_sql.PARTITION_COUNTS,
     streams.weather_stream_quality_split: streams_sql.MESSAGE_DESTINATIONS,

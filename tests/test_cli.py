@@ -8,6 +8,7 @@ from cupel.catalog import QUERIES
 from cupel.cli import main
 from cupel.sources.csv_files import write_csv
 from cupel.sources.tables import read_input
+from cupel.streaming.orders import product_totals
 from tests.support import assert_rows
 
 
@@ -30,6 +31,29 @@ def test_exit_codes_tell_the_failures_apart(spark, small, run, tmp_path):
     assert run("trips --root {out} --source {out}/csv --threshold 0") == 4
     assert run("trips silver --root {out}") == 0
     assert run("backfill --source {out}/csv --folder {out}/by_date --load-no 1") == 0
+    assert run("trips bronze --root {out} --source {out}/csv --one-line-rows") == 0
+    assert run("tracks --root {out} --source {out}/csv") == 2
+    assert run("exports --source {out}/csv --folder {out}/exports") == 0
+    assert run("audits --root {out} --output {out}/history") == 0
+    runs = spark.read.parquet(str(tmp_path / "history"))["job", "run_count"].distinct()
+    assert dict(runs.collect()).keys() == {"trips", "weather"} and ("trips", 2) in runs.collect()
+
+
+def test_trips_are_released_by_changed_rules(run, tmp_path):
+    rule = {"kind": "range", "name": "extreme_fare", "column": "fare_amount", "high": 900}
+    (tmp_path / "rules.json").write_text(json.dumps([rule]))
+    (tmp_path / "misnamed.json").write_text(json.dumps([rule | {"name": "fare"}]))
+    assert run("quarantine --folder {out} --release {out}/rules.json") == 3
+    assert run("quarantine --folder {out} --load {in}/taxi_trips.parquet") == 0
+    assert run("quarantine --folder {out} --release {out}/misnamed.json") == 2
+    assert run("quarantine --folder {out} --release {out}/rules.json") == 0
+
+
+def test_the_stream_gate_names_the_file_that_it_holds(run, tmp_path, capsys):
+    (tmp_path / "drop").mkdir()
+    (tmp_path / "drop" / "a+b 1.json").write_text('{"quantity": 0, "price": 1}\n')
+    assert run("stream-orders gate --source {out}/drop --folder {out}/live") == 0
+    assert "|a+b 1.json|" in capsys.readouterr().out
 
 
 def test_generated_orders_give_the_same_revenue_in_batch_and_stream(spark, run, tmp_path):
@@ -37,7 +61,7 @@ def test_generated_orders_give_the_same_revenue_in_batch_and_stream(spark, run,
     assert run("orders --source {out}/drop --root {out}") == 0
     assert run("stream-orders totals --source {out}/drop --folder {out}/live") == 0
     batch = spark.read.parquet(str(tmp_path / "orders" / "gold" / "top_products"))
-    live = spark.read.parquet(str(tmp_path / "live" / "product_totals"))
+    live = product_totals(spark, str(tmp_path / "live")).read()
     assert_rows(live.select(batch.columns), batch.collect())
 
 
@@ -47,12 +71,14 @@ def test_a_query_runs_on_a_generated_star(spark, run, tmp_path):
     assert run("query shop_star_metrics --tables {out} --root {out}") == 2
     assert run("query shop_star_metrics --tables {out} --output {out}") == 2
     metrics = spark.read.parquet(str(tmp_path / "metrics")).drop("metric")
-    assert_rows(metrics.where("group_key IN ('UK', '0')"), [("UK", 500.0, None), ("0", None, 340)])
+    some = metrics.where("group_key IN ('Aurelia', '0')")
+    assert_rows(some, [("Aurelia", 500.0, None), ("0", None, 340)])
 
 
 def test_published_answers_reach_the_weather_stream(run, capsys):
     assert run("publish --source {in}/weather_responses.parquet --topic {out}/topic") == 0
     assert run("stream-weather display --topic {out}/topic --folder {out}/live --show 1") == 0
+    assert run("stream-weather compacted --topic {out}/topic --folder {out}/dated --show 0") == 0
     assert "°C | Влажность: " in capsys.readouterr().out
 
 
@@ -70,6 +96,8 @@ def test_the_customer_table_can_be_looked_back_through(run, capsys):
     assert capsys.readouterr().out.count("MERGE") == 6
     assert run("customers --folder {out} --changes-since 0 --as-of 1") == 0
     assert run("customers --folder {out} --as-of -1") == 2
+    assert run("customers --folder {out} --restore 2") == 0
+    assert run("customers --folder {out} --delete-unless-in {in}/shop_orders.parquet") == 0
 
 
 @pytest.mark.parametrize(("threshold", "exit_code"), [(1, 0), (0, 4)])

@@ -3,12 +3,14 @@
 import math
 from bisect import bisect_left, bisect_right
 
+import pyarrow.parquet as pq
+
 from cupel.plans.retail import sql as retail_sql
 from cupel.plans.retail.queries import retail_distinct_customers
 from cupel.plans.retail.transforms import distinct_customers
 from cupel.plans.trips import sql as trips_sql
 from cupel.plans.trips.queries import trips_fare_quantiles, trips_sampled_gate_estimate
-from tests.support import connect
+from tests.support import connect, session_settings
 
 
 def test_quantiles_are_occurring_values_of_nearly_the_right_rank(spark, any_tables):
@@ -63,5 +65,13 @@ def test_the_sample_is_a_repeatable_tenth_that_foretells_the_gate(spark, medium)
     assert drawn != trips_sampled_gate_estimate(spark, medium, seed=1).first()
 
 
+def test_a_seed_draws_the_same_rows_however_the_file_is_split(spark, medium, tmp_path):
+    trips = pq.read_table(f"{medium}/taxi_trips.parquet")
+    pq.write_table(trips, tmp_path / "taxi_trips.parquet", row_group_size=1000)
+    whole = trips_sampled_gate_estimate(spark, str(tmp_path)).first()
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
+        assert trips_sampled_gate_estimate(spark, str(tmp_path)).first() == whole
+
+
 def test_an_empty_sample_has_no_share(spark, no_rows):
     assert tuple(trips_sampled_gate_estimate(spark, no_rows).first()) == (0, 0, None)

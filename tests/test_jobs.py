@@ -30,11 +30,12 @@ from tests.odd_inputs import odd_tables
 from tests.support import assert_matches_sql, assert_rows, write_inputs
 
 TRIPS_CSV = """\
-VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,total_amount
-2,2016-01-03 23:50:00,2016-01-04 00:05:30,,2.5,14.5
-1,2016-01-04 07:00:00,2016-01-04 12:00:00,1,30,120
-1,2016-01-04 07:10:00,2016-01-04 07:20:00,2,1,8
-1,2016-01-04 08:00:00,2016-01-04 08:10:00,1,0,8
+VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,\
+fare_amount,total_amount
+2,2016-01-03 23:50:00,2016-01-04 00:05:30,,2.5,12,14.5
+1,2016-01-04 07:00:00,2016-01-04 12:00:00,1,30,100,120
+1,2016-01-04 07:10:00,2016-01-04 07:20:00,2.0,1,7,8
+1,2016-01-04 08:00:00,2016-01-04 08:10:00,0.0,1,7,8
 """
 
 
@@ -66,19 +67,36 @@ def test_the_taxi_job_takes_an_export_with_other_columns(trips_job):
     assert_rows(job.read("daily_income"), [(7, 128.0, 2), (23, 14.5, 1)])
     assert_rows(job.read("avg_distance"), [(1, 2.5, None), (2, 15.5, None)])
     assert_rows(job.read("silver").select("trip_duration_min"), [(15.5,), (300.0,), (10.0,)])
-    assert_rows(job.read("top_10_income").select("VendorID"), zip("211"))
+    assert_rows(job.read("top_10_income").select("VendorID"), zip([2, 1, 1]))
+
+
+def test_a_delivery_that_a_rule_cannot_judge_stops_the_job(trips_job, tmp_path):
+    (tmp_path / "trips.csv").write_text(TRIPS_CSV.replace("total_amount", "sum"))
+    with pytest.raises(UsageError, match="lacks total_amount"):
+        trips_job(1).run()
+    assert not (tmp_path / "lake").exists()
+
+
+def test_unreadable_cells_are_reported_and_silver_can_keep_the_load_time(spark, tmp_path, caplog):
+    (tmp_path / "trips.csv").write_text(TRIPS_CSV.replace(",30,", ",abc,"))
+    job = TripsJob(spark, str(tmp_path), str(tmp_path / "trips.csv"), 1, keep_ingested_at=True)
+    job.run()
+    assert "1 cells of trip_distance can't be read" in caplog.text
+    load_time = job.read("bronze").first().ingested_at
+    assert_rows(job.read("silver").select("ingested_at").distinct(), [(load_time,)])
 
 
 def test_the_music_job_takes_an_unheaded_index_and_keeps_other_columns(spark, tmp_path):
     (tmp_path / "tracks.csv").write_text(
-        ",artist_name,track_id,popularity,year,genre,Tempo (b.p.m.),duration_ms\n"
-        "7,Ana,a,20,2001,pop,99,60000\n"
-        "3,Ana,a,10,2000,pop,120,90000.5\n"
+        ",artist_name,track_id,popularity,year,genre,Tempo (b.p.m.),duration_ms,"
+        "danceability,energy,valence\n"
+        "7,Ana,a,20,2001,pop,99.5,60000,0,0,0\n"
+        "3,Ana,a,10,2000,pop,120,90000.5,1,1,1\n"
     )
     job = TracksJob(spark, str(tmp_path), str(tmp_path / "tracks.csv"))
     job.run()
     silver = job.read("silver").select("track_id", "popularity", "Tempo_b_p_m_", "duration_min")
-    assert_rows(silver, [("a", 10, "120", 1.5)])
+    assert_rows(silver, [("a", 10, 120.0, 1.5)])
 
 
 def test_a_folder_name_can_supply_a_column_that_the_files_lack(spark, tmp_path):
@@ -149,7 +167,7 @@ def test_the_retail_job_stores_one_folder_per_country(spark, tmp_path):
     (tmp_path / "lines.csv").write_text(
         "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
         '1,A,"Mug, blue",2,12/1/2010 8:26,2.5,17,France\n'
-        "2,A,Mug,1,2/1/2011 8:26,3,17,Spain\n"
+        "2,A,Mug,1,2/1/2011 8:26,3,17.0,Spain\n"
         "3,A,Mug,n/a,2/1/2011 8:26,3,17,Italy\n"
         "4,A,Mug,1,2/1/2011 8:26,7,18,Italy\n"
     )
@@ -222,6 +240,17 @@ def test_daily_order_loads_resume_after_the_finished_days(spark, tmp_path):
     assert_rows(unusable_lines(table).select("raw_line"), [(order_line("b", -1),)])
 
 
+def test_a_late_line_of_a_finished_day_is_refused_and_nothing_is_merged(spark, tmp_path):
+    times = [datetime(2025, 2, 3, 9), datetime(2025, 2, 3, 18), datetime(2025, 2, 4)]
+    rows = [(n, "file", time, order_line("abc"[n], 1)) for n, time in enumerate(times)]
+    table = open_orders(spark, str(tmp_path))
+    merge_new_days(table, from_rows(spark, rows[:1], schemas.ORDER_FEED))
+    for late in (rows, rows[1:]):
+        with pytest.raises(UsageError, match="2025-02-03 come too late"):
+            merge_new_days(table, from_rows(spark, late, schemas.ORDER_FEED))
+    assert table.versions == [20250203]
+
+
 def test_catching_up_on_days_gives_the_versions_of_loading_each_in_time(spark, odd_rows, tmp_path):
     feed = read_input(spark, odd_rows, "order_feed")
     at_once, in_time = (open_orders(spark, str(tmp_path / name)) for name in ("late", "daily"))

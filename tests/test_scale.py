@@ -4,20 +4,26 @@ import re
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from cupel.operators.clipping import clip_outliers
+from cupel.operators.components import connected_components
 from cupel.operators.filters import top_rows
 from cupel.operators.joins import lookup
 from cupel.operators.sizing import estimated_bytes
 from cupel.operators.skew import hot_key_test
 from cupel.operators.windows import rank_within, running_sum
 from cupel.plans.customers.merging import CustomerTable
-from cupel.plans.shop.queries import shop_star_metrics
+from cupel.plans.retail.queries import retail_top_customers
+from cupel.plans.shop.queries import shop_orphan_orders, shop_star_metrics
 from cupel.plans.tracks.queries import tracks_top_artists_per_genre
+from cupel.plans.tracks.rules import GATE_RULES as TRACK_RULES
 from cupel.plans.trips.rules import GATE_RULES, THRESHOLD
 from cupel.quality import audit
 from cupel.sources import folders, schemas
+from cupel.sources.csv_files import CsvSource
+from cupel.sources.json_lines import replay_feed
 from cupel.sources.tables import computed_once, from_rows, materialize, read_input
 from cupel.sources.versioned import VersionedTable
 from cupel.streaming.weather import spell_changes
@@ -107,6 +113,51 @@ def test_the_star_is_scanned_once_and_large_customers_are_not_broadcast(spark, m
         ]
 
 
+def test_lookups_with_hot_keys_scan_the_orders_once(spark, odd_rows, as_if_large):
+    orphans = shop_orphan_orders(spark, odd_rows)
+    assert "_lookup_salt" in physical_plan(orphans)
+    assert sum("order_id" in columns for columns in scanned_columns(orphans)) == 1
+
+
+def test_rules_reach_the_parquet_scan(spark, small):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        plan = physical_plan(TRACK_RULES.passed(read_input(spark, small, "tracks")))
+    for pushed in ("IsNotNull(genre)", "GreaterThanOrEqual(year,1900)", "Or(IsNull(energy),"):
+        assert pushed in plan.partition("PushedFilters")[2]
+
+
+def test_the_retail_job_parses_its_files_once(spark, small, monkeypatch):
+    parsed, read = spark.sparkContext.accumulator(0), CsvSource.read
+
+    def count(batches):
+        for batch in batches:
+            parsed.add(len(batch))
+            yield batch
+
+    def read_counting(*arguments) -> DataFrame:
+        lines = read(*arguments)
+        return lines.mapInArrow(count, lines.schema)
+
+    monkeypatch.setattr(CsvSource, "read", read_counting)
+    retail_top_customers(spark, small).collect()
+    assert parsed.value == read_input(spark, small, "retail_lines").count()
+
+
+def test_a_feed_is_replayed_without_a_global_sort(spark, small, monkeypatch):
+    plans = []
+    monkeypatch.setattr(DataFrameWriter, "text", lambda writer, _: plans.append(writer._df))
+    replay_feed(read_input(spark, small, "order_feed"), "nowhere")
+    assert "rangepartitioning" not in physical_plan(*plans)
+
+
+def test_loops_leave_only_their_result_behind(spark):
+    shared = Path(folders.shared_folder(spark))
+    before = len(list(shared.iterdir()))
+    connected_components(spark.range(20).selectExpr("id AS a", "id + 1 AS b"))
+    clip_outliers(spark.range(40).selectExpr("0 AS key", "pow(id, 9) AS value"), "key", "value")
+    assert len(list(shared.iterdir())) == before + 2
+
+
 def test_a_long_backlog_of_batches_takes_no_more_jobs_than_a_short_one(spark, tmp_path):
     def jobs_to_merge(batches: int) -> int:
         table = CustomerTable(spark, str(tmp_path / str(batches)))

@@ -1,5 +1,6 @@
 """Files, tables and topics give back what was put into them."""
 
+import gzip
 import os
 from datetime import datetime
 from pathlib import Path
@@ -8,9 +9,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from cupel.errors import MissingInputError
-from cupel.sources import folders, synthetic
-from cupel.sources.csv_files import read_csv, write_csv
+from cupel.errors import MissingInputError, UsageError
+from cupel.sources import folders, json_lines, synthetic
+from cupel.sources.csv_files import UNREADABLE, CsvSource, read_csv, report_unreadable, write_csv
 from cupel.sources.json_lines import read_lines, replay_feed
 from cupel.sources.schemas import ORDER_FEED, ORDER_JSON, TOPIC_RECORDS
 from cupel.sources.tables import append_part, as_struct, from_rows, read_table, write_table
@@ -27,7 +28,7 @@ def test_rows_come_from_tuples_and_dicts_with_whole_numbers_as_doubles(spark):
 
 
 def test_csv_keeps_every_text_in_any_column(spark, tmp_path):
-    texts = [*AWKWARD_TEXTS, '"', '""', '",', "\r", "\n", "\t", '\0"', "﻿x", "x" * 200_000]
+    texts = [*AWKWARD_TEXTS, '"', '""', '",', "\r", "\n", "\t", '\0"', "\ufeffx", "x" * 200_000]
     rows = [(text, number, text) for number, text in enumerate(texts)] + [(None, None, None)]
     table = from_rows(spark, rows, "first string, number int, last string")
     write_csv(table, str(tmp_path))
@@ -35,18 +36,33 @@ def test_csv_keeps_every_text_in_any_column(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_breaks", [False, True])
-def test_a_large_csv_file_is_split_unless_a_cell_holds_a_line_break(spark, tmp_path, line_breaks):
+def test_a_large_csv_file_is_split_if_line_breaks_are_ruled_out(spark, tmp_path, line_breaks):
     texts = [*AWKWARD_TEXTS, '"', '""', '",', "\r", '"\n"']
     texts = [text for text in texts if line_breaks or "\n" not in (text or "")]
     rows = [(text, number, text) for number, text in enumerate(texts * 20)] + [(None, None, None)]
     table = from_rows(spark, rows, "first string, number int, last string")
     write_csv(table.coalesce(1), str(tmp_path))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        read = read_csv(spark, str(tmp_path), table.schema, split_above=1000)
-        assert_rows(read, rows)
+        read = CsvSource(table.schema, line_breaks=line_breaks).read(spark, str(tmp_path))
+        assert_rows(read.drop(UNREADABLE), rows)
         assert (read.select(F.spark_partition_id()).distinct().count() == 1) == line_breaks
 
 
+@pytest.mark.parametrize(
+    ("header", "lines", "rows"),
+    [
+        (b"n,a\n", b"1,x\n   \n2,y\n", [("1", "x"), ("   ", None), ("2", "y")]),
+        (b"n,a\r\n", b"1,a\rb\r\n", [("1", "a\rb")]),
+        (b"n,b,a,c\n", b'1,5" mug,"two\nlines",7" pot\n', [("1", "two\nlines")]),
+    ],
+)
+def test_the_size_of_a_csv_file_never_changes_its_rows(spark, tmp_path, header, lines, rows):
+    for copies in (1, 5_000):
+        (tmp_path / "a.csv").write_bytes(header + lines * copies)
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+            assert_rows(read_csv(spark, str(tmp_path), "n string, a string"), rows * copies)
+
+
 def test_csv_columns_are_found_by_their_header(spark, tmp_path):
     file = tmp_path / "export.csv"
     file.write_bytes(b"\xef\xbb\xbfUnitPrice,Extra,Unnamed: 0,Name\r\n2.5,x,0,Ann\r\nfree,y,1,\r\n")
@@ -56,22 +72,44 @@ def test_csv_columns_are_found_by_their_header(spark, tmp_path):
     assert_rows(table, [(0, "Ann", 2.5, None), (1, None, None, None)])
 
 
-def test_csv_types_can_be_inferred(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("id,price,note\n1,2.5,x\n2,,\n")
+def test_csv_types_are_inferred_from_all_cells_of_all_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(
+        "id,price,note,zip,open,day,at,void\n1,2,3,01234,true,2025-01-02,2025-01-02,\n2,,,,,,,\n"
+    )
+    (tmp_path / "b.csv").write_text("at,note,price\n2025-01-02 03:04:05,x,1.0E-4\n")
     table = read_csv(spark, str(tmp_path), None)
-    assert table.dtypes == [("id", "int"), ("price", "double"), ("note", "string")]
-    assert_rows(table, [(1, 2.5, "x"), (2, None, None)])
+    kinds = "bigint double string string boolean date timestamp_ntz string"
+    assert [kind for _, kind in table.dtypes] == kinds.split()
+    assert_rows(table["id", "price", "note"], [(1, 2.0, "3"), (2, None, None), (None, 1e-4, "x")])
 
 
-def test_csv_files_that_disagree_on_the_header_are_refused(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("low,high\n1,2\n")
-    (tmp_path / "b.csv").write_text("high,low\n2,1\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, str(tmp_path), "low int, high int").collect()
-    with pytest.raises(ValueError, match="none of the declared columns"):
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path, line_breaks):
+    (tmp_path / "a [1].csv").write_text("low,high\n1,2\n")
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"High,Low\r\n4,3\r\n"))
+    (tmp_path / "c.csv").write_text("low\n5\n")
+    (tmp_path / "d.csv").write_text("high\n6\n")
+    (tmp_path / "e.csv").write_text("")
+    source = CsvSource("low int, high int", required=["low"], line_breaks=line_breaks)
+    rows, refused = source.read_acceptable(spark, str(tmp_path))
+    assert_rows(rows.drop(UNREADABLE), [(1, 2), (3, 4), (5, None)])
+    assert [(Path(file).name, lacking) for file, lacking in refused.items()] == [("d.csv", ["low"])]
+    with pytest.raises(UsageError, match="d.csv lacks low"):
+        source.read(spark, str(tmp_path))
+    with pytest.raises(UsageError, match="lacks other"):
         read_csv(spark, str(tmp_path), "other int")
 
 
+def test_unreadable_csv_cells_are_kept_and_counted(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,miles\n17850.0,abc\n1.5,n/a\n, \n")
+    rows = CsvSource("id bigint, miles double").read(spark, str(tmp_path))
+    assert_rows(
+        rows,
+        [(17850, None, '{"miles":"abc"}'), (None, None, '{"id":"1.5","miles":"n/a"}'), (None,) * 3],
+    )
+    assert report_unreadable(rows, "a.csv") == {"id": 1, "miles": 2}
+
+
 def test_lines_are_ordered_by_arrival_then_file_name_then_place(spark, tmp_path):
     files = {"batch_10.json": ("c\nd\n", 100), "batch_9.json": ("b\n", 100), "z.json": ("a\n", 50)}
     for name, (text, modified) in files.items():
@@ -81,7 +119,11 @@ def test_lines_are_ordered_by_arrival_then_file_name_then_place(spark, tmp_path)
     assert [row.raw_line for row in lines.collect()] == list("abcd")
 
 
-def test_a_replayed_feed_keeps_its_order_when_files_are_split(spark, tmp_path):
+@pytest.mark.parametrize("slice_bytes", [100, 10**9])
+def test_a_replayed_feed_keeps_its_order_when_files_are_split(
+    spark, tmp_path, monkeypatch, slice_bytes
+):
+    monkeypatch.setattr(json_lines, "_SLICE_BYTES", slice_bytes)
     feed = [(n * 37 % 1000, "f", datetime(2025, 2, 3 + n % 2, n % 3), str(n)) for n in range(1000)]
     replay_feed(from_rows(spark, feed, ORDER_FEED), str(tmp_path))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):

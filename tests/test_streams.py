@@ -9,12 +9,15 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cupel.errors import LostCheckpointError
 from cupel.session import STREAM_BATCH_BYTES
 from cupel.sources.file_streams import stream_input
 from cupel.sources.json_lines import watch_lines
 from cupel.sources.versioned import VersionedTable
-from cupel.streaming import orders, queries, weather
+from cupel.streaming import order_gate, order_layers, orders, queries, runner, weather
+from cupel.streaming.order_layers import OrderLayers
 from cupel.streaming.runner import Pace
+from cupel.streaming.sinks import ReplacedTable
 from tests.odd_inputs import odd_tables
 from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, assert_rows, session_settings, write_inputs
@@ -65,12 +68,28 @@ def test_an_older_reading_never_replaces_a_newer_one(send, tmp_path):
     assert_rows(latest.select("timestamp", "wind_speed"), [(600, 1.0)])
 
 
-def test_a_table_copied_without_its_checkpoint_is_refused(send, tmp_path):
+@pytest.mark.parametrize(
+    "job", [weather.keep_latest_by_city, weather.ingest_messages, weather.split_by_quality]
+)
+def test_a_table_copied_without_its_checkpoint_is_refused(send, tmp_path, job):
     for time in (0, 1):
-        weather.keep_latest_by_city(send((time, 1)), str(tmp_path / "old"))
-    shutil.copytree(tmp_path / "old" / "latest", tmp_path / "new" / "latest")
+        job(send((time, 1)), str(tmp_path / "old"))
+    only_tables = shutil.ignore_patterns("checkpoints")
+    shutil.copytree(tmp_path / "old", tmp_path / "new", ignore=only_tables)
     with pytest.raises(StreamingQueryException, match="checkpoint is older"):
-        weather.keep_latest_by_city(send((2, 1)), str(tmp_path / "new"))
+        job(send((2, 1)), str(tmp_path / "new"))
+
+
+def test_the_last_totals_stay_readable_when_a_write_fails(spark, tmp_path):
+    table = ReplacedTable(spark, str(tmp_path), "id bigint")
+    assert table.read().count() == 0
+    for batch_id in range(4):
+        table.replace(spark.range(batch_id), batch_id)
+    with pytest.raises(Exception, match="disk full"):
+        table.replace(spark.range(1).selectExpr("bigint(raise_error('disk full')) AS id"), 4)
+    assert table.read().count() == 3
+    with pytest.raises(LostCheckpointError):
+        table.replace(spark.range(1), 0)
 
 
 def test_quarantine_keeps_the_bytes_and_every_batch_is_audited(spark, send, tmp_path):
@@ -122,6 +141,7 @@ def test_the_crash_rehearsal_replays_one_of_several_batches(spark, small, monkey
         queries.weather_stream_latest_by_city,
         queries.trips_stream_district_hours,
         queries.customers_stream_merge,
+        queries.orders_stream_lakehouse,
     ],
     ids=lambda query: query.__name__,
 )
@@ -144,20 +164,64 @@ def test_crashes_before_and_after_a_commit_change_nothing(spark, tmp_path, monke
         assert_matches_sql(query(spark, sf_dir, str(tmp_path)), sf_dir, STATEMENTS[query])
 
 
+@pytest.mark.parametrize(
+    ("query", "owner", "step"),
+    [
+        (queries.orders_stream_lakehouse, VersionedTable, "accumulate"),
+        (queries.orders_stream_product_totals, ReplacedTable, "replace"),
+        (queries.orders_stream_quality_gate, order_gate, "append_batch"),
+        (queries.weather_stream_quality_split, weather, "append_batch"),
+    ],
+    ids=lambda value: getattr(value, "__name__", value),
+)
+def test_a_crash_after_storing_part_of_a_batch_changes_nothing(
+    spark, odd_rows, monkeypatch, query, owner, step
+):
+    store, calls, run_streams = getattr(owner, step), count(1), runner.run_streams
+
+    def store_then_crash_once(*arguments):
+        stored = store(*arguments)
+        if next(calls) == 2:
+            raise OSError("power cut")
+        return stored
+
+    def run_and_restart(*arguments) -> None:
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            run_streams(*arguments)
+        run_streams(*arguments)
+
+    monkeypatch.setattr(owner, step, store_then_crash_once)
+    for module in (order_gate, order_layers, orders, weather):
+        monkeypatch.setattr(module, "run_streams", run_and_restart)
+    with session_settings(spark, {STREAM_BATCH_BYTES: "1"}):
+        assert_matches_sql(query(spark, odd_rows), odd_rows, STATEMENTS[query])
+
+
 def test_an_order_is_known_however_late_it_returns(spark, tmp_path):
     def gold_after(day: date, *sent: tuple[str, int]):
         lines = [json.dumps({"order_id": key, "quantity": n, "price": 2}) for key, n in sent]
         arrival = datetime(day.year, day.month, day.day)
         feed = [(number, "file", arrival, line) for number, line in enumerate(lines)]
         stream = stream_input(spark, write_inputs(tmp_path / "in", order_feed=feed), "order_feed")
-        return orders.keep_order_layers(stream, str(tmp_path)).drop("country")
+        return order_layers.keep_order_layers(stream, str(tmp_path)).drop("country")
 
     early, late = date(2025, 2, 3), date(2031, 1, 1)
     gold_after(early, ("a", 1), ("a", 7), ("b", 0))
     gold_after(early, ("c", 2))
     assert_rows(gold_after(late, ("a", 9), ("b", 9), ("d", 5)), [(early, 2, 6.0), (late, 1, 10.0)])
     assert spark.read.parquet(str(tmp_path / "bronze")).count() == 7
-    assert_rows(spark.read.parquet(str(tmp_path / "silver")).select("order_id"), zip("acd"))
+    assert_rows(OrderLayers(spark, str(tmp_path)).silver.read().select("order_id"), zip("acd"))
+
+    earliest = date(2025, 2, 1)
+    assert_rows(gold_after(earliest, ("d", 0), ("b", 4)), [(earliest, 1, 8.0), (early, 2, 6.0)])
+    assert_rows(OrderLayers(spark, str(tmp_path)).silver.read().select("order_id"), zip("abc"))
+
+
+def test_a_backlog_of_orders_takes_several_batches_and_no_state(spark, odd_rows, tmp_path):
+    with session_settings(spark, {STREAM_BATCH_BYTES: "1"}):
+        queries.orders_stream_lakehouse(spark, odd_rows, str(tmp_path))
+    assert len(list(tmp_path.glob("*/bronze/batch_id=*"))) == 3
+    assert not list(tmp_path.rglob("state"))
 
 
 def test_a_paced_stream_takes_files_that_come_while_it_runs_and_then_stops(spark, tmp_path):
