@@ -4,8 +4,8 @@ Pieces of one length are interchangeable, so a plan for any corpus is a list of
 size depends on the capacity alone.
 """
 
-from collections import defaultdict
-from collections.abc import Mapping
+from collections import Counter, defaultdict
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -23,22 +23,22 @@ class Pattern(NamedTuple):
 def plan_packing(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Place ``counts[length]`` pieces of each length into sequences of at most ``capacity``.
 
-    The longest piece left is completed to exactly ``capacity`` by one, two or three others.
-    Pieces that nothing completes are placed by best fit at the end. Where best fit alone needs
-    fewer sequences, which happens for a few small inputs, its plan is taken.
+    First, any two pieces that fill a sequence exactly are joined, which is never a mistake. Then
+    the longest piece left is completed exactly by a pair or a triple, again and again. What
+    remains is placed by best fit. The last combinations may have used up short pieces that the
+    remainder needs more, so they are given back if that saves sequences.
     """
-    stock, exact, residual = _Stock(counts, capacity), [], {}
-    while longest := stock.longest(capacity):
-        if lengths := _fill_exactly(stock, longest, capacity):
-            needed = {length: lengths.count(length) for length in set(lengths)}
-            sequences = min(stock.count(length) // each for length, each in needed.items())
-            for length, each in needed.items():
-                stock.change(length, -each * sequences)
-            exact.append(Pattern(lengths, sequences))
-        else:
-            residual[longest] = stock.count(longest)
-            stock.change(longest, -residual[longest])
-    return min(exact + best_fit(residual, capacity), best_fit(counts, capacity), key=sequence_count)
+    singles, unmatched = _consume(counts, capacity, _complete_with_one)
+    combinations, residual = _consume(unmatched, capacity, _complete_with_several)
+
+    def keeping(share: float) -> list[Pattern]:
+        kept, rest = round(share * len(combinations)), Counter(residual)
+        for lengths, sequences in combinations[kept:]:
+            for length in lengths:
+                rest[length] += sequences
+        return singles + combinations[:kept] + best_fit(rest, capacity)
+
+    return min(map(keeping, (1, 0.75, 0.5, 0.25, 0.125, 0)), key=sequence_count)
 
 
 def sequence_count(plan: list[Pattern]) -> int:
@@ -65,11 +65,31 @@ def best_fit(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     return [pattern for patterns in by_room.values() for pattern in patterns if pattern.lengths]
 
 
-def _fill_exactly(stock: "_Stock", first: int, capacity: int) -> tuple[int, ...]:
-    """Lengths in stock that start with ``first`` and add up to ``capacity``, or none.
+def _consume(
+    counts: Mapping[int, int], capacity: int, complete: Callable[..., tuple[int, ...]]
+) -> tuple[list[Pattern], dict[int, int]]:
+    """Use each exact fill as often as the counts allow; return those, and the pieces left over."""
+    stock, exact, residual = _Stock(counts, capacity), [], {}
+    while longest := stock.longest(capacity):
+        if lengths := complete(stock, longest, capacity):
+            needed = Counter(lengths)
+            sequences = min(stock.count(length) // each for length, each in needed.items())
+            for length, each in needed.items():
+                stock.change(length, -each * sequences)
+            exact.append(Pattern(lengths, sequences))
+        else:
+            residual[longest] = stock.count(longest)
+            stock.change(longest, -residual[longest])
+    return exact, residual
+
 
-    A gap too wide for three pieces is narrowed by the longest that fits, and tried again.
-    """
+def _complete_with_one(stock: "_Stock", first: int, capacity: int) -> tuple[int, ...]:
+    gap = capacity - first
+    return (first, gap) if stock.count(gap) > (gap == first) else ()
+
+
+def _complete_with_several(stock: "_Stock", first: int, capacity: int) -> tuple[int, ...]:
+    """A gap that no three pieces fill is narrowed by the longest that fits, and tried again."""
     taken, gap, length, rest = [], capacity, first, None
     while length and rest is None:
         stock.change(length, -1)
@@ -119,14 +139,16 @@ class _Stock:
         return self._combination(gap, int(possible[0])) if len(possible) else None
 
     def _combination(self, gap: int, parts: int) -> tuple[int, ...] | None:
-        """Prefers pieces of like length, which saves the short ones for narrow gaps."""
+        """Prefers plentiful lengths, which saves the scarce ones for gaps that need them."""
         if not self._ways[parts, gap]:
             return None
         if parts <= 1:
             return (gap,) * parts
-        shortest = np.arange(gap // parts, 0, -1)
-        promising = (self._counts[shortest] > 0) & (self._ways[parts - 1, gap - shortest] > 0)
-        for length in shortest[promising].tolist():
+        longest = np.arange(-(-gap // parts), gap)
+        longest = longest[(self._counts[longest] > 0) & (self._ways[parts - 1, gap - longest] > 0)]
+        partner = gap - longest if parts == 2 else longest
+        plenty = np.minimum(self._counts[longest], self._counts[partner])
+        for length in longest[np.argsort(-plenty, stable=True)].tolist():
             self.change(length, -1)
             rest = self._combination(gap - length, parts - 1)
             self.change(length, 1)

@@ -66,6 +66,13 @@ def test_a_piece_cannot_complete_a_gap_twice():
     assert sequence_count(plan_packing({6: 1, 2: 1, 5: 1}, 10)) == 2
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_exact_fills_do_not_starve_the_remainder_of_a_small_corpus(seed):
+    lengths = np.random.default_rng(seed).lognormal(6.5, 1, 600).astype(int) % 1024 + 1
+    counts = Counter(lengths.tolist())
+    assert sequence_count(plan_packing(counts, 1024)) <= sequence_count(best_fit(counts, 1024))
+
+
 def test_a_large_plan_is_small_and_nearly_full():
     lengths = np.random.default_rng(0).lognormal(6, 1, 200_000).astype(int) % 1024 + 1
     counts = {length: 10**6 * count for length, count in Counter(lengths.tolist()).items()}
