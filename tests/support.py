@@ -29,11 +29,9 @@ _SPARK_TYPES = {
 def connect(sf_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of each input table that the folder has."""
     database = duckdb.connect()
-    for name in INPUT_TABLES:
-        path = Path(sf_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(name)
+    for path in Path(sf_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        database.read_parquet(str(files)).create_view(path.stem)
     return database
 
 
