@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cupel.errors import UsageError
 from cupel.llm.batches import matrix, offsets_of, ranges, run_starts
 from cupel.llm.kmeans_tree import KMeansTree
+from cupel.llm.sampling import bounded_sample
 from cupel.session import shuffle_partitions
 from cupel.sources.tables import materialize
 
@@ -48,8 +49,8 @@ class VectorIndex:
 
     Vectors and queries come as ``vec_id`` and ``embedding``; other columns are ignored. A row
     takes no part if its id or vector is null, or its vector is zero, holds a null or non-finite
-    number, or is not of the commonest length. Repeated rows count once, and an id with several
-    vectors is as near as the nearest. No vectors, or no queries, give no rows.
+    number, or is not of the commonest length. Repeated rows count once. An id with different
+    vectors is listed once, but each can use up a place. No vectors or no queries give no rows.
     """
 
     vectors: DataFrame
@@ -72,7 +73,7 @@ class VectorIndex:
         lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
         dimensions, total = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         usable = _usable(vectors, dimensions)
-        sample = _sample(usable, total, sample_size)
+        sample = bounded_sample(usable, total, sample_size, "vec_id")
         points = matrix(sample["embedding"]) if len(sample) else np.zeros((0, dimensions))
         tree = KMeansTree.fit(points, branching, leaf_size)
 
@@ -99,7 +100,7 @@ class VectorIndex:
         if not 0 < recall <= 1:
             raise UsageError(f"recall is a share above 0, not {recall}")
         usable = _usable(queries, self.dimensions)
-        sample = _sample(usable, usable.count(), sample_size)
+        sample = bounded_sample(usable, usable.count(), sample_size, "vec_id")
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -205,12 +206,6 @@ def _usable(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:
     return rows if dimensions is None else rows.where(F.size("embedding") == dimensions)
 
 
-def _sample(rows: DataFrame, total: int, size: int) -> pa.Table:
-    """At most ``size`` rows, the same ones however the table is split."""
-    draw = F.pmod(F.xxhash64("vec_id", F.lit("sample")), F.lit(max(total, 1)))
-    return rows.where(draw < 1.1 * size + 10).orderBy(draw, "vec_id").limit(size).toArrow()
-
-
 def _nearest_first(matches: DataFrame, k: int) -> DataFrame:
     if k < 1:
         raise UsageError(f"a search is for at least one neighbour, not {k}")

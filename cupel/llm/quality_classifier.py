@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cupel.errors import UsageError
 from cupel.llm.batches import binary_values, flat_items
+from cupel.llm.sampling import bounded_sample
 from cupel.llm.text_features import FEATURES, STATISTICS, text_features
 from cupel.sources.tables import materialize
 
@@ -88,8 +89,8 @@ class QualityModel:
         """
         if prior is not None and not 0 < prior < 1:
             raise UsageError(f"a class prior lies between 0 and 1, not at {prior}")
-        drawn = positives.orderBy(_draw(), "doc_id").limit(max_positives).select("features")
-        trusted, web_rows = _features(drawn.toArrow()), unlabelled.count()
+        drawn = bounded_sample(positives, positives.count(), max_positives, "doc_id", "features")
+        trusted, web_rows = _features(drawn), unlabelled.count()
         if not len(trusted) or not web_rows:
             return cls(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(_TERMS), prior or 0.5)
 
@@ -145,8 +146,9 @@ class QualityModel:
             weights = _descend(self.weights, self._terms(compact), web, slopes)
             return pa.table({"weights": [weights], "rows": [len(web)]})
 
+        shard = F.pmod(F.xxhash64("doc_id", "features"), F.lit(shards))
         averaged = (
-            unlabelled.select(F.pmod(_draw(), F.lit(shards)).alias("shard"), "features")
+            unlabelled.select(shard.alias("shard"), "features")
             .repartition(shards, "shard")
             .groupBy("shard")
             .applyInArrow(fit_shard, "weights array<double>, rows bigint")
@@ -172,10 +174,6 @@ class QualityModel:
         return float(np.clip(web_above[best] / good_above[best], *_PRIOR_RANGE))
 
 
-def _draw() -> F.Column:
-    return F.xxhash64("doc_id", "features")
-
-
 def _features(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return flat_items(rows["features"], "<f2")[0].astype(np.float32).reshape(-1, FEATURES)
 

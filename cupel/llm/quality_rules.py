@@ -5,7 +5,7 @@ measurements and one failure bit per rule. A *policy* is a test on those bits, s
 one, or asking what each rule costs, reads a few bytes per document.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -167,7 +167,7 @@ def _measured(docs: DataFrame, row: Column) -> DataFrame:
     )
 
 
-def _named(value: Column, use) -> Column:
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once, also where a loop over an array uses it."""
     return F.transform(F.array(value), use)[0]
 

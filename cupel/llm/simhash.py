@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.errors import UsageError
+from cupel.llm.sampling import bounded_sample
 from cupel.llm.vantage_tree import VantageTree, close_pairs, distances
 from cupel.operators.components import connected_components
 from cupel.operators.joins import join_on, lookup
@@ -155,8 +156,7 @@ def _shard_tree(classes: DataFrame, overlap: int, shard_size: int) -> VantageTre
     total = classes.count()
     shards = max(classes.sparkSession.sparkContext.defaultParallelism, total // shard_size + 1)
     wanted = min(shards * _SAMPLES_PER_SHARD, SAMPLE_LIMIT)
-    drawn = classes.where(F.pmod(F.xxhash64("fingerprint"), F.lit(max(total, 1))) < wanted)
-    sample = _points(drawn.select("fingerprint").limit(SAMPLE_LIMIT).toArrow())
+    sample = _points(bounded_sample(classes.select("fingerprint"), total, wanted, "fingerprint"))
     return VantageTree.fit(sample, len(sample) // shards + 1, overlap)
 
 

@@ -149,10 +149,8 @@ def _active_entries(fetches: DataFrame, entries: DataFrame) -> DataFrame:
         .select(*probes.columns, F.inline("lists"))
         .select(*probes.columns, "list_name", _day(last_start).alias("day"))
     )
-    return (
-        lookup(listed, days, [*_KEY, "day"], "inner")
-        .select(*probes.columns, "list_name", F.inline(F.filter("intervals", _holds_at_fetch)))
-    )
+    holding = F.inline(F.filter("intervals", _holds_at_fetch))
+    return lookup(listed, days, [*_KEY, "day"], "inner").select(*listed.columns, holding)
 
 
 def _holds_at_fetch(interval: Column) -> Column:

@@ -7,7 +7,7 @@ import io
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain, count
@@ -189,7 +189,7 @@ def _record(
     return format_record(fields | revisit, http)
 
 
-def _take(items: Iterator, limit: int, size_of) -> list:
+def _take(items: Iterator, limit: int, size_of: Callable[..., int]) -> list:
     """The next items, up to the one with which their sizes reach ``limit``."""
     taken = []
     for item in items:
