@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import lookup
-from cupel.sources.tables import materialize, read_table, write_table
+from cupel.sources.tables import latest_only, read_table, write_table
 
 # An item weighs less by this power of its number of owners, or bestsellers would drown all else.
 POPULARITY_DAMPING = 0.25
@@ -36,7 +36,7 @@ def train_recommender(
         users = described.groupBy("user").agg(_vector(_WEIGHTED_MEAN, rank).alias("features"))
         weight = f"pow(count(*), -{POPULARITY_DAMPING})"
         # No user is hot here, since none has more rows than there are items.
-        return materialize(
+        return (
             owned.join(users, "user")
             .groupBy("item")
             .agg(
@@ -47,10 +47,12 @@ def train_recommender(
         )
 
     random_signs = _vector(f"sign(xxhash64(item, {seed}, {{}}))", rank)
-    items = exchange(owned.withColumns({"features": random_signs, "weight": F.lit(1.0)}))
-    for _ in range(steps - 1):
-        items = exchange(lookup(owned, items, ["item"], "inner"))
-    write_table(_orthonormal(items, rank), f"{folder}/items")
+    start = owned.withColumns({"features": random_signs, "weight": F.lit(1.0)})
+    with latest_only() as store:
+        items = store(exchange(start))
+        for _ in range(steps - 1):
+            items = store(exchange(lookup(owned, items, ["item"], "inner")))
+        write_table(_orthonormal(items, rank), f"{folder}/items")
 
 
 def recommend(
