@@ -13,7 +13,7 @@ from cupel.sources.tables import read_parquet
 from cupel.sources.topics import FolderTopic, KafkaTopic, Topic
 from cupel.streaming import customers, orders, trips, weather
 from cupel.streaming.order_gate import THRESHOLD, GatedOrders
-from cupel.streaming.order_layers import keep_order_layers
+from cupel.streaming.order_layers import keep_layers_of_files, keep_order_layers
 from cupel.streaming.runner import Pace
 
 _STREAM = (
@@ -50,15 +50,17 @@ def stream_weather(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @command(
     option("job", "what to keep current", choices=["ingest", "totals", "gate", "layers"]),
-    required("--source", "folder of JSON-lines files; for layers, of Parquet files of the feed"),
+    required("--source", "folder of JSON-lines files; layers also takes a feed named *.parquet"),
     option("--threshold", "the gate's share of bad lines", type=float, default=THRESHOLD),
     *_STREAM,
 )
 def stream_orders(spark: SparkSession, args: Namespace) -> DataFrame:
     """Follow the order files."""
-    if args.job == "layers":
+    if args.job == "layers" and args.source.rstrip("/").endswith(".parquet"):
         feed = watch_folder(spark, args.source, schemas.ORDER_FEED)
         return keep_order_layers(feed, args.folder, _pace(args))
+    if args.job == "layers":
+        return keep_layers_of_files(spark, args.source, args.folder, _pace(args))
     if args.job == "gate":
         tables = GatedOrders(spark, args.folder, args.threshold)
         tables.follow(watch_files(spark, args.source), _pace(args))

@@ -29,19 +29,18 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     if not folders.exists(spark, folder):
         raise MissingInputError(f"no JSON-lines files at {folder}")
-    files = spark.read.text(folder)
-    arrival = _DAY_FOLDER if _DAY_FOLDER in files.columns else "_metadata.file_modification_time"
-    name = F.col("_metadata.file_name")
-    by_name = [F.length(name).alias("name_length"), name.alias("file_name")]
-    return files.select(
-        F.col(arrival).cast("timestamp_ntz").alias("arrived_at"),
-        F.struct(
-            *([_SLICE_FOLDER] if _SLICE_FOLDER in files.columns else by_name),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("place"),
-        ).alias("line_id"),
-        F.col("value").alias("raw_line"),
-    )
+    return with_line_ids(_with_arrival(spark.read.text(folder)))
+
+
+def watch_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_lines`` as a stream. Streams can't count, so pass each batch to ``with_line_ids``."""
+    return _with_arrival(watch_folder(spark, folder, "value string", "text"))
+
+
+def with_line_ids(lines: DataFrame) -> DataFrame:
+    """Complete the ``line_id`` of rows that are still in the order in which they were read."""
+    place = F.monotonically_increasing_id()
+    return lines.withColumn("line_id", F.col("line_id").withField("place", place))
 
 
 def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,3 +96,18 @@ def replay_feed(feed: DataFrame, folder: str) -> None:
         .partitionBy(*folders_of)
         .text(folder)
     )
+
+
+def _with_arrival(files: DataFrame) -> DataFrame:
+    arrival = _DAY_FOLDER if _DAY_FOLDER in files.columns else "_metadata.file_modification_time"
+    name = F.col("_metadata.file_name")
+    by_name = [F.length(name).alias("name_length"), name.alias("file_name")]
+    return files.select(
+        F.col(arrival).cast("timestamp_ntz").alias("arrived_at"),
+        F.struct(
+            *([_SLICE_FOLDER] if _SLICE_FOLDER in files.columns else by_name),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.lit(0).cast("bigint").alias("place"),
+        ).alias("line_id"),
+        F.col("value").alias("raw_line"),
+    )

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from cupel.operators.dedup import first_per_key
 from cupel.operators.joins import join_on
+from cupel.plans.layers import Transform
 from cupel.plans.orders.transforms import ARRIVAL, IS_SALE, to_bronze
 from cupel.session import run_together
 from cupel.sources import schemas
+from cupel.sources.json_lines import watch_arrivals, with_line_ids
 from cupel.sources.tables import computed_once, with_ingested_at
 from cupel.sources.versioned import REMOVED, VersionedTable
 from cupel.streaming.runner import DRAIN, Pace, run_streams
@@ -20,7 +22,7 @@ from cupel.streaming.sinks import append_batch, upsert_batches
 
 _KEY = ["order_id"]
 _DAY_AND_COUNTRY = ["arrival_date", "country"]
-_FIRST_LINE = "arrived_at timestamp_ntz, line_id bigint, country string, total_amount double"
+_FIRST_LINE = "order_id string, arrived_at timestamp_ntz, country string, total_amount double"
 _SILVER = f"{schemas.ORDER_JSON}, total_amount double, arrived_at timestamp_ntz"
 _GOLD = "arrival_date date, country string, order_count bigint, total_revenue double"
 
@@ -28,10 +30,10 @@ _GOLD = "arrival_date date, country string, order_count bigint, total_revenue do
 class OrderLayers:
     """The tables in a stream's folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, line_id_type: str = "bigint"):
         self.bronze_path = f"{folder}/bronze"
         self.first_lines = VersionedTable(
-            spark, f"{folder}/first_lines", _KEY, f"order_id string, {_FIRST_LINE}"
+            spark, f"{folder}/first_lines", _KEY, f"{_FIRST_LINE}, line_id {line_id_type}"
         )
         self.silver = VersionedTable(spark, f"{folder}/silver", _KEY, _SILVER)
         self.gold = VersionedTable(spark, f"{folder}/gold/daily_revenue", _DAY_AND_COUNTRY, _GOLD)
@@ -66,8 +68,23 @@ class OrderLayers:
 
 def keep_order_layers(feed: DataFrame, folder: str, pace: Pace = DRAIN) -> DataFrame:
     """Follow lines with ``raw_line``, ``arrived_at`` and ``line_id``, and return the gold table."""
-    layers = OrderLayers(feed.sparkSession, folder)
-    writer = upsert_batches(with_ingested_at(to_bronze(feed)), layers.first_lines, layers.add)
+    return _follow(feed, folder, pace, lambda batch: batch)
+
+
+def keep_layers_of_files(
+    spark: SparkSession, source: str, folder: str, pace: Pace = DRAIN
+) -> DataFrame:
+    """The same for a drop folder of JSON-lines files, in the order that the batch job finds."""
+    return _follow(watch_arrivals(spark, source), folder, pace, with_line_ids)
+
+
+def _follow(feed: DataFrame, folder: str, pace: Pace, numbered: Transform) -> DataFrame:
+    layers = OrderLayers(feed.sparkSession, folder, feed.schema["line_id"].dataType.simpleString())
+
+    def add(version: int, batch: DataFrame) -> None:
+        layers.add(version, numbered(batch))
+
+    writer = upsert_batches(with_ingested_at(to_bronze(feed)), layers.first_lines, add)
     run_streams(feed.sparkSession, folder, {"layers": writer}, pace)
     return layers.gold.read()
 

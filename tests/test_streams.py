@@ -1,6 +1,7 @@
 """Streams across restarts, crashes and late rows."""
 
 import json
+import os
 import shutil
 import threading
 from datetime import date, datetime
@@ -217,6 +218,21 @@ def test_an_order_is_known_however_late_it_returns(spark, tmp_path):
     assert_rows(OrderLayers(spark, str(tmp_path)).silver.read().select("order_id"), zip("abc"))
 
 
+def test_the_layers_follow_a_drop_folder_in_the_order_of_its_files_and_lines(spark, tmp_path):
+    def revenue_after(name: str, modified: int, *sent: tuple[str, int]):
+        lines = [json.dumps({"order_id": key, "quantity": n, "price": 1}) for key, n in sent]
+        (drop / name).write_text("\n".join(lines))
+        os.utime(drop / name, (modified, modified))
+        gold = order_layers.keep_layers_of_files(spark, str(drop), str(tmp_path))
+        return gold.select("order_count", "total_revenue")
+
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    assert_rows(revenue_after("batch_10.json", 100, ("a", 5), ("a", 1), ("b", 20)), [(2, 25.0)])
+    assert_rows(revenue_after("batch_1.json", 200, ("a", 9)), [(2, 25.0)])
+    assert_rows(revenue_after("batch_9.json", 100, ("b", 30)), [(2, 35.0)])
+
+
 def test_a_backlog_of_orders_takes_several_batches_and_no_state(spark, odd_rows, tmp_path):
     with session_settings(spark, {STREAM_BATCH_BYTES: "1"}):
         queries.orders_stream_lakehouse(spark, odd_rows, str(tmp_path))
