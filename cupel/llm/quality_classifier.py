@@ -4,9 +4,10 @@ Web text is not bad text: much of it is good. Its risk as negatives is therefore
 share that is good, the *class prior*, and kept from going below zero, where a model would only
 be learning its examples by heart (Kiryo, Niu, du Plessis and Sugiyama, NeurIPS 2017).
 
-1. A first model tells half of the positives from the web text.
-2. Where that model is surest, web text is as good as the other positives. The ratio of their
-   shares there is the prior (Garg et al., "Mixture proportion estimation and PU learning", 2021).
+1. Each half of the data trains a rough model to tell positives from web text, and is scored by
+   the model of the other half.
+2. Where these are surest, web text is as good as the positives. The ratio of their shares there
+   is the prior (Garg et al., "Mixture proportion estimation and PU learning", NeurIPS 2021).
 3. The final model minimises the non-negative risk under this prior.
 
 Every web text takes part. They are dealt into random shards, each shard fits a linear model
@@ -26,6 +27,7 @@ from cupel.errors import UsageError
 from cupel.llm.batches import binary_values, flat_items
 from cupel.llm.sampling import bounded_sample
 from cupel.llm.text_features import FEATURES, STATISTICS, text_features
+from cupel.session import run_together
 from cupel.sources.tables import materialize
 
 MAX_POSITIVES = 20_000
@@ -36,8 +38,10 @@ _LEAST_SHARD_ROWS = 2_000
 _STEPS = 600
 _BATCH_ROWS = 512
 _LEARNING_RATE = 0.05
-# Words offer many more ways to fit a few positives by chance than statistics, so they cost more.
-_STATISTIC_PENALTY, _WORD_PENALTY = 1.5, 3.0
+# Statistics pay for the squares of their weights. Words pay for the weights themselves, which
+# leaves at zero the many that fit a few positives only by chance.
+_STATISTIC_PENALTY, _WORD_PENALTY = 1.5, 0.08
+_PRIOR_CONFIDENCE = 0.999
 _SCORE_BINS = 1_000
 _PRIOR_RANGE = (0.02, 0.98)
 _LEAST_SPREAD = 0.02
@@ -98,9 +102,18 @@ class QualityModel:
         blank = cls(np.median(trusted, axis=0), spread, np.zeros(_TERMS), 0.5)
         cores = unlabelled.sparkSession.sparkContext.defaultParallelism
         shards = max(web_rows // _SHARD_ROWS + 1, min(cores, web_rows // _LEAST_SHARD_ROWS))
-        rough = blank._trained(trusted[::2], unlabelled, shards, _logistic_slopes)
-        prior = prior or rough._estimated_prior(trusted[1::2], unlabelled)
-        final = rough._trained(trusted, unlabelled, shards, partial(_non_negative_slopes, prior))
+        half = F.pmod(F.hash("doc_id", "features"), F.lit(2))
+
+        def cross_fit(side: int) -> tuple[np.ndarray, np.ndarray]:
+            own, other = unlabelled.where(half == side), unlabelled.where(half != side)
+            rough = blank._trained(trusted[side::2], own, shards // 2 or 1, _logistic_slopes)
+            return rough.weights, rough._histograms(trusted[1 - side :: 2], other)
+
+        halves = run_together(unlabelled.sparkSession, [partial(cross_fit, n) for n in (0, 1)])
+        weights, histograms = map(sum, zip(*halves))
+        prior = prior or _estimated_prior(*histograms)
+        start = replace(blank, weights=weights / 2)
+        final = start._trained(trusted, unlabelled, shards, partial(_non_negative_slopes, prior))
         return replace(final, prior=prior)
 
     def score(self, described: DataFrame) -> DataFrame:
@@ -139,6 +152,8 @@ class QualityModel:
     def _trained(
         self, trusted: np.ndarray, unlabelled: DataFrame, shards: int, slopes: _Slopes
     ) -> "QualityModel":
+        if not len(trusted):
+            return self
         compact = trusted.astype(np.float16)
 
         def fit_shard(rows: pa.Table) -> pa.Table:
@@ -156,22 +171,27 @@ class QualityModel:
             .groupBy("term")
             .agg(F.expr("round(sum(weight * rows) / sum(rows), 9)"))
         )
-        return replace(self, weights=np.array([mean for _, mean in sorted(averaged.collect())]))
+        means = [mean for _, mean in sorted(averaged.collect())]
+        return replace(self, weights=np.array(means)) if means else self
 
-    def _estimated_prior(self, held_back: np.ndarray, unlabelled: DataFrame) -> float:
-        """The ratio of shares above the score at which its upper confidence bound is lowest."""
-        if not len(held_back):
-            return self.prior
-        web = np.zeros(_SCORE_BINS + 1)
+    def _histograms(self, trusted: np.ndarray, unlabelled: DataFrame) -> np.ndarray:
+        """How many positives, and how many web texts, fall into each bin of scores."""
+        counts = np.zeros((2, _SCORE_BINS + 1))
+        np.add.at(counts[0], (self._scores(trusted) * _SCORE_BINS).astype(int), 1)
         bins = self.score(unlabelled).groupBy(F.floor(F.col("score") * _SCORE_BINS)).count()
         for place, size in bins.collect():
-            web[place] = size
-        good = np.bincount((self._scores(held_back) * _SCORE_BINS).astype(int), minlength=len(web))
-        web_above, good_above = (np.cumsum(sizes[::-1]) / sizes.sum() for sizes in (web, good))
-        web_above, good_above = web_above[good_above > 0], good_above[good_above > 0]
-        slack = sum(np.sqrt(np.log(40) / (2 * sizes.sum())) for sizes in (web, good))
-        best = np.argmin((web_above + slack) / good_above)
-        return float(np.clip(web_above[best] / good_above[best], *_PRIOR_RANGE))
+            counts[1, place] = size
+        return counts
+
+
+def _estimated_prior(good: np.ndarray, web: np.ndarray) -> float:
+    """The ratio of shares above the score at which its upper confidence bound is lowest."""
+    web_above, good_above = (np.cumsum(sizes[::-1]) / sizes.sum() for sizes in (web, good))
+    web_above, good_above = web_above[good_above > 0], good_above[good_above > 0]
+    surprise = np.log(4 / (1 - _PRIOR_CONFIDENCE))
+    slack = sum(np.sqrt(surprise / (2 * sizes.sum())) for sizes in (web, good))
+    best = np.argmin((web_above + slack) / good_above)
+    return float(np.clip(web_above[best] / good_above[best], *_PRIOR_RANGE))
 
 
 def _features(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -191,10 +211,10 @@ def _non_negative_slopes(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Of the sigmoid loss, with both classes counting equally so that a rare one isn't given up."""
     on_good, on_web = good * (1 - good), web * (1 - web)
-    as_negatives = -prior / (1 - prior) * on_good, on_web / (1 - prior)
-    if web.mean() - prior * good.mean() < 0:
-        return -as_negatives[0], -as_negatives[1]
-    return as_negatives[0] - on_good, as_negatives[1]
+    negative_risk = (web.mean() - prior * good.mean()) / (1 - prior)
+    if negative_risk < 0:
+        return -on_good, np.zeros_like(web)
+    return -on_good / (1 - prior), on_web / (1 - prior)
 
 
 def _descend(start: np.ndarray, good: np.ndarray, web: np.ndarray, slopes: _Slopes) -> np.ndarray:
@@ -202,12 +222,13 @@ def _descend(start: np.ndarray, good: np.ndarray, web: np.ndarray, slopes: _Slop
     random = np.random.default_rng(0)
     good, web = random.permutation(good), random.permutation(web)
     kinds = [1, 2 * STATISTICS, FEATURES - STATISTICS]
-    penalty = np.repeat([0, _STATISTIC_PENALTY, _WORD_PENALTY], kinds) / len(good)
+    ridge = np.repeat([0, _STATISTIC_PENALTY, 0], kinds) / len(good)
+    lasso = np.repeat([0, 0, _WORD_PENALTY], kinds) / np.sqrt(len(good))
     weights, drift, noise = start.copy(), np.zeros(_TERMS), np.zeros(_TERMS)
     for step in range(1, _STEPS + 1):
         batches = [_batch(terms, step) for terms in (good, web)]
         scores = [_sigmoid(terms @ weights.astype(np.float32)) for terms in batches]
-        gradient = penalty * weights
+        gradient = ridge * weights + lasso * np.sign(weights)
         for slope, terms in zip(slopes(*scores), batches):
             gradient += slope @ terms / len(terms)
         drift, noise = 0.9 * drift + 0.1 * gradient, 0.99 * noise + 0.01 * gradient**2

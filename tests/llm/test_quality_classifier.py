@@ -70,6 +70,12 @@ def test_without_positives_or_web_text_the_model_is_undecided(trusted, no_docs):
     assert blank.score(nothing).collect() == blank.keep_good(no_docs).collect() == []
 
 
+def test_a_single_text_is_enough_to_fit(trusted):
+    one = trusted.where("doc_id = 10000")
+    [(_, score)] = QualityModel.fit(one, one).score(one).collect()
+    assert score >= THRESHOLD
+
+
 def test_held_out_labels_and_bad_labels_teach_nothing(spark, small):
     texts = describe_texts(read_corpus_table(spark, small))
     labels = read_corpus_table(spark, small, "labels")
