@@ -24,6 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cupel.errors import UsageError
@@ -116,9 +117,10 @@ def _cut(
         lambda block, mail: steps.sort_block(block, mail), _FRAGMENTS
     )
     repeats = fragments.groupBy("bucket").applyInArrow(lambda b: steps.sort_bucket(b), _REPEATS)
+    result = StructType.fromDDL(_RESULT).add(rows.schema["row"])
+    # Carried timestamps come in the session's time zone, and must go back in UTC.
     return blocks.cogroup(repeats.groupBy("block")).applyInArrow(
-        lambda block, mail: steps.cut_block(block, mail),
-        StructType.fromDDL(_RESULT).add(rows.schema["row"]),
+        lambda block, mail: steps.cut_block(block, mail).cast(to_arrow_schema(result)), result
     )
 
 
@@ -188,17 +190,14 @@ class _Steps:
 
     def sort_block(self, rows: pa.Table, mail: pa.Table) -> pa.Table:
         block = _Block(rows)
-        anchors, starts, sizes = block.anchor_runs(self.width)
-        firsts = run_starts(anchors)
-        uses = np.diff(firsts, append=len(anchors))
-        sharing, _ = flat_items(mail.sort_by("bucket")["sharing"], np.uint8)
-        row = block.row_at(starts)
-        in_several_rows = np.minimum.reduceat(row, firsts) < np.maximum.reduceat(row, firsts)
-        wanted = np.repeat(in_several_rows | (sharing != _UNSHARED), uses)
-        anchors, sharing = anchors[wanted], np.repeat(sharing, uses)[wanted]
+        anchors, starts, sizes, sharing = self._contested_runs(block, mail)
+        # An anchor that is divided between two sorts counts as shared, so that its parts meet.
+        lots = offsets_of(sizes)[:-1] // _WINDOWS_AT_ONCE
+        is_divided = np.isin(anchors, anchors[run_starts(lots)[1:]])
+        sharing, firsts = np.maximum(sharing, _SHARED * is_divided), run_starts(anchors, lots)
 
         copies, fragments, keys = [np.zeros(0, _COPY)], [np.zeros(0, _FRAGMENT)], [anchors[:0]]
-        for runs, places, ranks in self._sorted(block.data, anchors, starts[wanted], sizes[wanted]):
+        for runs, places, ranks in self._sorted(block.data, firsts, starts, sizes):
             sources = _lowest_of_rank(places, ranks)
             is_first = sources == places
             copies.append(_copies(places[~is_first], sources[~is_first]))
@@ -222,7 +221,7 @@ class _Steps:
         doc_ids, tags, sizes = (fragments[name][order] for name in ("doc_id", "tag", "windows"))
 
         is_repeat = np.zeros(len(data), bool)
-        for runs, places, ranks in self._sorted(data, tags, offsets[order], sizes):
+        for runs, places, ranks in self._sorted(data, run_starts(tags), offsets[order], sizes):
             is_repeat[places] = _lowest_of_rank(doc_ids[runs], ranks) < doc_ids[runs]
         starts, ends = _true_runs(is_repeat)
         owners = np.searchsorted(offsets, starts, "right") - 1
@@ -258,11 +257,22 @@ class _Steps:
             }
         )
 
+    def _contested_runs(self, block: _Block, mail: pa.Table) -> tuple[np.ndarray, ...]:
+        """The ``anchor_runs`` whose anchor another row has too, and what its bucket said of it."""
+        anchors, starts, sizes = block.anchor_runs(self.width)
+        firsts = run_starts(anchors)
+        uses = np.diff(firsts, append=len(anchors))
+        sharing, _ = flat_items(mail.sort_by("bucket")["sharing"], np.uint8)
+        row = block.row_at(starts)
+        in_several_rows = np.minimum.reduceat(row, firsts) < np.maximum.reduceat(row, firsts)
+        wanted = np.repeat(in_several_rows | (sharing != _UNSHARED), uses)
+        return anchors[wanted], starts[wanted], sizes[wanted], np.repeat(sharing, uses)[wanted]
+
     def _sorted(
-        self, data: np.ndarray, keys: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+        self, data: np.ndarray, firsts: np.ndarray, starts: np.ndarray, sizes: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Run, place and suffix rank of each window, a few of the sorted keys at a time."""
-        bounds = np.append(run_starts(keys), len(keys))
+        """Run, place and suffix rank of each window, for a few groups of runs at a time."""
+        bounds = np.append(firsts, len(sizes))
         windows = np.diff(offsets_of(sizes)[bounds])
         for low, high in portions(windows, _WINDOWS_AT_ONCE):
             runs = np.arange(bounds[low], bounds[high])

@@ -15,7 +15,7 @@ from cupel.llm.queries import repeated_bytes
 from cupel.llm.suffix_dedup import drop_repeated_passages, repeated_spans
 from cupel.llm.suffix_sort import suffix_ranks
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_rows
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, physical_plan, session_settings
 
 
 def brute_force(rows: list[tuple], width: int) -> list[tuple]:
@@ -91,6 +91,25 @@ def test_overlapping_periodic_and_hot_passages_match_brute_force(spark, width, b
     assert_rows(result, brute_force(rows, width))
 
 
+def test_periodic_texts_longer_than_one_sort_match_brute_force(spark):
+    rows = [(1, "ab" * 90_000), (2, "ba" * 70_000 + prose(1, 20)), (3, "c" * 200_000)]
+    for blocks in ("1", "8"):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": blocks}):
+            assert_rows(found(documents(spark, rows), 50), brute_force(rows, 50))
+
+
+def test_columns_of_any_type_are_carried_in_any_time_zone(spark):
+    docs = spark.range(2).selectExpr(
+        "int(id) AS doc_id",
+        "timestamp_seconds(id) AS fetched",
+        "'short' AS text",
+        "map('k', array(1.5, NULL)) AS scores",
+        "named_struct('day', DATE'2025-01-02', 'nothing', NULL) AS details",
+    )
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        assert_rows(drop_repeated_passages(docs), docs.collect())
+
+
 def test_cut_texts_keep_their_columns_and_whole_characters(spark):
     passage = prose(8, 30)
     # The two accented letters on either side share a byte with each other.
