@@ -19,7 +19,7 @@ from cupel.errors import UsageError
 from cupel.llm.sampling import bounded_sample
 from cupel.llm.vantage_tree import VantageTree, close_pairs, distances
 from cupel.operators.components import connected_components
-from cupel.operators.joins import join_on, lookup
+from cupel.operators.joins import lookup
 from cupel.sources.tables import materialize
 
 SHINGLE_WORDS = 3
@@ -99,8 +99,8 @@ def drop_near_duplicates(
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     firsts = groups.where("doc_id = component_id").select("doc_id")
-    kept = join_on(docs, firsts, ["doc_id"], "semi").dropDuplicates(["doc_id"])
-    return kept.union(docs.where("doc_id IS NULL"))
+    kept = docs.join(firsts, "doc_id", "semi").dropDuplicates(["doc_id"])
+    return docs.where("doc_id IS NULL").unionByName(kept)
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
