@@ -153,9 +153,14 @@ class VectorIndex:
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int, recall: float = TARGET_RECALL
 ) -> DataFrame:
-    """Build a ``VectorIndex``, calibrate it to ``recall`` and search it."""
+    """Build a ``VectorIndex``, calibrate it to ``recall`` and search it.
+
+    Every row also has the ``calibrated_recall`` that was measured against brute force.
+    """
     index = VectorIndex.build(vectors)
-    return index.search(queries, k, index.calibrate(queries, k, recall).leaf_visits)
+    calibration = index.calibrate(queries, k, recall)
+    found = index.search(queries, k, calibration.leaf_visits)
+    return found.withColumn("calibrated_recall", F.lit(calibration.recall))
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from cupel.errors import UsageError
 from cupel.functions.text import quoted
-from cupel.sources.tables import write_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -82,8 +81,9 @@ def evaluate_rules(docs: DataFrame) -> DataFrame:
 
 
 def write_ledger(docs: DataFrame, path: str) -> DataFrame:
-    """Store the ledger of these documents at ``path``, and return it as read back."""
-    return write_table(evaluate_rules(docs), path)
+    """Store the ledger of these documents at a new ``path``, and return it as read back."""
+    evaluate_rules(docs).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:

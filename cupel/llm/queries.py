@@ -17,7 +17,7 @@ from cupel.llm.simhash import near_duplicate_groups
 from cupel.llm.suffix_dedup import repeated_spans
 from cupel.llm.warc import page_id_of, read_archives, write_archives
 from cupel.llm.word_encoder import tokenizer_file
-from cupel.sources.folders import output_folder, scratch_folder
+from cupel.sources.folders import scratch_folder
 from cupel.sources.tables import input_path, read_parquet
 
 BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
@@ -77,9 +77,9 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predictions.select("doc_id", held_out.alias("held_out"), *predictions.columns[1:])
 
 
-def rule_verdicts(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the ledger of quality rules, and judge it by the base policy and the current one."""
-    path = output_folder(spark, root, "quality_ledger")
+    path = f"{scratch_folder(spark)}/ledger"
     ledger = quality_rules.write_ledger(read_corpus_table(spark, sf_dir), path)
     base_failed = ~quality_rules.BASE_POLICY.keeps(F.col("failure_bits"))
     judged = quality_rules.apply_policy(ledger).withColumn("base_failed", base_failed)

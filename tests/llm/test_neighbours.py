@@ -79,7 +79,7 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     ]
     vectors = table(spark, usable + unusable + usable[:2])
     expected = brute_force(usable, [vec_id for vec_id, _ in usable], 10)
-    assert_rows(nearest_neighbours(vectors, vectors, 10), expected)
+    assert_rows(nearest_neighbours(vectors, vectors, 10), [(*row, 1.0) for row in expected])
 
 
 @pytest.mark.parametrize(("held", "asking"), [(0, 0), (0, 1), (1, 0), (1, 1)])
