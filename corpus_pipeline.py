@@ -21,7 +21,7 @@ from cupel.llm.queries import fit_quality_model, pack_with_checksums, read_corpu
 from cupel.llm.simhash import drop_near_duplicates
 from cupel.llm.suffix_dedup import drop_repeated_passages
 from cupel.session import build_session
-from cupel.sources.tables import publish
+from cupel.sources.folders import scratch_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,10 +66,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
-    """Run all stages on ``documents``, storing each under ``root``, and return the last."""
-    docs = read_corpus_table(spark, sf_dir)
+    """Run all stages on ``documents``, each into a new table under ``root``; return the last."""
+    docs, root = read_corpus_table(spark, sf_dir), root or scratch_folder(spark)
     for name, stage in STAGES:
-        docs = publish(stage(spark, docs, sf_dir), root, name)
+        stage(spark, docs, sf_dir).write.parquet(f"{root}/{name}")
+        docs = spark.read.parquet(f"{root}/{name}")
     return docs
 
 
