@@ -102,7 +102,7 @@ def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 @command(required("--source", "CSV files of trips, with any headers"), required("--folder", _ROOT))
 def exports(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load trip files with changing headers to silver, leaving out those that can't be judged."""
-    return load_exports(spark, TripsJob.csv_layout(), args.source, args.folder)
+    return load_exports(spark, args.source, args.folder)
 
 
 @command(

@@ -3,20 +3,26 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cupel.plans.trips.rules import GATE_RULES
+from cupel.sources import schemas
 from cupel.sources.csv_files import UNREADABLE, CsvSource, report_unreadable
-from cupel.sources.tables import from_rows, with_ingested_at, write_all, write_table
+from cupel.sources.tables import as_struct, from_rows, with_ingested_at, write_all, write_table
 
 log = logging.getLogger(__name__)
 
 
-def load_exports(spark: SparkSession, layout: CsvSource, source: str, folder: str) -> DataFrame:
+def load_exports(
+    spark: SparkSession, source: str, folder: str, declared: StructType | str = schemas.TAXI_TRIPS
+) -> DataFrame:
     """Replace ``bronze``, ``silver`` and ``refused_files`` in a folder, and return silver.
 
-    A file that lacks a required column is reported and left out, and the others still load. No
-    threshold applies. Silver keeps the undeclared columns and bronze's ``ingested_at``.
+    A file that lacks a column which a rule reads is reported and left out, and the others still
+    load. No threshold applies. Silver keeps the undeclared columns and bronze's ``ingested_at``.
     """
+    required = GATE_RULES.columns_among(as_struct(declared).names)
+    layout = CsvSource(declared, required=required, keep_undeclared=True)
     rows, refused = layout.read_acceptable(spark, source)
     for file, lacking in refused.items():
         log.warning("refused %s, which lacks %s", file, ", ".join(lacking))

@@ -114,14 +114,6 @@ HOURS_AFTER_RELEASE = f"""
     GROUP BY ALL
 """
 
-SILVER_OF_CHANGING_EXPORTS = f"""
-    SELECT * REPLACE (
-        if(day(file_date) > 10, payment_type, NULL) AS payment_type,
-        if(day(file_date) > 10, tolls_amount, NULL) AS tolls_amount,
-        if(day(file_date) < 21, store_and_fwd_flag, NULL) AS store_and_fwd_flag)
-    FROM taxi_trips WHERE NOT {_IS_BAD} AND day(file_date) <> 21
-"""
-
 RULE_OVERLAP = f"""
     SELECT failed_rules, count(*) AS trip_count, sum(total_amount) AS held_back_revenue
     FROM ({QUARANTINE}) GROUP BY ALL

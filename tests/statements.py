@@ -24,7 +24,6 @@ from cupel.streaming import sql as streams_sql
 STATEMENTS = {
     trips.trips_lakehouse: trips_sql.TABLE_TOTALS,
     trips.trips_bronze: trips_sql.BRONZE,
-    trips.trips_schema_evolution: trips_sql.SILVER_OF_CHANGING_EXPORTS,
     trips.trips_silver: trips_sql.SILVER,
     trips.trips_hourly_revenue: trips_sql.HOURLY_REVENUE,
     trips.trips_weekday_distance_tip: trips_sql.WEEKDAY_DISTANCE_TIP,

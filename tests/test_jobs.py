@@ -18,6 +18,7 @@ from cupel.plans.orders.job import OrdersJob
 from cupel.plans.retail.job import publish_top_customers
 from cupel.plans.tracks.job import TracksJob
 from cupel.plans.trips.backfill import load_trips
+from cupel.plans.trips.changing_exports import load_exports
 from cupel.plans.trips.job import TripsJob
 from cupel.plans.weather import sql as weather_sql
 from cupel.plans.weather.messages import MESSAGE, publish_answers
@@ -77,6 +78,22 @@ def test_a_delivery_that_a_rule_cannot_judge_stops_the_job(trips_job, tmp_path):
     assert not (tmp_path / "lake").exists()
 
 
+def test_changing_exports_load_without_the_file_that_cannot_be_judged(spark, tmp_path):
+    drop, lake = tmp_path / "drop", str(tmp_path / "lake")
+    drop.mkdir()
+    (drop / "old.csv").write_text(TRIPS_CSV)
+    (drop / "new.csv").write_text(TRIPS_CSV.replace("VendorID", "fee").replace("\n2,", "\n2.5,"))
+    (drop / "bad.csv").write_text(TRIPS_CSV.replace("total_amount", "sum"))
+    for _ in range(2):
+        silver = load_exports(spark, str(drop), lake)
+        extras = [(2, None), (1, None), (1, None), (None, 2.5), (None, 1.0), (None, 1.0)]
+        assert_rows(silver["VendorID", "fee"], extras)
+    assert "sum" not in silver.columns
+    assert silver.first().ingested_at == spark.read.parquet(f"{lake}/bronze").first().ingested_at
+    [(file, lacking)] = spark.read.parquet(f"{lake}/refused_files").collect()
+    assert (Path(file).name, lacking) == ("bad.csv", ["total_amount"])
+
+
 def test_unreadable_cells_are_reported_and_silver_can_keep_the_load_time(spark, tmp_path, caplog):
     (tmp_path / "trips.csv").write_text(TRIPS_CSV.replace(",30,", ",abc,"))
     job = TripsJob(spark, str(tmp_path), str(tmp_path / "trips.csv"), 1, keep_ingested_at=True)

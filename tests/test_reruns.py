@@ -11,7 +11,7 @@ from cupel.errors import UsageError
 from cupel.plans.audits.reports import report_on_jobs
 from cupel.plans.trips.job import TripsJob
 from cupel.plans.trips.quarantine import QuarantinedTrips
-from cupel.plans.trips.queries import trips_quality_trend, trips_schema_evolution
+from cupel.plans.trips.queries import trips_quality_trend
 from cupel.plans.trips.rules import DROPOFF, GATE_RULES, PICKUP, ZERO_DISTANCE_ALLOWED
 from cupel.quality import history, trend
 from cupel.sources import folders, schemas
@@ -91,14 +91,3 @@ def test_an_interrupted_or_repeated_release_moves_each_trip_once(spark, tmp_path
     )
     with pytest.raises(UsageError, match="already holds"):
         tables.load(tables.silver(), GATE_RULES)
-
-
-def test_changing_exports_are_stored_with_numbers_and_their_refusals(spark, small, tmp_path):
-    trips_schema_evolution(spark, small, str(tmp_path))
-    bronze, silver, refused = (
-        spark.read.parquet(str(tmp_path / "trips_exports" / name))
-        for name in ("bronze", "silver", "refused_files")
-    )
-    kept = {("payment_type", "bigint"), ("tolls_amount", "double"), ("ingested_at", "timestamp")}
-    assert kept <= set(bronze.dtypes) & set(silver.dtypes)
-    assert_rows(refused.select("lacking"), [(["total_amount"],)])
