@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) or bool(file_system.globStatus(location))
 
 
+def count_matches(spark: SparkSession, glob: str) -> int:
+    """How many files or folders match a glob."""
+    file_system, location = _locate(spark, glob)
+    return len(file_system.globStatus(location) or ())
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and from the root, so that it means the same on every machine."""
     file_system, location = _locate(spark, path)

@@ -57,8 +57,10 @@ class VersionedTable:
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
         self._declared_schema = schema
+        commits = folders.list_names(spark, f"{path}/commits")
+        versions = (int(name.removesuffix(".json")) for name in commits)
         # The history entry of each version, which is read when it is first needed.
-        self._entries: dict[int, HistoryEntry | None] = dict.fromkeys(self._stored_versions())
+        self._entries: dict[int, HistoryEntry | None] = dict.fromkeys(versions)
 
     @property
     def versions(self) -> list[int]:
@@ -252,7 +254,7 @@ class VersionedTable:
         return write_id
 
     def _record(self, version: int, write_id: str, entry: HistoryEntry) -> None:
-        if self._stored_versions() != self._entries.keys():
+        if folders.count_matches(self.spark, f"{self.path}/commits/*.json") > len(self._entries):
             raise FileExistsError(f"another writer has committed to {self.path}")
         stamp = {"write": write_id, "committed_at": datetime.now(UTC).isoformat()}
         record = {VERSION: version, **entry, **stamp}
@@ -261,7 +263,3 @@ class VersionedTable:
 
     def _commit(self, version: int) -> str:
         return f"{self.path}/commits/{version}.json"
-
-    def _stored_versions(self) -> set[int]:
-        names = folders.list_names(self.spark, f"{self.path}/commits")
-        return {int(name.removesuffix(".json")) for name in names}

@@ -56,13 +56,13 @@ class DatedTable:
         self.schema = schema
         self.date_column = date_column
         self._own = folders.OwnFolders(spark, f"{path}/data")
+        self._notes: dict[str, list[_Part]] = {}
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, unless it is a replay of the last one stored."""
-        last = max(self._numbers("batches"), default=-1)
-        if batch_id < last:
+        if folders.exists(self.spark, self._note_path("batches", batch_id + 1)):
             raise LostCheckpointError(self.path)
-        if batch_id == last:
+        if folders.exists(self.spark, self._note_path("batches", batch_id)):
             return
         name = self._own.make()
         day = F.coalesce(F.col(self.date_column).cast("string"), F.lit(_NO_DATE))
@@ -71,7 +71,7 @@ class DatedTable:
             self._measure(folder.removeprefix("day="), batch_id, f"{name}/{folder}")
             for folder in folders.list_names(self.spark, self._data(name))
         ]
-        folders.create_file(self.spark, f"{self.path}/batches/{batch_id}.json", json.dumps(parts))
+        folders.create_file(self.spark, self._note_path("batches", batch_id), json.dumps(parts))
 
     def compact(self, target_bytes: int = TARGET_BYTES) -> list[str]:
         """Rewrite each date that has more files than its size calls for; return those dates."""
@@ -113,7 +113,7 @@ class DatedTable:
         rows = self.spark.read.schema(self.schema).parquet(*(self._data(p.folder) for p in parts))
         rows.coalesce(files).write.parquet(self._data(f"{name}/day={day}"))
         whole = self._measure(day, parts[-1].batch_id, f"{name}/day={day}")
-        note = f"{self.path}/{notes}/{len(self._numbers(notes))}.json"
+        note = self._note_path(notes, len(self._numbers(notes)))
         folders.create_file(self.spark, note, json.dumps([whole]))
         for part in parts:
             if not self._own.discard(part.folder):
@@ -139,8 +139,14 @@ class DatedTable:
         return sorted(int(name.removesuffix(".json")) for name in names)
 
     def _note(self, notes: str, number: int) -> list[_Part]:
-        text = folders.read_file(self.spark, f"{self.path}/{notes}/{number}.json")
-        return [_Part(*part) for part in json.loads(text)]
+        path = self._note_path(notes, number)
+        if path not in self._notes:
+            stored = json.loads(folders.read_file(self.spark, path))
+            self._notes[path] = [_Part(*part) for part in stored]
+        return self._notes[path]
+
+    def _note_path(self, notes: str, number: int) -> str:
+        return f"{self.path}/{notes}/{number}.json"
 
     def _measure(self, day: str, batch_id: int, folder: str) -> _Part:
         sizes = folders.file_sizes(self.spark, self._data(folder))
