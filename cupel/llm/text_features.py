@@ -29,6 +29,9 @@ STATISTICS = len(_BYTE_CLASSES) + 10
 WORD_BUCKETS = 128
 FEATURES = STATISTICS + WORD_BUCKETS
 
+# Any long text repeats itself, so repeats are counted within stretches of so many words.
+_STRETCH_WORDS = 500
+
 
 def text_features(text: bytes) -> np.ndarray:
     """``STATISTICS`` numbers on characters and repetition, then the shares of hashed words."""
@@ -43,11 +46,11 @@ def text_features(text: bytes) -> np.ndarray:
     triples = pairs[:-1] * GOLDEN + hashes[2:]
     buckets = np.bincount((hashes % WORD_BUCKETS).view(np.int64), minlength=WORD_BUCKETS)
     statistics = [
-        np.log(len(words)),
+        np.log(min(len(words), _STRETCH_WORDS)),
         np.log(len(text) / len(words)),
         np.log(len(words) / len(lines)),
         -used @ np.log(used),
-        1 - len(set(lines)) / len(lines),
+        1 - sum(map(len, set(lines))) / sum(map(len, lines)),
         np.count_nonzero(hashes[1:] == hashes[:-1]) / len(words),
         (buckets.max() - 1) / len(words),
         *(_repeats(grams) / len(words) for grams in (hashes, pairs, triples)),
@@ -56,5 +59,5 @@ def text_features(text: bytes) -> np.ndarray:
 
 
 def _repeats(hashes: np.ndarray) -> int:
-    in_order = np.sort(hashes)
+    in_order = np.sort(hashes * GOLDEN + np.arange(len(hashes), dtype=np.uint64) // _STRETCH_WORDS)
     return np.count_nonzero(in_order[1:] == in_order[:-1])

@@ -60,7 +60,7 @@ def test_odd_texts_get_scores_and_filtering_agrees_with_them(model, odd_docs):
     kept = model.keep_good(odd_docs)
     assert kept.dtypes == odd_docs.dtypes
     assert_rows(kept.select("doc_id"), [(n,) for n, score in scores if score >= THRESHOLD])
-    assert kept.where("doc_id = 11").count() == 2
+    assert kept.where("doc_id IN (11, 14)").count() == 3
 
 
 def test_without_positives_or_web_text_the_model_is_undecided(trusted, no_docs):
