@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # 2**64 divided by the golden ratio, the usual odd multiplier for scrambling integers.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
-_SLICE_BYTES = 8 * 2**20
+_SLICE_BYTES = 4 * 2**20
 
 
 def readable_texts(docs: DataFrame, *others: Column | str) -> DataFrame:
@@ -26,6 +26,7 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for low, high in portions(pc.binary_length(batch["text"]).to_numpy(), _SLICE_BYTES):
             yield batch[low:high]
+            pa.default_memory_pool().release_unused()
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

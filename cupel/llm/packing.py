@@ -5,7 +5,7 @@ rank within a length, so each piece finds its sequence by being ranked and looke
 """
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from itertools import groupby
 from pathlib import Path
@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from cupel.errors import UsageError
 from cupel.llm.batches import binary_values, offsets_of, ranges, readable_texts, text_slices
 from cupel.llm.packing_plan import Pattern, plan_packing, sequence_count
-from cupel.llm.word_encoder import WordEncoder
+from cupel.llm.word_encoder import WordEncoder, once_per_worker
 from cupel.session import shuffle_partitions
 from cupel.sources.folders import scratch_folder
 from cupel.sources.tables import from_rows
@@ -53,7 +53,8 @@ def pack_documents(
     if capacity < 1:
         raise UsageError(f"a sequence holds at least one id, not {capacity}")
     spark = docs.sparkSession
-    cut = partial(_cut_into_pieces, Path(tokenizer_path).read_text("utf-8"), end_id, capacity)
+    encoder = once_per_worker(spark, Path(tokenizer_path).read_bytes(), _word_encoder)
+    cut = partial(_cut_into_pieces, encoder, end_id, capacity)
     folder = f"{scratch_folder(spark)}/pieces"
     numbered = readable_texts(docs).mapInArrow(cut, _PIECES)
     numbered = numbered.withColumn("serial", F.monotonically_increasing_id())
@@ -133,12 +134,13 @@ def _slots(plan: list[Pattern]) -> Iterator[tuple[int, ...]]:
 
 
 def _cut_into_pieces(
-    definition: str, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
+    encoder: Callable[[], WordEncoder],
+    end_id: int,
+    capacity: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
     for batch in text_slices(batches):
-        encoder = encoder or _word_encoder(definition)
-        ids, offsets = encoder.encode(batch["text"])
+        ids, offsets = encoder().encode(batch["text"])
         ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         n_pieces = -(-sizes // capacity)
         row, piece = np.repeat(np.arange(len(batch)), n_pieces), ranges(0, n_pieces)
@@ -155,8 +157,8 @@ def _cut_into_pieces(
         )
 
 
-def _word_encoder(definition: str) -> WordEncoder:
-    tokenizer = Tokenizer.from_str(definition)
+def _word_encoder(definition: bytes) -> WordEncoder:
+    tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = True

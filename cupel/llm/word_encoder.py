@@ -3,15 +3,19 @@
 import os
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from cupel.errors import UsageError
 from cupel.llm.batches import binary_values, flat_bytes
 
-# Words and their ids take some 40 bytes each, so this is a million ordinary words.
-_MEMORY_BYTES = 40 * 2**20
+T = TypeVar("T")
+
+# A word and its ids take some 35 bytes, so this is half a million ordinary words.
+_MEMORY_BYTES = 16 * 2**20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -22,8 +26,26 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
+def once_per_worker(
+    spark: SparkSession, vocabulary: bytes, build: Callable[[bytes], T]
+) -> Callable[[], T]:
+    """Broadcast a vocabulary file; the result gives a task its worker's own ``build(vocabulary)``.
+
+    A Python worker keeps a broadcast from task to task, and runs one at a time. So what is built
+    from it, with the words that it has learned, serves all of that worker's tasks.
+    """
+    shared = spark.sparkContext.broadcast({"vocabulary": vocabulary})
+
+    def built() -> T:
+        if "built" not in shared.value:
+            shared.value["built"] = build(shared.value["vocabulary"])
+        return shared.value["built"]
+
+    return built
+
+
 class WordEncoder:
-    """Encodes a task's texts, remembering a bounded number of words from batch to batch.
+    """Encodes texts, remembering a bounded number of words from batch to batch.
 
     ``cuts`` is given the bytes of texts, and says for each but the first whether no token can
     join it to the byte before. ``encode_words`` gives the ids of distinct words.
@@ -35,12 +57,15 @@ class WordEncoder:
         encode_words: Callable[[list[str]], Sequence[Sequence[int]]],
     ):
         self._cuts, self._encode_words = cuts, encode_words
-        self._forget()
+        self._words = pa.array([], pa.binary())
+        self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between the texts."""
-        if self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
-            self._forget()
+        while self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+            # The words that came first are the commonest, so it is the latest that make room.
+            kept = len(self._words) * 3 // 4
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
         data, offsets = flat_bytes(texts)
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[1:-1] = self._cuts(data)
@@ -55,7 +80,3 @@ class WordEncoder:
         self._ids = pa.concat_arrays([self._ids, pa.array(new_ids, self._ids.type)])
         ids = self._ids.take(numbered.indices[known:])
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(bounds, offsets)]
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
