@@ -48,12 +48,13 @@ DELETION_OUTCOMES = f"""
     WITH later AS (SELECT * FROM ({_STATES}) WHERE batch_no > 3 QUALIFY {_IS_LATEST})
     SELECT customer_id,
            CASE WHEN o.customer_id IS NULL THEN 'new'
-                WHEN customer_id IN (SELECT customer_id FROM shop_orders) THEN 'kept'
+                WHEN buyer IS NOT NULL THEN 'kept'
                 WHEN n.customer_id IS NULL THEN 'deleted' ELSE 'returned' END AS outcome,
            o.name AS old_name, o.tier AS old_tier,
            if(n.customer_id IS NULL AND outcome = 'kept', o.name, n.name) AS new_name,
            if(n.customer_id IS NULL AND outcome = 'kept', o.tier, n.tier) AS new_tier
     FROM ({AS_OF_VERSION_3}) o FULL JOIN later n USING (customer_id)
+    LEFT JOIN (SELECT DISTINCT customer_id AS buyer FROM shop_orders) ON buyer = o.customer_id
 """
 
 STATE_TIMELINE = f"""

@@ -61,11 +61,12 @@ def test_a_lookup_gives_what_a_plain_join_gives(spark, either_path, how):
     assert_rows(lookup(rows, names, ["key"], how), rows.join(names, "key", how).collect())
 
 
-def test_a_large_lookup_table_is_broadcast_only_for_hot_keys(spark, as_if_large):
+def test_a_large_lookup_table_is_never_broadcast_and_copied_only_for_hot_keys(spark, as_if_large):
     table = spark.range(1000).selectExpr("int(id) AS key", "id AS name")
     plan = physical_plan(lookup(pairs(spark, skewed_pairs()), table, ["key"]))
-    assert "SortMergeJoin" in plan
-    assert "xxhash64" in plan[plan.index("BroadcastExchange") :]
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+    [copying] = [line for line in plan.splitlines() if "Generate" in line]
+    assert "xxhash64" in copying
 
 
 def test_running_sums_step_through_copies_and_skip_nulls(spark, either_path):
