@@ -161,10 +161,10 @@ class QualityModel:
             weights = _descend(self.weights, self._terms(compact), web, slopes)
             return pa.table({"weights": [weights], "rows": [len(web)]})
 
-        shard = F.pmod(F.xxhash64("doc_id", "features"), F.lit(shards))
+        shard = F.pmod(F.xxhash64("doc_id", "features"), F.lit(shards)).cast("int")
         averaged = (
             unlabelled.select(shard.alias("shard"), "features")
-            .repartition(shards, "shard")
+            .repartitionById(shards, "shard")
             .groupBy("shard")
             .applyInArrow(fit_shard, "weights array<double>, rows bigint")
             .select("rows", F.posexplode("weights").alias("term", "weight"))
@@ -218,7 +218,7 @@ def _non_negative_slopes(
 
 
 def _descend(start: np.ndarray, good: np.ndarray, web: np.ndarray, slopes: _Slopes) -> np.ndarray:
-    """Adam with a falling rate, on batches that go round both sets of terms."""
+    """Adam with a falling rate, on batches taken in turn from both sets of terms."""
     random = np.random.default_rng(0)
     good, web = random.permutation(good), random.permutation(web)
     kinds = [1, 2 * STATISTICS, FEATURES - STATISTICS]
