@@ -100,7 +100,7 @@ def _judged(captures: DataFrame, row: Column, entries: DataFrame) -> DataFrame:
     fetch = ["url", "fetched_at"]
     rows = captures.select(row.alias("row"), "url", F.col("fetched_at").cast("timestamp"))
     active = _active_entries(materialize(rows.select(fetch).distinct()), entries)
-    precedence = F.struct(-F.col("labels"), -F.col("segments"), ~F.col("blocked"), "list_name")
+    precedence = F.struct(*map(F.negative, _depths()), ~F.col("blocked"), "list_name")
     deciding = F.min_by(F.struct(*VERDICT_COLUMNS[:-1]), precedence)
     verdicts = active.groupBy(fetch).agg(deciding.alias("entry"), F.count("*").alias("entries"))
     return (
@@ -112,38 +112,26 @@ def _judged(captures: DataFrame, row: Column, entries: DataFrame) -> DataFrame:
 
 def _active_entries(fetches: DataFrame, entries: DataFrame) -> DataFrame:
     """Each distinct fetch with each entry that covers it."""
-    parts = F.split("pattern", "/")
-    intervals = materialize(
-        validity_intervals(entries).withColumns(
-            {
-                "blocked": F.col("action") == "block",
-                "day": _day("valid_from"),
-                "labels": F.size(F.split(parts[0], r"\.")),
-                "segments": F.size(parts) - 1,
-            }
-        )
+    days = materialize(
+        validity_intervals(entries)
+        .withColumn("blocked", F.col("action") == "block")
+        .groupBy(*_KEY, _day("valid_from").alias("day"))
+        .agg(F.collect_list(F.struct("blocked", "valid_from", "valid_to")).alias("intervals"))
     )
     # A pattern has at most one start for each list and calendar day.
     calendar = materialize(
-        intervals.groupBy(*_KEY, "day")
-        .agg(F.min("valid_from").alias("start"))
-        .groupBy(*_KEY)
-        .agg(F.collect_list("start").alias("starts"))
+        days.groupBy(*_KEY)
+        .agg(F.collect_list(F.array_min("intervals.valid_from")).alias("starts"))
         .groupBy("pattern")
         .agg(F.collect_list(F.struct("list_name", "starts")).alias("lists"))
     )
-    labels, segments = intervals.agg(F.max("labels"), F.max("segments")).first()
+    labels, segments = calendar.agg(*map(F.max, _depths())).first()
     probes = (
         fetches.withColumns(dict(zip(("host", "path"), _host_and_path(F.col("url")))))
         .withColumn("pattern", F.explode(_covering_patterns(labels or 0, segments or 0)))
         .drop("host", "path")
     )
     last_start = F.array_max(F.filter("starts", lambda start: start <= F.col("fetched_at")))
-    days = intervals.groupBy(*_KEY, "day").agg(
-        F.collect_list(F.struct("blocked", "valid_from", "valid_to", "labels", "segments")).alias(
-            "intervals"
-        )
-    )
     listed = materialize(
         lookup(probes, calendar, ["pattern"], "inner")
         .select(*probes.columns, F.inline("lists"))
@@ -153,6 +141,12 @@ def _active_entries(fetches: DataFrame, entries: DataFrame) -> DataFrame:
     return lookup(listed, days, [*_KEY, "day"], "inner").select(*listed.columns, holding)
 
 
+def _depths() -> tuple[Column, Column]:
+    """The numbers of labels and of path segments in ``pattern``."""
+    parts = F.split("pattern", "/")
+    return F.size(F.split(parts[0], r"\.")), F.size(parts) - 1
+
+
 def _holds_at_fetch(interval: Column) -> Column:
     has_ended = F.coalesce(interval["valid_to"] <= F.col("fetched_at"), F.lit(False))
     return (interval["valid_from"] <= F.col("fetched_at")) & ~has_ended
