@@ -4,13 +4,13 @@ The ``sentencepiece`` package only normalises the text. Each task cuts it into m
 segments every distinct word once (see ``piece_model``). The ids are the package's own.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.llm.batches import (
@@ -22,7 +22,7 @@ from cupel.llm.batches import (
     text_slices,
 )
 from cupel.llm.piece_model import PieceModel
-from cupel.llm.word_encoder import WordEncoder
+from cupel.llm.word_encoder import WordEncoder, once_per_worker
 
 _IDS_AT_ONCE = 2**21
 # Python reads each byte that isn't UTF-8 as one of these code points, if asked to.
@@ -39,15 +39,13 @@ def encode_texts(docs: DataFrame, model_path: str | Path, *, verify: bool = Fals
     columns are ignored, and no rows give no rows. Of equally good paths through a unigram model,
     that with the longer last piece is taken.
     """
-    model_file = _checked(model_path)
+    codec = _codec(docs.sparkSession, model_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = None
         for batch in text_slices(batches):
-            codec = codec or _Codec(PieceModel(model_file))
-            columns = {"doc_id": batch["doc_id"], "ids": codec.encode(batch["text"])}
+            columns = {"doc_id": batch["doc_id"], "ids": codec().encode(batch["text"])}
             if verify:
-                columns["lossless"] = pc.equal(codec.decode(columns["ids"]), batch["text"])
+                columns["lossless"] = pc.equal(codec().decode(columns["ids"]), batch["text"])
             yield pa.record_batch(columns)
 
     schema = "doc_id bigint, ids array<int>" + (", lossless boolean" if verify else "")
@@ -60,24 +58,23 @@ def decode_ids(encoded: DataFrame, model_path: str | Path) -> DataFrame:
     Control ids give nothing, and each byte that is no part of a character gives U+FFFD. An id
     that is null or outside the vocabulary reads as the unknown piece; a null list gives null.
     """
-    model_file = _checked(model_path)
+    codec = _codec(encoded.sparkSession, model_path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = None
         for batch in batches:
             for low, high in portions(_sizes(batch["ids"]), _IDS_AT_ONCE):
-                codec, rows = codec or _Codec(PieceModel(model_file)), batch[low:high]
-                yield pa.record_batch({"doc_id": rows["doc_id"], "text": codec.decode(rows["ids"])})
+                texts = codec().decode(batch["ids"][low:high])
+                yield pa.record_batch({"doc_id": batch["doc_id"][low:high], "text": texts})
 
     rows = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<bigint>"))
     return rows.mapInArrow(decode, "doc_id bigint, text string")
 
 
-def _checked(model_path: str | Path) -> bytes:
-    """The file's bytes, which travel with the tasks. A bad file fails here and not in each task."""
+def _codec(spark: SparkSession, model_path: str | Path) -> Callable[[], "_Codec"]:
+    """The model is read once here as well, so that a bad file fails before any task starts."""
     model_file = Path(model_path).read_bytes()
     PieceModel(model_file)
-    return model_file
+    return once_per_worker(spark, model_file, lambda content: _Codec(PieceModel(content)))
 
 
 def _sizes(lists: pa.ListArray) -> np.ndarray:
