@@ -13,7 +13,7 @@ from functools import partial, reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
 
@@ -48,6 +48,8 @@ _INFERABLE = {
     "date": r"\d{4}-\d\d-\d\d",
     "timestamp_ntz": r"\d{4}-\d\d-\d\d([ T][\d:.]+)?",
 }
+# Neighbours above of which the second takes every cell of the first. No other two share a cell.
+_WIDENINGS = {("bigint", "double"), ("date", "timestamp_ntz")}
 
 
 class Delivery(NamedTuple):
@@ -208,14 +210,26 @@ def _parsed(cell: str, kind: DataType) -> str:
 
 
 def _inferred_types(cells: DataFrame, names: Sequence[str]) -> dict[str, DataType]:
-    """The narrowest type that all of a column's non-blank cells fit; text if there are none."""
+    """The narrowest type that all of a column's non-blank cells fit; text if there are none.
 
-    def narrowest(name: str):
-        text = F.nullif(F.trim(quoted(name)), F.lit(""))
-        fitting = []
-        for kind, form in _INFERABLE.items():
-            fits = matches_whole(text, form) & F.isnotnull(text.try_cast(kind))
-            fitting.append(F.when(F.every(F.when(text.isNotNull(), fits)), kind))
-        return F.coalesce(*fitting, F.lit("string")).alias(name)
-
-    return dict(zip(names, map(DataType.fromDDL, cells.agg(*map(narrowest, names)).first())))
+    A cell is tested only until a type fits it. The narrowest and the widest cell then decide.
+    """
+    kinds = [*_INFERABLE, "string"]
+
+    def span(name: str) -> Column:
+        text = F.trim(quoted(name))
+        fitting = [
+            F.when(matches_whole(text, form) & F.isnotnull(text.try_cast(kind)), kinds.index(kind))
+            for kind, form in _INFERABLE.items()
+        ]
+        first_fit = F.when(text != "", F.coalesce(*fitting, F.lit(kinds.index("string"))))
+        return F.array(F.min(first_fit), F.max(first_fit)).alias(name)
+
+    def covering(low: int | None, high: int | None) -> DataType:
+        fits = low is not None and (low == high or (kinds[low], kinds[high]) in _WIDENINGS)
+        return DataType.fromDDL(kinds[high]) if fits else StringType()
+
+    # This can't hold in files whose header has none of the columns, so Spark doesn't read them.
+    filled = cells.where(" OR ".join(f"{quoted(name)} IS NOT NULL" for name in names))
+    spans = filled.agg(*map(span, names)).first()
+    return {name: covering(*ends) for name, ends in zip(names, spans)}

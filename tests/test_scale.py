@@ -53,6 +53,25 @@ def rows_read(spark):
         yield count
 
 
+@pytest.fixture
+def scans_run(spark, monkeypatch):
+    """The rows of each file scan behind the results that the code under test collects."""
+    frame, counts = type(spark.range(0)), []
+    collect = frame.collect
+
+    def recording(rows: DataFrame) -> list:
+        result = collect(rows)
+        leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+        for scan in map(leaves.apply, range(leaves.size())):
+            if scan.nodeName().startswith("Scan"):
+                counts.append(scan.metrics().apply("numOutputRows").value())
+        return result
+
+    monkeypatch.setattr(frame, "collect", recording)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        yield counts
+
+
 def largest_task_share(rows: DataFrame) -> float:
     # Hashing every column keeps Spark from dropping the step under test.
     tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.xxhash64("*"))).collect()
@@ -199,6 +218,14 @@ def test_top_rows_read_all_columns_only_where_the_highest_values_lie(spark, rows
     assert rows_read(top_rows(stored, "id", 3)) == 100
 
 
+def test_types_are_inferred_from_the_files_with_undeclared_columns_only(spark, scans_run, tmp_path):
+    (tmp_path / "old.csv").write_text("id\n1\n2\n3\n")
+    (tmp_path / "new.csv").write_text("fee,id\n2,4\n2.5,5\n")
+    rows = CsvSource("id int", keep_undeclared=True).read(spark, str(tmp_path))
+    assert scans_run == [2]
+    assert_rows(rows["id", "fee"], [(1, None), (2, None), (3, None), (4, 2.0), (5, 2.5)])
+
+
 def test_a_result_computed_for_one_batch_is_removed_after_it(spark):
     before = set(Path(folders.shared_folder(spark)).glob("cupel-*"))
     with computed_once(spark.range(3)) as rows:

@@ -83,6 +83,43 @@ def test_csv_types_are_inferred_from_all_cells_of_all_files(spark, tmp_path):
     assert_rows(table["id", "price", "note"], [(1, 2.0, "3"), (2, None, None), (None, 1e-4, "x")])
 
 
+def test_an_inferred_type_fits_mixed_blank_and_repeated_cells(spark, tmp_path):
+    # The impossible dates and times are made up for the test.
+    columns = [
+        ("bigint", "+5", " -7 ", None),
+        ("bigint", "1", "", "  "),
+        ("double", "1", "2.5", "1e3"),
+        ("boolean", "TRUE", "false", None),
+        ("date", "2025-01-02", " ", None),
+        ("timestamp_ntz", "2025-01-02", "2025-01-02T03:04", None),
+        ("string", None, "", " "),
+        ("string", "1", "007", None),
+        ("string", "1", "2.5", "true"),
+        ("string", "2.5", "true", None),
+        ("string", "true", "2025-01-02", None),
+        ("string", "2025", "2025-01-02", None),
+        ("string", "2025-01-02", "2025-02-30", None),
+        ("string", "2025-01-02 03:04", "2025-01-02 25:00", None),
+    ]
+    kinds, *rows = zip(*columns)
+    rows = [*rows, (None,) * len(kinds)] * 2
+    schema = ", ".join(f"column_{place} string" for place in range(len(kinds)))
+    write_csv(from_rows(spark, rows, schema), str(tmp_path))
+    table = read_csv(spark, str(tmp_path), None)
+    assert tuple(kind for _, kind in table.dtypes) == kinds
+    assert table.count() == len(rows)
+
+
+@pytest.mark.parametrize(
+    ("lines", "kinds"), [("", ["string", "string"]), ("1,x\n2\n", ["string", "bigint"])]
+)
+def test_types_are_inferred_for_folder_names_and_files_without_rows(spark, tmp_path, lines, kinds):
+    (tmp_path / "load=7").mkdir()
+    (tmp_path / "load=7" / "a.csv").write_text("id,note\n" + lines)
+    rows = CsvSource("id int", keep_undeclared=True).read(spark, str(tmp_path))
+    assert [kind for _, kind in rows["note", "load"].dtypes] == kinds
+
+
 @pytest.mark.parametrize("line_breaks", [False, True])
 def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path, line_breaks):
     (tmp_path / "a [1].csv").write_text("low,high\n1,2\n")
