@@ -177,7 +177,9 @@ def report_unreadable(stored: DataFrame, source: str) -> dict[str, int]:
     """Count, and warn of, each column's unreadable cells among stored rows."""
     if UNREADABLE not in stored.columns:
         return {}
-    columns = stored.dropna(subset=UNREADABLE).select(F.explode(F.json_object_keys(UNREADABLE)))
+    # Unlike ``dropna`` this test reaches Parquet, which then skips the blocks without such a cell.
+    affected = stored.where(F.isnotnull(UNREADABLE))
+    columns = affected.select(F.explode(F.json_object_keys(UNREADABLE)))
     counts = dict(sorted(columns.groupBy("col").count().collect()))
     for name, count in counts.items():
         log.warning("%s: %d cells of %s can't be read and are null", source, count, name)

@@ -22,7 +22,7 @@ from cupel.plans.tracks.rules import GATE_RULES as TRACK_RULES
 from cupel.plans.trips.rules import GATE_RULES, THRESHOLD
 from cupel.quality import audit
 from cupel.sources import folders, schemas
-from cupel.sources.csv_files import CsvSource
+from cupel.sources.csv_files import CsvSource, report_unreadable
 from cupel.sources.json_lines import replay_feed
 from cupel.sources.tables import computed_once, from_rows, materialize, read_input
 from cupel.sources.versioned import VersionedTable
@@ -226,6 +226,21 @@ def test_types_are_inferred_from_the_files_with_undeclared_columns_only(spark, s
     assert_rows(rows["id", "fee"], [(1, None), (2, None), (3, None), (4, 2.0), (5, 2.5)])
 
 
+@pytest.mark.parametrize(
+    ("lines", "counts"),
+    # The unreadable cells are made up for the test.
+    [([], {}), (["1,abc", "1,abc", "x,n/a", ",", '2,""'], {"id": 1, "miles": 3})],
+)
+def test_unreadable_cells_are_counted_without_reading_clean_files(
+    spark, scans_run, tmp_path, lines, counts
+):
+    (tmp_path / "clean.csv").write_text("miles,id\n" + "2.5,1\n,\n" * 50)
+    (tmp_path / "other.csv").write_text("\n".join(["id,miles", *lines]))
+    stored = materialize(CsvSource("id int, miles double").read(spark, str(tmp_path)))
+    assert report_unreadable(stored, str(tmp_path)) == counts
+    assert scans_run == [len(lines)]
+
+
 def test_a_result_computed_for_one_batch_is_removed_after_it(spark):
     before = set(Path(folders.shared_folder(spark)).glob("cupel-*"))
     with computed_once(spark.range(3)) as rows:
