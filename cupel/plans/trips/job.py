Count the taxi gate's bad rows while bronze is written

Symptom: Each of the three runs in trips_gate_stop_and_rerun wrote bronze and at once read it back in full, only to count bad rows for the audit.
Evidence: On 2.5 million trips those three scans made 7,500,000 of the 29,963,781 rows read, and each had a shuffle of its own.
Fix: A run of all layers takes the counts from a Spark Observation on the bronze write and hands them to the gate; the audit is still stored before the decision, and silver run on its own still audits the stored table.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 551 -> 442 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 1.96 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1854 -> 1868 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.52 -> 11.57 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 519 -> 468 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 1.95 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,11 +1,11 @@
 """The taxi job: CSV files to bronze, through the gate to silver, and on to three gold tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from cupel.plans.layers import CsvJob
 from cupel.plans.trips import transforms
 from cupel.plans.trips.rules import GATE_RULES, THRESHOLD
-from cupel.quality import PASSED
+from cupel.quality import PASSED, tallied
 from cupel.sources import schemas
 from cupel.sources.tables import read_parquet
 
@@ -30,6 +30,19 @@ class TripsJob(CsvJob):
         "avg_distance": "avg_distance",
         "top_10_income": "total_amount",
     }
+    # The gate's counts of bronze, for the length of a run of all layers.
+    _tally: Observation | None = None
+
+    def run(self, layer: str | None = None, run_id: str | None = None) -> None:
+        """Run one layer, or all three, which count the bad rows while they write bronze.
+
+        Silver on its own can't know who wrote bronze last, and so audits the stored table.
+        """
+        self._tally = Observation() if layer is None else None
+        try:
+            super().run(layer, run_id)
+        finally:
+            self._tally = None
 
     def extract(self) -> DataFrame:
         if self.source.rstrip("/").endswith(".parquet"):
@@ -37,5 +50,10 @@ class TripsJob(CsvJob):
         return super().extract()
 
     def refine(self, bronze: DataFrame, run_id: str) -> DataFrame:
-        flagged = self.gate.check(bronze, run_id)
+        flagged = self.gate.check(bronze, run_id, self._tally)
         return transforms.with_time_features(flagged.where(PASSED).drop(PASSED))
+
+    def _write(self, table: str, rows: DataFrame) -> None:
+        if table == "bronze" and self._tally is not None:
+            rows = tallied(rows, self.gate.rules, self._tally)
+        super()._write(table, rows)

@@ -1,6 +1,6 @@
 """Data quality: declared rules, a one-pass audit, quarantine and the gate before silver."""
 
-from cupel.quality.audit import ANY_RULE, REPORT_COLUMNS, AuditLog, audit, record_audit
+from cupel.quality.audit import ANY_RULE, REPORT_COLUMNS, AuditLog, audit, record_audit, tallied
 from cupel.quality.gate import Gate, estimate_bad_share
 from cupel.quality.reports import history, trend
 from cupel.quality.rules import (
@@ -33,5 +33,6 @@ __all__ = [
     "estimate_bad_share",
     "history",
     "record_audit",
+    "tallied",
     "trend",
 ]

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.errors import UsageError
@@ -13,6 +13,7 @@ from cupel.quality.rules import RuleSet, Unique
 from cupel.sources.folders import output_folder
 from cupel.sources.tables import (
     append_part,
+    from_rows,
     is_written,
     new_run_id,
     part_path,
@@ -40,6 +41,7 @@ def audit(
     overall: str | None = None,
     fail_at_threshold: bool = False,
     decimals: int | None = 4,
+    tally: Observation | None = None,
 ) -> DataFrame:
     """One row per rule, for the whole table or for each group of ``by``.
 
@@ -49,14 +51,18 @@ def audit(
     on its table or group: ``total_rows``, the ``failed_rows`` that break any rule, and whether
     these are so many that the run is ``stopped``. ``overall`` names an extra check that counts
     the failed rows. With ``time``, a column, ``run_at`` is its earliest value in the group.
+
+    Rows that were ``tallied`` as they were written bring their ``tally`` in place of that pass.
     """
     if not 0 <= threshold <= 1:
         raise UsageError(f"the threshold is a share from 0 to 1, not {threshold}")
     if overall in rules.names:
         raise UsageError(f"more than one rule is named {overall}")
-    slots = {name: f"_bad_{position}" for position, name in enumerate(rules.names)}
+    if tally is not None and (by or time):
+        raise UsageError("a tally counts a whole table, and has no groups or times")
+    slots = _slots(rules)
     extras = {"run_at": F.min(time).cast("timestamp_ntz")} if time else {}
-    counts = _count_bad(rows, rules, by, slots, extras)
+    counts = _count_bad(rows, rules, by, slots, extras, tally)
     checks = slots if overall is None else {**slots, overall: "failed_rows"}
     per_check = F.map_from_arrays(F.lit(list(checks)), F.array(*checks.values()))
 
@@ -78,24 +84,51 @@ def audit(
     )
 
 
+def tallied(rows: DataFrame, rules: RuleSet, tally: Observation) -> DataFrame:
+    """The same rows, which leave the counts for their audit in ``tally`` when they are written.
+
+    Write them with no shuffle in between: only in the last stage does a retried task count once.
+    """
+    # Here count_if is slower: it has every row copied to add its conditions as columns.
+    counts = [F.count(F.when(bad, 1)).alias(name) for name, bad in _bad_rows(rules).items()]
+    watched = rules.look_up(rows).observe(tally, F.count("*").alias("total_rows"), *counts)
+    return watched.select(*map(quoted, rows.columns))
+
+
+def _slots(rules: RuleSet) -> dict[str, str]:
+    return {name: f"_bad_{position}" for position, name in enumerate(rules.names)}
+
+
+def _bad_rows(rules: RuleSet) -> dict[str, Column]:
+    """The conditions that an audit counts, by the column that holds each count."""
+    slots = _slots(rules)
+    by_rule = {slots[name]: bad for name, bad in rules.conditions().items()}
+    return {"failed_rows": rules.any_broken(), **by_rule}
+
+
 def _count_bad(
     rows: DataFrame,
     rules: RuleSet,
     by: Sequence[str],
     slots: dict[str, str],
     extras: dict[str, Column],
+    tally: Observation | None,
 ) -> DataFrame:
     """One row per group, with each rule's count in the column that ``slots`` names."""
-    counts = (
-        rules.look_up(rows)
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("total_rows"),
-            F.count_if(rules.any_broken()).alias("failed_rows"),
-            *(F.count_if(bad).alias(slots[name]) for name, bad in rules.conditions().items()),
-            *(aggregate.alias(name) for name, aggregate in extras.items()),
+    if tally is None:
+        counts = (
+            rules.look_up(rows)
+            .groupBy(*by)
+            .agg(
+                F.count("*").alias("total_rows"),
+                *(F.count_if(bad).alias(name) for name, bad in _bad_rows(rules).items()),
+                *(aggregate.alias(name) for name, aggregate in extras.items()),
+            )
         )
-    )
+    else:
+        counted = tally.get
+        columns = ", ".join(f"{name} bigint NOT NULL" for name in counted)
+        counts = from_rows(rows.sparkSession, [counted], columns)
     key_rules = [rule for rule in rules.rules if isinstance(rule, Unique)]
     if not key_rules:
         return counts

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cupel.errors import QualityGateError
@@ -32,14 +32,20 @@ class Gate:
         run_id: str | None = None,
         by: Sequence[str] = (),
         time: str | None = None,
+        tally: Observation | None = None,
     ) -> DataFrame:
         """Store and return the audit, of the table or of each group, without acting on it."""
-        findings = audit(rows, self.rules, self.threshold, by=by, time=time)
+        findings = audit(rows, self.rules, self.threshold, by=by, time=time, tally=tally)
         return self.audit_log.append(findings, run_id, by)
 
-    def check(self, rows: DataFrame, run_id: str | None = None) -> DataFrame:
-        """Return the rows flagged with ``_dq_passed``, or raise ``QualityGateError``."""
-        raise_if_stopped(self.record(rows, run_id), self.threshold)
+    def check(
+        self, rows: DataFrame, run_id: str | None = None, tally: Observation | None = None
+    ) -> DataFrame:
+        """Return the rows flagged with ``_dq_passed``, or raise ``QualityGateError``.
+
+        With the ``tally`` that was taken as they were written, the audit needn't read them.
+        """
+        raise_if_stopped(self.record(rows, run_id, tally=tally), self.threshold)
         return self.rules.flag(rows)
 
     def check_each(

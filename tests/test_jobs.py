@@ -13,6 +13,7 @@ from cupel.plans.customers import sql as customers_sql
 from cupel.plans.customers.merging import CustomerTable
 from cupel.plans.customers.queries import customers_merge_upsert
 from cupel.plans.employees.queries import employees_above_average
+from cupel.plans.layers import LAYERS
 from cupel.plans.orders.incremental import merge_new_days, open_orders, unusable_lines
 from cupel.plans.orders.job import OrdersJob
 from cupel.plans.retail.job import publish_top_customers
@@ -23,8 +24,9 @@ from cupel.plans.trips.job import TripsJob
 from cupel.plans.weather import sql as weather_sql
 from cupel.plans.weather.messages import MESSAGE, publish_answers
 from cupel.plans.weather.queries import weather_lakehouse, weather_publish_messages
+from cupel.quality import AuditLog
 from cupel.sources import folders, schemas
-from cupel.sources.tables import from_rows, read_input
+from cupel.sources.tables import from_rows, input_path, read_input
 from cupel.sources.topics import FolderTopic
 from cupel.sources.versioned import VersionedTable
 from tests.odd_inputs import odd_tables
@@ -138,6 +140,48 @@ def test_a_stopped_run_is_audited_and_leaves_silver_and_gold_alone(trips_job, tm
     assert_rows(strict.run_and_count(), [("bronze", 4, 150.5), ("audit", 8, 1.0)])
 
 
+def test_a_whole_taxi_run_gets_the_same_audit_without_scanning_bronze(
+    spark, any_tables, tmp_path, monkeypatch
+):
+    append, reads_files = AuditLog.append, {}
+
+    def recording(audit_log, findings, run_id, by):
+        reads_files[run_id] = bool(findings.inputFiles())
+        return append(audit_log, findings, run_id, by)
+
+    monkeypatch.setattr(AuditLog, "append", recording)
+    job = TripsJob(spark, str(tmp_path), input_path(any_tables, "taxi_trips"), 1)
+    job.run(run_id="whole")
+    for layer in LAYERS:
+        job.run(layer, "layered")
+    assert reads_files == {"whole": False, "layered": True}
+    stamps = ("run_key", "run_at", "checked_at")
+    whole, layered = (job.gate.audit_log.read(run_id).drop(*stamps) for run_id in reads_files)
+    assert (whole.schema, whole.collect()) == (layered.schema, layered.collect())
+
+
+def test_the_gate_never_judges_by_the_counts_of_an_earlier_bronze(trips_job, tmp_path):
+    def deliver(*lines: str) -> None:
+        (tmp_path / "trips.csv").write_text("\n".join(lines))
+
+    header, good, *_, bad = TRIPS_CSV.splitlines()
+    job = trips_job(0.25)
+    deliver(header, bad, bad)
+    with pytest.raises(QualityGateError, match="2 of 2 rows"):
+        job.run(run_id="bad")
+    deliver(header, good)
+    trips_job(0.25).run("bronze")
+    job.run("silver", "mended")
+    deliver(header)
+    job.run(run_id="no rows")
+    deliver()
+    job.run(run_id="no header")
+    assert_rows(
+        job.gate.audit_log.read()["run_id", "total_rows", "failed_rows"].distinct(),
+        [("bad", 2, 2), ("mended", 1, 0), ("no rows", 0, 0), ("no header", 0, 0)],
+    )
+
+
 def test_failed_calls_write_nothing(spark, trips_job, tmp_path):
     with pytest.raises(UnknownLayerError):
         trips_job(1).run("Gold")

@@ -1,6 +1,7 @@
 """Rules, audits and the gate."""
 
 import pytest
+from pyspark.sql import Observation
 
 from cupel.errors import QualityGateError, UsageError
 from cupel.quality import (
@@ -16,9 +17,10 @@ from cupel.quality import (
     RuleSet,
     Unique,
     audit,
+    tallied,
 )
 from cupel.quality.config import rule_from_config
-from cupel.sources.tables import from_rows
+from cupel.sources.tables import from_rows, materialize
 from tests.support import assert_rows
 
 NOT_NEGATIVE = RuleSet([Range("negative", "id", low=0)])
@@ -88,6 +90,22 @@ def test_a_share_equal_to_the_threshold(spark, fail_at_threshold, status):
     assert_rows(findings.select(*REPORT_COLUMNS), [("negative", 7, 5.0, status)])
 
 
+@pytest.mark.parametrize("kept", ["true", "kilos IS NULL", "false"])
+def test_a_tally_gives_the_audit_of_the_stored_rows(parcels, parcel_rules, kept):
+    rows, tally = parcels.where(kept), Observation()
+    stored = materialize(tallied(rows, parcel_rules, tally))
+    assert_rows(stored, rows.collect())
+    counted, scanned = (audit(stored, parcel_rules, 0.2, tally=given) for given in (tally, None))
+    assert counted.schema == scanned.schema
+    assert_rows(counted, scanned.collect())
+
+
+@pytest.mark.parametrize("asked", [{"by": ["id"]}, {"time": "id"}])
+def test_a_tally_cannot_stand_for_groups_or_times(spark, asked):
+    with pytest.raises(UsageError, match="whole table"):
+        audit(spark.range(1), NOT_NEGATIVE, 0.05, tally=Observation(), **asked)
+
+
 def test_percentages_round_half_up(spark):
     assert audit(spark.range(-1, 3199), NOT_NEGATIVE, 0.05).first().bad_row_pct == 0.0313
 
