Clear short trips by whole seconds before the exact duration test

Symptom: trips_gate_stop_and_rerun built an exact interval for every trip in each of its three audits and again for the silver filter, only to test the 300-minute limit.
Evidence: On 2.5 million trips the four stages that apply the rule took 34.8 of the query's 37.0 CPU seconds, and it is the only rule that does date arithmetic.
Fix: Compare whole seconds first and build the interval only for trips of more than 299 minutes; the limit is unchanged and still exact to the microsecond.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 551 -> 442 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 1.96 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1854 -> 1868 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.52 -> 11.57 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 519 -> 468 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 1.95 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -11,6 +11,13 @@ THRESHOLD = 0.05
 TOP_SPEED_MPH = 120
 CARD_PAYMENT = 1
 
+# An exact interval is costly, so trips that are clearly shorter are cleared by their whole seconds.
+_MAX_MINUTES = 300
+_TOO_LONG = (
+    f"unix_timestamp({DROPOFF}) - unix_timestamp({PICKUP}) > 60 * ({_MAX_MINUTES} - 1)"
+    f" AND {DROPOFF} - {PICKUP} > INTERVAL {_MAX_MINUTES} MINUTES"
+)
+
 # The rules of the gate, with their agreed names and limits.
 GATE_RULES = RuleSet(
     [
@@ -20,7 +27,7 @@ GATE_RULES = RuleSet(
         BusinessRule("negative_trip_duration", f"{DROPOFF} <= {PICKUP}"),
         NotNull("null_pickup_datetime", PICKUP),
         NotNull("null_dropoff_datetime", DROPOFF),
-        BusinessRule("extreme_trip_duration", f"{DROPOFF} - {PICKUP} > INTERVAL 300 MINUTES"),
+        BusinessRule("extreme_trip_duration", _TOO_LONG),
         Range("extreme_fare", "fare_amount", high=500),
     ]
 )

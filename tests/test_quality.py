@@ -1,9 +1,12 @@
 """Rules, audits and the gate."""
 
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.sql import Observation
 
 from cupel.errors import QualityGateError, UsageError
+from cupel.plans.trips.rules import DROPOFF, GATE_RULES, PICKUP
 from cupel.quality import (
     PASSED,
     REPORT_COLUMNS,
@@ -21,7 +24,7 @@ from cupel.quality import (
 )
 from cupel.quality.config import rule_from_config
 from cupel.sources.tables import from_rows, materialize
-from tests.support import assert_rows
+from tests.support import assert_rows, session_settings
 
 NOT_NEGATIVE = RuleSet([Range("negative", "id", low=0)])
 
@@ -106,6 +109,22 @@ def test_a_tally_cannot_stand_for_groups_or_times(spark, asked):
         audit(spark.range(1), NOT_NEGATIVE, 0.05, tally=Observation(), **asked)
 
 
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_the_longest_allowed_trip_is_exact_to_the_microsecond_on_any_clock(spark, zone):
+    limit, tick = timedelta(minutes=300), timedelta(microseconds=1)
+    starts = [datetime(1960, 1, 1) + tick, datetime(1969, 12, 31, 22) - tick]
+    # New York's clocks change during these two nights.
+    starts += [datetime(2025, 3, 9), datetime(2025, 11, 2) - tick]
+    lengths = [-2 * limit, tick, limit - tick, limit, limit + tick, 1000 * limit]
+    trips = [(start, start + length, length > limit) for start in starts for length in lengths]
+    trips += [(None, starts[0], None), (starts[0], None, None), (None, None, None)] * 2
+    schema = f"{PICKUP} timestamp_ntz, {DROPOFF} timestamp_ntz, too_long boolean"
+    stored = materialize(from_rows(spark, trips, schema))
+    with session_settings(spark, {"spark.sql.session.timeZone": zone}):
+        too_long = GATE_RULES.conditions()["extreme_trip_duration"]
+        assert_rows(stored.select(PICKUP, DROPOFF, too_long), trips)
+
+
 def test_percentages_round_half_up(spark):
     assert audit(spark.range(-1, 3199), NOT_NEGATIVE, 0.05).first().bad_row_pct == 0.0313
 

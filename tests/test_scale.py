@@ -241,6 +241,11 @@ def test_unreadable_cells_are_counted_without_reading_clean_files(
     assert scans_run == [len(lines)]
 
 
+def test_short_trips_are_cleared_before_their_exact_duration_is_computed(spark, small):
+    plan = physical_plan(GATE_RULES.passed(read_input(spark, small, "taxi_trips")))
+    assert "unix_timestamp" in plan.partition("INTERVAL")[0]
+
+
 def test_a_result_computed_for_one_batch_is_removed_after_it(spark):
     before = set(Path(folders.shared_folder(spark)).glob("cupel-*"))
     with computed_once(spark.range(3)) as rows:
